@@ -94,7 +94,12 @@ def random_pairs(platforms: Platforms, sizes: PlatformSizes, wanted: int, seed:
     shop, billing = (max(size, 1) for size in sizes)
     drawn_shop = min(shop, max(RECORDS_IN_DRAW, wanted / billing, wanted**0.5))
     drawn_billing = min(billing, max(RECORDS_IN_DRAW, wanted / shop, wanted**0.5))
-    buckets = max(1, round(drawn_shop * drawn_billing / wanted))
+    buckets = max(1, int(drawn_shop * drawn_billing / wanted))
+    # A whole number of buckets gives too many pairs; the larger side draws fewer records to make up for it.
+    if shop >= billing:
+        drawn_shop = wanted * buckets / drawn_billing
+    else:
+        drawn_billing = wanted * buckets / drawn_shop
 
     def dealt(records: DataFrame, share: float) -> DataFrame:
         drawn = records.where(f"{draw_fraction(seed, 'unique_id')} < {double(share)}")

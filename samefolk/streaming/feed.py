@@ -97,13 +97,13 @@ def stream_cross_platform_arrivals(
     are spread further; keep that list the same for as long as the saved progress is in use.
     """
     folder = OutputFolder(spark, output_dir, "stream_cross_platform_arrivals")
-    pairs = same_email_within_a_day(DataFolder(spark, data_dir).stream(CUSTOMER_FEED, pace.files_per_batch), busy_emails)
+    pairs = _same_email_within_a_day(DataFolder(spark, data_dir).stream(CUSTOMER_FEED, pace.files_per_batch), busy_emails)
     table = folder.keyed_table("arrivals", "shop_event_id", "billing_event_id", schema=ddl(pairs))
     run_stream(pairs, "append", lambda found, _: table.merge(found), folder, pace)
     return table.read()
 
 
-def same_email_within_a_day(feed: DataFrame, busy_emails: Sequence[str]) -> DataFrame:
+def _same_email_within_a_day(feed: DataFrame, busy_emails: Sequence[str]) -> DataFrame:
     """The stream-to-stream join. A shop event takes one key; a billing event every key its partners can have."""
     period = f"{2 * MAX_GAP_MICROSECONDS}L"
     spread = f"IF(array_contains({array(['string(NULL)', *map(text, busy_emails)])}, email), {BUSY_EMAIL_SPREAD}, 1)"
