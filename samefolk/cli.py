@@ -97,7 +97,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not options.output_dir:
         return result
     with OutputFolder(spark, options.output_dir, options.job).publish() as output:
-        return output.table("result", result)
+        output.table("result", result)
+    return output.stored("result")
 
 
 def _keyword_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:

@@ -17,7 +17,7 @@ from samefolk.operators.frames import add_columns, summarize
 from samefolk.operators.platforms import RECORDS_PER_PLATFORM, Platforms
 
 # A pair count, as a signed sum of the counts of pairs that meet every rule of a set.
-_PairCount = Mapping[frozenset[BlockingRule], int]
+PairCount = Mapping[frozenset[BlockingRule], int]
 
 
 def shared_blocks(platforms: Platforms, rules: Sequence[BlockingRule]) -> DataFrame:
@@ -53,8 +53,8 @@ def rule_costs(platforms: Platforms, rules: Sequence[BlockingRule]) -> DataFrame
     """Per rule: its blocks and pairs, and the pairs that it adds to the rules before it."""
     counts, block_figures = {}, {}
     for no, rule in enumerate(rules):
-        counts[f"pairs_{no}"] = _pairs_that(meet=[rule])
-        counts[f"new_{no}"] = _pairs_that(meet=[rule], avoid=rules[:no])
+        counts[f"pairs_{no}"] = pairs_that(meet=[rule])
+        counts[f"new_{no}"] = pairs_that(meet=[rule], avoid=rules[:no])
         block_figures[f"blocks_{no}"] = f"count_if(match_key = {no})"
         block_figures[f"largest_{no}"] = f"coalesce(max(IF(match_key = {no}, pairs, 0)), 0)"
     report = (
@@ -69,17 +69,17 @@ def rule_costs(platforms: Platforms, rules: Sequence[BlockingRule]) -> DataFrame
         }
         for no, rule in enumerate(rules)
     )
-    return _count_pairs(platforms, counts, first=rules, **block_figures).selectExpr(inline(report))
+    return count_pairs(platforms, counts, first=rules, **block_figures).selectExpr(inline(report))
 
 
 def rule_recall(platforms: Platforms, rules: Sequence[BlockingRule]) -> DataFrame:
     """Per rule: the same-label pairs that it finds, that only it finds, and the share found up to it."""
     same_label = block_on("true_customer_id")
-    counts = {"true_pairs": _pairs_that(meet=[same_label])}
+    counts = {"true_pairs": pairs_that(meet=[same_label])}
     for no, rule in enumerate(rules):
-        counts[f"found_{no}"] = _pairs_that(meet=[same_label, rule])
-        counts[f"only_{no}"] = _pairs_that(meet=[same_label, rule], avoid=[*rules[:no], *rules[no + 1 :]])
-        counts[f"new_{no}"] = _pairs_that(meet=[same_label, rule], avoid=rules[:no])
+        counts[f"found_{no}"] = pairs_that(meet=[same_label, rule])
+        counts[f"only_{no}"] = pairs_that(meet=[same_label, rule], avoid=[*rules[:no], *rules[no + 1 :]])
+        counts[f"new_{no}"] = pairs_that(meet=[same_label, rule], avoid=rules[:no])
     report = (
         {
             "match_key": no,
@@ -91,16 +91,17 @@ def rule_recall(platforms: Platforms, rules: Sequence[BlockingRule]) -> DataFram
         }
         for no, rule in enumerate(rules)
     )
-    return _count_pairs(platforms, counts).selectExpr(inline(report))
+    return count_pairs(platforms, counts).selectExpr(inline(report))
 
 
 def count_candidates(platforms: Platforms, rules: Sequence[BlockingRule]) -> DataFrame:
     """One row: ``rule_pairs``, the cross-platform pairs that meet at least one rule."""
-    counts = {f"new_{no}": _pairs_that(meet=[rule], avoid=rules[:no]) for no, rule in enumerate(rules)}
-    return _count_pairs(platforms, counts).selectExpr(f"{_new_pairs_up_to(len(rules) - 1)} AS rule_pairs")
+    counts = {f"new_{no}": pairs_that(meet=[rule], avoid=rules[:no]) for no, rule in enumerate(rules)}
+    return count_pairs(platforms, counts).selectExpr(f"{_new_pairs_up_to(len(rules) - 1)} AS rule_pairs")
 
 
-def _pairs_that(meet: Sequence[BlockingRule], avoid: Sequence[BlockingRule] = ()) -> _PairCount:
+def pairs_that(meet: Sequence[BlockingRule], avoid: Sequence[BlockingRule] = ()) -> PairCount:
+    """The cross-platform pairs that meet all of some rules and none of some others, ready for ``count_pairs``."""
     terms = Counter()
     for size in range(len(avoid) + 1):
         for also_met in combinations(avoid, size):
@@ -110,8 +111,8 @@ def _pairs_that(meet: Sequence[BlockingRule], avoid: Sequence[BlockingRule] = ()
     return {rules: sign for rules, sign in terms.items() if sign}
 
 
-def _count_pairs(
-    platforms: Platforms, counts: Mapping[str, _PairCount], first: Sequence[BlockingRule] = (), **more: str
+def count_pairs(
+    platforms: Platforms, counts: Mapping[str, PairCount], first: Sequence[BlockingRule] = (), **more: str
 ) -> DataFrame:
     """One row with all ``counts``, from one shuffle. ``more`` aggregates see ``first`` as match_key 0, 1, ..."""
     needed = (rules for count in counts.values() for rules in count)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.sql import array
+from samefolk.operators.frames import stack
 from samefolk.operators.joins import narrow_to, tiled_join
+from samefolk.session import shuffle_width
 
 Side = Literal["l", "r"]
 
@@ -48,6 +50,10 @@ class BlockingRule:
         """SQL for ``value``, or for null if a key is null, since such a record can match nothing."""
         return f"IF({' AND '.join(f'{key} IS NOT NULL' for key in self.keys(side))}, {value}, NULL)"
 
+    def mentions(self, column: str) -> bool:
+        """Whether the rule may depend on a column."""
+        return column.lower() in re.findall(r"\w+", self.condition.lower())
+
     @property
     def is_keys_only(self) -> bool:
         """Whether equal keys are all that the rule asks for."""
@@ -83,12 +89,14 @@ def block_join(
     rules: Sequence[BlockingRule],
     *,
     extra: Sequence[str] = (),
-    smaller_side: Side | None = None,
+    row_id: str = "unique_id",
+    around: str | None = None,
 ) -> DataFrame:
     """Each pair of a left and a right record that meets at least one rule, once.
 
     Columns are those of both records with ``_l`` and ``_r`` appended, ``match_key`` (the first rule met) and the
-    ``extra`` SQL expressions over l and r. Name a ``smaller_side`` when a few records probe a large table.
+    ``extra`` SQL expressions over l and r. ``row_id`` lists the columns that tell the records of a side apart.
+    If the rules pair only records of which one meets the rare condition ``around``, other blocks are not shuffled.
 
     All rules share one equi-join. A record is listed under the hash of each rule's keys, and a pair is kept only
     under the first rule that it really meets. That needs no deduplication, and hash collisions do no harm.
@@ -96,16 +104,31 @@ def block_join(
     _check_rules(left, right, rules)
     names = {rule.name for rule in rules}
     joined_rules = [rule for rule in rules if rule.covered_by not in names]
-    listed = {"l": _list_by_block(left, "l", joined_rules), "r": _list_by_block(right, "r", joined_rules)}
-    if smaller_side:
-        larger_side = "r" if smaller_side == "l" else "l"
-        listed[larger_side] = narrow_to(listed[larger_side], listed[smaller_side], "_block")
+    listed = [_list_by_block(left, "l", joined_rules), _list_by_block(right, "r", joined_rules)]
+    if around:
+        listed = narrow_to(stack(*(side.where(around).select("_block") for side in listed)), ["_block"], *listed)
 
-    listed_under_first_rule = f"IF(l._rule = r._rule, l._rule, -1) = {first_rule_met(joined_rules)}"
-    pairs = tiled_join(listed["l"], listed["r"], "unique_id", listed_under_first_rule)
+    under_first_rule = f"IF(l._rule = r._rule, l._rule, -1) = {first_rule_met(joined_rules)}"
+    pairs = tiled_join(*listed, row_id, under_first_rule, tasks=None if around else shuffle_width(left.sparkSession))
     return pairs.selectExpr(*side_by_side(left, right), f"{first_rule_met(rules)} AS match_key", *extra)
 
 
+def probe_join(
+    new: Sequence[DataFrame], known: Sequence[DataFrame], rules: Sequence[BlockingRule], row_id: str = "unique_id"
+) -> DataFrame:
+    """``block_join`` for a batch: the ``new`` records of each side with the ``known`` records of the other.
+
+    Both are given as a left and a right table, and ``is_new_l`` says on which side a pair's new record is. The
+    known records are scanned, but only the blocks that the batch hits are shuffled.
+    """
+    left, right = (
+        stack(batch.selectExpr("*", "true AS is_new"), table.selectExpr("*", "false AS is_new"))
+        for batch, table in zip(new, known, strict=True)
+    )
+    new_with_known = [rule.only_where("l.is_new = (NOT r.is_new)") for rule in rules]
+    return block_join(left, right, new_with_known, row_id=row_id, around="is_new")
+
+
 def side_by_side(left: DataFrame, right: DataFrame) -> list[str]:
     """SQL over l and r for all columns of both records, with ``_l`` and ``_r`` appended."""
     sides = (("l", left), ("r", right))

@@ -5,11 +5,11 @@ three times. A model fitted to labels learns to discount that.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.functions.sql import array, ratio
+from samefolk.functions.sql import array, double, ratio
 from samefolk.functions.text import ascii_lower, digits, local_part, split_camel_case, without_formatting, words
 from samefolk.operators.blocking import block_join
 from samefolk.operators.comparison import Comparison, gamma_columns, grade
@@ -17,6 +17,7 @@ from samefolk.operators.frames import add_columns, summarize
 from samefolk.operators.linking import PAIR
 from samefolk.operators.platforms import Platforms
 from samefolk.operators.validation import SAME_CUSTOMER
+from samefolk.session import checkpoint
 from samefolk.settings import STANDARD_COMPARISONS, STANDARD_RULES
 
 # Customers whose label ends in one of these digits are held out, so no customer is both learned and tested.
@@ -25,16 +26,14 @@ HELD_OUT_ENDINGS = ("0", "1", "2")
 REGULARIZATION = 1e-4
 MAX_ITERATIONS = 30
 
-_NAME_WORDS = words(ascii_lower(split_camel_case("name")))
-
-# Views of the contact details that survive the usual ways of retyping them.
+# Views of the contact details that survive the usual ways of retyping them. ``words`` are those of the name.
 _DERIVED_FIELDS = {
     "mailbox": without_formatting(f"substring_index({local_part('email')}, '+', 1)"),
     "phone_number": f"right({digits('phone')}, 10)",
-    "initials": f"array_join(array_sort(transform({_NAME_WORDS}, _word -> left(_word, 1))), '')",
-    "name_words": f"array_join(array_sort({_NAME_WORDS}), ' ')",
-    "first_word": f"get({_NAME_WORDS}, 0)",
-    "last_word": f"try_element_at({_NAME_WORDS}, -1)",
+    "initials": "array_join(transform(sort_array(words), _word -> left(_word, 1)), '')",
+    "name_words": "array_join(sort_array(words), ' ')",
+    "first_word": "get(words, 0)",
+    "last_word": "try_element_at(words, -1)",
     "street": ascii_lower("substring_index(trim(address), ' ', 2)"),
 }
 
@@ -45,11 +44,13 @@ _COMPARISONS = (
     *(Comparison(field) for field in ("initials", "name_words", "first_word", "last_word", "street")),
 )
 
+# The features: one indicator per comparison and level. A null value sets none of them.
+_INDICATORS = [f"double({c.gamma} = {level})" for c in _COMPARISONS for level in c.levels]
+
 
 def describe_candidates(platforms: Platforms) -> DataFrame:
     """Each candidate pair with its levels, its ``data_split``, and ``label``: 1 for a match, null if unknown."""
-    derived = {name: f"nullif({expression}, '')" for name, expression in _DERIVED_FIELDS.items()}
-    candidates = block_join(*platforms.each(lambda records: add_columns(records, **derived)), STANDARD_RULES)
+    candidates = block_join(*platforms.each(_with_derived_fields), STANDARD_RULES)
     return grade(candidates, _COMPARISONS).selectExpr(
         *PAIR,
         *gamma_columns(_COMPARISONS),
@@ -60,40 +61,51 @@ def describe_candidates(platforms: Platforms) -> DataFrame:
     )
 
 
-def fit_classifier(described: DataFrame) -> LogisticRegressionModel:
-    """Fit on the training pairs. Raises ``ValueError`` if there are none.
+def labelled_patterns(described: DataFrame) -> DataFrame:
+    """The labelled ``pairs`` per split, label and combination of levels.
+
+    The optimiser's passes and the evaluation run over this table, whose size the levels bound, not the data.
+    """
+    labelled = described.where("label IS NOT NULL")
+    return summarize(labelled, "data_split", "label", *gamma_columns(_COMPARISONS), pairs="count(*)")
+
+
+def fit_classifier(patterns: DataFrame) -> LogisticRegressionModel:
+    """Fit on the training split of the ``labelled_patterns``. Raises ``ValueError`` if it is empty.
 
-    Pairs with the same levels and label become one weighted row, so the optimiser's passes run over a table whose
-    size the levels bound, not the data. Held in one sorted partition, it gives the same model in every run.
+    The patterns are held in one sorted partition, so that sums over them give the same model in every run.
     """
-    training = described.where("data_split = 'train'")
+    training = patterns.where("data_split = 'train'")
     if training.isEmpty():
         raise ValueError("There are no labelled candidate pairs to train a classifier on.")
-    columns = ["label", *gamma_columns(_COMPARISONS)]
-    patterns = summarize(training, *columns, pairs="count(*)").repartition(1).sortWithinPartitions(*columns)
+    in_order = training.repartition(1).sortWithinPartitions(*training.columns)
+    examples = in_order.select("label", "pairs", array_to_vector(F.expr(array(_INDICATORS))).alias("features"))
     learner = LogisticRegression(weightCol="pairs", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
-    return learner.fit(_with_features(patterns))
+    return learner.fit(checkpoint(examples))
 
 
 def classify(described: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add ``match_score`` and ``is_match``."""
-    predicted = model.transform(_with_features(described))
-    scored = predicted.select(*described.columns, vector_to_array(F.col("probability"))[1].alias("match_score"))
-    return add_columns(scored, is_match="match_score >= 0.5")
+    """Add ``match_score`` and ``is_match``. The coefficients go into the plan, so no feature vectors are built."""
+    terms = (f"{double(weight)} * {indicator}" for weight, indicator in zip(model.coefficients.toArray(), _INDICATORS))
+    log_odds = F.lit(model.intercept) + F.expr(" + ".join(terms))
+    return add_columns(described.withColumn("match_score", 1 / (1 + F.exp(-log_odds))), is_match="match_score >= 0.5")
 
 
-def held_out_accuracy(classified: DataFrame) -> DataFrame:
+def held_out_accuracy(classified_patterns: DataFrame) -> DataFrame:
     """One row: precision and recall over the test pairs."""
-    found = "count_if(is_match AND label = 1)"
+
+    def pairs(condition: str) -> str:
+        return f"coalesce(sum(pairs) FILTER (WHERE data_split = 'test' AND {condition}), 0)"
+
     return summarize(
-        classified.where("data_split = 'test'"),
-        test_pairs="count(*)",
-        test_precision=ratio(found, "count_if(is_match)"),
-        test_recall=ratio(found, "count_if(label = 1)"),
+        classified_patterns,
+        test_pairs=pairs("true"),
+        test_precision=ratio(pairs("is_match AND label = 1"), pairs("is_match")),
+        test_recall=ratio(pairs("is_match AND label = 1"), pairs("label = 1")),
     )
 
 
-def _with_features(graded: DataFrame) -> DataFrame:
-    """One indicator per comparison and level. A null value sets none of them."""
-    indicators = array(f"double({c.gamma} = {level})" for c in _COMPARISONS for level in c.levels)
-    return graded.withColumn("features", array_to_vector(F.expr(indicators)))
+def _with_derived_fields(records: DataFrame) -> DataFrame:
+    with_words = add_columns(records, words=words(ascii_lower(split_camel_case("name"))))
+    derived = add_columns(with_words, **_DERIVED_FIELDS).drop("words")
+    return add_columns(derived, **{name: f"nullif({name}, '')" for name in _DERIVED_FIELDS})

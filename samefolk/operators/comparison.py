@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from samefolk.functions.similarity import jaro_winkler_bounds_met, levenshtein_bounds_met
-from samefolk.functions.sql import inline
-from samefolk.operators.frames import computed_once, literal_rows, summarize, with_empty_groups
+from samefolk.operators.frames import computed_once
 
 NULL_LEVEL = -1
 
@@ -54,14 +53,22 @@ class Comparison:
         """Every level that two non-null values can have."""
         return range(self.top_level + 1)
 
-    def level_sql(self) -> str:
-        """SQL for the level of a pair that has the columns ``<column>_l`` and ``<column>_r``."""
+    @property
+    def is_slow(self) -> bool:
+        """Whether the measure runs outside Spark's generated code, and so is best left until it is needed."""
+        return self.measure == "jaro_winkler"
+
+    def level_sql(self, if_unequal: int | None = None) -> str:
+        """SQL for the level of a pair that has the columns ``<column>_l`` and ``<column>_r``.
+
+        With ``if_unequal``, differing values are not measured but taken to have that level.
+        """
         left, right = f"{self.column}_l", f"{self.column}_r"
         bounds_met = _BOUNDS_MET[self.measure](left, right, self.bounds) if self.bounds else "0"
         return f"""
             CASE WHEN {left} IS NULL OR {right} IS NULL THEN {NULL_LEVEL}
                  WHEN {left} = {right} THEN {self.top_level}
-                 ELSE {bounds_met} END"""
+                 ELSE {bounds_met if if_unequal is None else if_unequal} END"""
 
 
 def gamma_columns(comparisons: Sequence[Comparison]) -> list[str]:
@@ -69,27 +76,16 @@ def gamma_columns(comparisons: Sequence[Comparison]) -> list[str]:
     return [comparison.gamma for comparison in comparisons]
 
 
-def grade(pairs: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
-    """Add each comparison's agreement level to ``pairs``."""
+def require_compared_columns(pairs: DataFrame, comparisons: Sequence[Comparison]) -> None:
+    """Raise ``ValueError`` unless both records of ``pairs`` have every compared column."""
     present = set(pairs.columns)
     unknown = sorted(c.column for c in comparisons if not {f"{c.column}_l", f"{c.column}_r"} <= present)
     if unknown:
         raise ValueError(f"The comparisons name unknown columns: {unknown}")
-    return computed_once(pairs, **{comparison.gamma: comparison.level_sql() for comparison in comparisons})
-
 
-def count_patterns(graded: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
-    """Pairs per combination of levels.
 
-    The levels bound the row count, not the data: 1,875 for the default comparisons. These counts are all that
-    training needs to know about the pairs (Enamorado, Fifield and Imai 2019).
-    """
-    return summarize(graded, *gamma_columns(comparisons), pairs="count(*)")
-
-
-def count_levels(graded: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
-    """Pairs per comparison and level, with a row for every level. Pairs with a null value are left out."""
-    by_comparison = inline({"comparison": f"'{c.column}'", "gamma": c.gamma} for c in comparisons)
-    counts = summarize(graded.selectExpr(by_comparison), "comparison", "gamma", pairs="count(*)")
-    levels = [(comparison.column, level) for comparison in comparisons for level in comparison.levels]
-    return with_empty_groups(counts, literal_rows(graded.sparkSession, levels, "comparison STRING, gamma INT"))
+def grade(pairs: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
+    """Add each comparison's agreement level to ``pairs``."""
+    require_compared_columns(pairs, comparisons)
+    levels = {comparison.gamma: comparison.level_sql() for comparison in comparisons}
+    return computed_once(pairs, **levels) if levels else pairs

@@ -1,20 +1,22 @@
 """Connected components by repeated contraction.
 
-In each step every node joins a nearby node of low random rank, and the graph is rebuilt between the resulting
-groups. A constant share of the nodes disappears each time, so the steps number about the logarithm of the
-largest component however long its chains are (Bögeholz, Brand and Todor 2020), and each works on less data than
-the one before. Pairs and stars, which make up most of a match graph, vanish in the first step. Neighbours are
-only ever aggregated, never listed, so a hub is no heavier than any other node.
+In each step every node joins a nearby node, its leader, and the graph is rebuilt between the leaders. The first
+step takes the smallest neighbour, which is cheap and settles the pairs and small groups that make up most of a
+match graph. Later steps choose by random rank, so that a constant share of the nodes disappears each time: the
+steps number about the logarithm of the largest component however long its chains are (Bögeholz, Brand and Todor
+2020), and each works on less data than the one before. Neighbours are only ever aggregated, never listed, so a
+hub is no heavier than any other node.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from samefolk.functions.sql import inline
-from samefolk.operators.frames import summarize
+from samefolk.operators.frames import add_columns, stack, summarize
 from samefolk.operators.joins import lookup
 from samefolk.session import checkpoint
 
@@ -23,30 +25,41 @@ MAX_FINISHING_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame, max_finishing_edges: int = MAX_FINISHING_EDGES) -> DataFrame:
-    """Each ``node`` of the ``edges`` (id_low, id_high), the smallest node of its ``component``, and its ``size``."""
+    """Each ``node`` that the ``edges`` (id_low, id_high) connect to a smaller one, and the smallest: its ``leader``.
+
+    The smallest node of a component has no row, just like a node without edges.
+    """
+    links = edges.selectExpr("greatest(id_low, id_high) AS node", "least(id_low, id_high) AS other")
+    first = checkpoint(summarize(links.where("node != other"), "node", leader="min(other)"))
+    later = _contract_fully(checkpoint(_edges_between_leaders(edges, first)), max_finishing_edges)
+    return stack(to_leaders(first, later, "leader"), later.join(first, "node", "left_anti"))
+
+
+def to_leaders(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in the given columns by their leaders. A node that has none stays as it is."""
+    for column in columns:
+        found = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _leader"), column)
+        rows = add_columns(found, **{column: f"coalesce(_leader, {column})"}).drop("_leader")
+    return rows
+
+
+def _contract_fully(edges: DataFrame, max_finishing_edges: int) -> DataFrame:
     steps = []
-    while True:
-        steps.append(checkpoint(_choose_groups(edges, seed=len(steps))))
-        edges = checkpoint(_edges_between_groups(edges, steps[-1]))
-        remaining = edges.count()
-        if remaining <= max_finishing_edges:
-            break
-    if remaining:
-        steps.append(checkpoint(_finish(edges)))
-
-    groups = steps.pop()
-    while steps:
-        merged_later = groups.selectExpr("node AS leader", "leader AS later_leader")
-        groups = lookup(steps.pop(), merged_later, "leader").selectExpr(
-            "node", "coalesce(later_leader, leader) AS leader"
-        )
-        groups = checkpoint(groups)
-    names = summarize(groups, "leader", component="min(node)", size="count(*)")
-    return lookup(groups, names, "leader", how="inner").select("node", "component", "size")
-
-
-def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node a ``leader``: its lowest-ranked neighbour, or that neighbour's choice if it ranks lower."""
+    while edges.count() > max_finishing_edges:
+        steps.append(checkpoint(_random_leaders(edges, seed=len(steps))))
+        edges = checkpoint(_edges_between_leaders(edges, steps[-1]))
+    groups = checkpoint(_finish(edges))
+    if not steps:
+        return groups
+
+    for step in reversed(steps):
+        groups = checkpoint(to_leaders(step, groups, "leader"))
+    smallest = summarize(groups, "leader", smallest="min(node)").toDF("node", "leader")
+    return checkpoint(to_leaders(groups, smallest, "leader").where("node != leader"))
+
+
+def _random_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Give every node a ``leader``: its lowest-ranked neighbour, or that neighbour's choice if it ranks lower."""
 
     def ranked(node: str) -> str:
         return f"named_struct('rank', xxhash64({seed}, {node}), 'id', {node})"
@@ -57,30 +70,28 @@ def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
     return followed.selectExpr("node", f"least({ranked('choice')}, {ranked('next_choice')}).id AS leader")
 
 
-def _edges_between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    for end in ("low", "high"):
-        leaders = groups.selectExpr(f"node AS id_{end}", f"leader AS leader_{end}")
-        edges = lookup(edges, leaders, f"id_{end}", how="inner")
-    crossing = edges.where("leader_low != leader_high")
-    return crossing.selectExpr(
-        "least(leader_low, leader_high) AS id_low", "greatest(leader_low, leader_high) AS id_high"
-    ).distinct()
+def _edges_between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    crossing = to_leaders(edges, leaders, "id_low", "id_high").where("id_low != id_high")
+    return crossing.selectExpr("least(id_low, id_high) AS id_low", "greatest(id_low, id_high) AS id_high").distinct()
 
 
 def _finish(edges: DataFrame) -> DataFrame:
-    """Give all nodes of a component one ``leader``. Only for edges that were counted and found to be few."""
+    """``connected_components`` in one task. Only for edges that were counted and found to be few."""
 
     # Nested, so that it is sent to the executor by value and needs nothing of this package there.
     def merge_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        nodes = pa.concat_arrays([*table["id_low"].chunks, *table["id_high"].chunks]).dictionary_encode()
-        ends = nodes.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes.dictionary))
+        received = list(batches)
+        if not received:
+            return
+        ids = pa.concat_arrays([batch[end] for end in ("id_low", "id_high") for batch in received])
+        nodes = ids.unique().sort()
+        ends = pc.index_in(ids, nodes).to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
         while not np.array_equal(*root[ends]):
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             while not np.array_equal(root, root[root]):
                 root = root[root]
-        yield pa.record_batch({"node": nodes.dictionary, "leader": nodes.dictionary.take(root)})
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(root)}).filter(root != np.arange(len(nodes)))
 
     schema = edges.selectExpr("id_low AS node", "id_high AS leader").schema
     return edges.repartition(1).mapInArrow(merge_trees, schema.toNullable())

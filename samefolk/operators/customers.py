@@ -4,9 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from samefolk.functions.sql import array, ratio, text
-from samefolk.operators.components import connected_components
-from samefolk.operators.frames import add_columns, one_row, summarize
+from samefolk.functions.sql import array, inline, ratio, text
+from samefolk.operators.components import connected_components, to_leaders
+from samefolk.operators.frames import add_columns, summarize
 from samefolk.operators.joins import lookup
 from samefolk.operators.matches import UNORDERED_PAIR
 from samefolk.operators.platforms import CONTACT_FIELDS, RECORDS_PER_PLATFORM, Platforms
@@ -24,11 +24,15 @@ def usable_links(links: DataFrame, platforms: Platforms) -> DataFrame:
 
 
 def assign_customers(platforms: Platforms, links: DataFrame) -> DataFrame:
-    """All records with their ``customer_id`` and ``cluster_size``, given the ``usable_links``."""
-    linked = connected_components(links).withColumnRenamed("node", "unique_id")
-    members = lookup(platforms.stacked(), linked, "unique_id")
-    assigned = add_columns(members, customer_id="coalesce(component, unique_id)", cluster_size="coalesce(size, 1)")
-    return assigned.drop("component", "size")
+    """All records with their ``customer_id``, given the ``usable_links``."""
+    records = platforms.stacked().selectExpr("*", "unique_id AS customer_id")
+    return to_leaders(records, checkpoint(connected_components(links)), "customer_id")
+
+
+def with_cluster_sizes(members: DataFrame) -> DataFrame:
+    """Add ``cluster_size``, the number of records that each record's customer has."""
+    joiners = summarize(members.where("unique_id != customer_id"), "customer_id", joiners="count(*)")
+    return add_columns(lookup(members, joiners, "customer_id"), cluster_size="coalesce(joiners, 0) + 1").drop("joiners")
 
 
 def unified_records(members: DataFrame, filler_values: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -40,8 +44,8 @@ def unified_records(members: DataFrame, filler_values: Mapping[str, Sequence[str
 
     def best(field: str) -> str:
         placeholders = array(map(text, ["", *filler_values.get(field, ())]))
-        merit = f"NOT array_contains({placeholders}, trim({field})), platform = 'billing', length({field}), {field}"
-        return f"max_by({field}, struct({merit})) FILTER (WHERE {field} IS NOT NULL)"
+        merit = f"NOT array_contains({placeholders}, trim({field})), platform = 'billing', length({field})"
+        return f"max(struct({merit}, {field})).{field}"
 
     return summarize(
         members,
@@ -75,18 +79,26 @@ def overmerged(members: DataFrame, links: DataFrame) -> DataFrame:
 def pairwise_accuracy(members: DataFrame) -> DataFrame:
     """One row of precision and recall over all pairs of labelled records, computed from group sizes alone."""
     labelled = members.where("true_customer_id IS NOT NULL")
-    cells = checkpoint(summarize(labelled, "customer_id", "true_customer_id", records="count(*)"))
-    pairs_within = "coalesce(sum(records * (records - 1) DIV 2), 0)"
-
-    def totals_by(key: str, pairs: str, impure: str) -> DataFrame:
-        groups = summarize(cells, key, records="sum(records)", parts="count(*)")
-        return summarize(groups, **{pairs: pairs_within, impure: "count_if(parts > 1)"})
-
-    return one_row(
-        totals_by("customer_id", "clustered_pairs", "mixed_clusters"),
-        totals_by("true_customer_id", "true_pairs", "split_entities"),
-        summarize(cells, correct_pairs=pairs_within),
-    ).selectExpr(
+    cells = summarize(labelled, "customer_id", "true_customer_id", records="count(*)")
+    both_groups = inline([{"is_label": "false", "id": "customer_id"}, {"is_label": "true", "id": "true_customer_id"}])
+    pairs = "records * (records - 1) DIV 2"
+    groups = summarize(
+        cells.selectExpr("records", both_groups),
+        "is_label",
+        "id",
+        records="sum(records)",
+        parts="count(*)",
+        correct_pairs=f"sum({pairs})",
+    )
+    totals = summarize(
+        groups,
+        clustered_pairs=f"sum({pairs}) FILTER (WHERE NOT is_label)",
+        true_pairs=f"sum({pairs}) FILTER (WHERE is_label)",
+        correct_pairs="sum(correct_pairs) FILTER (WHERE is_label)",
+        mixed_clusters="count_if(parts > 1 AND NOT is_label)",
+        split_entities="count_if(parts > 1 AND is_label)",
+    )
+    return totals.fillna(0).selectExpr(
         "clustered_pairs",
         "true_pairs",
         "correct_pairs",
@@ -125,6 +137,6 @@ def moved_records(customer_map: DataFrame, new_links: DataFrame) -> DataFrame:
         new_links = lookup(new_links, owners, end, how="inner")
     bridges = new_links.selectExpr("customer_id_low AS id_low", "customer_id_high AS id_high")
     merged = connected_components(checkpoint(bridges.where("id_low != id_high")))
-    retired = merged.where("node != component").selectExpr("node AS customer_id", "component AS new_customer_id")
+    retired = merged.selectExpr("node AS customer_id", "leader AS new_customer_id")
     moved = lookup(customer_map, retired, "customer_id", how="inner")
     return moved.selectExpr("unique_id", "customer_id AS old_customer_id", "new_customer_id")

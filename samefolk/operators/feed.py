@@ -7,13 +7,13 @@ lets a late, older event be recognised and ignored.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.operators.blocking import block_join
 from samefolk.operators.frames import add_columns, keep_last, stack
 from samefolk.operators.joins import lookup
-from samefolk.operators.linking import PAIR, predict
+from samefolk.operators.linking import PAIR, link_batch
 from samefolk.operators.model import LinkageModel
-from samefolk.operators.platforms import CONTACT_FIELDS, Platforms
+from samefolk.operators.platforms import CONTACT_FIELDS, Platforms, clear_fillers
 from samefolk.operators.scoring import with_term_frequencies
+from samefolk.session import checkpoint
 from samefolk.settings import LinkSettings, Thresholds
 
 RECORD_DETAILS = (*CONTACT_FIELDS, "amount")
@@ -60,17 +60,17 @@ def relink(
 
     Pairs of two untouched records are never formed. ``touched`` says which side changed.
     """
-    marked = lookup(records.where("NOT deleted"), touched_ids.selectExpr("unique_id", "true AS touched"), "unique_id")
-    current = Platforms.split(marked).without_fillers(settings.filler_values)
-    shop, billing = current.shop, with_term_frequencies(current.billing, current.stacked(), settings.comparisons)
-
-    rules = settings.blocking_rules
-    candidates = stack(
-        block_join(shop.where("touched"), billing, rules, smaller_side="l"),
-        block_join(shop.where("touched IS NULL"), billing.where("touched"), rules, smaller_side="r"),
-    )
-    touched = "CASE WHEN touched_l AND touched_r THEN 'both' WHEN touched_l THEN 'shop' ELSE 'billing' END"
-    return predict(add_columns(candidates, touched=touched), model, settings.comparisons, thresholds)
+    remaining = records.where("NOT deleted").select("unique_id", "source_platform", *CONTACT_FIELDS)
+    marked = lookup(remaining, touched_ids.selectExpr("unique_id", "true AS touched"), "unique_id")
+    current = checkpoint(clear_fillers(marked, settings.filler_values))
+    touched = checkpoint(with_term_frequencies(current.where("touched"), current, settings.comparisons))
+
+    # A pair of two touched records is found from its shop record, and must not be found again from the other.
+    shop, billing = Platforms.split(current)
+    known = Platforms(shop.where("touched IS NULL"), billing)
+    matches = link_batch(Platforms.split(touched), known, model, settings, thresholds)
+    side = "CASE WHEN touched_l AND touched_r THEN 'both' WHEN touched_l THEN 'shop' ELSE 'billing' END"
+    return add_columns(matches, touched=side)
 
 
 def links_touching(links: DataFrame, touched_ids: DataFrame) -> DataFrame:

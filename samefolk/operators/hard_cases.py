@@ -8,15 +8,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from samefolk.functions.sql import inline
 from samefolk.functions.text import local_part
-from samefolk.operators.blocking import BlockingRule
-from samefolk.operators.frames import add_columns, literal_rows, one_row, stack, summarize, with_empty_groups
+from samefolk.operators.block_statistics import count_pairs, pairs_that
+from samefolk.operators.blocking import BlockingRule, block_on, first_rule_met
+from samefolk.operators.frames import add_columns, one_row, stack, summarize
 from samefolk.operators.linking import with_records
+from samefolk.operators.matches import across_platforms, best_scores
 from samefolk.operators.platforms import RECORDS_PER_PLATFORM, Platforms, is_hard_case
-from samefolk.operators.validation import SAME_CUSTOMER, true_pairs, with_saved_score
+from samefolk.operators.validation import SAME_CUSTOMER
 from samefolk.settings import Thresholds
 
-SCENARIOS = ("A", "B", "C")
+# How to tell the scenario from two records of one customer: the first sign that they show decides.
+_SCENARIO_SIGNS = {
+    "B": block_on("phone", "address"),
+    "A": BlockingRule("mailbox_name", f"{local_part('l.email')} = {local_part('r.email')}"),
+    "C": block_on("true_customer_id"),
+}
 
 
 def touching_hard_cases(labelled_pairs: DataFrame) -> DataFrame:
@@ -54,22 +62,37 @@ def treatment(labelled_pairs: DataFrame, platforms: Platforms, thresholds: Thres
 def recall_by_scenario(
     match_files: DataFrame, platforms: Platforms, rules: Sequence[BlockingRule], thresholds: Thresholds
 ) -> DataFrame:
-    """Per scenario: the true hard pairs, those that blocking finds, and what the saved matches made of them."""
-    scenario = f"""
-        CASE WHEN phone_l = phone_r AND address_l = address_r THEN 'B'
-             WHEN {local_part("email_l")} = {local_part("email_r")} THEN 'A'
-             ELSE 'C' END AS scenario"""
-    counts = summarize(
-        with_saved_score(true_pairs(platforms.only_hard_cases(), rules), match_files),
-        scenario,
-        true_pairs="count(*)",
-        candidates="count_if(is_candidate)",
-        auto_merged=f"count_if({thresholds.merges()})",
-        queued=f"count_if({thresholds.keeps()} AND NOT {thresholds.merges()})",
-        missed=f"count(*) - count_if({thresholds.keeps()})",
+    """Per scenario: the true hard pairs, those that blocking finds, and what the saved matches made of them.
+
+    The true pairs are counted from block sizes and never formed; only the saved pairs are looked at one by one.
+    """
+    hard, same_label = platforms.only_hard_cases(), block_on("true_customer_id")
+    signs = list(_SCENARIO_SIGNS.values())
+    counts = {}
+    for no, name in enumerate(_SCENARIO_SIGNS):
+        counts[f"true_{name}"] = pairs_that(meet=[same_label, signs[no]], avoid=signs[:no])
+        counts[f"unblocked_{name}"] = pairs_that(meet=[same_label, signs[no]], avoid=[*signs[:no], *rules])
+
+    saved = across_platforms(best_scores(match_files.where(thresholds.keeps())), hard.each(_as_one_column))
+    own_pairs = saved.selectExpr("record_l AS l", "record_r AS r", "match_probability").where(same_label.condition)
+    found = {}
+    for no, name in enumerate(_SCENARIO_SIGNS):
+        found[f"kept_{name}"] = f"count_if(sign = {no})"
+        found[f"merged_{name}"] = f"count_if(sign = {no} AND {thresholds.merges()})"
+
+    totals = one_row(count_pairs(hard, counts), summarize(add_columns(own_pairs, sign=first_rule_met(signs)), **found))
+    report = (
+        {
+            "scenario": f"'{name}'",
+            "true_pairs": f"true_{name}",
+            "candidates": f"true_{name} - unblocked_{name}",
+            "auto_merged": f"merged_{name}",
+            "queued": f"kept_{name} - merged_{name}",
+            "missed": f"true_{name} - kept_{name}",
+        }
+        for name in sorted(_SCENARIO_SIGNS)
     )
-    every_scenario = literal_rows(counts.sparkSession, [(name,) for name in SCENARIOS], "scenario STRING")
-    return with_empty_groups(counts, every_scenario)
+    return totals.selectExpr(inline(report))
 
 
 def outcomes(scored_candidates: DataFrame, platforms: Platforms, thresholds: Thresholds) -> DataFrame:
@@ -84,3 +107,7 @@ def outcomes(scored_candidates: DataFrame, platforms: Platforms, thresholds: Thr
         best_probability="max(match_probability)",
     )
     return add_columns(best, outcome=thresholds.tier("best_probability", otherwise="missed"))
+
+
+def _as_one_column(records: DataFrame) -> DataFrame:
+    return records.selectExpr("unique_id", "struct(true_customer_id, email, phone, address) AS record")

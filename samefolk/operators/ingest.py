@@ -13,8 +13,8 @@ from samefolk.functions.sql import array, text
 from samefolk.operators.frames import add_columns, computed_once, summarize
 from samefolk.operators.joins import lookup
 from samefolk.operators.platforms import ID_PREFIXES, Platforms, PlatformSizes
-from samefolk.operators.ranking import number_rows
-from samefolk.session import checkpoint
+from samefolk.operators.ranking import Numbered, number_rows
+from samefolk.session import background, checkpoint
 
 # The columns that are read from an export, by exact name, and those without which a file is refused.
 EXPORT_COLUMNS = {
@@ -47,13 +47,16 @@ def ingest(lines: DataFrame) -> Ingested:
     layouts = checkpoint(_file_layouts(lines))
     parsed = checkpoint(_parse(lines, layouts.where("size(missing_columns) = 0")))
 
-    tables, sizes = [], []
-    for platform, prefix in ID_PREFIXES.items():
+    def with_ids(platform: str) -> Numbered:
         rows = parsed.where(f"reason IS NULL AND source_platform = '{platform}'")
         numbered, size = number_rows(rows, ["file_name", "line_no"], "position")
-        unique_id = f"'{prefix}' || position AS unique_id"
-        tables.append(numbered.selectExpr("file_name", "line_no", unique_id, "source_platform", *EXPORT_COLUMNS))
-        sizes.append(size)
+        unique_id = f"'{ID_PREFIXES[platform]}' || position AS unique_id"
+        records = numbered.selectExpr("file_name", "line_no", unique_id, "source_platform", *EXPORT_COLUMNS)
+        return Numbered(records, size)
+
+    with background(lines.sparkSession) as start:
+        numbering = [start(with_ids, platform) for platform in Platforms._fields]
+    tables, sizes = zip(*(platform.result() for platform in numbering))
     return Ingested(
         Platforms(*tables),
         PlatformSizes(*sizes),

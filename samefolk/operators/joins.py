@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from samefolk.functions.draws import draw_below
 from samefolk.operators.frames import stack, summarize
 from samefolk.session import shuffle_width
 
-# A block that yields more pairs than this is cut into tiles, up to a few tiles per shuffle partition.
+# A block that yields more pairs than this is cut into tiles, up to a few tiles per task.
 PAIRS_PER_TILE = 5_000
-TILES_PER_PARTITION = 8
+TILES_PER_TASK = 8
 
 # Only the heaviest blocks are cut, which bounds the broadcast list of them at 16 bytes each. Every other block
 # is still joined in full, and holds at most one part in this many of the work.
@@ -31,30 +33,33 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.drop("_key_hash")
 
 
-def narrow_to(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """Ahead of joining a ``batch`` to a large ``table``, drop table rows whose keys are not in the batch.
+def narrow_to(batch: DataFrame, keys: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
+    """Ahead of joining a ``batch`` to large ``tables``, drop their rows whose keys are not in the batch.
 
-    A small batch then costs one scan of the table instead of a shuffle of it. If the batch has too many rows to
-    broadcast their keys, the table is returned whole; the join that follows gives the same result either way.
+    A small batch then costs a scan of each table instead of a shuffle of it. If the batch has too many rows to
+    broadcast their keys, the tables are returned whole; the join that follows gives the same result either way.
     """
     if batch.count() > MAX_BROADCAST_KEYS:
-        return table
+        return list(tables)
     key_hash = f"xxhash64({', '.join(keys)})"
     wanted = F.broadcast(batch.selectExpr(f"{key_hash} AS _wanted"))
-    return table.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi")
+    return [table.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi") for table in tables]
 
 
-def tiled_join(left: DataFrame, right: DataFrame, row_id: str, condition: str = "true") -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, row_id: str, condition: str = "true", *, tasks: int | None
+) -> DataFrame:
     """Every left and right row with the same ``_block`` (a BIGINT) that meet ``condition``, aliased l and r.
 
     The pairs of a block form a grid. A heavy block's grid is cut into tiles: each row is assigned to one strip by
     a hash of ``row_id`` and copied to the tiles along that strip, so any two rows meet in exactly one tile.
 
-    The partition count is fixed because adaptive execution sizes partitions by input bytes, whereas the cost of
-    this join, and of the comparisons that follow it in the same task, lies in the pairs it puts out.
+    Adaptive execution sizes partitions by input bytes, whereas the cost of this join, and of the comparisons that
+    follow it in the same task, lies in the pairs it puts out. So name the number of ``tasks``, unless the inputs
+    are a batch whose size varies from run to run.
     """
-    partitions = shuffle_width(left.sparkSession)
-    grids = F.broadcast(_heavy_block_grids(left, right, partitions * TILES_PER_PARTITION))
+    max_tiles = (tasks or shuffle_width(left.sparkSession)) * TILES_PER_TASK
+    grids = F.broadcast(_heavy_block_grids(left, right, max_tiles))
 
     def on_tiles(rows: DataFrame, own_strips: str, crossing_strips: str, tile: str) -> DataFrame:
         placed = rows.join(grids, "_block", "left").selectExpr(
@@ -62,12 +67,13 @@ def tiled_join(left: DataFrame, right: DataFrame, row_id: str, condition: str =
             f"{draw_below(own_strips, row_id)} AS _own",
             f"explode(sequence(0, coalesce({crossing_strips}, 1) - 1)) AS _crossing",
         )
-        tiled = placed.selectExpr(*rows.columns, f"coalesce({tile}, 0) AS _tile")
-        return tiled.repartition(partitions, "_block", "_tile")
+        tiled = placed.selectExpr("*", f"xxhash64(_block) ^ coalesce({tile}, 0) AS _tile")
+        return tiled.repartition(tasks, "_tile") if tasks else tiled
 
     tiled_left = on_tiles(left, "_left_strips", "_right_strips", "_own * _right_strips + _crossing")
     tiled_right = on_tiles(right, "_right_strips", "_left_strips", "_crossing * _right_strips + _own")
-    same_tile = F.expr(f"l._block = r._block AND l._tile = r._tile AND ({condition})")
+    # Spark sorts a single BIGINT key by radix, so blocks are compared in a form that it does not take for a key.
+    same_tile = F.expr(f"l._tile = r._tile AND l._block ^ r._block = 0 AND ({condition})")
     return tiled_left.alias("l").hint("merge").join(tiled_right.alias("r"), same_tile)
 
 

@@ -5,15 +5,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from samefolk.operators.blocking import block_join, each_pair_once
+from samefolk.operators import training
+from samefolk.operators.blocking import block_join, each_pair_once, probe_join
 from samefolk.operators.comparison import Comparison, gamma_columns, grade
 from samefolk.operators.frames import add_columns
 from samefolk.operators.joins import lookup
 from samefolk.operators.model import LinkageModel
+from samefolk.operators.patterns import count_patterns
 from samefolk.operators.platforms import CONTACT_FIELDS, Platforms
-from samefolk.operators.scoring import frequency_columns, score, with_term_frequencies
-from samefolk.operators.training import train_model, training_rules
-from samefolk.session import checkpoint
+from samefolk.operators.scoring import frequency_columns, in_tiers, predict, score, with_term_frequencies
+from samefolk.session import background, checkpoint
 from samefolk.settings import DEDUPE_ONLY, LinkSettings, Thresholds
 
 PAIR = ("unique_id_l", "unique_id_r")
@@ -39,11 +40,22 @@ def link(platforms: Platforms, model: LinkageModel, settings: LinkSettings, thre
     return predict(candidates, model, settings.comparisons, thresholds)
 
 
-def predict(
-    candidates: DataFrame, model: LinkageModel, comparisons: Sequence[Comparison], thresholds: Thresholds
+def link_batch(
+    new: Platforms,
+    known: Platforms,
+    model: LinkageModel,
+    settings: LinkSettings,
+    thresholds: Thresholds,
+    row_id: str = "unique_id",
 ) -> DataFrame:
-    """Grade and score candidates, and keep those that reach a tier. None of this shuffles."""
-    return _in_tiers(score(grade(candidates, comparisons), model, comparisons), thresholds)
+    """``link`` for the pairs of a ``new`` record with a ``known`` record of the other platform.
+
+    Either the new or the known records must come ``with_term_frequencies``.
+    """
+    candidates = probe_join(new, known, settings.blocking_rules, row_id)
+    left, right = (frequency_columns(settings.comparisons, side) for side in "lr")
+    frequencies = {on_right: f"coalesce({on_left}, {on_right})" for on_left, on_right in zip(left, right)}
+    return predict(add_columns(candidates, **frequencies), model, settings.comparisons, thresholds)
 
 
 def train_and_link(platforms: Platforms, settings: LinkSettings, thresholds: Thresholds) -> TrainedLinks:
@@ -58,15 +70,19 @@ def train_and_link(platforms: Platforms, settings: LinkSettings, thresholds: Thr
     platforms = platforms.without_fillers(settings.filler_values)
     comparisons, rules = settings.comparisons, settings.blocking_rules
     conditions = {rule.condition for rule in rules}
-    training_only = [rule for rule in training_rules(settings) if rule.condition not in conditions]
+    training_only = [rule for rule in training.training_rules(settings) if rule.condition not in conditions]
 
-    right = with_term_frequencies(platforms.billing, platforms.stacked(), comparisons)
-    graded = grade(block_join(platforms.shop, right, [*rules, *training_only]), comparisons)
-    graded = checkpoint(graded.select(*PAIR, "match_key", *gamma_columns(comparisons), *frequency_columns(comparisons)))
+    with background(platforms.shop.sparkSession) as start:
+        u = start(training.chance_agreement, platforms, sizes, settings)
+        right = with_term_frequencies(platforms.billing, platforms.stacked(), comparisons)
+        graded = grade(block_join(platforms.shop, right, [*rules, *training_only]), comparisons)
+        evidence = [*gamma_columns(comparisons), *frequency_columns(comparisons)]
+        graded = checkpoint(graded.select(*PAIR, "match_key", *evidence))
+        patterns = training.collect_patterns(count_patterns(graded, comparisons))
 
-    model = train_model(platforms, sizes, graded, settings)
+    model = training.fit_model(patterns, u.result(), sizes, settings)
     scored = score(graded.where(f"match_key < {len(rules)}"), model, comparisons)
-    matches = with_records(_in_tiers(scored, thresholds), *platforms.named())
+    matches = with_records(in_tiers(scored, thresholds), *platforms.named())
     return TrainedLinks(model, scored, checkpoint(matches))
 
 
@@ -92,7 +108,3 @@ def match_file_columns(matches: DataFrame, comparisons: Sequence[Comparison]) ->
         *frequency_columns(comparisons),
         *(column for column in matches.columns if column.startswith("weight_")),
     ]
-
-
-def _in_tiers(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
-    return add_columns(scored.where(thresholds.keeps()), tier=thresholds.tier())

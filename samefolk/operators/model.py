@@ -41,10 +41,14 @@ class LinkageModel:
         level = (column, gamma)
         return self.m[level] / self.u[level] if level in self.m else 1.0
 
+    def best_unequal_level(self, comparison: Comparison) -> int:
+        """Among the levels that two differing values can have, the one that speaks most for a match."""
+        return max(range(comparison.top_level), key=lambda gamma: self.bayes_factor(comparison.column, gamma))
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per level, each with the prior: the form in which a model is stored."""
         rows = [(*level, m, self.u[level], self.prior) for level, m in self.m.items()]
-        return literal_rows(spark, rows, "comparison STRING, gamma INT, m DOUBLE, u DOUBLE, prior DOUBLE")
+        return literal_rows(spark, rows, "comparison STRING, gamma INT, m DOUBLE, u DOUBLE, prior DOUBLE").coalesce(1)
 
     @classmethod
     def from_table(cls, table: DataFrame, comparisons: Sequence[Comparison]) -> "LinkageModel":

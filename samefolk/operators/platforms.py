@@ -84,12 +84,14 @@ class Platforms(NamedTuple):
         return self.each(lambda records: records.where(is_hard_case()))
 
     def without_fillers(self, filler_values: Mapping[str, Sequence[str]]) -> "Platforms":
-        """Both tables with placeholder values, which say nothing about who a customer is, set to null."""
-        cleared = {
-            column: F.when(~F.col(column).isin(list(values)), F.col(column))
-            for column, values in filler_values.items()
-        }
-        return self.each(lambda records: records.withColumns(cleared)) if cleared else self
+        """Both tables after ``clear_fillers``."""
+        return self.each(lambda records: clear_fillers(records, filler_values))
+
+
+def clear_fillers(records: DataFrame, filler_values: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The records with placeholder values, which say nothing about who a customer is, set to null."""
+    cleared = {name: F.when(~F.col(name).isin(list(values)), F.col(name)) for name, values in filler_values.items()}
+    return records.withColumns(cleared) if cleared else records
 
 
 def _empty_platform(platform: str) -> ValueError:

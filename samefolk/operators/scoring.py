@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from math import log2
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.sql import array, double, inline
-from samefolk.operators.comparison import NULL_LEVEL, Comparison
+from samefolk.operators.comparison import NULL_LEVEL, Comparison, grade, require_compared_columns
 from samefolk.operators.frames import add_columns, summarize
 from samefolk.operators.joins import lookup
 from samefolk.operators.model import LinkageModel
+from samefolk.settings import Thresholds
 
 
 class _Evidence(NamedTuple):
@@ -27,35 +28,53 @@ class _Evidence(NamedTuple):
 
 def term_frequencies(records: DataFrame, column: str) -> DataFrame:
     """For each non-null value of ``column``: its ``records``, and ``tf``, their share of all non-null values."""
-    filled = records.where(f"{column} IS NOT NULL")
-    total = summarize(filled, records="count(*)").scalar()
-    return summarize(filled, column, records="count(*)").withColumn("tf", F.col("records") / total)
+    holders = summarize(records.where(f"{column} IS NOT NULL"), column, records="count(*)")
+    return holders.withColumn("tf", F.col("records") / _count_filled(records, column))
 
 
 def with_term_frequencies(records: DataFrame, population: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
     """Add ``tf_<column>``, the value's share in ``population``, for each comparison that asks for it.
 
     A frequency matters only where both values are equal, so it is enough to add it to the right-hand records.
-    Doing that before pairing is cheaper than after, since pairs outnumber records.
+    Doing that before pairing is cheaper than after, since pairs outnumber records. Most values have a single
+    holder and are left out of the join.
     """
     for column in (comparison.column for comparison in comparisons if comparison.term_frequency):
-        frequencies = term_frequencies(population, column).selectExpr(column, f"tf AS tf_{column}")
-        records = lookup(records, frequencies, column)
+        shared = term_frequencies(population, column).where("records > 1").selectExpr(column, "records AS _holders")
+        share = F.expr("coalesce(_holders, 1)") / _count_filled(population, column)
+        records = lookup(records, shared, column).withColumn(f"tf_{column}", share).drop("_holders")
     return records
 
 
-def frequency_columns(comparisons: Sequence[Comparison]) -> list[str]:
-    """The names under which the right-hand record's frequencies appear in a pair."""
-    return [f"tf_{comparison.column}_r" for comparison in comparisons if comparison.term_frequency]
+def frequency_columns(comparisons: Sequence[Comparison], side: str = "r") -> list[str]:
+    """The names under which a record's frequencies appear in a pair. Scoring reads those of the right side."""
+    return [f"tf_{comparison.column}_{side}" for comparison in comparisons if comparison.term_frequency]
 
 
 def score(graded: DataFrame, model: LinkageModel, comparisons: Sequence[Comparison]) -> DataFrame:
     """Add ``weight_<term>`` for each piece of evidence, their total ``match_weight``, and ``match_probability``."""
-    weights = {f"weight_{piece.term}": f"log2({piece.bayes_factor})" for piece in _evidence(model, comparisons)}
-    weighted = add_columns(graded, **weights)
-    totalled = add_columns(weighted, match_weight=" + ".join([double(log2(model.prior_odds)), *weights]))
-    # Unlike odds / (1 + odds), this form stays a number when the odds overflow.
-    return add_columns(totalled, match_probability="1 / (1 + pow(2, -match_weight))")
+    return add_columns(graded, **_score_columns(model, comparisons))
+
+
+def predict(
+    candidates: DataFrame, model: LinkageModel, comparisons: Sequence[Comparison], thresholds: Thresholds
+) -> DataFrame:
+    """Grade and score candidates, and keep those that reach a tier. None of this shuffles.
+
+    The slow comparisons are first taken to turn out as well as they can. Most strangers fall short even then,
+    and are dropped without being measured; the result is the same as from grading everything.
+    """
+    require_compared_columns(candidates, comparisons)
+    slow = [comparison for comparison in comparisons if comparison.is_slow]
+    at_best = {c.gamma: c.level_sql(if_unequal=model.best_unequal_level(c)) for c in slow}
+    optimistic = add_columns(grade(candidates, [c for c in comparisons if not c.is_slow]), **at_best)
+    hopeful = optimistic.where(thresholds.keeps(_score_columns(model, comparisons)["match_probability"]))
+    return in_tiers(score(grade(hopeful.drop(*at_best), slow), model, comparisons), thresholds)
+
+
+def in_tiers(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The scored pairs that reach the auto-merge or the review tier, with their ``tier``."""
+    return add_columns(scored.where(thresholds.keeps()), tier=thresholds.tier())
 
 
 def waterfall(graded: DataFrame, model: LinkageModel, comparisons: Sequence[Comparison]) -> DataFrame:
@@ -77,6 +96,17 @@ def waterfall(graded: DataFrame, model: LinkageModel, comparisons: Sequence[Comp
     return weights.selectExpr("unique_id_l", "unique_id_r", inline(steps))
 
 
+def _count_filled(records: DataFrame, column: str) -> Column:
+    return summarize(records, filled=f"nullif(count({column}), 0)").scalar()
+
+
+def _score_columns(model: LinkageModel, comparisons: Sequence[Comparison]) -> dict[str, str]:
+    weights = {f"weight_{piece.term}": f"log2({piece.bayes_factor})" for piece in _evidence(model, comparisons)}
+    total = " + ".join([double(log2(model.prior_odds)), *weights.values()])
+    # Unlike odds / (1 + odds), this form stays a number when the odds overflow.
+    return {**weights, "match_weight": total, "match_probability": f"1 / (1 + pow(2, -({total})))"}
+
+
 def _evidence(model: LinkageModel, comparisons: Sequence[Comparison]) -> list[_Evidence]:
     """The model's few parameters go into the plan as literals, so scoring needs no join."""
     pieces = []

@@ -7,6 +7,7 @@ comparisons bound, are collected; expectation-maximisation then iterates over th
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 from statistics import fmean
 
 import numpy as np
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, Row
 
 from samefolk.functions.draws import draw_below, draw_fraction
 from samefolk.functions.sql import double
-from samefolk.operators.blocking import BlockingRule, block_join, block_on, side_by_side
-from samefolk.operators.comparison import NULL_LEVEL, Comparison, count_patterns, grade
+from samefolk.operators.blocking import BlockingRule, block_on, side_by_side
+from samefolk.operators.comparison import NULL_LEVEL, Comparison, grade
 from samefolk.operators.joins import tiled_join
 from samefolk.operators.model import DEFAULT_PRIOR, Level, LinkageModel
+from samefolk.operators.patterns import count_patterns, patterns_under
 from samefolk.operators.platforms import Platforms, PlatformSizes
+from samefolk.session import background, shuffle_width
 from samefolk.settings import LinkSettings
 
 logger = logging.getLogger(__name__)
@@ -26,6 +29,9 @@ logger = logging.getLogger(__name__)
 # Random pairs are drawn among about this many records per platform, so that no few records dominate them.
 RECORDS_IN_DRAW = 100_000
 
+# The draw does not grow with the data, so it need not be spread over more tasks than this size gives.
+DRAWN_PAIRS_PER_TASK = 20_000
+
 # No level is impossible. These stand in for a level that the draw, or the training pairs, never showed.
 UNSEEN_U = 5e-7
 UNSEEN_M = 1e-6
@@ -55,22 +61,29 @@ def training_rules(settings: LinkSettings) -> list[BlockingRule]:
     return [block_on(column) for column in settings.training_columns]
 
 
-def grade_training_pairs(platforms: Platforms, settings: LinkSettings) -> DataFrame:
-    """The cross-platform pairs that are equal in a training column, graded."""
-    return grade(block_join(*platforms, training_rules(settings)), settings.comparisons)
+def collect_patterns(patterns: DataFrame) -> list[Row]:
+    """The pattern counts, sorted so that sums over them come out the same in every run."""
+    return sorted(patterns.collect())
 
 
-def collect_patterns(graded: DataFrame, comparisons: Sequence[Comparison]) -> list[Row]:
-    """The pattern counts, sorted so that sums over them come out the same in every run."""
-    return sorted(count_patterns(graded, comparisons).collect())
+def training_patterns(platforms: Platforms, settings: LinkSettings) -> list[Row]:
+    """The pattern counts of the cross-platform pairs that are equal in a training column."""
+    return collect_patterns(patterns_under(platforms, training_rules(settings), settings.comparisons))
+
+
+def train_model(platforms: Platforms, settings: LinkSettings) -> LinkageModel:
+    """Learn u, the prior and m. Raises ``ValueError`` if a platform is empty."""
+    sizes = platforms.sizes().require_records()
+    with background(platforms.shop.sparkSession) as start:
+        u = start(chance_agreement, platforms, sizes, settings)
+        patterns = training_patterns(platforms, settings)
+    return fit_model(patterns, u.result(), sizes, settings)
 
 
-def train_model(
-    platforms: Platforms, sizes: PlatformSizes, graded: DataFrame, settings: LinkSettings
+def fit_model(
+    patterns: Sequence[Row], u: Mapping[Level, float], sizes: PlatformSizes, settings: LinkSettings
 ) -> LinkageModel:
-    """Learn u, the prior and m. ``graded`` must hold every training pair once; other pairs in it are ignored."""
-    u = chance_agreement(platforms, sizes, settings)
-    patterns = collect_patterns(graded, settings.comparisons)
+    """The prior and m for a known u. ``patterns`` must count every training pair once; other pairs are ignored."""
     anchors = [c for c in settings.comparisons if c.column in settings.training_columns]
     rule_pairs = sum(p.pairs for p in patterns if any(p[c.gamma] == c.top_level for c in anchors))
     prior = match_prior(rule_pairs, sizes.shop * sizes.billing, settings.training_recall)
@@ -106,7 +119,8 @@ def random_pairs(platforms: Platforms, sizes: PlatformSizes, wanted: int, seed:
         return drawn.selectExpr("*", f"{draw_below(buckets, seed + 1, 'unique_id')} AS _block")
 
     left, right = dealt(platforms.shop, drawn_shop / shop), dealt(platforms.billing, drawn_billing / billing)
-    return tiled_join(left, right, "unique_id").selectExpr(*side_by_side(*platforms))
+    tasks = min(shuffle_width(left.sparkSession), ceil(wanted / DRAWN_PAIRS_PER_TASK))
+    return tiled_join(left, right, "unique_id", tasks=tasks).selectExpr(*side_by_side(*platforms))
 
 
 def chance_agreement(platforms: Platforms, sizes: PlatformSizes, settings: LinkSettings) -> dict[Level, float]:
@@ -116,7 +130,7 @@ def chance_agreement(platforms: Platforms, sizes: PlatformSizes, settings: LinkS
     than drawing a record's own partner, so that their evidence keeps pace with the shrinking prior.
     """
     pairs = random_pairs(platforms, sizes, settings.random_pairs, settings.seed)
-    patterns = collect_patterns(grade(pairs, settings.comparisons), settings.comparisons)
+    patterns = collect_patterns(count_patterns(grade(pairs, settings.comparisons), settings.comparisons))
     unseen = min(UNSEEN_U, 1 / max(*sizes, 1))
     u = {}
     for comparison in settings.comparisons:

@@ -59,12 +59,14 @@ def with_values(matches: DataFrame, platforms: Platforms) -> DataFrame:
     )
     pairs = lookup(pairs, platforms.shop.selectExpr("unique_id AS shop_uid", "total_spent"), "shop_uid")
     pairs = lookup(pairs, platforms.billing.selectExpr("unique_id AS billing_uid", "lifetime_value"), "billing_uid")
-    return add_columns(
-        pairs,
-        shop_spent="coalesce(total_spent, 0)",
-        billing_value="coalesce(lifetime_value, 0)",
-        total_value="coalesce(total_spent, 0) + coalesce(lifetime_value, 0)",
-    ).drop("total_spent", "lifetime_value")
+    return with_total_value(pairs, "total_spent", "lifetime_value")
+
+
+def with_total_value(pairs: DataFrame, shop_money: str, billing_money: str) -> DataFrame:
+    """Replace the two money columns by ``shop_spent`` and ``billing_value``, 0 where null, and ``total_value``."""
+    shop, billing = f"coalesce({shop_money}, 0)", f"coalesce({billing_money}, 0)"
+    valued = add_columns(pairs, shop_spent=shop, billing_value=billing, total_value=f"{shop} + {billing}")
+    return valued.drop(shop_money, billing_money)
 
 
 def matched_customers(values: DataFrame, customer_type: str = "all") -> DataFrame:
@@ -113,7 +115,7 @@ def search(customers: DataFrame, pattern: str, literal: bool = False) -> DataFra
 
 def revenue_split(customers: DataFrame) -> DataFrame:
     """Per customer type: its customers, and their money on each platform and in total."""
-    sums = {"customers": "1", "shop_total": "shop_spent", "billing_total": "billing_value", "combined_total": "total_value"}
+    sums = dict(customers="1", shop_total="shop_spent", billing_total="billing_value", combined_total="total_value")
     totals = {
         f"{kind}_{name}": f"coalesce(sum({amount}) FILTER (WHERE {condition}), 0)"
         for kind, condition in CUSTOMER_TYPES.items()

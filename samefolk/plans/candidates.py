@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from samefolk.functions.text import ascii_lower, digits
 from samefolk.operators import block_statistics
 from samefolk.operators.blocking import BlockingRule, any_rule_met, block_join, block_on, each_pair_once
-from samefolk.operators.comparison import Comparison, count_patterns, gamma_columns, grade
+from samefolk.operators.comparison import Comparison, gamma_columns, grade
 from samefolk.operators.frames import add_columns
 from samefolk.operators.linking import PAIR
+from samefolk.operators.patterns import patterns_under
 from samefolk.operators.platforms import Platforms
 from samefolk.operators.similar_names import similar_name_pairs
 from samefolk.settings import DEDUPE_SETTINGS, STANDARD_SETTINGS, LinkSettings
@@ -91,7 +92,7 @@ def configured_comparisons(
 
 def agreement_patterns(spark: SparkSession, data_dir: str, *, settings: LinkSettings = STANDARD_SETTINGS) -> DataFrame:
     """Count the candidate pairs by their combination of agreement levels."""
-    patterns = count_patterns(comparison_vectors(spark, data_dir, settings=settings), settings.comparisons)
+    patterns = patterns_under(_platforms(spark, data_dir, settings), settings.blocking_rules, settings.comparisons)
     # The window spans the patterns, whose number the comparisons bound, not the pairs.
     return add_columns(patterns, pair_share="pairs / sum(pairs) OVER ()")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.operators import customers
 from samefolk.operators.frames import money_as_double, stack, summarize
-from samefolk.operators.matches import UNORDERED_PAIR, best_scores
+from samefolk.operators.matches import UNORDERED_PAIR, best_scores, unordered
 from samefolk.operators.platforms import Platforms
 from samefolk.operators.review import approved_links, latest_verdicts
 from samefolk.session import checkpoint
@@ -25,19 +25,20 @@ def unify_customers(
     members = _members(platforms, _all_links(spark, data_dir, matches_dir))
     with OutputFolder(spark, output_dir, "unify_customers").publish() as output:
         output.table("customer_map", members.select("unique_id", "customer_id"))
-        return money_as_double(output.table("unified_customers", customers.unified_records(members, TILL_FILLERS)))
+        output.table("unified_customers", customers.unified_records(members, TILL_FILLERS))
+    return money_as_double(output.stored("unified_customers"))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, *, matches_dir: str | None = None) -> DataFrame:
     """Map every record to its customer through auto-merged and approved links, however long the chain."""
     members = _members(DataFolder(spark, data_dir).platforms(), _all_links(spark, data_dir, matches_dir))
-    return members.select("unique_id", "customer_id", "cluster_size")
+    return customers.with_cluster_sizes(members).select("unique_id", "customer_id", "cluster_size")
 
 
 def overmerged_clusters(spark: SparkSession, data_dir: str, *, matches_dir: str | None = None) -> DataFrame:
     """Find auto-merged customers with several records on one platform, so that chains and hubs can be audited."""
     platforms = DataFolder(spark, data_dir).platforms()
-    links = customers.usable_links(_auto_links(spark, data_dir, matches_dir), platforms)
+    links = customers.usable_links(best_scores(_auto_links(spark, data_dir, matches_dir)), platforms)
     return customers.overmerged(customers.assign_customers(platforms, links), links)
 
 
@@ -75,7 +76,7 @@ def _members(platforms: Platforms, links: DataFrame) -> DataFrame:
 
 
 def _auto_links(spark: SparkSession, data_dir: str, matches_dir: str | None) -> DataFrame:
-    return best_scores(DataFolder(spark, matches_dir or data_dir).read(AUTO_MATCHES))
+    return unordered(DataFolder(spark, matches_dir or data_dir).read(AUTO_MATCHES))
 
 
 def _approved_links(spark: SparkSession, data_dir: str, matches_dir: str | None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from samefolk.operators import feed
 from samefolk.operators.frames import money_as_double
 from samefolk.operators.linking import PAIR, link
-from samefolk.session import checkpoint
+from samefolk.session import background, checkpoint
 from samefolk.settings import STANDARD_SETTINGS, STANDARD_THRESHOLDS, LinkSettings, Thresholds
 from samefolk.sources.inputs import MONEY_COLUMNS, DataFolder
 from samefolk.sources.outputs import OutputFolder
@@ -41,13 +41,13 @@ def incremental_relink(
     model = DataFolder(spark, model_dir or data_dir).model(settings.comparisons)
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output_dir, "incremental_relink")
     links = folder.keyed_table("links", *PAIR)
-    if not links.exists():
-        links.merge(link(data.platforms(), model, settings, thresholds).select(_LINK_COLUMNS))
-
-    records = _merge_feed(data, folder)
-    touched_ids = checkpoint(data.read(CUSTOMER_FEED).select("unique_id").distinct())
-    fresh = feed.relink(records, touched_ids, model, settings, thresholds)
-    fresh = checkpoint(fresh.select(*_LINK_COLUMNS, "touched"))
+    with background(spark) as start:
+        if not links.exists():
+            start(lambda: links.merge(link(data.platforms(), model, settings, thresholds).select(_LINK_COLUMNS)))
+        records = start(_merge_feed, data, folder)
+        touched_ids = checkpoint(data.read(CUSTOMER_FEED).select("unique_id").distinct())
+        fresh = feed.relink(records.result(), touched_ids, model, settings, thresholds)
+        fresh = checkpoint(fresh.select(*_LINK_COLUMNS, "touched"))
     links.merge(fresh.select(_LINK_COLUMNS), deletes=feed.links_touching(links.read(), touched_ids))
     return fresh
 

@@ -49,21 +49,13 @@ def exports_to_kpis(
     model = DataFolder(spark, model_dir or data_dir).model(settings.comparisons)
     loaded = ingest(DataFolder(spark, data_dir).export_lines())
     loaded.sizes.require_records()
-    matches = link(loaded.platforms, model, settings, thresholds)
-    matches = checkpoint(matches.select(match_file_columns(matches, settings.comparisons)))
-
-    merged = value.with_values(matches.where(thresholds.merges()), loaded.platforms)
-    figures = one_row(
-        value.headline_figures(merged, loaded.platforms),
-        summarize(loaded.quarantine, quarantined_lines="count(*)"),
-        summarize(matches, review_pairs=f"count_if(tier = '{NEEDS_REVIEW}')"),
-    ).select(
-        "total_records", "quarantined_lines", "duplicates_found", "review_pairs", "unique_customers", "hidden_value"
-    )
-    figures = checkpoint(money_as_double(figures))
     with OutputFolder(spark, output_dir, "exports_to_kpis").publish() as output:
         _write_loaded(loaded, output)
-        output.tiers(matches)
+        matches = link(loaded.platforms, model, settings, thresholds)
+        columns = match_file_columns(matches, settings.comparisons)
+        matches = checkpoint(matches.select(*columns, "total_spent_l", "lifetime_value_r"))
+        output.tiers(matches.select(columns))
+        figures = checkpoint(_run_figures(loaded, matches, thresholds))
         output.json("kpi_snapshot", figures.first().asDict())
     return figures
 
@@ -75,6 +67,18 @@ def combined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return platforms.stacked().select(*LINKAGE_COLUMNS)
 
 
+def _run_figures(loaded: Ingested, matches: DataFrame, thresholds: Thresholds) -> DataFrame:
+    merged = value.with_total_value(matches.where(thresholds.merges()), "total_spent_l", "lifetime_value_r")
+    figures = one_row(
+        value.headline_figures(merged, loaded.platforms),
+        summarize(loaded.quarantine, quarantined_lines="count(*)"),
+        summarize(matches, review_pairs=f"count_if(tier = '{NEEDS_REVIEW}')"),
+    )
+    return money_as_double(figures).select(
+        "total_records", "quarantined_lines", "duplicates_found", "review_pairs", "unique_customers", "hidden_value"
+    )
+
+
 def _write_loaded(loaded: Ingested, output: RunOutput) -> None:
     output.platforms(loaded.platforms)
     output.table("quarantine", loaded.quarantine)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from samefolk.functions.sql import double, ratio
 from samefolk.operators import classifier, training
 from samefolk.operators.block_statistics import count_candidates
-from samefolk.operators.comparison import count_levels, grade
+from samefolk.operators.blocking import block_on
 from samefolk.operators.frames import add_columns, literal_rows, one_row, summarize
 from samefolk.operators.linking import PAIR
+from samefolk.operators.patterns import count_levels, patterns_under
 from samefolk.operators.platforms import RECORDS_PER_PLATFORM
-from samefolk.operators.validation import true_pairs
 from samefolk.session import checkpoint
 from samefolk.settings import STANDARD_SETTINGS, LinkSettings
 from samefolk.sources.inputs import DataFolder
@@ -26,10 +26,10 @@ def train_linkage_model(
 ) -> DataFrame:
     """Learn m, u and the prior without labels, and store them where a job's ``model_dir`` can point."""
     platforms = DataFolder(spark, data_dir).platforms().without_fillers(settings.filler_values)
-    sizes = platforms.sizes().require_records()
-    model = training.train_model(platforms, sizes, training.grade_training_pairs(platforms, settings), settings)
+    model = training.train_model(platforms, settings)
     with OutputFolder(spark, output_dir, "train_linkage_model").publish() as output:
-        return output.table(MODEL_LEVELS.name, model.to_table(spark))
+        output.table(MODEL_LEVELS.name, model.to_table(spark))
+    return output.stored(MODEL_LEVELS.name)
 
 
 def estimate_u(spark: SparkSession, data_dir: str, *, settings: LinkSettings = STANDARD_SETTINGS) -> DataFrame:
@@ -54,10 +54,9 @@ def em_sessions(
     """Show what each training session makes of m, with u taken from the stored model."""
     u = DataFolder(spark, model_dir or data_dir).model(settings.comparisons).u
     platforms = DataFolder(spark, data_dir).platforms().without_fillers(settings.filler_values)
-    patterns = training.collect_patterns(training.grade_training_pairs(platforms, settings), settings.comparisons)
     rows = [
         (session.training_column, *level, m, session.match_share, session.iterations)
-        for session in training.fit_sessions(patterns, u, settings)
+        for session in training.fit_sessions(training.training_patterns(platforms, settings), u, settings)
         for level, m in session.m.items()
     ]
     schema = "training_rule STRING, comparison STRING, gamma INT, m DOUBLE, match_share DOUBLE, iterations INT"
@@ -69,8 +68,8 @@ def estimate_m_from_labels(
 ) -> DataFrame:
     """Count how often each agreement level occurs between records with the same label: a check on the learned m."""
     platforms = DataFolder(spark, data_dir).platforms().without_fillers(settings.filler_values)
-    graded = grade(true_pairs(platforms, settings.blocking_rules), settings.comparisons)
-    counts = count_levels(graded, settings.comparisons)
+    patterns = patterns_under(platforms, [block_on("true_customer_id")], settings.comparisons)
+    counts = count_levels(patterns, settings.comparisons)
     return add_columns(counts, m=ratio("pairs", "sum(pairs) OVER (PARTITION BY comparison)"))
 
 
@@ -80,11 +79,11 @@ def supervised_pair_classifier(spark: SparkSession, data_dir: str, output_dir: s
     Stores the fitted model and its precision and recall on customers that were held out of training.
     """
     described = checkpoint(classifier.describe_candidates(DataFolder(spark, data_dir).platforms()))
-    model = classifier.fit_classifier(described)
-    classified = classifier.classify(described, model)
-    accuracy = classifier.held_out_accuracy(classified).first().asDict()
+    patterns = checkpoint(classifier.labelled_patterns(described))
+    model = classifier.fit_classifier(patterns)
     with OutputFolder(spark, output_dir, "supervised_pair_classifier").publish() as output:
-        model.save(f"{output.path}/classifier")
+        output.model("classifier", model)
+        accuracy = classifier.held_out_accuracy(classifier.classify(patterns, model)).first().asDict()
         output.json("test_metrics", accuracy)
     logger.info("Held-out accuracy: %s", accuracy)
-    return classified.select(*PAIR, "data_split", "match_score", "is_match")
+    return classifier.classify(described, model).select(*PAIR, "data_split", "match_score", "is_match")

@@ -1,9 +1,12 @@
-"""The Spark session that the jobs are tuned for, and the shared folder in which they keep working data."""
+"""The Spark session that the jobs are tuned for, and the ways in which they all use it."""
 
 import re
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -16,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+MAX_CONCURRENT_ACTIONS = 8
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
@@ -46,6 +51,41 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(function, *arguments)``, which runs a call beside the caller's own work.
+
+    Spark actions that do not depend on each other then share the cluster instead of taking turns. The block ends
+    when all calls have, and raises the first failure among them.
+    """
+    started = []
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as threads:
+
+        def start(function: Callable, *arguments: object) -> Future:
+            started.append(threads.submit(inheritable_thread_target(spark)(function), *arguments))
+            return started[-1]
+
+        yield start
+    for call in started:
+        call.result()
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before adaptive execution merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

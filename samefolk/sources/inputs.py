@@ -8,6 +8,7 @@ from samefolk.operators.comparison import Comparison
 from samefolk.operators.frames import require_columns, stack
 from samefolk.operators.model import LinkageModel
 from samefolk.operators.platforms import Platforms
+from samefolk.session import background
 from samefolk.sources import schemas
 from samefolk.sources.files import exists
 from samefolk.sources.formats import read_csv, read_lines, with_file_position
@@ -42,6 +43,8 @@ class DataFolder:
             raise FileNotFoundError(f"There is no {table.name}.parquet or {table.name}.csv in {self.path}.")
         stored = read_csv(self.spark, path) if path.endswith(".csv") else self.spark.read.parquet(path)
         require_columns(stored, [*table.required, *(column for column in needs if column in table.columns)], path)
+        if [(name, sql_type.upper()) for name, sql_type in stored.dtypes] == list(table.columns.items()):
+            return stored
 
         sources = {column: column for column in stored.columns}
         if table.position_id and table.position_id not in sources:
@@ -51,6 +54,12 @@ class DataFolder:
             *(f"CAST({sources.get(name, 'NULL')} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
         )
 
+    def read_each(self, *tables: Table, needs: Sequence[str] = ()) -> list[DataFrame]:
+        """``read`` for several tables, whose files are then listed and checked at the same time."""
+        with background(self.spark) as start:
+            reading = [start(self.read, table, needs) for table in tables]
+        return [table.result() for table in reading]
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files as a stream, in order of arrival."""
         if not exists(self.spark, f"{self.path}/{table.name}.parquet"):
@@ -63,7 +72,7 @@ class DataFolder:
 
     def platforms(self, include_hard_cases: bool = True, needs: Sequence[str] = ()) -> Platforms:
         """Both customer tables."""
-        both = Platforms(*(self.read(table, needs) for table in schemas.CUSTOMER_TABLES))
+        both = Platforms(*self.read_each(*schemas.CUSTOMER_TABLES, needs=needs))
         return both if include_hard_cases else both.without_hard_cases()
 
     def match_files(self) -> DataFrame:
@@ -71,7 +80,8 @@ class DataFolder:
         tables = {"auto": schemas.AUTO_MATCHES}
         if self.has(schemas.REVIEW_MATCHES):
             tables["review"] = schemas.REVIEW_MATCHES
-        return stack(*(self.read(table).selectExpr("*", f"'{name}' AS source_file") for name, table in tables.items()))
+        files = zip(tables, self.read_each(*tables.values()))
+        return stack(*(rows.selectExpr("*", f"'{name}' AS source_file") for name, rows in files))
 
     def export_lines(self) -> DataFrame:
         """Raw export lines: the CSV files in the subfolder ``exports`` if there is one, else the table of lines."""

@@ -2,13 +2,16 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future
 from contextlib import contextmanager
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from samefolk.operators.platforms import Platforms
-from samefolk.session import shared_folder
+from samefolk.session import background, shared_folder
 from samefolk.settings import AUTO_MERGE, NEEDS_REVIEW
 from samefolk.sources import schemas
 from samefolk.sources.formats import write_csv, write_json_object
@@ -21,21 +24,33 @@ TIER_TABLES = {AUTO_MERGE: schemas.AUTO_MATCHES.name, NEEDS_REVIEW: schemas.REVI
 
 
 class RunOutput:
-    """The files of one run of a job, named so that a ``DataFolder`` can read them."""
+    """The files of one run of a job, named so that a ``DataFolder`` can read them.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Tables are written side by side, and are complete once the run has been published.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, start: Callable[..., Future]) -> None:
         self.spark = spark
         self.path = path
+        self._start = start
+        self._schemas: dict[str, StructType] = {}
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table and return it as stored, so that using it does not compute it again."""
-        path = f"{self.path}/{name}.parquet"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def table(self, name: str, rows: DataFrame) -> None:
+        """Write a Parquet table."""
+        self._schemas[name] = rows.schema
+        self._start(rows.write.parquet, f"{self.path}/{name}.parquet")
+
+    def stored(self, name: str) -> DataFrame:
+        """A ``table`` of the published run, so that using it does not compute it again."""
+        return self.spark.read.schema(self._schemas[name]).parquet(f"{self.path}/{name}.parquet")
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write a CSV table."""
-        write_csv(rows, f"{self.path}/{name}.csv")
+        self._start(write_csv, rows, f"{self.path}/{name}.csv")
+
+    def model(self, name: str, fitted: MLWritable) -> None:
+        """Write a fitted MLlib model."""
+        self._start(fitted.save, f"{self.path}/{name}")
 
     def json(self, name: str, figures: Mapping[str, object]) -> None:
         """Write one JSON object."""
@@ -66,8 +81,8 @@ class OutputFolder:
     @contextmanager
     def publish(self) -> Iterator[RunOutput]:
         """Write a set of outputs that replaces the previous set, all at once, when the block ends."""
-        with new_version(self.spark, self.path) as path:
-            yield RunOutput(self.spark, path)
+        with new_version(self.spark, self.path) as path, background(self.spark) as start:
+            yield RunOutput(self.spark, path, start)
         logger.info("Published %s", path)
 
     def keyed_table(self, name: str, *keys: str, schema: str | None = None) -> KeyedTable:

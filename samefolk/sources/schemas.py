@@ -43,7 +43,7 @@ LINKAGE_COLUMNS = ("unique_id", "source_platform", "source_customer_id", *CONTAC
 def _customer_table(platform: str, **own_columns: str) -> Table:
     return Table(
         f"{platform}_customers",
-        {**_text(*LINKAGE_COLUMNS), **own_columns},
+        _text("unique_id", "source_platform", "source_customer_id", "true_customer_id", *CONTACT_FIELDS) | own_columns,
         optional=("source_platform", "source_customer_id", *own_columns),
         position_id="unique_id",
         id_prefix=ID_PREFIXES[platform],

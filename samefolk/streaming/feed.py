@@ -1,33 +1,21 @@
-"""Streams over the change feed.
-
-Events can be days late and none may be lost, so these streams set no watermark. What they remember per event is
-kept to an id or a few short columns; for a long-lived stream, keep that state in RocksDB (see the README).
-"""
-
-from collections.abc import Sequence
+"""Streams over the change feed. Events can be days late and none may be lost, so no watermark is set."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefolk.functions.draws import draw_below
-from samefolk.functions.sql import array, text
-from samefolk.operators.blocking import block_join
+from samefolk.operators import arrivals
 from samefolk.operators.feed import latest_changes
 from samefolk.operators.frames import ddl, money_as_double, stack
-from samefolk.operators.linking import predict
-from samefolk.operators.platforms import CONTACT_FIELDS, Platforms
+from samefolk.operators.linking import link_batch
+from samefolk.operators.platforms import CONTACT_FIELDS, Platforms, clear_fillers
 from samefolk.operators.scoring import with_term_frequencies
-from samefolk.session import checkpoint
-from samefolk.settings import STANDARD_SETTINGS, STANDARD_THRESHOLDS, TILL_FILLERS, LinkSettings, Thresholds
+from samefolk.session import background, checkpoint
+from samefolk.settings import STANDARD_SETTINGS, STANDARD_THRESHOLDS, LinkSettings, Thresholds
 from samefolk.sources.inputs import DataFolder
 from samefolk.sources.outputs import TIER_TABLES, OutputFolder
 from samefolk.sources.schemas import CUSTOMER_FEED
 from samefolk.streaming.runner import CATCH_UP, Pace, run_stream
 
-# How far apart two events may be and still count as arriving together.
-MAX_GAP_MICROSECONDS = 24 * 60 * 60 * 1_000_000
-
-# Over how many join keys the shop events of one busy email are spread.
-BUSY_EMAIL_SPREAD = 32
+_MATCH_SCHEMA = "event_id BIGINT, matched_id STRING, unique_id STRING, match_probability DOUBLE, tier STRING"
 
 
 def stream_current_records(
@@ -53,90 +41,59 @@ def stream_link_arrivals(
 ) -> DataFrame:
     """Match each arriving record against the other platform's customers, and route it to auto-merge or review.
 
-    The customers are prepared once per start. A micro-batch scans them and shuffles only the blocks it hits.
+    The customers are prepared once per start. A micro-batch scans them and shuffles only the blocks it hits. The
+    stream needs no state: an event that comes again gives the same matches, which replace themselves.
     """
     model = DataFolder(spark, model_dir or data_dir).model(settings.comparisons)
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output_dir, "stream_link_arrivals")
-    known = data.platforms().without_fillers(settings.filler_values).stacked()
-    known = known.select("unique_id", "platform", *CONTACT_FIELDS)
-    known = checkpoint(with_term_frequencies(known, known, settings.comparisons))
-    other_platform = "IF(l.platform = 'shop', 'billing', 'shop') = r.platform"
-    rules = [rule.only_where(other_platform) for rule in settings.blocking_rules]
-
-    schema = "event_id BIGINT, matched_id STRING, unique_id STRING, match_probability DOUBLE, tier STRING"
+    customers = data.platforms().without_fillers(settings.filler_values).stacked()
+    customers = customers.selectExpr("unique_id", "platform AS source_platform", *CONTACT_FIELDS)
+    known = Platforms.split(checkpoint(with_term_frequencies(customers, customers, settings.comparisons)))
     tables = {
-        tier: folder.keyed_table(name, "event_id", "matched_id", schema=schema) for tier, name in TIER_TABLES.items()
+        tier: folder.keyed_table(name, "event_id", "matched_id", schema=_MATCH_SCHEMA)
+        for tier, name in TIER_TABLES.items()
     }
 
-    def link_batch(events: DataFrame, _: int) -> None:
-        arrivals = Platforms.split(checkpoint(events)).without_fillers(settings.filler_values).stacked()
-        candidates = block_join(arrivals, known, rules, smaller_side="l")
-        matches = predict(candidates, model, settings.comparisons, thresholds).selectExpr(
-            "event_id_l AS event_id", "unique_id_r AS matched_id", "unique_id_l AS unique_id", "match_probability", "tier"
+    def route(events: DataFrame, _: int) -> None:
+        new = Platforms.split(checkpoint(clear_fillers(events.distinct(), settings.filler_values)))
+        matches = link_batch(new, known, model, settings, thresholds, row_id="unique_id, event_id").selectExpr(
+            "coalesce(event_id_l, event_id_r) AS event_id",
+            "IF(is_new_l, unique_id_r, unique_id_l) AS matched_id",
+            "IF(is_new_l, unique_id_l, unique_id_r) AS unique_id",
+            "match_probability",
+            "tier",
         )
         matches = checkpoint(matches)
-        for tier, table in tables.items():
-            table.merge(matches.where(f"tier = '{tier}'"))
+        with background(spark) as start:
+            for tier, table in tables.items():
+                start(table.merge, matches.where(f"tier = '{tier}'"))
 
-    upserts = _distinct_upserts(data.stream(CUSTOMER_FEED, pace.files_per_batch), *CONTACT_FIELDS)
-    run_stream(upserts, "append", link_batch, folder, pace)
+    events = _upserts(data, pace).select("event_id", "unique_id", "source_platform", *CONTACT_FIELDS)
+    run_stream(events, "append", route, folder, pace)
     return stack(*(table.read() for table in tables.values()))
 
 
 def stream_cross_platform_arrivals(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    busy_emails: Sequence[str] = TILL_FILLERS["email"],
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Spot shop and billing events that use the same email within a day of each other.
 
-    Events meet per email and two-day period, so no email's whole history lands in one task. The ``busy_emails``
-    are spread further; keep that list the same for as long as the saved progress is in use.
+    A stream-to-stream join would hold every event in executor state for ever, and a busy email's in one task.
+    Earlier events are instead kept as Parquet partitioned by time, of which a micro-batch reads only its own days.
     """
     folder = OutputFolder(spark, output_dir, "stream_cross_platform_arrivals")
-    pairs = _same_email_within_a_day(DataFolder(spark, data_dir).stream(CUSTOMER_FEED, pace.files_per_batch), busy_emails)
-    table = folder.keyed_table("arrivals", "shop_event_id", "billing_event_id", schema=ddl(pairs))
-    run_stream(pairs, "append", lambda found, _: table.merge(found), folder, pace)
-    return table.read()
+    table = folder.keyed_table("arrivals", "shop_event_id", "billing_event_id", schema=arrivals.PAIR_SCHEMA)
+    history = f"{folder.path}/sightings"
 
+    def pair_up(sightings: DataFrame, _: int) -> None:
+        new = checkpoint(sightings.distinct().hint("rebalance", "period"))
+        new.write.partitionBy("period").parquet(history, mode="append")
+        seen = spark.read.schema(arrivals.SIGHTING_SCHEMA).parquet(history)
+        table.merge(arrivals.arriving_together(new, seen))
 
-def _same_email_within_a_day(feed: DataFrame, busy_emails: Sequence[str]) -> DataFrame:
-    """The stream-to-stream join. A shop event takes one key; a billing event every key its partners can have."""
-    period = f"{2 * MAX_GAP_MICROSECONDS}L"
-    spread = f"IF(array_contains({array(['string(NULL)', *map(text, busy_emails)])}, email), {BUSY_EMAIL_SPREAD}, 1)"
+    run_stream(arrivals.sightings(_upserts(DataFolder(spark, data_dir), pace)), "append", pair_up, folder, pace)
+    return table.read()
 
-    def events_of(platform: str) -> DataFrame:
-        own = feed.where(f"source_platform = '{platform}' AND email IS NOT NULL")
-        return _distinct_upserts(own, "email", "changed_at").selectExpr(
-            f"event_id AS {platform}_event_id",
-            f"unique_id AS {platform}_uid",
-            "email",
-            f"unix_micros(changed_at) AS {platform}_time",
-        )
 
-    shop = events_of("shop").selectExpr(
-        "*", f"shop_time DIV {period} AS period", f"int({draw_below(spread, 'shop_event_id')}) AS salt"
-    )
-    reach = (f"(billing_time {sign} {MAX_GAP_MICROSECONDS}) DIV {period}" for sign in "-+")
-    billing = (
-        events_of("billing")
-        .selectExpr("*", f"explode(sequence({', '.join(reach)})) AS period")
-        .selectExpr("*", f"explode(sequence(0, {spread} - 1)) AS salt")
-    )
-    pairs = shop.join(billing, ["email", "period", "salt"])
-    return pairs.where(f"abs(billing_time - shop_time) <= {MAX_GAP_MICROSECONDS}").selectExpr(
-        "shop_event_id",
-        "billing_event_id",
-        "shop_uid",
-        "billing_uid",
-        "email",
-        "(billing_time - shop_time) / 1e6 AS gap_seconds",
-    )
-
-
-def _distinct_upserts(feed: DataFrame, *details: str) -> DataFrame:
-    upserts = feed.where("change_type != 'delete'").select("event_id", "unique_id", "source_platform", *details)
-    return upserts.dropDuplicates(["event_id"])
+def _upserts(data: DataFolder, pace: Pace) -> DataFrame:
+    return data.stream(CUSTOMER_FEED, pace.files_per_batch).where("change_type != 'delete'")

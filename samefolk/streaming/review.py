@@ -29,7 +29,7 @@ def stream_accepted_links(
 
     def apply_batch(changed: DataFrame, _: int) -> None:
         changed = checkpoint(changed)
-        approved = approved_links(changed, narrow_to(queue, changed, *UNORDERED_PAIR))
+        approved = approved_links(changed, *narrow_to(changed, UNORDERED_PAIR, queue))
         table.merge(approved.drop("decision"), deletes=changed.where("decision IS DISTINCT FROM 'accept'"))
 
     run_stream(verdicts, "update", apply_batch, folder, pace)

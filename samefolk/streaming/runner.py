@@ -5,8 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from samefolk.session import configured
 from samefolk.sources.outputs import OutputFolder
 
+# State that no watermark expires belongs on disk, not in executor memory. A session's own choice takes precedence.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -32,13 +41,10 @@ def run_stream(
     key, so that neither loses nor repeats anything.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{folder.path}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).trigger(**trigger)
+    spark = stream.sparkSession
+    with configured(spark, {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}):
+        query = writer.start(checkpointLocation=f"{folder.path}/progress")
     try:
         query.awaitTermination()
     finally:

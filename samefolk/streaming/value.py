@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.operators.frames import money_as_double, stack, summarize
 from samefolk.operators.joins import narrow_to
+from samefolk.operators.platforms import Platforms
 from samefolk.operators.value import VALUE_TOTALS, with_values
 from samefolk.sources.inputs import MONEY_COLUMNS, DataFolder
 from samefolk.sources.outputs import OutputFolder
@@ -40,7 +41,7 @@ def stream_hidden_value(
 
     def add_batch(matches: DataFrame, batch_id: int) -> None:
         ids = matches.selectExpr("explode(array(unique_id_l, unique_id_r)) AS unique_id")
-        involved = platforms.each(lambda records: narrow_to(records, ids, "unique_id"))
+        involved = Platforms(*narrow_to(ids, ["unique_id"], *platforms))
         added = summarize(with_values(matches, involved), **VALUE_TOTALS)
         before = table.read().where(f"batch_id = {batch_id - 1}")
         table.merge(_add_up(stack(added, before)).selectExpr(f"bigint({batch_id}) AS batch_id", "*"))

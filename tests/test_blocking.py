@@ -7,9 +7,10 @@ import pytest
 
 from samefolk.operators import joins
 from samefolk.operators.block_statistics import count_candidates, rule_costs
-from samefolk.operators.blocking import BlockingRule, block_join, block_on, each_pair_once
+from samefolk.operators.blocking import BlockingRule, block_join, block_on, each_pair_once, probe_join
 from samefolk.operators.comparison import Comparison
 from samefolk.operators.frames import literal_rows
+from samefolk.operators.linking import PAIR
 from samefolk.operators.platforms import Platforms
 from samefolk.plans.candidates import configured_comparisons
 from samefolk.settings import STANDARD_RULES, STANDARD_SETTINGS, LinkSettings
@@ -54,23 +55,30 @@ def test_a_rule_that_would_compare_everything_is_refused(condition):
         BlockingRule("rule", condition)
 
 
-@pytest.mark.parametrize(
-    ("limits", "smaller_side"),
-    [
-        ({}, None),
-        ({"PAIRS_PER_TILE": 20}, None),
-        ({"PAIRS_PER_TILE": 20, "MAX_TILED_BLOCKS": 3}, "l"),
-        ({"MAX_BROADCAST_KEYS": 0}, "r"),
-    ],
-)
-def test_each_pair_comes_once_under_its_first_rule_however_blocks_are_cut(spark, monkeypatch, limits, smaller_side):
-    for name, limit in limits.items():
+def pairs_by_brute_force(lefts: list[tuple], rights: list[tuple]) -> list[tuple]:
+    return [(a[0], b[0], first_rule(a, b)) for a, b in product(lefts, rights) if first_rule(a, b) is not None]
+
+
+@pytest.fixture(params=[{}, {"PAIRS_PER_TILE": 20}, {"PAIRS_PER_TILE": 20, "MAX_TILED_BLOCKS": 3}])
+def any_tiling(request, monkeypatch) -> None:
+    for name, limit in request.param.items():
         monkeypatch.setattr(joins, name, limit)
+
+
+def test_each_pair_comes_once_under_its_first_rule_however_blocks_are_cut(spark, any_tiling):
     lefts, rights = random_records("L", 150), random_records("R", 90)
-    left, right = literal_rows(spark, lefts, SCHEMA), literal_rows(spark, rights, SCHEMA)
-    pairs = block_join(left, right, RULES, smaller_side=smaller_side).select("unique_id_l", "unique_id_r", "match_key")
-    expected = [(a[0], b[0], first_rule(a, b)) for a, b in product(lefts, rights) if first_rule(a, b) is not None]
-    assert rows_of(pairs) == sorted(expected)
+    pairs = block_join(literal_rows(spark, lefts, SCHEMA), literal_rows(spark, rights, SCHEMA), RULES)
+    assert rows_of(pairs.select(*PAIR, "match_key")) == sorted(pairs_by_brute_force(lefts, rights))
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, joins.MAX_BROADCAST_KEYS])
+def test_a_batch_meets_the_known_records_of_the_other_side_only(spark, monkeypatch, any_tiling, max_broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    new = random_records("new L", 12), random_records("new R", 7)
+    known = random_records("L", 150), random_records("R", 90)
+    pairs = probe_join(*([literal_rows(spark, side, SCHEMA) for side in sides] for sides in (new, known)), RULES)
+    expected = pairs_by_brute_force(new[0], known[1]) + pairs_by_brute_force(known[0], new[1])
+    assert rows_of(pairs.select(*PAIR, "match_key")) == sorted(expected)
 
 
 def test_a_table_joined_with_itself_gives_each_unordered_pair_once(spark):

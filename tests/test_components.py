@@ -27,8 +27,8 @@ def awkward_graph() -> list[tuple[str, str]]:
 @pytest.mark.parametrize("max_finishing_edges", [0, 100, components.MAX_FINISHING_EDGES])
 def test_components_equal_those_of_a_graph_search(spark, awkward_graph, max_finishing_edges):
     found = components.connected_components(literal_rows(spark, awkward_graph, EDGES), max_finishing_edges)
-    expected = [(node, min(group), len(group)) for group in brute_force.components(awkward_graph) for node in group]
-    assert rows_of(found) == sorted(expected)
+    expected = [(node, min(group)) for group in brute_force.components(awkward_graph) for node in sorted(group)[1:]]
+    assert rows_of(found.select("node", "leader")) == sorted(expected)
 
 
 def test_no_edges_give_no_components(spark):

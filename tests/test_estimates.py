@@ -13,8 +13,9 @@ from samefolk.plans.candidates_sql import ALL_SIMILAR_NAME_PAIRS
 from samefolk.plans.profiling_sql import RECORDS_PER_BLOCKING_KEY
 from samefolk.plans.reports_sql import CROSS_PLATFORM_VALUE
 from samefolk.plans.review_sql import APPLY_DECISIONS
+from samefolk.session import configured
 from tests import brute_force
-from tests.support import assert_same_rows, at, configured, read_records, rows_of, run_sql, saved_matches, write_tables
+from tests.support import assert_same_rows, at, read_records, rows_of, run_sql, saved_matches, write_tables
 
 
 @pytest.fixture(params=["small_data", "odd_data"])

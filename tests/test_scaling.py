@@ -10,7 +10,8 @@ from samefolk.operators import joins
 from samefolk.operators.blocking import block_join, block_on
 from samefolk.operators.frames import summarize
 from samefolk.operators.ranking import number_rows
-from tests.support import configured, rows_of
+from samefolk.session import configured
+from tests.support import rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -52,8 +53,8 @@ def test_a_hot_key_in_a_lookup_is_split_even_between_aggregates(spark, capsys):
 def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
     table = spark.range(100)
-    assert joins.narrow_to(table, spark.range(10), "id").count() == 10
-    assert joins.narrow_to(table, spark.range(11), "id") is table
+    assert joins.narrow_to(spark.range(10), ["id"], table)[0].count() == 10
+    assert joins.narrow_to(spark.range(11), ["id"], table)[0] is table
 
 
 def test_rows_are_numbered_across_partitions_even_through_a_run_of_ties(spark):

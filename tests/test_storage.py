@@ -5,13 +5,13 @@ from decimal import Decimal
 import pytest
 
 from samefolk.operators.frames import literal_rows
-from samefolk.session import checkpoint, shared_folder
+from samefolk.session import checkpoint, configured, shared_folder
 from samefolk.sources import schemas
 from samefolk.sources.formats import read_csv, read_lines, write_csv
 from samefolk.sources.inputs import DataFolder
 from samefolk.sources.keyed_table import KeyedTable
 from samefolk.sources.outputs import OutputFolder
-from tests.support import configured, rows_of
+from tests.support import rows_of
 
 AWKWARD_TEXTS = [None, "", " ", " padded ", "a,b", '"', 'say "hi"', "back\\", '\\"', "two\nlines", "two\r\nlines", "\r"]
 AWKWARD_TEXTS += ["#note", "00417", "null", "Renée ミラ 🙂", "\t", "x" * 5_000]

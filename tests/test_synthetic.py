@@ -8,7 +8,8 @@ from samefolk.functions.sql import array
 from samefolk.functions.variants import FORMS_BY_FIELD
 from samefolk.operators.platforms import CONTACT_FIELDS
 from samefolk.plans import linking, synthetic, synthetic_sql
-from tests.support import configured, evaluate, published, read_records, rows_of, run_sql
+from samefolk.session import configured
+from tests.support import evaluate, published, read_records, rows_of, run_sql
 
 
 @pytest.fixture(params=["small_data", "odd_data"])
