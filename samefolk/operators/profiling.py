@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.sql import double, inline
 from samefolk.functions.text import without_formatting
-from samefolk.operators.frames import add_columns, literal_rows, stack, summarize, with_empty_groups
+from samefolk.operators.frames import add_columns, computed_once, literal_rows, stack, summarize, with_empty_groups
 from samefolk.operators.joins import lookup
 from samefolk.operators.platforms import CONTACT_FIELDS, RECORDS_PER_PLATFORM, Platforms
+from samefolk.session import checkpoint
 from samefolk.settings import STANDARD_RULES
 
 # Sketches of 2^16 hashes are exact below that many values, and have a standard error of 0.4% above.
@@ -17,6 +18,7 @@ SKETCH_SIZE_LOG2 = 16
 MIN_HOT_RECORDS = 4
 
 _KEY_NAMES = [rule.name for rule in STANDARD_RULES]
+_NOISE_VERDICTS = ("missing", "identical", "format_only", "different")
 
 
 def completeness(platforms: Platforms) -> DataFrame:
@@ -57,32 +59,38 @@ def reconcile(platforms: Platforms, ground_truth: DataFrame) -> DataFrame:
 def noise_profile(platforms: Platforms, ground_truth: DataFrame) -> DataFrame:
     """Per platform and contact field: how the typed values relate to those of their known identity.
 
-    An identity may be listed with several values, so each test is a lookup among the distinct ones; joining
-    records to identity rows directly would multiply them.
+    An identity may be listed with any number of values, and joining records to its rows would multiply them. Its
+    lowest and highest value settle nearly every record; the few left open are looked up among all its values.
     """
     label = "true_customer_id"
-    by_field = inline({"field_name": f"'{field}'", "value": f"canonical_{field}"} for field in CONTACT_FIELDS)
-    canonical = ground_truth.selectExpr(label, by_field).where("value IS NOT NULL")
-    known = summarize(ground_truth, label, **{f"knows_{f}": f"count(canonical_{f}) > 0" for f in CONTACT_FIELDS})
-
+    bounds = {f"{end}_{field}": f"{end}(canonical_{field})" for field in CONTACT_FIELDS for end in ("min", "max")}
+    known = checkpoint(summarize(ground_truth, label, **bounds))
     typed = lookup(platforms.stacked(), known, label, how="inner").selectExpr(
         "platform",
         label,
-        inline({"field_name": f"'{field}'", "value": f"IF(knows_{field}, {field}, NULL)"} for field in CONTACT_FIELDS),
+        inline({"field_name": f"'{f}'", "value": f, "low": f"min_{f}", "high": f"max_{f}"} for f in CONTACT_FIELDS),
     )
-    for flag, form in (("same_text", "value"), ("same_content", without_formatting("value"))):
-        forms = canonical.selectExpr(label, "field_name", f"{form} AS value", f"true AS {flag}").distinct()
-        typed = lookup(add_columns(typed, value=form), forms, label, "field_name", "value")
-    figures = summarize(
-        typed,
-        "platform",
-        "field_name",
-        missing="count(*) - count(value)",
-        identical="count(same_text)",
-        format_only="count(same_content) - count(same_text)",
-        different="count(value) - count(same_content)",
+    settled = f"""
+        CASE WHEN value IS NULL OR low IS NULL THEN 'missing'
+             WHEN value IN (low, high) THEN 'identical'
+             WHEN low != high THEN NULL
+             WHEN {without_formatting("value")} = {without_formatting("low")} THEN 'format_only'
+             ELSE 'different' END"""
+    if_open = (f"IF(verdict IS NULL, {column}, NULL) AS {column}" for column in (label, "value"))
+    groups = summarize(
+        computed_once(typed, verdict=settled), "platform", "field_name", "verdict", *if_open, records="count(*)"
     )
-    return _for_every_platform_and_field(figures)
+
+    ambiguous = known.where(" OR ".join(f"min_{field} != max_{field}" for field in CONTACT_FIELDS)).select(label)
+    by_field = inline({"field_name": f"'{field}'", "value": f"canonical_{field}"} for field in CONTACT_FIELDS)
+    canonical = lookup(ground_truth, ambiguous, label, how="left_semi").selectExpr(label, by_field)
+    for verdict, form in (("identical", "value"), ("format_only", without_formatting("value"))):
+        forms = canonical.selectExpr(label, "field_name", f"{form} AS value", f"'{verdict}' AS {verdict}").distinct()
+        groups = lookup(add_columns(groups, value=form), forms, label, "field_name", "value")
+
+    final_verdict = "coalesce(verdict, identical, format_only, 'different')"
+    totals = {name: f"sum(records) FILTER (WHERE {final_verdict} = '{name}')" for name in _NOISE_VERDICTS}
+    return _for_every_platform_and_field(summarize(groups, "platform", "field_name", **totals))
 
 
 def hot_keys(platforms: Platforms, min_share: float) -> DataFrame:

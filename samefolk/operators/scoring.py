@@ -19,11 +19,12 @@ from samefolk.settings import Thresholds
 
 
 class _Evidence(NamedTuple):
-    """A named piece of evidence, with SQL for its level and for the factor it applies to the odds."""
+    """A named piece of evidence, with SQL for its level, the factor it applies to the odds, and that as a weight."""
 
     term: str
     gamma: str
     bayes_factor: str
+    weight: str
 
 
 def term_frequencies(records: DataFrame, column: str) -> DataFrame:
@@ -79,21 +80,20 @@ def in_tiers(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 def waterfall(graded: DataFrame, model: LinkageModel, comparisons: Sequence[Comparison]) -> DataFrame:
     """One row per pair and step from the prior to the final weight, each step adding one piece of evidence."""
-    pieces = [_Evidence("prior", "int(NULL)", double(model.prior_odds)), *_evidence(model, comparisons)]
-    factors = add_columns(graded, **{f"_factor_{no}": piece.bayes_factor for no, piece in enumerate(pieces)})
-    weights = add_columns(factors, **{f"_weight_{no}": f"log2(_factor_{no})" for no in range(len(pieces))})
+    pieces = _evidence(model, comparisons)
+    weighted = add_columns(graded, **{f"_weight_{no}": piece.weight for no, piece in enumerate(pieces)})
     steps = (
         {
             "step_no": no,
             "term": f"'{piece.term}'",
             "gamma": piece.gamma,
-            "bayes_factor": f"_factor_{no}",
+            "bayes_factor": piece.bayes_factor,
             "weight": f"_weight_{no}",
             "running_weight": " + ".join(f"_weight_{earlier}" for earlier in range(no + 1)),
         }
         for no, piece in enumerate(pieces)
     )
-    return weights.selectExpr("unique_id_l", "unique_id_r", inline(steps))
+    return weighted.selectExpr("unique_id_l", "unique_id_r", inline(steps))
 
 
 def _count_filled(records: DataFrame, column: str) -> Column:
@@ -101,22 +101,25 @@ def _count_filled(records: DataFrame, column: str) -> Column:
 
 
 def _score_columns(model: LinkageModel, comparisons: Sequence[Comparison]) -> dict[str, str]:
-    weights = {f"weight_{piece.term}": f"log2({piece.bayes_factor})" for piece in _evidence(model, comparisons)}
-    total = " + ".join([double(log2(model.prior_odds)), *weights.values()])
+    prior, *pieces = _evidence(model, comparisons)
+    weights = {f"weight_{piece.term}": piece.weight for piece in pieces}
+    total = " + ".join([prior.weight, *weights.values()])
     # Unlike odds / (1 + odds), this form stays a number when the odds overflow.
     return {**weights, "match_weight": total, "match_probability": f"1 / (1 + pow(2, -({total})))"}
 
 
 def _evidence(model: LinkageModel, comparisons: Sequence[Comparison]) -> list[_Evidence]:
-    """The model's few parameters go into the plan as literals, so scoring needs no join."""
-    pieces = []
+    """The prior, then each comparison. The few parameters go into the plan as literals, so scoring needs no join."""
+    pieces = [_Evidence("prior", "int(NULL)", double(model.prior_odds), double(log2(model.prior_odds)))]
     for comparison in comparisons:
         column, gamma, top = comparison.column, comparison.gamma, comparison.top_level
-        factors = array(double(model.bayes_factor(column, level)) for level in (NULL_LEVEL, *comparison.levels))
-        pieces.append(_Evidence(column, gamma, f"{factors}[{gamma} + 1]"))
+        factors = [model.bayes_factor(column, level) for level in (NULL_LEVEL, *comparison.levels)]
+        by_level = (f"{array(map(double, values))}[{gamma} + 1]" for values in (factors, map(log2, factors)))
+        pieces.append(_Evidence(column, gamma, *by_level))
         if comparison.term_frequency:
             # Multiplying m / u by u / tf puts the value's own frequency in place of the average one.
-            average = model.u.get((column, top))
-            adjustment = f"IF({gamma} = {top}, {double(average)} / tf_{column}_r, 1D)" if average else "1D"
-            pieces.append(_Evidence(f"{column}_tf", "int(NULL)", adjustment))
+            applies = f"{gamma} = {top}" if (column, top) in model.u else "false"
+            factor = f"{double(model.u.get((column, top), 1))} / tf_{column}_r"
+            adjustment = f"IF({applies}, {factor}, 1D)", f"IF({applies}, log2({factor}), 0D)"
+            pieces.append(_Evidence(f"{column}_tf", "int(NULL)", *adjustment))
     return pieces

@@ -38,7 +38,8 @@ def field_variants(ground_truth: DataFrame, field: str) -> DataFrame:
     column = f"canonical_{field}"
     forms = FORMS_BY_FIELD[field](column)
     values = ground_truth.select("true_customer_id", column).where(f"{forms['same']} IS NOT NULL").distinct()
-    return values.selectExpr("*", inline({"variant": f"'{name}'", "variant_text": form} for name, form in forms.items()))
+    variants = inline({"variant": f"'{name}'", "variant_text": form} for name, form in forms.items())
+    return values.selectExpr("*", variants)
 
 
 def noisy_records(ground_truth: DataFrame, overlap: float, intensity: float, seed: int) -> DataFrame:
@@ -94,13 +95,13 @@ def hard_case_pairs(ground_truth: DataFrame, platforms: Platforms, seed: int, li
     )
 
     details = {}
-    for field, invented in _invented_details(seed).items():
+    for field in CONTACT_FIELDS:
         changing = ", ".join(text(name) for name, fields in SCENARIO_CHANGES.items() if field in fields)
         details[field] = f"""
             CASE WHEN source_platform = 'shop' OR scenario NOT IN ({changing}) THEN canonical_{field}
-                 WHEN {invented} = canonical_{field} THEN canonical_{field} || '2'
-                 ELSE {invented} END"""
-    return _as_accounts(add_columns(cases, **details), HARD_CASE_RANGES, seed)
+                 WHEN {field} = canonical_{field} THEN canonical_{field} || '2'
+                 ELSE {field} END"""
+    return _as_accounts(add_columns(add_columns(cases, **_invented_details(seed)), **details), HARD_CASE_RANGES, seed)
 
 
 def append_hard_cases(platforms: Platforms, ground_truth: DataFrame, cases: DataFrame) -> tuple[Platforms, DataFrame]:
@@ -119,11 +120,14 @@ def _invented_details(seed: int) -> dict[str, str]:
     def word(purpose: str) -> str:
         return f"translate({number(purpose, 8)}, '0123456789', 'aeioulmnrs')"
 
+    def proper_noun(purpose: str) -> str:
+        return f"translate({number(f'{purpose} initial', 1)}, '0123456789', 'BDFGHKPTVW') || {word(purpose)}"
+
     return {
-        "name": f"substring_index(canonical_name, ' ', 1) || ' ' || initcap({word('surname')})",
+        "name": f"substring_index(canonical_name, ' ', 1) || ' ' || {proper_noun('surname')}",
         "email": f"IF(scenario = 'A', {local_part('canonical_email')}, {word('mailbox')}) || '@{OTHER_DOMAIN}'",
         "phone": f"concat_ws('-', {number('area', 3)}, {number('exchange', 3)}, {number('line', 4)})",
-        "address": f"{number('house', 4)} || ' ' || initcap({word('street')}) || ' Lane, ' || initcap({word('town')})",
+        "address": f"{number('house', 4)} || ' ' || {proper_noun('street')} || ' Lane, ' || {proper_noun('town')}",
         "zipcode": f"{number('zone', 5)} || '-' || {number('route', 4)}",
     }
 
