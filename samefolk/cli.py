@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
-from typing import Any, get_args
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,8 +118,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=Path, metavar="JSON_FILE", help="changes to the job's linkage settings")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=shown)
-    elif kind == Sequence[str]:
-        command.add_argument(flag, nargs="*", default=default, help=shown)
+    elif get_origin(kind) is Sequence:
+        command.add_argument(flag, nargs="+", type=get_args(kind)[0], default=default, help=shown)
     else:
         command.add_argument(flag, type=next(iter(get_args(kind)), kind), default=default, help=shown)
 

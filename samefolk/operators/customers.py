@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from samefolk.functions.sql import array, inline, ratio, text
 from samefolk.operators.components import connected_components, to_leaders
-from samefolk.operators.frames import add_columns, summarize
+from samefolk.operators.frames import add_columns, literal_rows, summarize, with_empty_groups
 from samefolk.operators.joins import lookup
 from samefolk.operators.matches import UNORDERED_PAIR
 from samefolk.operators.platforms import CONTACT_FIELDS, RECORDS_PER_PLATFORM, Platforms
@@ -126,6 +126,27 @@ def value_figures(members: DataFrame) -> DataFrame:
     )
 
 
+def customers_by_threshold(platforms: Platforms, links: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """What following the ``usable_links`` at or above each ``threshold_pct`` would merge.
+
+    Each threshold gets its own copy of the graph, so that one clustering serves them all.
+    """
+    reached = links.selectExpr("*", f"explode({array(percents)}) AS pct").where("match_probability >= pct / 100")
+    copies = reached.selectExpr(*(f"pct || ' ' || {end} AS {end}" for end in UNORDERED_PAIR))
+    figures = summarize(
+        summarize(connected_components(copies), "leader", size="count(*) + 1"),
+        "int(substring_index(leader, ' ', 1)) AS threshold_pct",
+        duplicates_removed="sum(size - 1)",
+        merged_customers="count(*)",
+        larger_than_pairs="count_if(size > 2)",
+        largest_cluster="max(size)",
+    )
+    every_threshold = literal_rows(links.sparkSession, [(percent,) for percent in percents], "threshold_pct INT")
+    records = summarize(platforms.stacked(), records="count(*)").scalar()
+    filled = with_empty_groups(figures, every_threshold)
+    return filled.withColumn("unique_customers", records - filled.duplicates_removed)
+
+
 def moved_records(customer_map: DataFrame, new_links: DataFrame) -> DataFrame:
     """The records whose customer id changes when ``new_links`` are added, with the old and the new id.
 

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.operators.frames import stack, summarize
+from samefolk.functions.sql import text
+from samefolk.functions.standard_forms import STANDARD_FORMS
+from samefolk.operators.frames import add_columns, stack, summarize
 
 ID_PREFIXES = {"shop": "SHOP_", "billing": "BILL_"}
 CONTACT_FIELDS = ("name", "email", "phone", "address", "zipcode")
@@ -88,11 +90,21 @@ class Platforms(NamedTuple):
         return self.each(lambda records: clear_fillers(records, filler_values))
 
 
-def clear_fillers(records: DataFrame, filler_values: Mapping[str, Sequence[str]]) -> DataFrame:
+def clear_fillers(records: DataFrame, filler_values: Mapping[str, Sequence[str | Column]]) -> DataFrame:
     """The records with placeholder values, which say nothing about who a customer is, set to null."""
     cleared = {name: F.when(~F.col(name).isin(list(values)), F.col(name)) for name, values in filler_values.items()}
     return records.withColumns(cleared) if cleared else records
 
 
+def standardize(records: DataFrame, filler_values: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The records with their contact details in standard form, and without fillers however those were typed."""
+    standard = add_columns(records, **{field: form(field) for field, form in STANDARD_FORMS.items()})
+    fillers = {
+        field: [F.expr(STANDARD_FORMS[field](text(value))) for value in values]
+        for field, values in filler_values.items()
+    }
+    return clear_fillers(standard, fillers)
+
+
 def _empty_platform(platform: str) -> ValueError:
     return ValueError(f"The {platform} platform is empty; linking needs records on both platforms.")

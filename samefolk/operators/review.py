@@ -1,10 +1,13 @@
 """The review queue and the analysts' verdicts on it. A pair's latest verdict overrules all earlier ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.similarity import jaro_winkler
-from samefolk.operators.frames import keep_last, summarize
+from samefolk.operators.comparison import Comparison, grade
+from samefolk.operators.frames import add_columns, keep_last, summarize
 from samefolk.operators.joins import lookup
 from samefolk.operators.matches import UNORDERED_PAIR, across_platforms, best_scores, unordered
 from samefolk.operators.platforms import Platforms
@@ -14,6 +17,12 @@ STATUS = "CASE decision WHEN 'accept' THEN 'accepted' WHEN 'reject' THEN 'reject
 
 _MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
 _DISTANCE_FIELDS = ("email", "phone", "address")
+_AGREEMENT = {
+    "equal": "{level} = {top}",
+    "close": "{level} > 0 AND {level} < {top}",
+    "different": "{level} = 0",
+    "missing": "{level} < 0",
+}
 
 
 def latest_verdicts(decisions: DataFrame) -> DataFrame:
@@ -63,6 +72,27 @@ def work_list(
     )
 
 
+def verdicts_by_pattern(
+    review_matches: DataFrame, decisions: DataFrame, platforms: Platforms, comparisons: Sequence[Comparison]
+) -> DataFrame:
+    """The queued cross-platform pairs, grouped by which fields are equal, close, different or missing."""
+    queue = lookup(best_scores(review_matches), latest_verdicts(decisions), *UNORDERED_PAIR)
+    graded = grade(across_platforms(queue, platforms), comparisons)
+
+    def fields_that_are(kind: str) -> str:
+        tests = ((c.column, _AGREEMENT[kind].format(level=c.gamma, top=c.top_level)) for c in comparisons)
+        names = ", ".join(f"IF({test}, '{column}', NULL)" for column, test in tests)
+        return f"concat_ws(', ', {names}) AS {kind}_fields"
+
+    counts = summarize(
+        graded,
+        *map(fields_that_are, _AGREEMENT),
+        pairs="count(*)",
+        **{status: f"count_if({STATUS} = '{status}')" for status in ("accepted", "rejected", "pending")},
+    )
+    return add_columns(counts, accept_rate="try_divide(accepted, accepted + rejected)")
+
+
 def daily_throughput(decisions: DataFrame) -> DataFrame:
     """Verdicts per UTC day and analyst, whatever the session's time zone. Also works on streams."""
     microseconds = "unix_micros(decided_at)"

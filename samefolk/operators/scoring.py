@@ -73,6 +73,14 @@ def predict(
     return in_tiers(score(grade(hopeful.drop(*at_best), slow), model, comparisons), thresholds)
 
 
+def score_against_copy(records: DataFrame, model: LinkageModel, comparisons: Sequence[Comparison]) -> DataFrame:
+    """``score`` for each record paired with an exact copy of itself: all that its details can ever prove."""
+    levels = {c.gamma: f"IF({c.column} IS NULL, {NULL_LEVEL}, {c.top_level})" for c in comparisons}
+    as_right_side = {name.removesuffix("_r"): name for name in frequency_columns(comparisons)}
+    with_frequencies = with_term_frequencies(records, records, comparisons).withColumnsRenamed(as_right_side)
+    return score(add_columns(with_frequencies, **levels), model, comparisons)
+
+
 def in_tiers(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The scored pairs that reach the auto-merge or the review tier, with their ``tier``."""
     return add_columns(scored.where(thresholds.keeps()), tier=thresholds.tier())

@@ -37,7 +37,8 @@ _SAME_PLATFORM_PAIRS = candidates("cleaned", "cleaned", where="l.platform = r.pl
 
 DEDUPE_CANDIDATES = f"""
 WITH {CLEANED_RECORDS}
-SELECT unique_id_l, unique_id_r, l.platform, match_key FROM {with_records(_SAME_PLATFORM_PAIRS, "cleaned", "cleaned")}"""
+SELECT unique_id_l, unique_id_r, l.platform, match_key
+FROM {with_records(_SAME_PLATFORM_PAIRS, "cleaned", "cleaned")}"""
 
 PHONE_DIGIT_CANDIDATES = f"""
 SELECT l.unique_id AS unique_id_l, r.unique_id AS unique_id_r, phone_digits, l.phone = r.phone AS raw_equal,
@@ -81,7 +82,9 @@ FROM blocks JOIN rules USING (match_key) QUALIFY block_rank <= 10"""
 
 BLOCKING_RECALL = f"""
 WITH {_RULE_NAMES},
-found AS (SELECT [{", ".join(f"coalesce({rule}, false)::INT" for rule in RULES)}] AS met FROM {with_records(TRUE_PAIRS)})
+found AS (
+    SELECT [{", ".join(f"coalesce({rule}, false)::INT" for rule in RULES)}] AS met FROM {with_records(TRUE_PAIRS)}
+)
 SELECT match_key, rule_name, count(met) AS true_pairs, count(*) FILTER (met[match_key + 1] = 1) AS found_pairs,
        count(*) FILTER (met[match_key + 1] = 1 AND list_sum(met) = 1) AS only_pairs,
        {ratio("count(*) FILTER (list_sum(met[1:match_key + 1]) > 0)", "count(met)")} AS cumulative_recall

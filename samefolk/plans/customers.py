@@ -1,5 +1,7 @@
 """From links to unified customers, and checks on what following the links has merged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.operators import customers
@@ -54,6 +56,22 @@ def unified_value_kpis(spark: SparkSession, data_dir: str, *, matches_dir: str |
     return money_as_double(customers.value_figures(_members(platforms, _auto_links(spark, data_dir, matches_dir))))
 
 
+def clusters_by_threshold(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    matches_dir: str | None = None,
+    percents: Sequence[int] = (75, 80, 85, 90, 95, 99),
+) -> DataFrame:
+    """Show how many customers would remain, and how large the clusters would grow, at each auto-merge threshold.
+
+    Precision per pair hides the real risk of a lower threshold: one wrong link joins two whole customers.
+    """
+    platforms = DataFolder(spark, data_dir).platforms()
+    links = customers.usable_links(best_scores(DataFolder(spark, matches_dir or data_dir).match_files()), platforms)
+    return customers.customers_by_threshold(platforms, links, percents)
+
+
 def incremental_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, matches_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``samefolk.plans.customers`` in DuckDB SQL."""
 
-from samefolk.plans.shared_sql import RECORDS, VERDICTS, ratio
+from samefolk.plans.shared_sql import RECORDS, SAVED_MATCHES, VERDICTS, ratio
 
 
 def _members(name: str, links: str) -> str:
@@ -16,7 +16,8 @@ def _members(name: str, links: str) -> str:
         SELECT target, origin FROM {name}_reach JOIN {name}_arcs ON source = unique_id WHERE origin < target
     ),
     {name} AS (
-        FROM records JOIN (SELECT unique_id, min(origin) AS customer_id FROM {name}_reach GROUP BY ALL) USING (unique_id)
+        FROM records
+        JOIN (SELECT unique_id, min(origin) AS customer_id FROM {name}_reach GROUP BY ALL) USING (unique_id)
     )"""
 
 
@@ -61,7 +62,8 @@ sizes AS (
 ),
 inner_links AS (
     SELECT l.customer_id, count(*) AS links, min(match_probability) AS weakest_link
-    FROM auto_links JOIN auto_members l ON l.unique_id = id_low JOIN auto_members r ON r.unique_id = id_high GROUP BY ALL
+    FROM auto_links JOIN auto_members l ON l.unique_id = id_low JOIN auto_members r ON r.unique_id = id_high
+    GROUP BY ALL
 ),
 hubs AS (
     SELECT customer_id, source AS hub_id, count(*) AS hub_degree
@@ -107,3 +109,17 @@ INCREMENTAL_CLUSTERS = f"""
 WITH RECURSIVE {_ALL_MEMBERS}
 SELECT auto_members.customer_id AS old_customer_id, members.customer_id AS new_customer_id, count(*) AS moved_records
 FROM auto_members JOIN members USING (unique_id) WHERE auto_members.customer_id <> members.customer_id GROUP BY ALL"""
+
+
+def _clusters_at(percent: int) -> str:
+    return f"""(
+    WITH RECURSIVE {RECORDS}, {SAVED_MATCHES},
+    {_members("members", f"(FROM saved WHERE match_probability >= {percent} / 100)")},
+    sizes AS (SELECT count(*) AS size FROM members GROUP BY customer_id)
+    SELECT {percent} AS threshold_pct, coalesce(sum(size - 1), 0)::BIGINT AS duplicates_removed,
+           count(*) FILTER (size > 1) AS merged_customers, count(*) FILTER (size > 2) AS larger_than_pairs,
+           coalesce(max(size) FILTER (size > 1), 0) AS largest_cluster, count(*) AS unique_customers
+    FROM sizes)"""
+
+
+CLUSTERS_BY_THRESHOLD = " UNION ALL ".join(map(_clusters_at, (75, 80, 85, 90, 95, 99)))

@@ -4,6 +4,7 @@ from samefolk.plans.shared_sql import (
     CLEANED_RECORDS,
     RECORDS,
     SAVED_MATCHES,
+    fields_where,
     graded,
     matches,
     ratio,
@@ -62,3 +63,12 @@ SELECT one_id AS shop_uid, other_id AS billing_uid,
        either_way.match_probability AS old_probability, rescored.match_probability AS new_probability,
        {tier("old_probability")} AS old_tier, {tier("new_probability")} AS new_tier
 FROM rescored JOIN either_way ON one_id = unique_id_l AND other_id = unique_id_r"""
+
+_WITH_ITSELF = graded("SELECT unique_id AS unique_id_l, unique_id AS unique_id_r FROM cleaned", "cleaned", "cleaned")
+
+UNLINKABLE_RECORDS = f"""
+WITH {CLEANED_RECORDS}
+SELECT unique_id, platform, {fields_where("{gamma} = -1")} AS missing_fields,
+       match_probability AS copy_probability, {tier()} AS copy_tier
+FROM ({scored(_WITH_ITSELF, "cleaned")}) JOIN records ON unique_id = unique_id_l
+WHERE match_probability < 0.95"""

@@ -8,11 +8,19 @@ from samefolk.operators import value
 from samefolk.operators.frames import money_as_double, one_row, stack, summarize
 from samefolk.operators.ingest import Ingested, ingest
 from samefolk.operators.linking import link, match_file_columns
+from samefolk.operators.platforms import CONTACT_FIELDS, standardize
 from samefolk.session import checkpoint
-from samefolk.settings import NEEDS_REVIEW, STANDARD_SETTINGS, STANDARD_THRESHOLDS, LinkSettings, Thresholds
+from samefolk.settings import (
+    NEEDS_REVIEW,
+    NO_FILLER_SETTINGS,
+    STANDARD_SETTINGS,
+    STANDARD_THRESHOLDS,
+    LinkSettings,
+    Thresholds,
+)
 from samefolk.sources.inputs import DataFolder
 from samefolk.sources.outputs import OutputFolder, RunOutput
-from samefolk.sources.schemas import LINKAGE_COLUMNS
+from samefolk.sources.schemas import CUSTOMER_TABLES, LINKAGE_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -67,6 +75,20 @@ def combined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return platforms.stacked().select(*LINKAGE_COLUMNS)
 
 
+def standardize_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: LinkSettings = NO_FILLER_SETTINGS
+) -> DataFrame:
+    """Publish both platforms with their contact details in one spelling each, as a data folder to link from.
+
+    Linking compares text as typed, so a reformatted phone or an email alias costs a pair its strongest evidence.
+    Ids and money stay as they are, and matches found in the standardised folder apply to the original one.
+    """
+    platforms = DataFolder(spark, data_dir).platforms()
+    with OutputFolder(spark, output_dir, "standardize_customers").publish() as output:
+        output.platforms(platforms.each(lambda records: standardize(records, settings.filler_values)))
+    return stack(*(output.stored(table.name) for table in CUSTOMER_TABLES)).select("unique_id", *CONTACT_FIELDS)
+
+
 def _run_figures(loaded: Ingested, matches: DataFrame, thresholds: Thresholds) -> DataFrame:
     merged = value.with_total_value(matches.where(thresholds.merges()), "total_spent_l", "lifetime_value_r")
     figures = one_row(

@@ -1,5 +1,7 @@
 """The results of ``samefolk.plans.loading`` in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from samefolk.plans.shared_sql import CONTACT_FIELDS, RECORDS, matches
 
 COMBINED_RECORDS = f"""
@@ -16,7 +18,7 @@ def _text(column: str) -> str:
 
 
 def _typed(column: str, spelling: str, sql_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({_text(column)}, '{spelling}') THEN try_cast({_text(column)} AS {sql_type}) END"
+    return f"if(regexp_full_match({_text(column)}, '{spelling}'), try_cast({_text(column)} AS {sql_type}), NULL)"
 
 
 _LOADED = f"""
@@ -38,7 +40,8 @@ data_lines AS (
 loaded AS (
     SELECT file_name, line_no,
            if(file_name LIKE 'shop%', 'SHOP_', 'BILL_')
-               || (row_number() OVER (PARTITION BY file_name LIKE 'shop%' ORDER BY file_name, line_no) - 1) AS unique_id,
+               || (row_number() OVER (PARTITION BY file_name LIKE 'shop%' ORDER BY file_name, line_no) - 1)
+               AS unique_id,
            if(file_name LIKE 'shop%', 'shop', 'billing') AS source_platform,
            {", ".join(f"{_text(c)} AS {c}" for c in ("source_customer_id", "true_customer_id", *CONTACT_FIELDS))},
            {_typed("order_count", "[0-9]+", "INT")} AS order_count,
@@ -69,3 +72,43 @@ SELECT (SELECT count(*) FROM loaded) AS total_records,
        coalesce(sum(spent + billed) FILTER (tier = 'auto_merge' AND (spent > 0 OR billed > 0)), 0)::DOUBLE
            AS hidden_value
 FROM linked"""
+
+
+def _lowered(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def _unaccented(text: str) -> str:
+    letters = f"[if(unicode(c) BETWEEN 192 AND 383, strip_accents(c), c) FOR c IN string_split({text}, '')]"
+    return rf"regexp_replace(array_to_string({letters}, ''), '[\x{{300}}-\x{{36F}}]', '', 'g')"
+
+
+def _words(text: str) -> str:
+    return rf"""regexp_extract_all({_lowered(text)}, '[^\s\v.,"]+')"""
+
+
+STANDARDIZE_CUSTOMERS = rf"""
+WITH {RECORDS},
+parts AS (
+    SELECT unique_id, trim(zipcode, ' ') AS zipcode, {_words(_unaccented("address"))} AS address_words,
+           {_words(rf"regexp_replace({_unaccented('name')}, '([a-z])([A-Z])', '\1 \2', 'g')")} AS name_words,
+           string_split(regexp_replace({_lowered("email")}, '[\s\v]', '', 'g'), '@') AS email_parts,
+           regexp_replace(regexp_replace(phone, '(?s)[xX].*', ''), '[^0-9]', '', 'g') AS digits,
+           MAP {{'apartment': 'apt', 'avenue': 'ave', 'boulevard': 'blvd', 'court': 'ct', 'drive': 'dr', 'lane': 'ln',
+                'road': 'rd', 'street': 'st', 'suite': 'ste'}} AS short
+    FROM records
+),
+standard AS (
+    SELECT unique_id, array_to_string(list_sort(name_words), ' ') AS name,
+           array_to_string(
+               [replace(string_split(part, '+')[1], '.', '') FOR part IN email_parts[:-2]] || email_parts[-1:], '@'
+           ) AS email,
+           right(digits, 10) AS phone,
+           array_to_string([coalesce(short[word], word) FOR word IN address_words], ' ') AS address,
+           if(regexp_full_match(zipcode, '[0-9]{{1,4}}'), right('0000' || zipcode, 5), zipcode) AS zipcode
+    FROM parts
+)
+SELECT unique_id, nullif(name, '') AS name, nullif(nullif(email, ''), 'walkin@till.example') AS email,
+       nullif(nullif(phone, ''), '0000000000') AS phone, nullif(address, '') AS address,
+       nullif(nullif(zipcode, ''), '00417') AS zipcode
+FROM standard"""

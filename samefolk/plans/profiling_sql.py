@@ -8,7 +8,9 @@ field_values AS (
            unnest([{", ".join(CONTACT_FIELDS)}]) AS typed
     FROM records
 ),
-every_field AS (SELECT platform, unnest({list(CONTACT_FIELDS)}) AS field_name FROM (VALUES ('shop'), ('billing')) t(platform))"""
+every_field AS (
+    SELECT platform, unnest({list(CONTACT_FIELDS)}) AS field_name FROM (VALUES ('shop'), ('billing')) t(platform)
+)"""
 
 FIELD_COMPLETENESS = f"""
 WITH {_FIELD_VALUES},

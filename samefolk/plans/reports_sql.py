@@ -30,7 +30,7 @@ def _values_of(matches: str) -> str:
 
 def _json_number(key: str, sql_type: str) -> str:
     kinds = "'BIGINT', 'UBIGINT'" + (", 'DOUBLE'" if sql_type == "DOUBLE" else "")
-    return f"CASE WHEN json_type(document, '$.{key}') IN ({kinds}) THEN try_cast(document ->> '{key}' AS {sql_type}) END"
+    return f"if(json_type(document, '$.{key}') IN ({kinds}), try_cast(document ->> '{key}' AS {sql_type}), NULL)"
 
 
 AUTO_VALUES = _values_of("auto_matches")

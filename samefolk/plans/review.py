@@ -6,6 +6,7 @@ from samefolk.operators import review
 from samefolk.operators.calibration import calibrate
 from samefolk.operators.frames import money_as_double
 from samefolk.operators.matches import UNORDERED_PAIR
+from samefolk.settings import STANDARD_SETTINGS, LinkSettings
 from samefolk.sources.inputs import MONEY_COLUMNS, DataFolder
 from samefolk.sources.outputs import OutputFolder
 from samefolk.sources.schemas import AUTO_MATCHES, REVIEW_DECISIONS, REVIEW_MATCHES
@@ -20,6 +21,19 @@ def pending_review_queue(spark: SparkSession, data_dir: str, *, matches_dir: str
     )
 
 
+def review_queue_reasons(
+    spark: SparkSession, data_dir: str, *, matches_dir: str | None = None, settings: LinkSettings = STANDARD_SETTINGS
+) -> DataFrame:
+    """Show why pairs are in the review queue, and how analysts have decided each kind of disagreement.
+
+    A kind that is nearly always accepted, or rejected, can be settled in bulk instead of pair by pair.
+    """
+    data = DataFolder(spark, data_dir)
+    queue = DataFolder(spark, matches_dir or data_dir).read(REVIEW_MATCHES)
+    platforms = data.platforms().without_fillers(settings.filler_values)
+    return review.verdicts_by_pattern(queue, data.read(REVIEW_DECISIONS), platforms, settings.comparisons)
+
+
 def apply_decisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, matches_dir: str | None = None
 ) -> DataFrame:

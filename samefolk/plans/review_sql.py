@@ -1,6 +1,6 @@
 """The results of ``samefolk.plans.review`` in DuckDB SQL."""
 
-from samefolk.plans.shared_sql import VERDICTS, by_code_point, with_records
+from samefolk.plans.shared_sql import VERDICTS, by_code_point, fields_where, graded, with_records
 
 APPLY_DECISIONS = f"""
 WITH {VERDICTS}
@@ -32,3 +32,18 @@ evidence AS (
 SELECT shop_uid, billing_uid, row_number() OVER (ORDER BY value_at_stake DESC, shop_uid, billing_uid) AS queue_position,
        * EXCLUDE (shop_uid, billing_uid)
 FROM evidence"""
+
+_BOTH_WAYS = "SELECT unnest([id_low, id_high]) AS unique_id_l, unnest([id_high, id_low]) AS unique_id_r FROM queue"
+
+REVIEW_QUEUE_REASONS = f"""
+WITH {VERDICTS}
+SELECT {fields_where("{gamma} = {top}")} AS equal_fields,
+       {fields_where("{gamma} BETWEEN 1 AND {top} - 1")} AS close_fields,
+       {fields_where("{gamma} = 0")} AS different_fields, {fields_where("{gamma} = -1")} AS missing_fields,
+       count(*) AS pairs, count(*) FILTER (decision = 'accept') AS accepted,
+       count(*) FILTER (decision = 'reject') AS rejected, pairs - accepted - rejected AS pending,
+       accepted / nullif(accepted + rejected, 0) AS accept_rate
+FROM ({graded(_BOTH_WAYS)}) p
+LEFT JOIN latest_verdicts
+       ON id_low = least(p.unique_id_l, p.unique_id_r) AND id_high = greatest(p.unique_id_l, p.unique_id_r)
+GROUP BY 1, 2, 3, 4"""

@@ -73,6 +73,15 @@ def tier(probability: str = "match_probability") -> str:
                     WHEN {probability} >= 0.75 THEN 'needs_review' ELSE 'discarded' END"""
 
 
+def fields_where(test: str) -> str:
+    """The names of the compared fields for which ``test``, a template over ``{gamma}`` and ``{top}``, holds."""
+    names = (
+        f"if({test.format(gamma=f'gamma_{field}', top=1 if field == 'zipcode' else 3)}, '{field}', NULL)"
+        for field in COMPARED_FIELDS
+    )
+    return f"concat_ws(', ', {', '.join(names)})"
+
+
 def by_code_point(function: str, field: str) -> str:
     """A string function of ``l.<field>`` and ``r.<field>``.
 

@@ -35,7 +35,8 @@ EMAIL_VARIANTS = _variants(
 
 PHONE_VARIANTS = _variants(
     "phone",
-    "regexp_replace(original, '[^0-9]', '', 'g') AS typed, if(length(typed) < 10, '555' || right(typed, 7), typed) AS d",
+    """regexp_replace(original, '[^0-9]', '', 'g') AS typed,
+       if(length(typed) < 10, '555' || right(typed, 7), typed) AS d""",
     "original IS NOT NULL",
     same="original",
     digits="d",

@@ -14,7 +14,9 @@ FROM (SELECT count(*) AS rule_pairs,
 
 def _level_shares(pairs: str, share: str) -> str:
     return f"""
-    WITH seen AS (SELECT unnest({list(COMPARED_FIELDS)}) AS comparison, unnest([{GAMMAS}]) AS gamma FROM ({graded(pairs)})),
+    WITH seen AS (
+        SELECT unnest({list(COMPARED_FIELDS)}) AS comparison, unnest([{GAMMAS}]) AS gamma FROM ({graded(pairs)})
+    ),
     levels AS (
         SELECT comparison, unnest(if(comparison = 'zipcode', [0, 1], [0, 1, 2, 3])) AS gamma
         FROM unnest({list(COMPARED_FIELDS)}) t(comparison)

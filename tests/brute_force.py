@@ -2,7 +2,13 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import cache
+from math import prod
 from os.path import commonprefix
+from statistics import fmean
+
+TOP_LEVELS = {"email": 3, "name": 3, "phone": 3, "address": 3, "zipcode": 1}
+DISTANCE_BOUNDS = {"email": (1, 2), "phone": (2, 5), "address": (5, 10), "zipcode": ()}
 
 
 def levenshtein(left: str, right: str) -> int:
@@ -59,7 +65,7 @@ def isotonic_fit(points: list[tuple[float, bool]]) -> dict[float, float]:
 
 def expectation_maximisation(pairs: list[dict[str, int]], u: dict[tuple[str, int], float]) -> tuple[dict, float, int]:
     """m, the match share and the iterations needed, pair by pair. Each pair maps a column to its level."""
-    tops = {column: 1 if column == "zipcode" else 3 for column in pairs[0]}
+    tops = {column: TOP_LEVELS[column] for column in pairs[0]}
     m = {(c, gamma): 0.95 if gamma == top else 0.05 / top for c, top in tops.items() for gamma in range(top + 1)}
     share, iterations, change = 0.5, 0, 1.0
     while change >= 0.0001 and iterations < 25:
@@ -78,3 +84,43 @@ def expectation_maximisation(pairs: list[dict[str, int]], u: dict[tuple[str, int
         change = max(abs(new_share - share), *(abs(new_m[level] - m[level]) for level in m))
         m, share, iterations = new_m, new_share, iterations + 1
     return m, share, iterations
+
+
+@cache
+def agreement(column: str, left: str | None, right: str | None) -> int:
+    if left is None or right is None:
+        return -1
+    if left == right:
+        return TOP_LEVELS[column]
+    if column == "name":
+        return sum(round(jaro_winkler(left, right), 9) >= bound for bound in (0.9, 0.8))
+    distance = levenshtein(left, right)
+    return sum(distance <= bound for bound in DISTANCE_BOUNDS[column])
+
+
+def train_and_score(shop: list[dict], billing: list[dict]) -> tuple[dict, dict, float, dict]:
+    """m, u, the prior and each candidate's probability, from a look at every possible pair."""
+    pairs = [(a, b, {c: agreement(c, a[c], b[c]) for c in TOP_LEVELS}) for a in shop for b in billing]
+    u = {}
+    for column, top in TOP_LEVELS.items():
+        seen = [levels[column] for *_, levels in pairs if levels[column] >= 0]
+        u |= {(column, gamma): seen.count(gamma) / len(seen) or 5e-7 for gamma in range(top + 1)}
+    prior = sum(levels["email"] == 3 or levels["zipcode"] == 1 for *_, levels in pairs) / 0.7 / len(pairs)
+
+    fitted = defaultdict(list)
+    for anchor in ("email", "zipcode"):
+        own = (levels for *_, levels in pairs if levels[anchor] == TOP_LEVELS[anchor])
+        others = [{column: gamma for column, gamma in levels.items() if column != anchor} for levels in own]
+        for key, chance in expectation_maximisation(others, u)[0].items():
+            fitted[key].append(chance)
+    m = {key: max(fmean(chances), 1e-6) for key, chances in fitted.items()}
+
+    emails = [record["email"] for record in shop + billing if record["email"] is not None]
+    probabilities = {}
+    for a, b, levels in pairs:
+        same_start = levels["email"] >= 0 and a["email"][:6] == b["email"][:6]
+        if same_start or levels["phone"] == 3 or levels["zipcode"] == 1:
+            by_chance = u | {("email", 3): emails.count(a["email"]) / len(emails)}
+            odds = prior / (1 - prior) * prod(m[key] / by_chance[key] for key in levels.items() if key in m)
+            probabilities[a["unique_id"], b["unique_id"]] = odds / (1 + odds)
+    return m, u, prior, probabilities

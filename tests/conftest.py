@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[4]", options)
+    # Four cores, and a failed task is tried again, as on a cluster.
+    session = build_session("local[4,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

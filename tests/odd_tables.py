@@ -35,7 +35,8 @@ DETAILS = {
 }
 LABELS = [None, None, "", "cust_1", "CUST_1 ", "cust_hard_9", *(f"CUST_{n}" for n in range(12))]
 LABELS += [f"CUST_HARD_{n}" for n in range(5)]
-AMOUNTS = [None, *map(Decimal, "-250 0 0 0.01 250 500 500.01 1000 1000 1500 2000 3000 5000 9999.99 99999999.99".split())]
+AMOUNTS = [None, *map(Decimal, "-250 0 0 0.01 250 500 500.01 1000 1000 1500 2000 3000 5000".split())]
+AMOUNTS += [Decimal("9999.99"), Decimal("99999999.99")]
 SCORES = [0.0, 0.5, 0.749999, 0.75, 0.8, 0.82, 0.85, 0.9, 0.949999, 0.95, 0.95, 0.955, 0.975, 0.99, 1.0, 1.0]
 HOURS = [0, 0, 11.5, 23.999, 24, 24.001, 47, 48, 72, 300]
 
@@ -124,7 +125,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "billing_customers": [
             customer(
-                "billing", uid, subscription_active=draw.choice([None, True, False]), lifetime_value=draw.choice(AMOUNTS)
+                "billing",
+                uid,
+                subscription_active=draw.choice([None, True, False]),
+                lifetime_value=draw.choice(AMOUNTS),
             )
             for uid in billing_ids
         ],

@@ -54,7 +54,8 @@ def test_key_overlap_is_exact_on_small_tables(spark, data_dir):
 def test_sketches_hold_up_across_many_partitions_and_values(spark):
     def records(first: int, last: int):
         zipcode = "IF(id % 250 = 0, 'barely hot', IF(id % 1000 = 1, 'warm', string(id))) AS zipcode"
-        return spark.range(first, last, numPartitions=8).selectExpr("string(id) AS email", "string(NULL) AS phone", zipcode)
+        ids = spark.range(first, last, numPartitions=8)
+        return ids.selectExpr("string(id) AS email", "string(NULL) AS phone", zipcode)
 
     platforms = Platforms(records(0, 300_000), records(200_000, 450_000))
     overlap = {name: estimates for name, *estimates in key_overlap(platforms).collect()}

@@ -2,19 +2,24 @@
 
 import json
 import logging
+import random
 from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
 from samefolk.cli import JOBS
+from samefolk.operators.blocking import block_join
+from samefolk.operators.comparison import Comparison, grade
 from samefolk.operators.frames import literal_rows
 from samefolk.operators.model import LinkageModel
-from samefolk.operators.scoring import score
+from samefolk.operators.scoring import in_tiers, predict, score, with_term_frequencies
 from samefolk.plans import linking, reports, validation
 from samefolk.plans.shared_sql import TRUE_PAIRS
 from samefolk.settings import STANDARD_COMPARISONS, STANDARD_SETTINGS, Thresholds
 from samefolk.sources.formats import read_csv
+from samefolk.sources.inputs import DataFolder
+from tests import brute_force
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, evaluate, published, read_records, rows_of, run_sql, write_tables
 
@@ -39,6 +44,54 @@ def test_unsupervised_links_agree_with_the_labels(spark, request, data):
     assert all(0.75 <= p <= 1 and tier == ("auto_merge" if p >= 0.95 else "needs_review") for *_, p, tier in links)
 
 
+def test_training_and_linking_equal_a_look_at_every_odd_pair(spark, odd_data, tmp_path):
+    shop, billing = (read_records(odd_data, table) for table in CUSTOMER_TABLES)
+    billing += [twin | {"unique_id": f"BILL_TWIN_{no}"} for no, twin in enumerate(shop[:25])]
+    data_dir = write_tables(tmp_path, shop_customers=shop, billing_customers=billing)
+    m, u, prior, probabilities = brute_force.train_and_score(shop, billing)
+    assert_same_rows(JOBS["train_linkage_model"](spark, data_dir), [(*key, m[key], u[key], prior) for key in m])
+
+    links = [(*ids, p, "auto_merge" if p >= 0.95 else "needs_review") for ids, p in probabilities.items() if p >= 0.75]
+    assert {link[-1] for link in links} == {"auto_merge", "needs_review"}
+    assert_same_rows(linking.link_customers(spark, data_dir), links)
+
+    labels = {record["unique_id"]: record["true_customer_id"] for record in shop + billing}
+    for case in linking.hard_case_stress_run(spark, data_dir).collect():
+        own = [p for (a, b), p in probabilities.items() if labels[a] == labels[b] == case.true_customer_id]
+        assert case.best_probability == pytest.approx(max(own, default=None))
+
+
+def test_the_baseline_metrics_equal_a_look_at_every_odd_pair(spark, odd_data):
+    shop, billing = (
+        [row for row in read_records(odd_data, table) if "CUST_HARD" not in (row["true_customer_id"] or "")]
+        for table in CUSTOMER_TABLES
+    )
+    labels = {record["unique_id"]: record["true_customer_id"] for record in shop + billing}
+    *_, probabilities = brute_force.train_and_score(shop, billing)
+    links = [(labels[a], labels[b]) for (a, b), p in probabilities.items() if p >= 0.75]
+    judged = [a == b for a, b in links if None not in (a, b)]
+
+    metrics = linking.link_baseline_metrics(spark, odd_data).first()
+    assert (metrics.total_predictions, metrics.true_positives) == (len(links), sum(judged))
+    assert metrics.overall_precision == pytest.approx(sum(judged) / len(links))
+    assert metrics.labelled_precision == pytest.approx(sum(judged) / len(judged))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_dropping_hopeless_pairs_early_loses_no_match_whatever_the_model(spark, odd_data, seed):
+    draw = random.Random(seed)
+    comparisons = [*STANDARD_COMPARISONS[2:], Comparison("name", "jaro_winkler", (0.9, 0.5), term_frequency=True)]
+    levels = [(c.column, gamma) for c in comparisons for gamma in c.levels if draw.random() < 0.9]
+    model = LinkageModel(*({level: draw.uniform(0.01, 1) for level in levels} for _ in "mu"), prior=0.5)
+    platforms = DataFolder(spark, odd_data).platforms()
+    right = with_term_frequencies(platforms.billing, platforms.stacked(), comparisons)
+    candidates = block_join(platforms.shop, right, STANDARD_SETTINGS.blocking_rules)
+
+    everything = in_tiers(score(grade(candidates, comparisons), model, comparisons), Thresholds())
+    found = predict(candidates, model, comparisons, Thresholds())
+    assert rows_of(found.select(everything.columns)) == rows_of(everything) != []
+
+
 def test_labels_and_row_order_change_no_link(spark, tiny_data, tmp_path):
     blanked = {
         table: [record | {"true_customer_id": None} for record in reversed(read_records(tiny_data, table))]
@@ -60,7 +113,8 @@ def test_a_rerun_replaces_the_outputs_and_later_jobs_can_read_them(spark, tiny_d
         assert_same_rows(saved_links, links.where(f"tier = '{tier}'"))
 
     metrics = json.loads((run / "validation_metrics.json").read_text())
-    assert validation.validate_matches(spark, tiny_data, matches_dir=results).first().asDict().items() <= metrics.items()
+    validated = validation.validate_matches(spark, tiny_data, matches_dir=results).first().asDict()
+    assert validated.items() <= metrics.items()
     merged = links.where("tier = 'auto_merge'").count()
     assert reports.kpi_report(spark, tiny_data, matches_dir=results).first().duplicates_found == merged
     assert_same_rows(linking.link_with_saved_model(spark, tiny_data, model_dir=results).drop("match_weight"), links)
@@ -93,7 +147,7 @@ def test_the_stress_run_accounts_for_every_hard_case(spark, request, data, caplo
         for table in CUSTOMER_TABLES
     )
     own_pairs = [pair for pair in product(shop, billing) if agree(*pair, "true_customer_id")]
-    blocked = [pair for pair in own_pairs if agree(*pair, "email", 6) or agree(*pair, "phone") or agree(*pair, "zipcode")]
+    blocked = [p for p in own_pairs if agree(*p, "email", 6) or agree(*p, "phone") or agree(*p, "zipcode")]
 
     caplog.set_level(logging.INFO, "samefolk")
     outcomes = {row.true_customer_id: row for row in linking.hard_case_stress_run(spark, data_dir).collect()}
@@ -133,7 +187,8 @@ def test_overwhelming_evidence_gives_certainty_and_nulls_give_the_prior(spark):
     comparisons = STANDARD_COMPARISONS[1:4]
     m = {(c.column, gamma): chance for c in comparisons for gamma, chance in ((0, 1e-300), (3, 1.0))}
     u = {(c.column, gamma): chance for c in comparisons for gamma, chance in ((0, 1.0), (3, 1e-300))}
-    graded = literal_rows(spark, [(3, 3, 3), (0, 0, 0), (-1, -1, 2)], "gamma_name INT, gamma_phone INT, gamma_address INT")
+    levels = [(3, 3, 3), (0, 0, 0), (-1, -1, 2)]
+    graded = literal_rows(spark, levels, "gamma_name INT, gamma_phone INT, gamma_address INT")
     scored = score(graded, LinkageModel(m, u, prior=0.2), comparisons).collect()
     assert [row.match_probability for row in scored] == pytest.approx([1, 0, 0.2])
 

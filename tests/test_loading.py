@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from samefolk.plans import loading, reports
+from samefolk.functions.standard_forms import STANDARD_FORMS
+from samefolk.plans import linking, loading, reports
 from tests.odd_tables import EXPORT_FILES, HEADER, odd_tables
-from tests.support import published, read_records, rows_of, write_tables
+from tests.support import evaluate, published, read_records, rows_of, write_tables
 
 
 def write_exports(folder, files: dict[str, list[str]]) -> str:
@@ -70,3 +71,29 @@ def test_the_full_run_publishes_records_matches_and_figures_that_agree(spark, ti
 def test_the_full_run_needs_records_of_both_platforms(spark, tmp_path):
     with pytest.raises(ValueError, match="billing platform is empty"):
         loading.exports_to_kpis(spark, write_exports(tmp_path, {"shop_a.csv": EXPORT_FILES["shop_a.csv"]}))
+
+
+@pytest.mark.parametrize(
+    ("field", "spellings", "standard"),
+    [
+        ("name", ["Renée Holt", "Holt, Rene\N{COMBINING ACUTE ACCENT}e", "ReneeHolt", " RENEE  HOLT"], "holt renee"),
+        ("email", ["Ann.Dunn@x.test", "anndunn+shop.2@X.test ", "a.n.n.dunn@x.test"], "anndunn@x.test"),
+        ("phone", ["012-345-6789", "+1 (012) 345.6789", "0123456789 x12", "012 345 6789 ext. 3"], "0123456789"),
+        ("address", ["1 Oak Street, Apartment 3", '1 oak st.\n"Apt" 3'], "1 oak st apt 3"),
+        ("zipcode", ["01200", "1200", " 1200 "], "01200"),
+    ],
+)
+def test_the_spellings_of_a_detail_have_one_standard_form(spark, field, spellings, standard):
+    values = [(value,) for value in (*spellings, standard, None, "", " ")]
+    expected = [standard] * (len(spellings) + 1) + [None] * 3
+    assert evaluate(spark, STANDARD_FORMS[field]("value"), values, "value STRING") == expected
+
+
+def test_standardised_platforms_link_better_than_the_typed_ones(spark, small_data, output_dir):
+    loading.standardize_customers(spark, small_data, output_dir)
+    typed, standardised = (
+        linking.link_baseline_metrics(spark, folder).first()
+        for folder in (small_data, f"{output_dir}/standardize_customers")
+    )
+    assert standardised.true_positives > typed.true_positives
+    assert standardised.overall_precision > typed.overall_precision

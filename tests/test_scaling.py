@@ -3,14 +3,19 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from samefolk.cli import JOBS
 from samefolk.operators import joins
-from samefolk.operators.blocking import block_join, block_on
-from samefolk.operators.frames import summarize
+from samefolk.operators.blocking import block_join, block_on, probe_join
+from samefolk.operators.frames import literal_rows, summarize
+from samefolk.operators.hard_cases import recall_by_scenario
+from samefolk.operators.patterns import patterns_under
+from samefolk.operators.platforms import Platforms
 from samefolk.operators.ranking import number_rows
 from samefolk.session import configured
+from samefolk.settings import STANDARD_COMPARISONS, STANDARD_RULES, STANDARD_THRESHOLDS
 from tests.support import rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -36,6 +41,65 @@ def test_a_hot_block_is_shared_among_all_tasks(spark, hot_lefts, hot_rights):
     assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
 
 
+def test_groups_of_copies_are_graded_once_and_counted_in_full(spark):
+    size = 300_000
+    details = ["string(NULL) AS email", "'Ann Dunn' AS name", "'000' AS phone", "'' AS address", "'00417' AS zipcode"]
+    shop = spark.range(size).selectExpr("id AS unique_id", *details)
+    billing = shop.withColumn("name", F.expr("IF(unique_id % 3 = 0, 'Ann Dunne', 'Bo Fry')"))
+    patterns = patterns_under(Platforms(shop, billing), STANDARD_RULES, STANDARD_COMPARISONS)
+    assert rows_of(patterns) == [(-1, 0, 3, 3, 1, 2 * size**2 // 3), (-1, 2, 3, 3, 1, size**2 // 3)]
+
+
+def test_the_pairs_of_a_huge_hard_case_are_counted_without_being_formed(spark):
+    size = 100_000
+    shop, billing = (
+        spark.range(size).selectExpr(
+            f"'{prefix}' || id AS unique_id",
+            "'CUST_HARD_1' AS true_customer_id",
+            f"(id % 2) || '@{prefix}' AS email",
+            *(f"string(id) AS {field}" for field in ("phone", "address", "zipcode")),
+        )
+        for prefix in ("SHOP_", "BILL_")
+    )
+    saved = [("SHOP_1", "BILL_1", 1.0), ("BILL_3", "SHOP_1", 0.8)]
+    match_files = literal_rows(spark, saved, "unique_id_l STRING, unique_id_r STRING, match_probability DOUBLE")
+    half = size**2 // 2
+    assert rows_of(recall_by_scenario(match_files, Platforms(shop, billing), STANDARD_RULES, STANDARD_THRESHOLDS)) == [
+        ("A", half - size, 0, 0, 1, half - size - 1),
+        ("B", size, size, 1, 0, size - 1),
+        ("C", half, 0, 0, 0, half),
+    ]
+
+
+def test_a_busy_email_in_the_feed_is_shared_among_the_tasks(spark):
+    events = spark.range(60_000).selectExpr(
+        "id AS event_id",
+        "'the same record' AS unique_id",
+        "IF(id < 2, 'billing', 'shop') AS source_platform",
+        "'busy@x.test' AS email",
+    )
+    new, known = Platforms.split(events.where("event_id >= 2")), Platforms.split(events.where("event_id < 2"))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = rows_per_task(probe_join(new, known, [block_on("email")], row_id="event_id"))
+    assert sum(sizes) == 2 * 59_998 and max(sizes) < sum(sizes) / 2
+
+
+def test_tasks_that_fail_midway_and_are_retried_change_no_pair_and_no_number(spark):
+    @F.udf("BIGINT")
+    def lost_at_first(value):
+        if value % 50 == 49 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return value
+
+    def numbered_pairs(passed_through) -> list[tuple]:
+        records = spark.range(200).select(passed_through("id").alias("unique_id"), (F.col("id") % 2).alias("zipcode"))
+        pairs = block_join(records, records, [block_on("zipcode")])
+        ids = pairs.select(passed_through("unique_id_l").alias("left"), "unique_id_r")
+        return rows_of(number_rows(ids, ids.columns, "position").rows)
+
+    assert numbered_pairs(lost_at_first) == numbered_pairs(F.col)
+
+
 def test_a_hot_key_in_a_lookup_is_split_even_between_aggregates(spark, capsys):
     rows = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id) AS key", "sha1(string(id)) AS load")
     low_limits = {

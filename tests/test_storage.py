@@ -5,20 +5,23 @@ from decimal import Decimal
 import pytest
 
 from samefolk.operators.frames import literal_rows
-from samefolk.session import checkpoint, configured, shared_folder
+from samefolk.session import background, checkpoint, configured, shared_folder
 from samefolk.sources import schemas
 from samefolk.sources.formats import read_csv, read_lines, write_csv
 from samefolk.sources.inputs import DataFolder
 from samefolk.sources.keyed_table import KeyedTable
 from samefolk.sources.outputs import OutputFolder
+from samefolk.sources.versions import current_version
 from tests.support import rows_of
 
+# Made up for the tests: texts that CSV writers and readers tend to damage.
 AWKWARD_TEXTS = [None, "", " ", " padded ", "a,b", '"', 'say "hi"', "back\\", '\\"', "two\nlines", "two\r\nlines", "\r"]
 AWKWARD_TEXTS += ["#note", "00417", "null", "Renée ミラ 🙂", "\t", "x" * 5_000]
 
 
 def test_csv_reads_back_exactly_what_was_written(spark, tmp_path):
-    rows = literal_rows(spark, [(text, str(no), text) for no, text in enumerate(AWKWARD_TEXTS)], "a STRING, no STRING, b STRING")
+    first_and_last = [(text, str(no), text) for no, text in enumerate(AWKWARD_TEXTS)]
+    rows = literal_rows(spark, first_and_last, "a STRING, no STRING, b STRING")
     write_csv(rows, str(tmp_path / "rows.csv"))
     assert rows_of(read_csv(spark, str(tmp_path / "rows.csv"))) == rows_of(rows)
 
@@ -77,6 +80,24 @@ def test_a_run_that_stops_midway_leaves_the_previous_outputs_in_force(spark, out
     assert current() == [("second",)]
 
 
+def test_a_run_is_not_published_if_one_of_its_concurrent_writes_fails(spark, output_dir):
+    folder = OutputFolder(spark, output_dir, "job")
+    with pytest.raises(Exception, match="lost"), folder.publish() as output:
+        output.table("failing", spark.range(4).selectExpr("IF(id = 3, raise_error('lost'), id) AS id"))
+        output.table("working", spark.range(4))
+    assert current_version(spark, folder.path) is None
+
+
+def test_background_actions_keep_the_callers_job_tags(spark):
+    context = spark.sparkContext
+    context.addJobTag("nightly")
+    try:
+        with background(spark) as start:
+            assert "nightly" in start(context.getJobTags).result()
+    finally:
+        context.removeJobTag("nightly")
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
     expected = {}
     merges = [({1: "a", 2: "b", 3: "c"}, []), ({2: None}, [1, 9]), ({1: "back"}, [1]), ({}, [3, 3]), ({4: "d"}, [])]

@@ -106,7 +106,8 @@ def test_the_classifier_is_accurate_on_held_out_customers_and_can_be_reloaded(sp
     assert outcomes[True, True] / (outcomes[True, True] + outcomes[True, False]) >= 0.95
     assert outcomes[True, True] / (outcomes[True, True] + outcomes[False, True]) >= 0.95
 
-    stored = LogisticRegressionModel.load(str(published(spark, output_dir, "supervised_pair_classifier") / "classifier"))
+    run = published(spark, output_dir, "supervised_pair_classifier")
+    stored = LogisticRegressionModel.load(str(run / "classifier"))
     rescored = classifier.classify(classifier.describe_candidates(DataFolder(spark, small_data).platforms()), stored)
     assert_same_rows(rescored.select(scored.columns), scored)
 
@@ -118,7 +119,7 @@ def test_the_classifier_scores_every_odd_candidate_and_learns_nothing_from_test_
     shop = read_records(odd_data, "shop_customers")
     blanked = write_tables(
         tmp_path,
-        shop_customers=[record | {"true_customer_id": None} if is_held_out(record) else record for record in shop[::-1]],
+        shop_customers=[row | {"true_customer_id": None} if is_held_out(row) else row for row in shop[::-1]],
         billing_customers=read_records(odd_data, "billing_customers"),
     )
     scores, without_test_labels = (
