@@ -4,6 +4,10 @@ A draw is a hash of the values that identify it. Unlike ``rand()``, it does not
 order, so a retried task and a rerun both draw the same.
 """
 
+from collections.abc import Collection
+
+from samefolk.functions.sql import array, text
+
 _FRACTION_STEPS = 2**53
 
 
@@ -15,3 +19,8 @@ def draw_below(limit: int | str, *identity: object) -> str:
 def draw_fraction(*identity: object) -> str:
     """A double from 0 up to but not including 1."""
     return f"({draw_below(_FRACTION_STEPS, *identity)} / {_FRACTION_STEPS})"
+
+
+def draw_one_of(choices: Collection[str], *identity: object) -> str:
+    """One of the texts, each equally likely."""
+    return f"{array(map(text, choices))}[int({draw_below(len(choices), *identity)})]"

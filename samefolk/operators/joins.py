@@ -46,9 +46,7 @@ def narrow_to(batch: DataFrame, keys: Sequence[str], *tables: DataFrame) -> list
     return [table.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi") for table in tables]
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, row_id: str, condition: str = "true", *, tasks: int | None
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, row_id: str, condition: str, tasks: int | None) -> DataFrame:
     """Every left and right row with the same ``_block`` (a BIGINT) that meet ``condition``, aliased l and r.
 
     The pairs of a block form a grid. A heavy block's grid is cut into tiles: each row is assigned to one strip by
@@ -58,41 +56,61 @@ def tiled_join(
     follow it in the same task, lies in the pairs it puts out. So name the number of ``tasks``, unless the inputs
     are a batch whose size varies from run to run.
     """
-    max_tiles = (tasks or shuffle_width(left.sparkSession)) * TILES_PER_TASK
-    grids = F.broadcast(_heavy_block_grids(left, right, max_tiles))
-
-    def on_tiles(rows: DataFrame, own_strips: str, crossing_strips: str, tile: str) -> DataFrame:
-        placed = rows.join(grids, "_block", "left").selectExpr(
-            "*",
-            f"{draw_below(own_strips, row_id)} AS _own",
-            f"explode(sequence(0, coalesce({crossing_strips}, 1) - 1)) AS _crossing",
-        )
-        tiled = placed.selectExpr("*", f"xxhash64(_block) ^ coalesce({tile}, 0) AS _tile")
-        return tiled.repartition(tasks, "_tile") if tasks else tiled
-
-    tiled_left = on_tiles(left, "_left_strips", "_right_strips", "_own * _right_strips + _crossing")
-    tiled_right = on_tiles(right, "_right_strips", "_left_strips", "_crossing * _right_strips + _own")
-    # Spark sorts a single BIGINT key by radix, so blocks are compared in a form that it does not take for a key.
-    same_tile = F.expr(f"l._tile = r._tile AND l._block ^ r._block = 0 AND ({condition})")
-    return tiled_left.alias("l").hint("merge").join(tiled_right.alias("r"), same_tile)
-
-
-def _heavy_block_grids(left: DataFrame, right: DataFrame, max_tiles: int) -> DataFrame:
-    """Strips per side for the heaviest blocks. Tiles are kept near square, which copies the fewest rows.
-
-    An empty side counts as one row: a value that floods one side alone yields no pairs, but must still be spread.
-    """
     sides = stack(left.selectExpr("_block", "true AS _is_left"), right.selectExpr("_block", "false AS _is_left"))
+    # An empty side counts as one row: a value that floods one side alone yields no pairs, but must still be spread.
     sizes = summarize(
         sides, "_block", lefts="greatest(count_if(_is_left), 1D)", rights="greatest(count_if(NOT _is_left), 1D)"
     )
-    tiles = f"least(ceil(lefts * rights / {PAIRS_PER_TILE}), {max_tiles})"
-    left_strips = f"greatest(1, least({tiles}, round(sqrt({tiles} * lefts / rights))))"
+    # Tiles are kept near square, which copies the fewest rows.
+    rows = "int(greatest(1, least(tiles, round(sqrt(tiles * lefts / rights)))))"
+    grids = _heaviest(sizes, tasks).selectExpr("_block", f"{rows} AS _rows", f"int(ceil(tiles / {rows})) AS _columns")
+    return _join_tiles(
+        _copy_to_tiles(left, grids, row_id, "_rows", "_columns", tile="_own * _columns + _crossing"),
+        _copy_to_tiles(right, grids, row_id, "_columns", "_rows", tile="_crossing * _columns + _own"),
+        condition,
+        tasks,
+    )
+
+
+def tiled_self_join(left: DataFrame, right: DataFrame, row_id: str, condition: str, tasks: int | None) -> DataFrame:
+    """``tiled_join`` for two sides that hold the same rows.
+
+    The grid is folded along its diagonal, so both sides go to the same tiles and Spark shuffles them only once.
+    """
+    sizes = summarize(left, "_block", lefts="double(count(*))", rights="count(*)")
+    grids = _heaviest(sizes, tasks).selectExpr("_block", "int(ceil(sqrt(2 * tiles))) AS _strips")
+    folded = "least(_own, _crossing) * _strips + greatest(_own, _crossing)"
+    sides = (_copy_to_tiles(side, grids, row_id, "_strips", "_strips", tile=folded) for side in (left, right))
+    # Two rows of one strip share all its tiles, and are paired only in the one on the diagonal.
+    once = "(l._own = r._own AND (l._own != l._crossing OR r._own != r._crossing)) IS NOT TRUE"
+    return _join_tiles(*sides, f"{once} AND ({condition})", tasks)
+
+
+def _heaviest(sizes: DataFrame, tasks: int | None) -> DataFrame:
+    """The blocks with the most pairs, and the number of ``tiles`` to cut each into."""
+    max_tiles = (tasks or shuffle_width(sizes.sparkSession)) * TILES_PER_TASK
     return (
         sizes.where(f"lefts * rights > {PAIRS_PER_TILE}")
         .orderBy(F.expr("-lefts * rights"), "_block")
         .limit(MAX_TILED_BLOCKS)
-        .selectExpr(
-            "_block", f"int({left_strips}) AS _left_strips", f"int(ceil({tiles} / {left_strips})) AS _right_strips"
-        )
+        .selectExpr("*", f"least(ceil(lefts * rights / {PAIRS_PER_TILE}), {max_tiles}) AS tiles")
+    )
+
+
+def _copy_to_tiles(
+    rows: DataFrame, grids: DataFrame, row_id: str, own_strips: str, crossing_strips: str, tile: str
+) -> DataFrame:
+    placed = rows.join(F.broadcast(grids), "_block", "left").selectExpr(
+        "*",
+        f"int({draw_below(own_strips, row_id)}) AS _own",
+        f"explode(sequence(0, coalesce({crossing_strips}, 1) - 1)) AS _crossing",
     )
+    return placed.selectExpr("*", f"xxhash64(_block) ^ coalesce({tile}, 0) AS _tile")
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, condition: str, tasks: int | None) -> DataFrame:
+    if tasks:
+        left, right = left.repartition(tasks, "_tile"), right.repartition(tasks, "_tile")
+    # Spark sorts a single BIGINT key by radix, so blocks are compared in a form that it does not take for a key.
+    same_tile = F.expr(f"l._tile = r._tile AND l._block ^ r._block = 0 AND ({condition})")
+    return left.alias("l").hint("merge").join(right.alias("r"), same_tile)

@@ -33,10 +33,14 @@ def link(platforms: Platforms, model: LinkageModel, settings: LinkSettings, thre
     platforms = platforms.without_fillers(settings.filler_values)
     everyone = platforms.stacked()
     if settings.link_mode == DEDUPE_ONLY:
-        left, right, rules = everyone, everyone, each_pair_once(settings.blocking_rules)
+        records = with_term_frequencies(everyone, everyone, settings.comparisons)
+        candidates = block_join(records, records, each_pair_once(settings.blocking_rules))
+        # With the same columns read from both sides, they can share one shuffle.
+        candidates = _frequencies_of_either_side(candidates, settings.comparisons)
     else:
-        (left, right), rules = platforms.named(), settings.blocking_rules
-    candidates = block_join(left, with_term_frequencies(right, everyone, settings.comparisons), rules)
+        shop, billing = platforms.named()
+        billing = with_term_frequencies(billing, everyone, settings.comparisons)
+        candidates = block_join(shop, billing, settings.blocking_rules)
     return predict(candidates, model, settings.comparisons, thresholds)
 
 
@@ -53,9 +57,8 @@ def link_batch(
     Either the new or the known records must come ``with_term_frequencies``.
     """
     candidates = probe_join(new, known, settings.blocking_rules, row_id)
-    left, right = (frequency_columns(settings.comparisons, side) for side in "lr")
-    frequencies = {on_right: f"coalesce({on_left}, {on_right})" for on_left, on_right in zip(left, right)}
-    return predict(add_columns(candidates, **frequencies), model, settings.comparisons, thresholds)
+    candidates = _frequencies_of_either_side(candidates, settings.comparisons)
+    return predict(candidates, model, settings.comparisons, thresholds)
 
 
 def train_and_link(platforms: Platforms, settings: LinkSettings, thresholds: Thresholds) -> TrainedLinks:
@@ -108,3 +111,8 @@ def match_file_columns(matches: DataFrame, comparisons: Sequence[Comparison]) ->
         *frequency_columns(comparisons),
         *(column for column in matches.columns if column.startswith("weight_")),
     ]
+
+
+def _frequencies_of_either_side(pairs: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
+    sides = zip(frequency_columns(comparisons, "l"), frequency_columns(comparisons, "r"))
+    return add_columns(pairs, **{right: f"coalesce({left}, {right})" for left, right in sides})

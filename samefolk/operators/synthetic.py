@@ -4,8 +4,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from samefolk.functions.draws import draw_below, draw_fraction
-from samefolk.functions.sql import array, double, inline, text
+from samefolk.functions.draws import draw_below, draw_fraction, draw_one_of
+from samefolk.functions.invented import invented_details
+from samefolk.functions.sql import double, inline, text
 from samefolk.functions.text import local_part
 from samefolk.functions.variants import FORMS_BY_FIELD, OTHER_DOMAIN
 from samefolk.operators.frames import add_columns, keep_last, stack, summarize
@@ -33,6 +34,12 @@ SCENARIO_CHANGES = {
 _CANONICAL = [f"canonical_{field}" for field in CONTACT_FIELDS]
 
 
+def invent_identities(labels: DataFrame, seed: int) -> DataFrame:
+    """A ground truth with one made-up person for each row's ``true_customer_id``, drawn from nothing but that id."""
+    details = invented_details(seed, "true_customer_id")
+    return labels.selectExpr("true_customer_id", *(f"{details[name]} AS canonical_{name}" for name in CONTACT_FIELDS))
+
+
 def field_variants(ground_truth: DataFrame, field: str) -> DataFrame:
     """One row per identity, canonical value of ``field`` and ``variant`` of that value."""
     column = f"canonical_{field}"
@@ -68,7 +75,7 @@ def noisy_records(ground_truth: DataFrame, overlap: float, intensity: float, see
     for field, relative_noise in RELATIVE_NOISE.items():
         forms = FORMS_BY_FIELD[field](f"canonical_{field}")
         is_varied = f"{draw_fraction(*record, text(field))} < {double(intensity * relative_noise)}"
-        drawn = f"{array(map(text, forms))}[int({draw_below(len(forms), *record, text(f'{field} variant'))})]"
+        drawn = draw_one_of(forms, *record, text(f"{field} variant"))
         variants[f"{field}_variant"] = f"IF({is_varied}, {drawn}, NULL)"
         choices = " ".join(f"WHEN '{name}' THEN {form}" for name, form in forms.items())
         texts[field] = f"coalesce(CASE {field}_variant {choices} END, canonical_{field})"
@@ -101,7 +108,7 @@ def hard_case_pairs(ground_truth: DataFrame, platforms: Platforms, seed: int, li
             CASE WHEN source_platform = 'shop' OR scenario NOT IN ({changing}) THEN canonical_{field}
                  WHEN {field} = canonical_{field} THEN canonical_{field} || '2'
                  ELSE {field} END"""
-    return _as_accounts(add_columns(add_columns(cases, **_invented_details(seed)), **details), HARD_CASE_RANGES, seed)
+    return _as_accounts(add_columns(add_columns(cases, **_changed_details(seed)), **details), HARD_CASE_RANGES, seed)
 
 
 def append_hard_cases(platforms: Platforms, ground_truth: DataFrame, cases: DataFrame) -> tuple[Platforms, DataFrame]:
@@ -111,24 +118,13 @@ def append_hard_cases(platforms: Platforms, ground_truth: DataFrame, cases: Data
     return extended, stack(ground_truth, added.shop.select(*ground_truth.columns))
 
 
-def _invented_details(seed: int) -> dict[str, str]:
+def _changed_details(seed: int) -> dict[str, str]:
     """New details, drawn per customer so that the hard cases do not pile up in one block."""
-
-    def number(purpose: str, width: int) -> str:
-        return f"lpad(string({draw_below(10**width, seed, 'true_customer_id', text(purpose))}), {width}, '0')"
-
-    def word(purpose: str) -> str:
-        return f"translate({number(purpose, 8)}, '0123456789', 'aeioulmnrs')"
-
-    def proper_noun(purpose: str) -> str:
-        return f"translate({number(f'{purpose} initial', 1)}, '0123456789', 'BDFGHKPTVW') || {word(purpose)}"
-
+    new = invented_details(seed, "true_customer_id")
     return {
-        "name": f"substring_index(canonical_name, ' ', 1) || ' ' || {proper_noun('surname')}",
-        "email": f"IF(scenario = 'A', {local_part('canonical_email')}, {word('mailbox')}) || '@{OTHER_DOMAIN}'",
-        "phone": f"concat_ws('-', {number('area', 3)}, {number('exchange', 3)}, {number('line', 4)})",
-        "address": f"{number('house', 4)} || ' ' || {proper_noun('street')} || ' Lane, ' || {proper_noun('town')}",
-        "zipcode": f"{number('zone', 5)} || '-' || {number('route', 4)}",
+        "name": f"substring_index(canonical_name, ' ', 1) || ' ' || {new['surname']}",
+        "email": f"IF(scenario = 'A', {local_part('canonical_email')}, {new['mailbox']}) || '@{OTHER_DOMAIN}'",
+        **{field: new[field] for field in ("phone", "address", "zipcode")},
     }
 
 

@@ -120,7 +120,7 @@ def random_pairs(platforms: Platforms, sizes: PlatformSizes, wanted: int, seed:
 
     left, right = dealt(platforms.shop, drawn_shop / shop), dealt(platforms.billing, drawn_billing / billing)
     tasks = min(shuffle_width(left.sparkSession), ceil(wanted / DRAWN_PAIRS_PER_TASK))
-    return tiled_join(left, right, "unique_id", tasks=tasks).selectExpr(*side_by_side(*platforms))
+    return tiled_join(left, right, "unique_id", "true", tasks).selectExpr(*side_by_side(*platforms))
 
 
 def chance_agreement(platforms: Platforms, sizes: PlatformSizes, settings: LinkSettings) -> dict[Level, float]:

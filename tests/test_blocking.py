@@ -81,6 +81,13 @@ def test_a_batch_meets_the_known_records_of_the_other_side_only(spark, monkeypat
     assert rows_of(pairs.select(*PAIR, "match_key")) == sorted(expected)
 
 
+def test_a_folded_grid_gives_the_same_pairs_even_under_a_one_way_rule(spark, any_tiling):
+    rows = random_records("R", 150)
+    records = literal_rows(spark, rows, SCHEMA)
+    pairs = block_join(records, records, RULES).select(*PAIR, "match_key")
+    assert rows_of(pairs) == sorted(pairs_by_brute_force(rows, rows))
+
+
 def test_a_table_joined_with_itself_gives_each_unordered_pair_once(spark):
     records = literal_rows(spark, [(f"R{no}", "same", None, 0) for no in range(120)], SCHEMA)
     pairs = rows_of(block_join(records, records, each_pair_once(RULES)).select("unique_id_l", "unique_id_r"))

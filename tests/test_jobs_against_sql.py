@@ -1,5 +1,6 @@
 """Every job with an exact result must equal its DuckDB statement, on ordinary, odd and nearly empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -33,11 +34,26 @@ def bare_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("bare"), **tables)
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data", "bare_data"])
-@pytest.mark.parametrize("name", [name for name in JOBS if statement_for(name)])
-def test_job_equals_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, statement_for(name))
-    assert result.columns == expected.column_names
+@pytest.fixture(scope="module")
+def folders(small_data, odd_data, bare_data) -> dict[str, str]:
+    return {"ordinary": small_data, "odd": odd_data, "bare": bare_data}
+
+
+@pytest.fixture(scope="module", params=[name for name in JOBS if statement_for(name)])
+def job(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def runs(spark, job, folders) -> dict[str, Future]:
+    """The job's result for each folder. On tables this small, running them side by side takes hardly longer."""
+    with ThreadPoolExecutor() as threads:
+        return {kind: threads.submit(lambda path: JOBS[job](spark, path).toArrow(), folders[kind]) for kind in folders}
+
+
+@pytest.mark.parametrize("kind", ["ordinary", "odd", "bare"])
+def test_job_equals_its_sql(job, folders, runs, kind):
+    result, expected = runs[kind].result(), run_sql(folders[kind], statement_for(job))
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
-    assert expected.num_rows > 0 or data == "bare_data"
+    assert expected.num_rows > 0 or kind == "bare"

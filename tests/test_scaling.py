@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from samefolk.cli import JOBS
 from samefolk.operators import joins
-from samefolk.operators.blocking import block_join, block_on, probe_join
+from samefolk.operators.blocking import block_join, block_on, each_pair_once, probe_join
 from samefolk.operators.frames import literal_rows, summarize
 from samefolk.operators.hard_cases import recall_by_scenario
+from samefolk.operators.linking import link
 from samefolk.operators.patterns import patterns_under
 from samefolk.operators.platforms import Platforms
 from samefolk.operators.ranking import number_rows
 from samefolk.session import configured
-from samefolk.settings import STANDARD_COMPARISONS, STANDARD_RULES, STANDARD_THRESHOLDS
+from samefolk.settings import DEDUPE_SETTINGS, STANDARD_COMPARISONS, STANDARD_RULES, STANDARD_THRESHOLDS
+from samefolk.sources.inputs import DataFolder
 from tests.support import rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -41,6 +43,21 @@ def test_a_hot_block_is_shared_among_all_tasks(spark, hot_lefts, hot_rights):
     assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
 
 
+def test_a_hot_block_within_one_table_is_shared_among_all_tasks(spark):
+    records = spark.range(2_400).selectExpr("id AS unique_id", "IF(id < 800, -1, id) AS zipcode")
+    sizes = rows_per_task(block_join(records, records, each_pair_once([block_on("zipcode")])))
+    assert sum(sizes) == 800 * 799 // 2
+    assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
+
+
+def test_deduplication_shuffles_the_records_to_their_blocks_once(spark, tiny_data, capsys):
+    data = DataFolder(spark, tiny_data)
+    matches = link(data.platforms(), data.model(STANDARD_COMPARISONS), DEDUPE_SETTINGS, STANDARD_THRESHOLDS)
+    matches.collect()
+    with configured(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        assert re.search(r"ReusedExchange .* hashpartitioning\(_tile", plan_of(matches, capsys))
+
+
 def test_groups_of_copies_are_graded_once_and_counted_in_full(spark):
     size = 300_000
     details = ["string(NULL) AS email", "'Ann Dunn' AS name", "'000' AS phone", "'' AS address", "'00417' AS zipcode"]
