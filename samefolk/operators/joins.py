@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.draws import draw_below
+from samefolk.functions.sql import double, text
 from samefolk.operators.frames import stack, summarize
 from samefolk.session import shuffle_width
 
@@ -13,6 +14,10 @@ from samefolk.session import shuffle_width
 PAIRS_PER_TILE = 5_000
 TILES_PER_TASK = 8
 
+# Block sizes are estimated by tallying one row in this many. They only decide how the work is spread: every row
+# takes part in the join, and the pairs are the same whatever the estimate.
+ROWS_PER_TALLY = 8
+
 # Only the heaviest blocks are cut, which bounds the broadcast list of them at 16 bytes each. Every other block
 # is still joined in full, and holds at most one part in this many of the work.
 MAX_TILED_BLOCKS = 10_000
@@ -56,11 +61,9 @@ def tiled_join(left: DataFrame, right: DataFrame, row_id: str, condition: str, t
     follow it in the same task, lies in the pairs it puts out. So name the number of ``tasks``, unless the inputs
     are a batch whose size varies from run to run.
     """
-    sides = stack(left.selectExpr("_block", "true AS _is_left"), right.selectExpr("_block", "false AS _is_left"))
-    # An empty side counts as one row: a value that floods one side alone yields no pairs, but must still be spread.
-    sizes = summarize(
-        sides, "_block", lefts="greatest(count_if(_is_left), 1D)", rights="greatest(count_if(NOT _is_left), 1D)"
-    )
+    sides = stack(_tally(left, row_id, "lefts"), _tally(right, row_id, "rights"))
+    # No side counts as empty: a value that floods one side alone yields no pairs, but must still be spread.
+    sizes = summarize(sides, "_block", **{side: f"coalesce(sum({side}), 2D)" for side in ("lefts", "rights")})
     # Tiles are kept near square, which copies the fewest rows.
     rows = "int(greatest(1, least(tiles, round(sqrt(tiles * lefts / rights)))))"
     grids = _heaviest(sizes, tasks).selectExpr("_block", f"{rows} AS _rows", f"int(ceil(tiles / {rows})) AS _columns")
@@ -77,7 +80,7 @@ def tiled_self_join(left: DataFrame, right: DataFrame, row_id: str, condition: s
 
     The grid is folded along its diagonal, so both sides go to the same tiles and Spark shuffles them only once.
     """
-    sizes = summarize(left, "_block", lefts="double(count(*))", rights="count(*)")
+    sizes = summarize(_tally(left, row_id, "lefts"), "_block", lefts="sum(lefts)", rights="sum(lefts)")
     grids = _heaviest(sizes, tasks).selectExpr("_block", "int(ceil(sqrt(2 * tiles))) AS _strips")
     folded = "least(_own, _crossing) * _strips + greatest(_own, _crossing)"
     sides = (_copy_to_tiles(side, grids, row_id, "_strips", "_strips", tile=folded) for side in (left, right))
@@ -86,14 +89,19 @@ def tiled_self_join(left: DataFrame, right: DataFrame, row_id: str, condition: s
     return _join_tiles(*sides, f"{once} AND ({condition})", tasks)
 
 
+def _tally(rows: DataFrame, row_id: str, name: str) -> DataFrame:
+    counted = rows.where(f"{draw_below(ROWS_PER_TALLY, text('tally'), row_id)} = 0")
+    return counted.selectExpr("_block", f"{double(ROWS_PER_TALLY)} AS {name}")
+
+
 def _heaviest(sizes: DataFrame, tasks: int | None) -> DataFrame:
     """The blocks with the most pairs, and the number of ``tiles`` to cut each into."""
     max_tiles = (tasks or shuffle_width(sizes.sparkSession)) * TILES_PER_TASK
     return (
         sizes.where(f"lefts * rights > {PAIRS_PER_TILE}")
+        .selectExpr("*", f"least(ceil(lefts * rights / {PAIRS_PER_TILE}), {max_tiles}) AS tiles")
         .orderBy(F.expr("-lefts * rights"), "_block")
         .limit(MAX_TILED_BLOCKS)
-        .selectExpr("*", f"least(ceil(lefts * rights / {PAIRS_PER_TILE}), {max_tiles}) AS tiles")
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so streams that share a session start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -43,7 +47,7 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).trigger(**trigger)
     spark = stream.sparkSession
-    with configured(spark, {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}):
+    with _STARTING, configured(spark, {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}):
         query = writer.start(checkpointLocation=f"{folder.path}/progress")
     try:
         query.awaitTermination()

@@ -150,7 +150,7 @@ def test_rows_are_numbered_across_partitions_even_through_a_run_of_ties(spark):
 def test_all_rules_share_one_join_that_reads_only_their_columns(spark, tiny_data, capsys):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(JOBS["candidate_pairs"](spark, tiny_data), capsys)
-    assert plan.count("SortMergeJoin") == 1
+    assert plan.count("SortMergeJoin") == 1 and "rangepartitioning" not in plan
     columns_read = set(re.findall(r"(\w+):string", "".join(re.findall(r"ReadSchema: .*", plan))))
     assert columns_read == {"unique_id", "email", "phone", "zipcode"}
 
