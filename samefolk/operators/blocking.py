@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from samefolk.functions.sql import array
 from samefolk.operators.frames import stack
 from samefolk.operators.joins import narrow_to, tiled_join, tiled_self_join
-from samefolk.session import shuffle_width
 
 Side = Literal["l", "r"]
 
@@ -110,7 +109,7 @@ def block_join(
 
     under_first_rule = f"IF(l._rule = r._rule, l._rule, -1) = {first_rule_met(joined_rules)}"
     join = tiled_self_join if left is right else tiled_join
-    pairs = join(*listed, row_id, under_first_rule, tasks=None if around else shuffle_width(left.sparkSession))
+    pairs = join(*listed, row_id, under_first_rule)
     return pairs.selectExpr(*side_by_side(left, right), f"{first_rule_met(rules)} AS match_key", *extra)
 
 

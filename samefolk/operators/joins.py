@@ -51,15 +51,17 @@ def narrow_to(batch: DataFrame, keys: Sequence[str], *tables: DataFrame) -> list
     return [table.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi") for table in tables]
 
 
-def tiled_join(left: DataFrame, right: DataFrame, row_id: str, condition: str, tasks: int | None) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, row_id: str, condition: str = "true", tasks: int | None = None
+) -> DataFrame:
     """Every left and right row with the same ``_block`` (a BIGINT) that meet ``condition``, aliased l and r.
 
     The pairs of a block form a grid. A heavy block's grid is cut into tiles: each row is assigned to one strip by
     a hash of ``row_id`` and copied to the tiles along that strip, so any two rows meet in exactly one tile.
 
-    Adaptive execution sizes partitions by input bytes, whereas the cost of this join, and of the comparisons that
-    follow it in the same task, lies in the pairs it puts out. So name the number of ``tasks``, unless the inputs
-    are a batch whose size varies from run to run.
+    The cost of this join, and of the comparisons that follow it in the same task, lies in the pairs it puts out.
+    The copies make the bytes shuffled grow with those pairs, so adaptive execution can size the partitions. Name
+    the number of ``tasks`` instead where the work is known beforehand.
     """
     sides = stack(_tally(left, row_id, "lefts"), _tally(right, row_id, "rights"))
     # No side counts as empty: a value that floods one side alone yields no pairs, but must still be spread.
@@ -75,18 +77,18 @@ def tiled_join(left: DataFrame, right: DataFrame, row_id: str, condition: str, t
     )
 
 
-def tiled_self_join(left: DataFrame, right: DataFrame, row_id: str, condition: str, tasks: int | None) -> DataFrame:
+def tiled_self_join(left: DataFrame, right: DataFrame, row_id: str, condition: str) -> DataFrame:
     """``tiled_join`` for two sides that hold the same rows.
 
     The grid is folded along its diagonal, so both sides go to the same tiles and Spark shuffles them only once.
     """
     sizes = summarize(_tally(left, row_id, "lefts"), "_block", lefts="sum(lefts)", rights="sum(lefts)")
-    grids = _heaviest(sizes, tasks).selectExpr("_block", "int(ceil(sqrt(2 * tiles))) AS _strips")
+    grids = _heaviest(sizes).selectExpr("_block", "int(ceil(sqrt(2 * tiles))) AS _strips")
     folded = "least(_own, _crossing) * _strips + greatest(_own, _crossing)"
     sides = (_copy_to_tiles(side, grids, row_id, "_strips", "_strips", tile=folded) for side in (left, right))
     # Two rows of one strip share all its tiles, and are paired only in the one on the diagonal.
     once = "(l._own = r._own AND (l._own != l._crossing OR r._own != r._crossing)) IS NOT TRUE"
-    return _join_tiles(*sides, f"{once} AND ({condition})", tasks)
+    return _join_tiles(*sides, f"{once} AND ({condition})")
 
 
 def _tally(rows: DataFrame, row_id: str, name: str) -> DataFrame:
@@ -94,7 +96,7 @@ def _tally(rows: DataFrame, row_id: str, name: str) -> DataFrame:
     return counted.selectExpr("_block", f"{double(ROWS_PER_TALLY)} AS {name}")
 
 
-def _heaviest(sizes: DataFrame, tasks: int | None) -> DataFrame:
+def _heaviest(sizes: DataFrame, tasks: int | None = None) -> DataFrame:
     """The blocks with the most pairs, and the number of ``tiles`` to cut each into."""
     max_tiles = (tasks or shuffle_width(sizes.sparkSession)) * TILES_PER_TASK
     return (
@@ -116,9 +118,12 @@ def _copy_to_tiles(
     return placed.selectExpr("*", f"xxhash64(_block) ^ coalesce({tile}, 0) AS _tile")
 
 
-def _join_tiles(left: DataFrame, right: DataFrame, condition: str, tasks: int | None) -> DataFrame:
-    if tasks:
-        left, right = left.repartition(tasks, "_tile"), right.repartition(tasks, "_tile")
+def _join_tiles(left: DataFrame, right: DataFrame, condition: str, tasks: int | None = None) -> DataFrame:
+    width = shuffle_width(left.sparkSession)
+    # A stated count keeps adaptive execution from merging partitions, which at one per core could only idle cores.
+    if tasks or width == left.sparkSession.sparkContext.defaultParallelism:
+        left, right = left.repartition(width, "_tile"), right.repartition(width, "_tile")
     # Spark sorts a single BIGINT key by radix, so blocks are compared in a form that it does not take for a key.
     same_tile = F.expr(f"l._tile = r._tile AND l._block ^ r._block = 0 AND ({condition})")
-    return left.alias("l").hint("merge").join(right.alias("r"), same_tile)
+    pairs = left.alias("l").hint("merge").join(right.alias("r"), same_tile)
+    return pairs.coalesce(tasks) if tasks and tasks < width else pairs

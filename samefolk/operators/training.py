@@ -7,7 +7,6 @@ comparisons bound, are collected; expectation-maximisation then iterates over th
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
 from statistics import fmean
 
 import numpy as np
@@ -21,7 +20,7 @@ from samefolk.operators.joins import tiled_join
 from samefolk.operators.model import DEFAULT_PRIOR, Level, LinkageModel
 from samefolk.operators.patterns import count_patterns, patterns_under
 from samefolk.operators.platforms import Platforms, PlatformSizes
-from samefolk.session import background, shuffle_width
+from samefolk.session import background, tasks_for
 from samefolk.settings import LinkSettings
 
 logger = logging.getLogger(__name__)
@@ -30,7 +29,7 @@ logger = logging.getLogger(__name__)
 RECORDS_IN_DRAW = 100_000
 
 # The draw does not grow with the data, so it need not be spread over more tasks than this size gives.
-DRAWN_PAIRS_PER_TASK = 20_000
+DRAWN_PAIRS_PER_TASK = 10_000
 
 # No level is impossible. These stand in for a level that the draw, or the training pairs, never showed.
 UNSEEN_U = 5e-7
@@ -119,8 +118,8 @@ def random_pairs(platforms: Platforms, sizes: PlatformSizes, wanted: int, seed:
         return drawn.selectExpr("*", f"{draw_below(buckets, seed + 1, 'unique_id')} AS _block")
 
     left, right = dealt(platforms.shop, drawn_shop / shop), dealt(platforms.billing, drawn_billing / billing)
-    tasks = min(shuffle_width(left.sparkSession), ceil(wanted / DRAWN_PAIRS_PER_TASK))
-    return tiled_join(left, right, "unique_id", "true", tasks).selectExpr(*side_by_side(*platforms))
+    tasks = tasks_for(left.sparkSession, min(wanted, shop * billing), DRAWN_PAIRS_PER_TASK)
+    return tiled_join(left, right, "unique_id", tasks=tasks).selectExpr(*side_by_side(*platforms))
 
 
 def chance_agreement(platforms: Platforms, sizes: PlatformSizes, settings: LinkSettings) -> dict[Level, float]:

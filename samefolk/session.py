@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -36,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="samefolk-")
     if not in_use:
@@ -86,7 +88,16 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle has before adaptive execution merges the small ones."""
+    """The most partitions to give a shuffle: what the session asks for, and at least one per core."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(int(initial or spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, work: int, per_task: int) -> int:
+    """The number of tasks for a known amount of work that its size in bytes would understate."""
+    return min(shuffle_width(spark), max(1, ceil(work / per_task)))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")

@@ -6,7 +6,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from samefolk.session import configured
+from samefolk.session import SHUFFLE_PARTITIONS, configured, is_single_machine
 from samefolk.sources.outputs import OutputFolder
 
 # State that no watermark expires belongs on disk, not in executor memory. A session's own choice takes precedence.
@@ -47,7 +47,10 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).trigger(**trigger)
     spark = stream.sparkSession
-    with _STARTING, configured(spark, {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}):
+    defaults = dict(STATE_ON_DISK)
+    if is_single_machine(spark):
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING, configured(spark, {key: spark.conf.get(key, default) for key, default in defaults.items()}):
         query = writer.start(checkpointLocation=f"{folder.path}/progress")
     try:
         query.awaitTermination()

@@ -43,6 +43,12 @@ def test_a_hot_block_is_shared_among_all_tasks(spark, hot_lefts, hot_rights):
     assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
 
 
+def test_a_small_join_does_not_start_a_task_for_every_shuffle_partition(spark):
+    left, right = (spark.range(100).selectExpr("id AS unique_id", "id AS zipcode") for _ in range(2))
+    with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert rows_per_task(block_join(left, right, [block_on("zipcode")])) == [100]
+
+
 def test_a_hot_block_within_one_table_is_shared_among_all_tasks(spark):
     records = spark.range(2_400).selectExpr("id AS unique_id", "IF(id < 800, -1, id) AS zipcode")
     sizes = rows_per_task(block_join(records, records, each_pair_once([block_on("zipcode")])))
