@@ -7,6 +7,7 @@ No file is ever gathered in one place.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from samefolk.functions.parsing import has_unclosed_quote, raw_csv_fields, typed_field, unquoted
 from samefolk.functions.sql import array, text
@@ -32,6 +33,9 @@ EXPORT_COLUMNS = {
 }
 REQUIRED_COLUMNS = ("name", "email", "phone", "address", "zipcode", "true_customer_id")
 
+# The column orders of up to this many files are broadcast, so that lines are parsed where they are read.
+MAX_BROADCAST_FILES = 200_000
+
 
 class Ingested(NamedTuple):
     """Where the lines went: into records, into quarantine, or out with a refused file."""
@@ -45,7 +49,8 @@ class Ingested(NamedTuple):
 def ingest(lines: DataFrame) -> Ingested:
     """Parse export lines. Records are numbered per platform by file name and line, so a rerun gives the same ids."""
     layouts = checkpoint(_file_layouts(lines))
-    parsed = checkpoint(_parse(lines, layouts.where("size(missing_columns) = 0")))
+    accepted = layouts.where("size(missing_columns) = 0")
+    parsed = checkpoint(_parse(lines, F.broadcast(accepted) if accepted.count() <= MAX_BROADCAST_FILES else accepted))
 
     def with_ids(platform: str) -> Numbered:
         rows = parsed.where(f"reason IS NULL AND source_platform = '{platform}'")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.sql import text
 from samefolk.functions.standard_forms import STANDARD_FORMS
-from samefolk.operators.frames import add_columns, stack, summarize
+from samefolk.operators.frames import add_columns, require_columns, stack, summarize
 
 ID_PREFIXES = {"shop": "SHOP_", "billing": "BILL_"}
 CONTACT_FIELDS = ("name", "email", "phone", "address", "zipcode")
@@ -92,6 +92,7 @@ class Platforms(NamedTuple):
 
 def clear_fillers(records: DataFrame, filler_values: Mapping[str, Sequence[str | Column]]) -> DataFrame:
     """The records with placeholder values, which say nothing about who a customer is, set to null."""
+    require_columns(records, filler_values, "the records that the filler values are for")
     cleared = {name: F.when(~F.col(name).isin(list(values)), F.col(name)) for name, values in filler_values.items()}
     return records.withColumns(cleared) if cleared else records
 

@@ -78,7 +78,8 @@ def incremental_clusters(
     """Fold approved review pairs into the stored customer map, and list the customer ids that this retires.
 
     The first run stores the map that the auto-merged links give. Only records that move are written, so applying
-    the same approvals again changes nothing and retires nothing.
+    the same approvals again changes nothing and retires nothing. Customers are only ever merged here; after an
+    approval is overturned, ``unify_customers`` rebuilds them.
     """
     table = OutputFolder(spark, output_dir, "incremental_clusters").keyed_table("customer_map", "unique_id")
     if not table.exists():

@@ -1,7 +1,7 @@
 """What is compared, how, and where the decision lines lie."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
 from samefolk.functions.sql import double
@@ -92,6 +92,9 @@ class LinkSettings:
 
     def updated(self, changes: Mapping[str, Any]) -> "LinkSettings":
         """These settings with ``changes`` in plain JSON form: rules as SQL text, comparisons as objects."""
+        unknown = sorted(set(changes) - {setting.name for setting in fields(self)})
+        if unknown:
+            raise ValueError(f"There are no such settings: {unknown}")
         typed = dict(changes)
         if "blocking_rules" in typed:
             typed["blocking_rules"] = tuple(BlockingRule(sql, sql) for sql in typed["blocking_rules"])

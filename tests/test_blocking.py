@@ -120,7 +120,13 @@ def test_keys_of_different_types_are_refused_rather_than_missed(spark):
 
 
 @pytest.mark.parametrize(
-    "changes", [{"blocking_rules": ["l.shoe_size = r.shoe_size"]}, {"comparisons": [{"column": "shoe_size"}]}]
+    "changes",
+    [
+        {"blocking_rules": ["l.shoe_size = r.shoe_size"]},
+        {"comparisons": [{"column": "shoe_size"}]},
+        {"filler_values": {"shoe_size": ["0"]}},
+        {"shoe_size": 42},
+    ],
 )
 def test_settings_that_name_an_unknown_column_fail(spark, odd_data, changes):
     with pytest.raises(ValueError, match="shoe_size"):

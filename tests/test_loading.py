@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from samefolk.functions.standard_forms import STANDARD_FORMS
+from samefolk.operators import ingest
 from samefolk.plans import linking, loading, reports
 from tests.odd_tables import EXPORT_FILES, HEADER, odd_tables
 from tests.support import evaluate, published, read_records, rows_of, write_tables
@@ -52,6 +53,12 @@ def test_real_files_load_like_their_table_of_lines(spark, odd_data, tmp_path):
     assert rows_of(from_files) == rows_of(loading.ingest_customer_exports(spark, odd_data))
 
 
+def test_too_many_files_to_broadcast_load_the_same(spark, odd_data, monkeypatch):
+    broadcast = rows_of(loading.ingest_customer_exports(spark, odd_data))
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_FILES", 0)
+    assert rows_of(loading.ingest_customer_exports(spark, odd_data)) == broadcast
+
+
 def test_huge_fields_and_text_after_a_closing_quote_survive(spark, tmp_path):
     huge = 'a "b", ' * 40_000
     line = 'C1,"Ann" Dunn,,,"' + huge.replace('"', '""') + '",'
