@@ -1,7 +1,7 @@
 """Made-up contact details. They are repeatable draws, so the same identity always gets the same ones."""
 
 from samefolk.functions.draws import draw_below, draw_one_of
-from samefolk.functions.sql import text
+from samefolk.functions.sql import array, text
 
 # What the details are put together from.
 CONSONANTS = "bcdfghjklmnprstvwz"
@@ -22,10 +22,8 @@ def invented_details(*identity: object) -> dict[str, str]:
 
     def word(purpose: str, length: int, initials: str = CONSONANTS.upper()) -> str:
         alphabets = [initials, *(VOWELS if place % 2 else CONSONANTS for place in range(1, length))]
-        return " || ".join(
-            f"substr('{letters}', int({draw_below(len(letters), *identity, text(purpose), place)}) + 1, 1)"
-            for place, letters in enumerate(alphabets)
-        )
+        letter = f"substr(_letters, int({draw_below('length(_letters)', *identity, text(purpose), '_place')}) + 1, 1)"
+        return f"array_join(transform({array(map(text, alphabets))}, (_letters, _place) -> {letter}), '')"
 
     mailbox = f"{word('first name', 4, CONSONANTS)} || '.' || {word('surname', 7, CONSONANTS)}"
     street = f"{number('house', 4)} || ' ' || {word('street', 6)} || ' ' || {one_of('kind', STREET_KINDS)}"

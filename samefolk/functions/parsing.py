@@ -26,11 +26,11 @@ def has_unclosed_quote(line: str, raw_fields: str) -> str:
     return f"array_join({raw_fields}, ',') != {line}"
 
 
-def unquoted(raw_field: str) -> str:
-    """The text of a raw CSV field. Anything after the closing quote is kept as written."""
-    inside = f"""replace(regexp_extract({raw_field}, r'^{_QUOTED_PART}', 1), '""', '"')"""
-    after = f"regexp_replace({raw_field}, r'^{_QUOTED_PART}', '')"
-    return f"""IF(startswith({raw_field}, '"'), {inside} || {after}, {raw_field})"""
+def unquoted(raw_fields: str) -> str:
+    """The texts of the ``raw_csv_fields``. Anything after a closing quote is kept as written."""
+    inside = f"""replace(regexp_extract(_field, r'^{_QUOTED_PART}', 1), '""', '"')"""
+    after = f"regexp_replace(_field, r'^{_QUOTED_PART}', '')"
+    return f"""transform({raw_fields}, _field -> IF(startswith(_field, '"'), {inside} || {after}, _field))"""
 
 
 def typed_field(text: str, sql_type: str) -> str:

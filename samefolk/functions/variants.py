@@ -6,6 +6,7 @@ without words, an email without exactly one '@'.
 
 from collections.abc import Callable, Mapping
 
+from samefolk.functions.sql import let
 from samefolk.functions.text import digits, local_part, words
 
 # What the email variants put in.
@@ -25,24 +26,23 @@ ADDED_UNIT = ", Apt 3"
 
 def name_forms(name: str) -> dict[str, str]:
     """Initials, run-together words and swapped order."""
-    parts = words(name)
-    first, last = f"element_at({parts}, 1)", f"element_at({parts}, -1)"
-    all_but_first = f"slice({parts}, 2, size({parts}))"
-    all_but_last = f"slice({parts}, 1, size({parts}) - 1)"
+    first, last = "element_at(_words, 1)", "element_at(_words, -1)"
+    all_but_first, all_but_last = "slice(_words, 2, size(_words))", "slice(_words, 1, size(_words) - 1)"
 
     def if_several(*pieces: str) -> str:
-        return f"IF(size({parts}) > 1, concat_ws(' ', {', '.join(pieces)}), {name})"
+        return f"IF(size(_words) > 1, concat_ws(' ', {', '.join(pieces)}), {name})"
 
-    return _only_if(
-        f"size({parts}) > 0",
+    forms = _only_if(
+        "size(_words) > 0",
         same=name,
         initial_dot=f"concat_ws(' ', left({first}, 1) || '.', {all_but_first})",
-        joined=f"array_join({parts}, '')",
+        joined="array_join(_words, '')",
         initials=f"concat_ws(' ', transform({all_but_last}, _word -> left(_word, 1)), {last})",
         initial_last=if_several(f"left({first}, 1)", last),
         reversed=if_several(last, first),
         last_initial=if_several(all_but_last, f"left({last}, 1)"),
     )
+    return {variant: let("_words", words(name), form) for variant, form in forms.items()}
 
 
 def email_forms(email: str) -> dict[str, str]:
@@ -61,21 +61,17 @@ def email_forms(email: str) -> dict[str, str]:
 
 def phone_forms(phone: str) -> dict[str, str]:
     """The usual punctuation of a ten-digit number, and a slip of the last digit."""
-    typed = digits(phone)
-    number = f"IF(length({typed}) < 10, '{FALLBACK_AREA_CODE}' || right({typed}, 7), {typed})"
-
-    def laid_out(layout: str) -> str:
-        return f"regexp_replace({number}, '^(.{{3}})(.{{0,3}})(.{{0,4}}).*', '{layout}')"
-
-    return _only_if(
-        f"{phone} IS NOT NULL",
-        same=phone,
-        digits=number,
-        dashed=laid_out("$1-$2-$3"),
-        parens=laid_out("($1) $2-$3"),
-        typo=_with_last_character(number, f"translate(right({number}, 1), '0123456789', '1234567890')"),
-        country=laid_out(f"{COUNTRY_CODE}-$1-$2-$3"),
-    )
+    completed = f"IF(length(_typed) < 10, '{FALLBACK_AREA_CODE}' || right(_typed, 7), _typed)"
+    number = let("_typed", digits(phone), completed)
+    area, rest = "substr(_number, 1, 3)", "substr(_number, 4, 3) || '-' || substr(_number, 7, 4)"
+    layouts = {
+        "digits": "_number",
+        "dashed": f"{area} || '-' || {rest}",
+        "parens": f"'(' || {area} || ') ' || {rest}",
+        "typo": _with_last_character("_number", "translate(right(_number, 1), '0123456789', '1234567890')"),
+        "country": f"'{COUNTRY_CODE}-' || {area} || '-' || {rest}",
+    }
+    return {"same": phone} | {variant: let("_number", number, layout) for variant, layout in layouts.items()}
 
 
 def address_forms(address: str) -> dict[str, str]:

@@ -106,8 +106,8 @@ def pairs_that(meet: Sequence[BlockingRule], avoid: Sequence[BlockingRule] = ())
     for size in range(len(avoid) + 1):
         for also_met in combinations(avoid, size):
             rules = {*meet, *also_met}
-            implied = {rule.covered_by for rule in rules}
-            terms[frozenset(rule for rule in rules if rule.name not in implied)] += (-1) ** size
+            needed = frozenset(rule for rule in rules if not any(other.implies(rule) for other in rules))
+            terms[needed] += (-1) ** size
     return {rules: sign for rules, sign in terms.items() if sign}
 
 

@@ -58,6 +58,11 @@ class BlockingRule:
         """Whether equal keys are all that the rule asks for."""
         return all(self._terms)
 
+    def implies(self, other: "BlockingRule") -> bool:
+        """Whether this rule is known to be the stricter one: by ``covered_by``, or by having more equalities."""
+        own_keys, other_keys = (set(zip(rule.keys("l"), rule.keys("r"))) for rule in (self, other))
+        return self.covered_by == other.name or (other.is_keys_only and other_keys < own_keys)
+
     def only_where(self, condition: str) -> "BlockingRule":
         """This rule with a further condition."""
         return replace(self, condition=f"({self.condition}) AND ({condition})")

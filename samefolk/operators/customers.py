@@ -26,7 +26,7 @@ def usable_links(links: DataFrame, platforms: Platforms) -> DataFrame:
 def assign_customers(platforms: Platforms, links: DataFrame) -> DataFrame:
     """All records with their ``customer_id``, given the ``usable_links``."""
     records = platforms.stacked().selectExpr("*", "unique_id AS customer_id")
-    return to_leaders(records, checkpoint(connected_components(links)), "customer_id")
+    return to_leaders(records, connected_components(links), "customer_id")
 
 
 def with_cluster_sizes(members: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def _file_layouts(lines: DataFrame) -> DataFrame:
     """Per file: its field count, the place of each known column (-1 if absent), and the required ones it lacks."""
     files = lines.selectExpr("file_name", "IF(line_no = 0, line_text, '') AS header").distinct()
     headers = add_columns(summarize(files, "file_name", header="max(header)"), raw=raw_csv_fields("header"))
-    names = f"IF({has_unclosed_quote('header', 'raw')}, array(), transform(raw, _field -> {unquoted('_field')}))"
+    names = f"IF({has_unclosed_quote('header', 'raw')}, array(), {unquoted('raw')})"
     return add_columns(headers, names=names).selectExpr(
         "file_name",
         "size(names) AS field_count",
@@ -90,13 +90,13 @@ def _parse(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         CASE WHEN {has_unclosed_quote("line_text", "raw")} THEN 'unclosed_quote'
              WHEN size(raw) < field_count THEN 'too_few_fields'
              WHEN size(raw) > field_count THEN 'too_many_fields' END"""
-    texts = {column: unquoted(f"get(raw, places[{no}])") for no, column in enumerate(EXPORT_COLUMNS)}
-    split = add_columns(computed_once(data_lines, raw=raw_csv_fields("line_text")), reason=reason, **texts)
-    return split.selectExpr(
+    split = computed_once(data_lines, raw=raw_csv_fields("line_text"))
+    texts = {column: f"get(fields, places[{no}])" for no, column in enumerate(EXPORT_COLUMNS)}
+    return add_columns(split, reason=reason, fields=unquoted("raw")).selectExpr(
         "file_name",
         "line_no",
         "IF(startswith(file_name, 'shop'), 'shop', 'billing') AS source_platform",
         "reason",
         "IF(reason IS NULL, NULL, line_text) AS line_text",
-        *(f"{typed_field(column, sql_type)} AS {column}" for column, sql_type in EXPORT_COLUMNS.items()),
+        *(f"{typed_field(texts[column], sql_type)} AS {column}" for column, sql_type in EXPORT_COLUMNS.items()),
     )

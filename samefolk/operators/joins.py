@@ -19,7 +19,7 @@ TILES_PER_TASK = 8
 ROWS_PER_TALLY = 8
 
 # Only the heaviest blocks are cut, which bounds the broadcast list of them at 16 bytes each. Every other block
-# is still joined in full, and holds at most one part in this many of the work.
+# is still joined in full, and holds at most about one part in this many of the work.
 MAX_TILED_BLOCKS = 10_000
 
 # The most 8-byte key hashes that are broadcast to narrow a large table.

@@ -97,9 +97,10 @@ def hard_case_pairs(ground_truth: DataFrame, platforms: Platforms, seed: int, li
         f"'{HARD_CASE_MARKER}_X' || position AS true_customer_id",
         f"{first_free}BD + position AS record_no",
         f"CASE {scenarios} ELSE 'C' END AS scenario",
-        "explode(array('shop', 'billing')) AS source_platform",
         *_CANONICAL,
     )
+    changed = add_columns(cases, **_changed_details(seed))
+    records = changed.selectExpr("*", "explode(array('shop', 'billing')) AS source_platform")
 
     details = {}
     for field in CONTACT_FIELDS:
@@ -108,7 +109,7 @@ def hard_case_pairs(ground_truth: DataFrame, platforms: Platforms, seed: int, li
             CASE WHEN source_platform = 'shop' OR scenario NOT IN ({changing}) THEN canonical_{field}
                  WHEN {field} = canonical_{field} THEN canonical_{field} || '2'
                  ELSE {field} END"""
-    return _as_accounts(add_columns(add_columns(cases, **_changed_details(seed)), **details), HARD_CASE_RANGES, seed)
+    return _as_accounts(add_columns(records, **details), HARD_CASE_RANGES, seed)
 
 
 def append_hard_cases(platforms: Platforms, ground_truth: DataFrame, cases: DataFrame) -> tuple[Platforms, DataFrame]:
@@ -142,7 +143,7 @@ def _as_accounts(records: DataFrame, ranges: dict[str, tuple[int, int]], seed: i
     return add_columns(
         records,
         unique_id=f"CASE source_platform {prefix} END || record_no",
-        source_customer_id=f"upper(source_platform) || '_' || {between(1_000, 9_999, 'account')}",
+        source_customer_id=f"source_platform || '-' || {between(1_000, 9_999, 'account')}",
         order_count=f"int({between(*ranges['order_count'], 'orders')})",
         total_spent=dollars("total_spent"),
         subscription_active=f"{between(0, 1, 'subscription')} = 1",
