@@ -5,16 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.operators.frames import ddl, keep_last, literal_rows, stack
-from samefolk.sources.files import exists
+from samefolk.sources.files import list_names
 from samefolk.sources.versions import complete_versions, new_version
 
+# The snapshot is written anew once the changes to it have reached this share of its rows.
+REWRITE_SHARE = 0.1
+
 
 class KeyedTable:
     """A table with one row per key, stored as a snapshot and the change sets written after it.
 
     A merge writes only the rows that change, as one new version, so it costs the same however large the table
     is, and a stop midway leaves the previous state readable. Repeating a merge leaves the contents as they are.
-    After ``max_change_sets`` merges, the change sets are folded into a new snapshot.
+    After ``max_change_sets`` merges, the change sets are folded into one or, once large, into a new snapshot.
 
     With a declared ``schema``, the table can be read, as empty, before anything has been stored.
     """
@@ -40,15 +43,12 @@ class KeyedTable:
                 raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
             return literal_rows(self.spark, [], self.schema)
         *change_sets, snapshot_path = parts
-        self.schema = self.schema or ddl(self.spark.read.parquet(snapshot_path))
-        snapshot = self.spark.read.schema(self.schema).parquet(snapshot_path)
+        snapshot = self._snapshot(snapshot_path)
         if not change_sets:
             return snapshot
-        changes = self.spark.read.schema(f"{self.schema}, _present BOOLEAN").parquet(*change_sets)
-        version = "element_at(split(_metadata.file_path, '/'), -3) AS _version"
-        latest = keep_last(changes.selectExpr("*", version), self.keys, ["_version", "_present"])
+        changes = self._changes(change_sets)
         unchanged = snapshot.join(changes, self.keys, "left_anti")
-        return stack(unchanged, latest.where("_present")).select(snapshot.columns)
+        return stack(unchanged, self._latest(changes).where("_present")).select(snapshot.columns)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """In one step, remove the keys in ``deletes``, then insert or replace ``upserts`` (one row per key)."""
@@ -62,19 +62,44 @@ class KeyedTable:
             changes = stack(changes, deletes.selectExpr(*self.keys, "false AS _present"))
         self._write("changes", changes)
         if len(parts) >= self.max_change_sets:
+            self._fold()
+
+    def _fold(self) -> None:
+        *change_sets, snapshot_path = self._live_parts()
+        snapshot, changes = self._snapshot(snapshot_path), self._changes(change_sets)
+        if changes.count() < REWRITE_SHARE * snapshot.count():
+            self._write(f"since-{snapshot_path.split('/')[-2]}", self._latest(changes))
+        else:
             self._write("snapshot", self.read())
 
+    def _snapshot(self, path: str) -> DataFrame:
+        self.schema = self.schema or ddl(self.spark.read.parquet(path))
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def _changes(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, _present BOOLEAN").parquet(*paths)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        version = "element_at(split(_metadata.file_path, '/'), -3) AS _version"
+        return keep_last(changes.selectExpr("*", version), self.keys, ["_version", "_present"]).drop("_version")
+
     def _write(self, kind: str, rows: DataFrame) -> None:
         with new_version(self.spark, self.path) as version:
             rows.write.parquet(f"{version}/{kind}")
 
     def _live_parts(self) -> list[str]:
-        """The paths of the change sets since the newest snapshot, followed by that snapshot's."""
+        """The paths of the change sets that apply to the newest snapshot, followed by that snapshot's.
+
+        A version holds a 'snapshot', the 'changes' of one merge, or all changes 'since-' a snapshot's version.
+        """
         parts = []
         for version in complete_versions(self.spark, self.path):
-            if exists(self.spark, f"{version}/snapshot"):
-                return [*parts, f"{version}/snapshot"]
-            parts.append(f"{version}/changes")
+            [kind] = list_names(self.spark, version, "[a-z]*")
+            parts.append(f"{version}/{kind}")
+            if kind == "snapshot":
+                return parts
+            if kind.startswith("since-"):
+                return [*parts, f"{self.path}/{kind.removeprefix('since-')}/snapshot"]
         if parts:
             raise FileNotFoundError(f"{self.path} holds change sets, but the snapshot they apply to is gone.")
         return parts

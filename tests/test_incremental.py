@@ -1,5 +1,7 @@
 """Jobs that keep stored tables: whatever the batches, repeats and stops, they must end where one full run does."""
 
+import time
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from samefolk.cli import JOBS
 from samefolk.plans import customers, customers_sql, feed, feed_sql, linking_sql, review, review_sql
+from samefolk.session import background
 from samefolk.sources.keyed_table import KeyedTable
 from samefolk.streaming import feed_sql as feed_streams_sql
 from samefolk.streaming import review_sql as review_streams_sql
@@ -57,6 +60,29 @@ def test_a_stream_that_is_stopped_after_a_write_loses_and_repeats_nothing(spark,
     assert_same_rows(catch_up(), run_sql(data_dir, statement))
 
 
+def test_a_live_stream_follows_its_files_also_through_a_batch_with_nothing_to_pair(spark, tmp_path, output_dir):
+    inbox = tmp_path / "customer_feed.parquet"
+    inbox.mkdir()
+    events = odd_tables(seed=2)["customer_feed"]
+    deletes = [event for event in events if event["change_type"] == "delete"]
+
+    with background(spark) as start:
+        job = partial(JOBS["stream_cross_platform_arrivals"], pace=Pace(interval="1 second"))
+        running = start(job, spark, str(tmp_path), output_dir)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for no, batch in enumerate([deletes, events]):
+                pq.write_table(arrow_table("customer_feed", batch), inbox / "_incoming")
+                (inbox / "_incoming").rename(inbox / f"{no}.parquet")
+                while query.isActive and not any(Path(output_dir).glob(f"*/progress/commits/{no}")):
+                    time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), run_sql(str(tmp_path), feed_streams_sql.STREAM_CROSS_PLATFORM_ARRIVALS))
+
+
 def test_late_events_in_a_later_run_overwrite_and_revive_nothing(spark, odd_data, tmp_path, output_dir):
     tables = odd_tables(seed=1)
     events = sorted(tables["customer_feed"], key=lambda event: (event["changed_at"], event["event_id"]))

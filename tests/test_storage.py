@@ -112,6 +112,18 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
     assert len(list(tmp_path.glob("*/snapshot"))) == 2
 
 
+def test_a_few_changes_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=3)
+    table.merge(spark.range(1_000).selectExpr("id", "0 AS value"))
+    expected = dict.fromkeys(range(1_000), 0)
+    for no in range(1, 7):
+        table.merge(spark.range(no % 3, no % 3 + 1).selectExpr("id", f"{no} AS value"), deletes=spark.range(no, no + 1))
+        expected.pop(no)
+        expected[no % 3] = no
+        assert rows_of(table.read()) == sorted(expected.items())
+    assert len(list(tmp_path.glob("*/snapshot"))) == 1 and len(list(tmp_path.glob("*/since-*"))) == 2
+
+
 def test_a_merge_that_fails_midway_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.merge(spark.range(4).selectExpr("id", "'old' AS value"))
