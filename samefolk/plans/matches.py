@@ -1,4 +1,4 @@
-"""Looking at the saved match files. ``matches_dir`` names where they are, if not in the data folder."""
+"""Looking at the saved match files, in a data folder or in the output folder of a linking job."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

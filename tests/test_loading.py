@@ -1,4 +1,4 @@
-"""Loading raw exports. The damaged files come from ``odd_tables`` and are made up for the tests."""
+"""Loading and standardising records. The damaged files and the contact details are made up for the tests."""
 
 import json
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""The properties that matter only on large data: even partitions under a hot key, and sound query plans."""
+"""The properties that matter only on large data: even partitions under a hot key, and sound query plans.
+
+All records built here are made up for the tests.
+"""
 
 import re
 

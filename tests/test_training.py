@@ -26,7 +26,7 @@ def by_level(table, column: str) -> dict[tuple[str, int], float]:
 
 @pytest.fixture
 def strangers(tmp_path) -> str:
-    """Two records that share a zipcode and nothing else."""
+    """Two records, made up for the tests, that share a zipcode and nothing else."""
     return write_tables(
         tmp_path,
         shop_customers=[{"unique_id": "SHOP_0", "name": "Ann Dunn", "zipcode": "01200"}],
