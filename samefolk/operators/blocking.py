@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from samefolk.functions.sql import array
 from samefolk.operators.frames import stack
 from samefolk.operators.joins import narrow_to, tiled_join, tiled_self_join
+from samefolk.session import checkpoint
 
 Side = Literal["l", "r"]
 
@@ -110,7 +111,9 @@ def block_join(
     joined_rules = [rule for rule in rules if rule.covered_by not in names]
     listed = [_list_by_block(left, "l", joined_rules), _list_by_block(right, "r", joined_rules)]
     if around:
-        listed = narrow_to(stack(*(side.where(around).select("_block") for side in listed)), ["_block"], *listed)
+        narrowed = narrow_to(stack(*(side.where(around).select("_block") for side in listed)), ["_block"], *listed)
+        # The join reads its inputs twice. Storing the few rows that are left saves it a second scan of all others.
+        listed = [whole if part is whole else checkpoint(part) for part, whole in zip(narrowed, listed)]
 
     under_first_rule = f"IF(l._rule = r._rule, l._rule, -1) = {first_rule_met(joined_rules)}"
     join = tiled_self_join if left is right else tiled_join
