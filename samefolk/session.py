@@ -1,12 +1,12 @@
 """The Spark session that the jobs are tuned for, and the ways in which they all use it."""
 
-import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from math import ceil
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -34,7 +34,8 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset. It then works in the folder that Spark keeps for the session
+    under ``spark.local.dir``, and removes when the session stops.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -42,12 +43,17 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="samefolk-")
+        folder = f"{SparkFiles.getRootDirectory()}/scratch"
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
 
 
+def fresh_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/samefolk-{uuid.uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -102,4 +108,4 @@ def tasks_for(spark: SparkSession, work: int, per_task: int) -> int:
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode rather than on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

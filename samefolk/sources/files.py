@@ -16,15 +16,26 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new UTF-8 file. Fails rather than replace an existing one."""
+    """``create_file`` for text, in UTF-8."""
+    create_file(spark, path, text.encode("utf-8"))
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. Fails rather than replace an existing one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system and working folder that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,7 +1,6 @@
 """Where jobs put their results."""
 
 import logging
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from samefolk.operators.platforms import Platforms
-from samefolk.session import background, shared_folder
+from samefolk.session import background, fresh_folder
 from samefolk.settings import AUTO_MERGE, NEEDS_REVIEW
 from samefolk.sources import schemas
 from samefolk.sources.formats import write_csv, write_json_object
@@ -75,7 +74,7 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, output_dir: str | None, job: str) -> None:
         self.spark = spark
-        self.root = str(output_dir or f"{shared_folder(spark)}/samefolk-{uuid.uuid4().hex}")
+        self.root = str(output_dir or fresh_folder(spark))
         self.path = f"{self.root}/{job}"
 
     @contextmanager
