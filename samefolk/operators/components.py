@@ -1,64 +1,69 @@
 """Connected components by repeated contraction.
 
-In each step every node joins a nearby node, its leader, and the graph is rebuilt between the leaders. The first
-step takes the smallest neighbour, which is cheap and settles the pairs and small groups that make up most of a
-match graph. Later steps choose by random rank, so that a constant share of the nodes disappears each time: the
-steps number about the logarithm of the largest component however long its chains are (Bögeholz, Brand and Todor
-2020), and each works on less data than the one before. Neighbours are only ever aggregated, never listed, so a
-hub is no heavier than any other node.
+In each step every node joins a nearby node, its leader, and the graph is rebuilt between the leaders, until no edge
+is left. The first step takes the smallest neighbour, which is cheap and settles the pairs and small groups that make
+up most of a match graph. Later steps choose by random rank, so that a constant share of the nodes disappears each
+time: the steps number about the logarithm of the largest component however long its chains are (Bögeholz, Brand and
+Todor 2020), and each works on less data than the one before. Neighbours are only ever aggregated, never listed, and
+a hub's edges are split over tasks, so a hub is no heavier than any other node.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from samefolk.functions.sql import inline
 from samefolk.operators.frames import add_columns, stack, summarize
 from samefolk.operators.joins import lookup
-from samefolk.session import checkpoint
+from samefolk.session import checkpoint, tasks_for
 
-# Once contraction has left no more edges than this, one task finishes them faster than further shuffles would.
-MAX_FINISHING_EDGES = 500_000
+EDGES_PER_TASK = 50_000
 
 
-def connected_components(edges: DataFrame, max_finishing_edges: int = MAX_FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that the ``edges`` (id_low, id_high) connect to a smaller one, and the smallest: its ``leader``.
 
-    The smallest node of a component has no row, just like a node without edges.
+    The smallest node of a component has no row, just like a node without edges. The edges are read several times.
     """
+    size = edges.count()
     links = edges.selectExpr("greatest(id_low, id_high) AS node", "least(id_low, id_high) AS other")
-    first = checkpoint(summarize(links.where("node != other"), "node", leader="min(other)"))
-    later = _contract_fully(checkpoint(_edges_between_leaders(edges, first)), max_finishing_edges)
-    return stack(to_leaders(first, later, "leader"), later.join(first, "node", "left_anti"))
+    first = _stored(summarize(links.where("node != other"), "node", leader="min(other)"), size)
+    remaining = _stored(_edges_between_leaders(edges, first, size), size)
+    size = remaining.count()
+    if not size:
+        return first
+    later = _contract_fully(remaining, size)
+    return stack(to_leaders(first, later, "leader", leader_rows=2 * size), later.join(first, "node", "left_anti"))
+
 
+def to_leaders(rows: DataFrame, leaders: DataFrame, *columns: str, leader_rows: int | None = None) -> DataFrame:
+    """Replace the nodes in the given columns by their leaders. A node that has none stays as it is.
 
-def to_leaders(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
-    """Replace the nodes in the given columns by their leaders. A node that has none stays as it is."""
+    ``leader_rows`` is a known bound on the rows of ``leaders``.
+    """
+    options = {"spread_by": ", ".join(rows.columns), "counted_in": rows, "table_rows": leader_rows}
     for column in columns:
-        found = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _leader"), column)
+        found = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _leader"), column, **options)
         rows = add_columns(found, **{column: f"coalesce(_leader, {column})"}).drop("_leader")
     return rows
 
 
-def _contract_fully(edges: DataFrame, max_finishing_edges: int) -> DataFrame:
+def _contract_fully(edges: DataFrame, size: int) -> DataFrame:
     steps = []
-    while edges.count() > max_finishing_edges:
-        steps.append(checkpoint(_random_leaders(edges, seed=len(steps))))
-        edges = checkpoint(_edges_between_leaders(edges, steps[-1]))
-    groups = checkpoint(_finish(edges))
-    if not steps:
-        return groups
-
-    for step in reversed(steps):
-        groups = checkpoint(to_leaders(step, groups, "leader"))
+    while size:
+        nodes = 2 * size
+        leaders = _stored(_random_leaders(edges, nodes, seed=len(steps)), size)
+        steps.append((leaders, nodes))
+        edges = _stored(_edges_between_leaders(edges, leaders, nodes), size)
+        size = edges.count()
+
+    groups, nodes = steps.pop()
+    for leaders, more_nodes in reversed(steps):
+        groups, nodes = to_leaders(leaders, groups, "leader", leader_rows=nodes), more_nodes
+    groups = checkpoint(groups)
     smallest = summarize(groups, "leader", smallest="min(node)").toDF("node", "leader")
-    return checkpoint(to_leaders(groups, smallest, "leader").where("node != leader"))
+    return checkpoint(to_leaders(groups, smallest, "leader", leader_rows=nodes).where("node != leader"))
 
 
-def _random_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _random_leaders(edges: DataFrame, nodes: int, seed: int) -> DataFrame:
     """Give every node a ``leader``: its lowest-ranked neighbour, or that neighbour's choice if it ranks lower."""
 
     def ranked(node: str) -> str:
@@ -66,32 +71,17 @@ def _random_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     arcs = edges.selectExpr(inline([{"node": "id_low", "other": "id_high"}, {"node": "id_high", "other": "id_low"}]))
     choices = summarize(arcs, "node", choice=f"min({ranked('other')}).id")
-    followed = lookup(choices, choices.selectExpr("node AS choice", "choice AS next_choice"), "choice", how="inner")
+    onward = choices.selectExpr("node AS choice", "choice AS next_choice")
+    followed = lookup(choices, onward, "choice", spread_by="node", table_rows=nodes)
     return followed.selectExpr("node", f"least({ranked('choice')}, {ranked('next_choice')}).id AS leader")
 
 
-def _edges_between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    crossing = to_leaders(edges, leaders, "id_low", "id_high").where("id_low != id_high")
+def _edges_between_leaders(edges: DataFrame, leaders: DataFrame, nodes: int) -> DataFrame:
+    ends = to_leaders(edges.select("id_low", "id_high"), leaders, "id_low", "id_high", leader_rows=nodes)
+    crossing = ends.where("id_low != id_high")
     return crossing.selectExpr("least(id_low, id_high) AS id_low", "greatest(id_low, id_high) AS id_high").distinct()
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """``connected_components`` in one task. Only for edges that were counted and found to be few."""
-
-    # Nested, so that it is sent to the executor by value and needs nothing of this package there.
-    def merge_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        ids = pa.concat_arrays([batch[end] for end in ("id_low", "id_high") for batch in received])
-        nodes = ids.unique().sort()
-        ends = pc.index_in(ids, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while not np.array_equal(*root[ends]):
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "leader": nodes.take(root)}).filter(root != np.arange(len(nodes)))
-
-    schema = edges.selectExpr("id_low AS node", "id_high AS leader").schema
-    return edges.repartition(1).mapInArrow(merge_trees, schema.toNullable())
+def _stored(rows: DataFrame, edges: int) -> DataFrame:
+    """A checkpoint whose partitions grow fewer as the graph shrinks."""
+    return checkpoint(rows.coalesce(tasks_for(rows.sparkSession, edges, EDGES_PER_TASK)))

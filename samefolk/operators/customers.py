@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from samefolk.functions.sql import array, inline, ratio, text
-from samefolk.operators.components import connected_components, to_leaders
+from samefolk.operators.components import connected_components
 from samefolk.operators.frames import add_columns, literal_rows, summarize, with_empty_groups
 from samefolk.operators.joins import lookup
 from samefolk.operators.matches import UNORDERED_PAIR
@@ -25,8 +25,9 @@ def usable_links(links: DataFrame, platforms: Platforms) -> DataFrame:
 
 def assign_customers(platforms: Platforms, links: DataFrame) -> DataFrame:
     """All records with their ``customer_id``, given the ``usable_links``."""
-    records = platforms.stacked().selectExpr("*", "unique_id AS customer_id")
-    return to_leaders(records, connected_components(links), "customer_id")
+    leaders = connected_components(links).selectExpr("node AS unique_id", "leader AS customer_id")
+    members = lookup(platforms.stacked(), leaders, "unique_id")
+    return add_columns(members, customer_id="coalesce(customer_id, unique_id)")
 
 
 def with_cluster_sizes(members: DataFrame) -> DataFrame:

@@ -25,17 +25,42 @@ MAX_TILED_BLOCKS = 10_000
 # The most 8-byte key hashes that are broadcast to narrow a large table.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The most rows of a few ids and numbers that are broadcast in a lookup.
+MAX_BROADCAST_ROWS = 200_000
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be very common, to a ``table`` in which it is not.
+# In a lookup, the rows of a key are split into parts of about this many, up to a few parts per task.
+ROWS_PER_PART = 500
 
-    Adaptive execution broadcasts a table that proves small and otherwise splits skewed partitions, but it splits
-    only where both inputs come straight from a shuffle and nothing later relies on their partitioning. Joining
-    on a hash of the keys as well guarantees that shape, even next to an aggregate over the same keys.
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: str = "left",
+    spread_by: str | None = None,
+    counted_in: DataFrame | None = None,
+    table_rows: int | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` in which no key is common.
+
+    Where a key may be very common in ``rows``, ``spread_by`` names columns that tell its rows apart. The keys are
+    then counted, the rows of each hot one (null included) are split into parts, and its entry in ``table`` is copied
+    to every part. ``counted_in`` is a cheaper frame with the same keys to count instead.
+
+    ``table_rows`` is a known bound on the rows of a narrow ``table``, which is broadcast if they are few.
+
+    The join is on a hash of the keys as well. Both inputs then come straight from a shuffle, even next to an
+    aggregate over the same keys, and that is the shape in which adaptive execution can even out what skew is left.
     """
+    if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    left, right = rows.selectExpr("*", key_hash), table.selectExpr("*", key_hash)
+    if spread_by:
+        hot = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, key_hash))
+        left = _in_parts(left, hot, f"coalesce({draw_below('_parts', spread_by)}, 0)")
+        right = _in_parts(right, hot, "explode(sequence(0, coalesce(_parts, 1) - 1))")
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def narrow_to(batch: DataFrame, keys: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
@@ -91,6 +116,19 @@ def tiled_self_join(left: DataFrame, right: DataFrame, row_id: str, condition: s
     return _join_tiles(*sides, f"{once} AND ({condition})")
 
 
+def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame:
+    """The hashes of the most common keys, and the number of ``_parts`` to split each into."""
+    sizes = summarize(rows, key_hash, size="count(*)").where(f"size > {ROWS_PER_PART}")
+    max_parts = shuffle_width(rows.sparkSession) * TILES_PER_TASK
+    heaviest = sizes.orderBy(F.desc("size"), "_key_hash").limit(MAX_TILED_BLOCKS)
+    return heaviest.selectExpr("_key_hash", f"least(ceil(size / {ROWS_PER_PART}), {max_parts}) AS _parts")
+
+
+def _in_parts(rows: DataFrame, hot_keys: DataFrame, part: str) -> DataFrame:
+    placed = rows.join(hot_keys, "_key_hash", "left").selectExpr("*", f"{part} AS _part")
+    return placed.withColumn("_key_hash", F.expr("_key_hash ^ _part")).drop("_parts", "_part")
+
+
 def _tally(rows: DataFrame, row_id: str, name: str) -> DataFrame:
     counted = rows.where(f"{draw_below(ROWS_PER_TALLY, text('tally'), row_id)} = 0")
     return counted.selectExpr("_block", f"{double(ROWS_PER_TALLY)} AS {name}")
