@@ -202,6 +202,11 @@ class Wrapper:
                 yield from self._content(child, container)
 
     def _is_link_list(self, node: Node, container: Node) -> bool:
-        slot = self._slots[node]
-        may_be_menu = node.tag in ("div", "section") or container.tag == "body"
-        return may_be_menu and node.linked > node.prose and slot.linked > LINK_LIST_SHARE * (slot.linked + slot.prose)
+        """Within an article it takes a box that holds links on all pages; at the top of a page, any linked block."""
+        if node.tag == "h1" or not _mostly_links(node):
+            return False
+        return container.tag == "body" or (node.tag in ("div", "section") and _mostly_links(self._slots[node]))
+
+
+def _mostly_links(part: Node | Slot) -> bool:
+    return part.linked > LINK_LIST_SHARE * (part.linked + part.prose)
