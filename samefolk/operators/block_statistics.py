@@ -35,6 +35,16 @@ def shared_blocks(platforms: Platforms, rules: Sequence[BlockingRule]) -> DataFr
     return add_columns(sizes, pairs="shop_records * billing_records").where("pairs > 0")
 
 
+def equal_shares(platforms: Platforms, columns: Sequence[str]) -> list[float | None]:
+    """Per column, the share of equal values among the cross-platform pairs that have both; None if no pair does."""
+    fields = array(f"string({column})" for column in columns)
+    values = platforms.stacked().selectExpr("platform", f"posexplode({fields}) AS (field, value)")
+    blocks = summarize(values.where("value IS NOT NULL"), "field", "value", **RECORDS_PER_PLATFORM)
+    share = "try_divide(sum(double(shop_records) * billing_records), double(sum(shop_records)) * sum(billing_records))"
+    shares = dict(summarize(blocks, "field", share=share).collect())
+    return [shares.get(field) for field in range(len(columns))]
+
+
 def heaviest_blocks(platforms: Platforms, rules: Sequence[BlockingRule], per_rule: int) -> DataFrame:
     """Each rule's blocks with the most pairs. Spark applies the limit in every task before it shuffles."""
     ranked = shared_blocks(platforms, rules).selectExpr(

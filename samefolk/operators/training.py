@@ -7,6 +7,7 @@ comparisons bound, are collected; expectation-maximisation then iterates over th
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from statistics import fmean
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Row
 
 from samefolk.functions.draws import draw_below, draw_fraction
 from samefolk.functions.sql import double
+from samefolk.operators.block_statistics import equal_shares
 from samefolk.operators.blocking import BlockingRule, block_on, side_by_side
 from samefolk.operators.comparison import NULL_LEVEL, Comparison, grade
 from samefolk.operators.joins import tiled_join
@@ -25,9 +27,6 @@ from samefolk.settings import LinkSettings
 
 logger = logging.getLogger(__name__)
 
-# Random pairs are drawn among about this many records per platform, so that no few records dominate them.
-RECORDS_IN_DRAW = 100_000
-
 # The draw does not grow with the data, so it need not be spread over more tasks than this size gives.
 DRAWN_PAIRS_PER_TASK = 10_000
 
@@ -100,12 +99,11 @@ def fit_model(
 def random_pairs(platforms: Platforms, sizes: PlatformSizes, wanted: int, seed: int) -> DataFrame:
     """About ``wanted`` cross-platform pairs, each equally likely; all pairs if there are no more than that.
 
-    Drawn records are dealt into buckets at random and paired within each. This equi-join does the same amount of
-    work however large the platforms are.
+    Up to one record per wanted pair is drawn from each platform. They are dealt into buckets at random and paired
+    within each, an equi-join that does the same amount of work however large the platforms are.
     """
     shop, billing = (max(size, 1) for size in sizes)
-    drawn_shop = min(shop, max(RECORDS_IN_DRAW, wanted / billing, wanted**0.5))
-    drawn_billing = min(billing, max(RECORDS_IN_DRAW, wanted / shop, wanted**0.5))
+    drawn_shop, drawn_billing = min(shop, wanted), min(billing, wanted)
     buckets = max(1, int(drawn_shop * drawn_billing / wanted))
     # A whole number of buckets gives too many pairs; the larger side draws fewer records to make up for it.
     if shop >= billing:
@@ -123,19 +121,25 @@ def random_pairs(platforms: Platforms, sizes: PlatformSizes, wanted: int, seed:
 
 
 def chance_agreement(platforms: Platforms, sizes: PlatformSizes, settings: LinkSettings) -> dict[Level, float]:
-    """Estimate u: each level's share among random pairs, nearly all of which are strangers.
+    """Estimate u: each level's share among all cross-platform pairs, nearly all of which are strangers.
 
-    On large platforms the closest levels are too rare to be drawn at all. They are then taken to be no likelier
-    than drawing a record's own partner, so that their evidence keeps pace with the shrinking prior.
+    Equal values, the strongest evidence and often too rare to be drawn, are counted exactly over all pairs. Random
+    pairs only divide the remainder among the lower levels. A level that never shows counts as half a drawn pair, and
+    as ``UNSEEN_U`` at most.
     """
-    pairs = random_pairs(platforms, sizes, settings.random_pairs, settings.seed)
-    patterns = collect_patterns(count_patterns(grade(pairs, settings.comparisons), settings.comparisons))
-    unseen = min(UNSEEN_U, 1 / max(*sizes, 1))
+    comparisons = settings.comparisons
+    graded = grade(random_pairs(platforms, sizes, settings.random_pairs, settings.seed), comparisons)
+    with background(graded.sparkSession) as start:
+        equal = start(equal_shares, platforms, [comparison.column for comparison in comparisons])
+        patterns = collect_patterns(count_patterns(graded, comparisons))
     u = {}
-    for comparison in settings.comparisons:
-        counts = [sum(p.pairs for p in patterns if p[comparison.gamma] == gamma) for gamma in comparison.levels]
-        for gamma, count in enumerate(counts):
-            u[comparison.column, gamma] = count / sum(counts) if count else unseen
+    for comparison, top in zip(comparisons, equal.result()):
+        counts = [sum(p.pairs for p in patterns if p[comparison.gamma] == gamma) for gamma in comparison.levels[:-1]]
+        if not any(counts):
+            counts[0] = 1
+        shares = [] if top is None else [*((1 - top) * count / sum(counts) for count in counts), top]
+        for gamma, share in zip_longest(comparison.levels, shares):
+            u[comparison.column, gamma] = share or min(UNSEEN_U, 0.5 / settings.random_pairs)
     return u
 
 

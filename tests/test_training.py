@@ -50,6 +50,15 @@ def test_u_from_a_draw_is_close_and_repeatable(spark, tiny_data):
         assert first[level] == pytest.approx(share, abs=4 * standard_error + 1e-6)
 
 
+def test_u_of_equal_values_is_exact_however_many_pairs_there_are(spark, small_data):
+    shop, billing = (read_records(small_data, table) for table in ("shop_customers", "billing_customers"))
+    assert len(shop) * len(billing) > 5 * STANDARD_SETTINGS.random_pairs
+    u = by_level(jobs.estimate_u(spark, small_data).collect(), "u")
+    for column, top in TOP_LEVELS.items():
+        lefts, rights = ([row[column] for row in rows if row[column] is not None] for rows in (shop, billing))
+        assert u[column, top] == pytest.approx(sum(map(rights.count, lefts)) / len(lefts) / len(rights), rel=1e-12)
+
+
 @pytest.mark.parametrize("sizes", [PlatformSizes(400_000, 300_000), PlatformSizes(900_000, 2), PlatformSizes(900, 800)])
 def test_the_draw_has_the_wanted_size_and_covers_both_platforms_evenly(spark, sizes):
     platforms = Platforms(*(spark.range(no * 10**7, no * 10**7 + n).toDF("unique_id") for no, n in enumerate(sizes)))
