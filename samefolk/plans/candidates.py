@@ -10,7 +10,7 @@ from samefolk.operators.frames import add_columns
 from samefolk.operators.linking import PAIR
 from samefolk.operators.patterns import patterns_under
 from samefolk.operators.platforms import Platforms
-from samefolk.operators.similar_names import similar_name_pairs
+from samefolk.operators.similar_names import BAND_WIDTH, MISS_RATE, similar_name_pairs
 from samefolk.settings import DEDUPE_SETTINGS, STANDARD_SETTINGS, LinkSettings
 from samefolk.sources.inputs import DataFolder
 
@@ -51,10 +51,21 @@ def phone_digit_candidates(
 
 
 def fuzzy_name_candidates(
-    spark: SparkSession, data_dir: str, *, min_similarity: float = 0.6, settings: LinkSettings = STANDARD_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_similarity: float = 0.6,
+    band_width: int = BAND_WIDTH,
+    miss_rate: float = MISS_RATE,
+    settings: LinkSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
-    """Pair records with similar names, to reach customers who kept nothing else and whom no rule finds."""
-    return similar_name_pairs(_platforms(spark, data_dir, settings), min_similarity, settings.blocking_rules)
+    """Pair records with similar names, to reach customers who kept nothing else and whom no rule finds.
+
+    ``miss_rate`` is the chance of missing a pair right at ``min_similarity``. Raise ``band_width`` by one for every
+    factor of 14 beyond a million names, to keep unrelated names from meeting.
+    """
+    platforms = _platforms(spark, data_dir, settings)
+    return similar_name_pairs(platforms, min_similarity, settings.blocking_rules, band_width, miss_rate)
 
 
 def blocking_rule_costs(spark: SparkSession, data_dir: str, *, settings: LinkSettings = STANDARD_SETTINGS) -> DataFrame:

@@ -7,13 +7,15 @@ import pytest
 
 from samefolk.operators.platforms import Platforms
 from samefolk.operators.profiling import hot_keys, key_overlap
-from samefolk.operators.similar_names import MISS_RATE, band_layout
+from samefolk.operators.similar_names import MISS_RATE, bands_needed, similar_name_pairs
 from samefolk.plans import candidates, profiling, reports, review
 from samefolk.plans.candidates_sql import ALL_SIMILAR_NAME_PAIRS
 from samefolk.plans.profiling_sql import RECORDS_PER_BLOCKING_KEY
 from samefolk.plans.reports_sql import CROSS_PLATFORM_VALUE
 from samefolk.plans.review_sql import APPLY_DECISIONS
 from samefolk.session import configured
+from samefolk.settings import STANDARD_RULES
+from samefolk.sources.inputs import DataFolder
 from tests import brute_force
 from tests.support import assert_same_rows, at, read_records, rows_of, run_sql, saved_matches, write_tables
 
@@ -31,10 +33,17 @@ def test_similar_names_are_nearly_all_found_and_all_exact(spark, data_dir):
     assert all(similarity < 1 for _, _, similarity, _ in everything - set(found))
 
 
-@pytest.mark.parametrize("names", [0, 10**3, 10**6, 10**9])
-def test_bands_keep_the_miss_rate_at_any_size(names):
-    bands, width = band_layout(names, 0.6)
-    assert (1 - 0.6**width) ** bands <= MISS_RATE
+@pytest.mark.parametrize("width", [1, 3, 6])
+def test_bands_of_any_width_keep_the_miss_rate(width):
+    assert (1 - 0.6**width) ** bands_needed(0.6, width, MISS_RATE) <= MISS_RATE
+
+
+def test_unrelated_records_change_no_pair_of_similar_names(spark, tiny_data):
+    few = DataFolder(spark, tiny_data).platforms()
+    strangers = spark.range(3_000_000).selectExpr("string(id) AS unique_id", "IF(id < 500, sha1(hex(id)), NULL) AS name")
+    many = Platforms(few.shop.unionByName(strangers, allowMissingColumns=True), few.billing)
+    before, after = (rows_of(similar_name_pairs(both, 0.6, STANDARD_RULES, miss_rate=0.9)) for both in (few, many))
+    assert before == after != []
 
 
 def test_hot_keys_are_those_above_the_share(spark, data_dir):
