@@ -96,20 +96,21 @@ def block_join(
     extra: Sequence[str] = (),
     row_id: str = "unique_id",
     around: str | None = None,
+    counted_in: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Each pair of a left and a right record that meets at least one rule, once.
 
     Columns are those of both records with ``_l`` and ``_r`` appended, ``match_key`` (the first rule met) and the
     ``extra`` SQL expressions over l and r. ``row_id`` lists the columns that tell the records of a side apart.
     If the rules pair only records of which one meets the rare condition ``around``, other blocks are not shuffled.
+    ``counted_in`` are the two sides before costly columns were joined to them, to size the blocks from.
 
     All rules share one equi-join. A record is listed under the hash of each rule's keys, and a pair is kept only
     under the first rule that it really meets. That needs no deduplication, and hash collisions do no harm.
     """
     _check_rules(left, right, rules)
-    names = {rule.name for rule in rules}
-    joined_rules = [rule for rule in rules if rule.covered_by not in names]
-    listed = [_list_by_block(left, "l", joined_rules), _list_by_block(right, "r", joined_rules)]
+    joined_rules = _uncovered(rules)
+    listed = _both_by_block([left, right], joined_rules)
     if around:
         narrowed = narrow_to(stack(*(side.where(around).select("_block") for side in listed)), ["_block"], *listed)
         # The join reads its inputs twice. Storing the few rows that are left saves it a second scan of all others.
@@ -117,7 +118,7 @@ def block_join(
 
     under_first_rule = f"IF(l._rule = r._rule, l._rule, -1) = {first_rule_met(joined_rules)}"
     join = tiled_self_join if left is right else tiled_join
-    pairs = join(*listed, row_id, under_first_rule)
+    pairs = join(*listed, row_id, under_first_rule, counted_in=_both_by_block(counted_in, joined_rules))
     return pairs.selectExpr(*side_by_side(left, right), f"{first_rule_met(rules)} AS match_key", *extra)
 
 
@@ -148,6 +149,15 @@ def each_pair_once(rules: Sequence[BlockingRule]) -> list[BlockingRule]:
     return [rule.only_where("l.unique_id < r.unique_id") for rule in rules]
 
 
+def _uncovered(rules: Sequence[BlockingRule]) -> list[BlockingRule]:
+    names = {rule.name for rule in rules}
+    return [rule for rule in rules if rule.covered_by not in names]
+
+
+def _both_by_block(sides: Sequence[DataFrame], rules: Sequence[BlockingRule]) -> list[DataFrame]:
+    return [_list_by_block(records, side, rules) for records, side in zip(sides, "lr")]
+
+
 def _list_by_block(records: DataFrame, side: Side, rules: Sequence[BlockingRule]) -> DataFrame:
     blocks = array(
         rule.if_keyed(side, f"xxhash64({no}, {', '.join(rule.keys(side))})") for no, rule in enumerate(rules)

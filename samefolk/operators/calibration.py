@@ -13,6 +13,9 @@ from samefolk.operators.matches import UNORDERED_PAIR, unordered
 from samefolk.operators.review import latest_verdicts
 from samefolk.session import checkpoint
 
+# The fit is collected and goes into the plan. It has about as many steps as the cube root of the decided rows.
+MAX_STEPS = 100_000
+
 
 def calibrate(review_matches: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each queued row with whether it was ``accepted``, and the ``accept_chance`` of a row with its score.
@@ -34,6 +37,8 @@ def calibrate(review_matches: DataFrame, decisions: DataFrame) -> DataFrame:
 
     rates = summarize(decided, "match_probability", rate="avg(int(accepted))", rows="count(*)")
     fit = IsotonicRegression(featuresCol="match_probability", labelCol="rate", weightCol="rows").fit(rates)
+    if len(fit.boundaries) > MAX_STEPS:
+        raise ValueError(f"The calibration has more than {MAX_STEPS} steps; round the match probabilities first.")
     steps = Bucketizer(splits=[-inf, *fit.boundaries.tolist(), inf], inputCol="match_probability", outputCol="step")
     chances = array(map(double, [fit.predictions[0], *fit.predictions]))
     return add_columns(steps.transform(outcomes), accept_chance=f"{chances}[int(step)]").drop("step")

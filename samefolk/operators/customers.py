@@ -17,10 +17,11 @@ from samefolk.session import checkpoint
 def usable_links(links: DataFrame, platforms: Platforms) -> DataFrame:
     """The unordered links between two different records that both exist, stored for the passes that follow."""
     records = platforms.stacked()
-    links = links.where("id_low != id_high")
+    usable = links.where("id_low != id_high")
     for end in UNORDERED_PAIR:
-        links = lookup(links, records.selectExpr(f"unique_id AS {end}"), end, how="left_semi")
-    return checkpoint(links)
+        known = records.selectExpr(f"unique_id AS {end}")
+        usable = lookup(usable, known, end, how="left_semi", spread_by="id_low, id_high", counted_in=links)
+    return checkpoint(usable)
 
 
 def assign_customers(platforms: Platforms, links: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def assign_customers(platforms: Platforms, links: DataFrame) -> DataFrame:
 def with_cluster_sizes(members: DataFrame) -> DataFrame:
     """Add ``cluster_size``, the number of records that each record's customer has."""
     joiners = summarize(members.where("unique_id != customer_id"), "customer_id", joiners="count(*)")
-    return add_columns(lookup(members, joiners, "customer_id"), cluster_size="coalesce(joiners, 0) + 1").drop("joiners")
+    sized = lookup(members, joiners, "customer_id", spread_by="unique_id")
+    return add_columns(sized, cluster_size="coalesce(joiners, 0) + 1").drop("joiners")
 
 
 def unified_records(members: DataFrame, filler_values: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -77,7 +77,12 @@ def narrow_to(batch: DataFrame, keys: Sequence[str], *tables: DataFrame) -> list
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, row_id: str, condition: str = "true", tasks: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    row_id: str,
+    condition: str = "true",
+    tasks: int | None = None,
+    counted_in: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Every left and right row with the same ``_block`` (a BIGINT) that meet ``condition``, aliased l and r.
 
@@ -86,9 +91,11 @@ def tiled_join(
 
     The cost of this join, and of the comparisons that follow it in the same task, lies in the pairs it puts out.
     The copies make the bytes shuffled grow with those pairs, so adaptive execution can size the partitions. Name
-    the number of ``tasks`` instead where the work is known beforehand.
+    the number of ``tasks`` instead where the work is known beforehand. ``counted_in`` are cheaper forms of the two
+    sides to size the blocks from.
     """
-    sides = stack(_tally(left, row_id, "lefts"), _tally(right, row_id, "rights"))
+    lefts, rights = counted_in or (left, right)
+    sides = stack(_tally(lefts, row_id, "lefts"), _tally(rights, row_id, "rights"))
     # No side counts as empty: a value that floods one side alone yields no pairs, but must still be spread.
     sizes = summarize(sides, "_block", **{side: f"coalesce(sum({side}), 2D)" for side in ("lefts", "rights")})
     # Tiles are kept near square, which copies the fewest rows.
@@ -102,12 +109,15 @@ def tiled_join(
     )
 
 
-def tiled_self_join(left: DataFrame, right: DataFrame, row_id: str, condition: str) -> DataFrame:
+def tiled_self_join(
+    left: DataFrame, right: DataFrame, row_id: str, condition: str, counted_in: Sequence[DataFrame] = ()
+) -> DataFrame:
     """``tiled_join`` for two sides that hold the same rows.
 
     The grid is folded along its diagonal, so both sides go to the same tiles and Spark shuffles them only once.
     """
-    sizes = summarize(_tally(left, row_id, "lefts"), "_block", lefts="sum(lefts)", rights="sum(lefts)")
+    tally = _tally(counted_in[0] if counted_in else left, row_id, "lefts")
+    sizes = summarize(tally, "_block", lefts="sum(lefts)", rights="sum(lefts)")
     grids = _heaviest(sizes).selectExpr("_block", "int(ceil(sqrt(2 * tiles))) AS _strips")
     folded = "least(_own, _crossing) * _strips + greatest(_own, _crossing)"
     sides = (_copy_to_tiles(side, grids, row_id, "_strips", "_strips", tile=folded) for side in (left, right))
@@ -158,8 +168,8 @@ def _copy_to_tiles(
 
 def _join_tiles(left: DataFrame, right: DataFrame, condition: str, tasks: int | None = None) -> DataFrame:
     width = shuffle_width(left.sparkSession)
-    # A stated count keeps adaptive execution from merging partitions, which at one per core could only idle cores.
-    if tasks or width == left.sparkSession.sparkContext.defaultParallelism:
+    # A stated count keeps adaptive execution from merging partitions that are few bytes but much work.
+    if tasks:
         left, right = left.repartition(width, "_tile"), right.repartition(width, "_tile")
     # Spark sorts a single BIGINT key by radix, so blocks are compared in a form that it does not take for a key.
     same_tile = F.expr(f"l._tile = r._tile AND l._block ^ r._block = 0 AND ({condition})")

@@ -1,7 +1,7 @@
 """Linking from end to end: block, grade, score and sort into tiers."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -34,13 +34,13 @@ def link(platforms: Platforms, model: LinkageModel, settings: LinkSettings, thre
     everyone = platforms.stacked()
     if settings.link_mode == DEDUPE_ONLY:
         records = with_term_frequencies(everyone, everyone, settings.comparisons)
-        candidates = block_join(records, records, each_pair_once(settings.blocking_rules))
+        candidates = block_join(records, records, each_pair_once(settings.blocking_rules), counted_in=[everyone] * 2)
         # With the same columns read from both sides, they can share one shuffle.
         candidates = _frequencies_of_either_side(candidates, settings.comparisons)
     else:
         shop, billing = platforms.named()
         billing = with_term_frequencies(billing, everyone, settings.comparisons)
-        candidates = block_join(shop, billing, settings.blocking_rules)
+        candidates = block_join(shop, billing, settings.blocking_rules, counted_in=platforms)
     return predict(candidates, model, settings.comparisons, thresholds)
 
 
@@ -78,7 +78,7 @@ def train_and_link(platforms: Platforms, settings: LinkSettings, thresholds: Thr
     with background(platforms.shop.sparkSession) as start:
         u = start(training.chance_agreement, platforms, sizes, settings)
         right = with_term_frequencies(platforms.billing, platforms.stacked(), comparisons)
-        graded = grade(block_join(platforms.shop, right, [*rules, *training_only]), comparisons)
+        graded = grade(block_join(platforms.shop, right, [*rules, *training_only], counted_in=platforms), comparisons)
         evidence = [*gamma_columns(comparisons), *frequency_columns(comparisons)]
         graded = checkpoint(graded.select(*PAIR, "match_key", *evidence))
         patterns = training.collect_patterns(count_patterns(graded, comparisons))
@@ -91,12 +91,18 @@ def train_and_link(platforms: Platforms, settings: LinkSettings, thresholds: Thr
 
 def with_records(pairs: DataFrame, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of each pair's two records, with ``_l`` and ``_r`` appended."""
+    splitting = busy_records_split(pairs)
     for side, records in (("l", left), ("r", right)):
         suffixed = records.toDF(*(f"{column}_{side}" for column in records.columns))
-        pairs = lookup(pairs, suffixed, f"unique_id_{side}", how=how)
+        pairs = lookup(pairs, suffixed, f"unique_id_{side}", how=how, **splitting)
     return pairs
 
 
+def busy_records_split(pairs: DataFrame) -> dict[str, Any]:
+    """The options with which a ``lookup`` by either record spreads the pairs of a record that is in very many."""
+    return {"spread_by": ", ".join(name for name in (*PAIR, "row_id") if name in pairs.columns), "counted_in": pairs}
+
+
 def match_file_columns(matches: DataFrame, comparisons: Sequence[Comparison]) -> list[str]:
     """What a match file shows: the verdict, the compared values, and the evidence behind the verdict."""
     fields = dict.fromkeys(["platform", *CONTACT_FIELDS, *(comparison.column for comparison in comparisons)])

@@ -119,7 +119,10 @@ def key_overlap(platforms: Platforms) -> DataFrame:
     )
     # Values go in as hashes because the sketch skips empty text, which is a value like any other here.
     sketch = f"theta_sketch_agg(xxhash64(key_value), {SKETCH_SIZE_LOG2})"
-    sketches = summarize(values.where("key_value IS NOT NULL"), "key_name", "platform", sketch=sketch)
+    # The sketches of a few hundred tasks are merged first, so that no one task has to merge those of all.
+    filled = values.where("key_value IS NOT NULL").selectExpr("*", "spark_partition_id() DIV 256 AS tasks")
+    partly_merged = summarize(filled, "key_name", "platform", "tasks", sketch=sketch)
+    sketches = summarize(partly_merged, "key_name", "platform", sketch=f"theta_union_agg(sketch, {SKETCH_SIZE_LOG2})")
     estimates = summarize(
         sketches,
         "key_name",

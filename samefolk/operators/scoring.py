@@ -43,7 +43,8 @@ def with_term_frequencies(records: DataFrame, population: DataFrame, comparisons
     for column in (comparison.column for comparison in comparisons if comparison.term_frequency):
         shared = term_frequencies(population, column).where("records > 1").selectExpr(column, "records AS _holders")
         share = F.expr("coalesce(_holders, 1)") / _count_filled(population, column)
-        records = lookup(records, shared, column).withColumn(f"tf_{column}", share).drop("_holders")
+        counted = lookup(records, shared, column, spread_by="unique_id")
+        records = counted.withColumn(f"tf_{column}", share).drop("_holders")
     return records
 
 

@@ -11,6 +11,7 @@ from samefolk.functions.sql import inline, ratio
 from samefolk.functions.text import split_camel_case
 from samefolk.operators.frames import add_columns, literal_rows, one_row, summarize, with_empty_groups
 from samefolk.operators.joins import lookup
+from samefolk.operators.linking import busy_records_split
 from samefolk.operators.platforms import Platforms
 
 # A customer is a VIP strictly above this combined value.
@@ -57,8 +58,9 @@ def with_values(matches: DataFrame, platforms: Platforms) -> DataFrame:
         shop_uid=f"IF({shop_is_left}, unique_id_l, unique_id_r)",
         billing_uid=f"IF({shop_is_left}, unique_id_r, unique_id_l)",
     )
-    pairs = lookup(pairs, platforms.shop.selectExpr("unique_id AS shop_uid", "total_spent"), "shop_uid")
-    pairs = lookup(pairs, platforms.billing.selectExpr("unique_id AS billing_uid", "lifetime_value"), "billing_uid")
+    splitting = busy_records_split(pairs)
+    for records, uid, money in zip(platforms, ("shop_uid", "billing_uid"), ("total_spent", "lifetime_value")):
+        pairs = lookup(pairs, records.selectExpr(f"unique_id AS {uid}", money), uid, **splitting)
     return with_total_value(pairs, "total_spent", "lifetime_value")
 
 

@@ -59,4 +59,5 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     text = spark.read.text(folder).selectExpr("_metadata.file_name", "value AS line_text", "_metadata")
     lines = with_file_position(text, "position")
     starts = summarize(lines, "file_name", start="min(position)")
-    return lookup(lines, starts, "file_name").selectExpr("file_name", "position - start AS line_no", "line_text")
+    placed = lookup(lines, starts, "file_name", spread_by="position")
+    return placed.selectExpr("file_name", "position - start AS line_no", "line_text")

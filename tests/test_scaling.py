@@ -14,29 +14,39 @@ from samefolk.operators import joins
 from samefolk.operators.blocking import block_join, block_on, each_pair_once, probe_join
 from samefolk.operators.frames import literal_rows, summarize
 from samefolk.operators.hard_cases import recall_by_scenario
-from samefolk.operators.linking import link
+from samefolk.operators.linking import PAIR, link
 from samefolk.operators.patterns import patterns_under
 from samefolk.operators.platforms import Platforms
 from samefolk.operators.ranking import number_rows
+from samefolk.operators.validation import with_labels
 from samefolk.session import configured
 from samefolk.settings import DEDUPE_SETTINGS, STANDARD_COMPARISONS, STANDARD_RULES, STANDARD_THRESHOLDS
 from samefolk.sources.inputs import DataFolder
 from tests.support import rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+STATIC_PLANS = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
 
 def rows_per_task(rows) -> list[int]:
     return [row.size for row in summarize(rows, "spark_partition_id() AS task", size="count(*)").collect()]
 
 
+@pytest.fixture
+def small_partitions(spark):
+    """Adaptive execution with its partition sizes scaled down as far as the data are."""
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with configured(spark, dict.fromkeys((f"spark.sql.adaptive.{size}" for size in sizes), "1k")):
+        yield
+
+
 def plan_of(rows, capsys) -> str:
     rows.explain()
     return capsys.readouterr().out
 
 
 @pytest.mark.parametrize(("hot_lefts", "hot_rights"), [(100_000, 3), (3, 100_000), (800, 800)])
-def test_a_hot_block_is_shared_among_all_tasks(spark, hot_lefts, hot_rights):
+def test_a_hot_block_is_shared_among_all_tasks(spark, small_partitions, hot_lefts, hot_rights):
     left, right = (
         spark.range(3 * hot).selectExpr("id AS unique_id", f"IF(id < {hot}, -1, id) AS zipcode")
         for hot in (hot_lefts, hot_rights)
@@ -52,7 +62,7 @@ def test_a_small_join_does_not_start_a_task_for_every_shuffle_partition(spark):
         assert rows_per_task(block_join(left, right, [block_on("zipcode")])) == [100]
 
 
-def test_a_hot_block_within_one_table_is_shared_among_all_tasks(spark):
+def test_a_hot_block_within_one_table_is_shared_among_all_tasks(spark, small_partitions):
     records = spark.range(2_400).selectExpr("id AS unique_id", "IF(id < 800, -1, id) AS zipcode")
     sizes = rows_per_task(block_join(records, records, each_pair_once([block_on("zipcode")])))
     assert sum(sizes) == 800 * 799 // 2
@@ -140,6 +150,24 @@ def test_a_hot_key_in_a_lookup_is_split_even_between_aggregates(spark, capsys):
         assert "skew=true" in plan_of(result, capsys)
 
 
+def test_the_pairs_of_a_busy_record_get_their_labels_in_even_tasks_without_adaptive_execution(spark):
+    records = spark.range(30_000).selectExpr("string(id) AS unique_id", "'CUST_HARD_' || id AS true_customer_id")
+    platforms = Platforms(records.where("id < 15000"), records.where("id >= 15000"))
+    pairs = spark.range(60_000).selectExpr("string(id)", "string(IF(id % 3 = 0, 0, id))").toDF(*PAIR)
+    with configured(spark, STATIC_PLANS):
+        labelled = with_labels(pairs, platforms.only_hard_cases())
+        sizes = rows_per_task(labelled)
+        assert labelled.where("true_customer_id_r = 'CUST_HARD_0'").count() == 20_000
+    assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 8
+
+
+def test_null_keys_are_spread_and_kept(spark):
+    rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
+    with configured(spark, STATIC_PLANS):
+        sizes = rows_per_task(joins.lookup(rows, spark.range(100).toDF("key"), "key", spread_by="id"))
+    assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 8
+
+
 def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
     table = spark.range(100)
