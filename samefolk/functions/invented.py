@@ -1,4 +1,4 @@
-"""Made-up contact details. They are repeatable draws, so the same identity always gets the same ones."""
+"""The new details of a hard case. They are repeatable draws, so the same identity always gets the same ones."""
 
 from samefolk.functions.draws import draw_below, draw_one_of
 from samefolk.functions.sql import array, text
@@ -6,13 +6,12 @@ from samefolk.functions.sql import array, text
 # What the details are put together from.
 CONSONANTS = "bcdfghjklmnprstvwz"
 VOWELS = "aeiou"
-MAIL_DOMAINS = ("post.example", "letterbox.example", "inbox.test")
 STREET_KINDS = ("Street", "Avenue", "Road", "Lane")
 UNITS = ("", "", "", ", Apartment 12", ", Suite 7")
 
 
 def invented_details(*identity: object) -> dict[str, str]:
-    """SQL for the five contact fields, and for the ``surname`` and the ``mailbox`` name within them."""
+    """SQL for a new ``surname``, ``mailbox`` name, ``phone``, ``address`` and ``zipcode``."""
 
     def number(purpose: str, width: int) -> str:
         return f"lpad(string({draw_below(10**width, *identity, text(purpose))}), {width}, '0')"
@@ -30,8 +29,6 @@ def invented_details(*identity: object) -> dict[str, str]:
     return {
         "surname": word("surname", 7),
         "mailbox": mailbox,
-        "name": f"{word('first name', 4)} || ' ' || {word('surname', 7)}",
-        "email": f"{mailbox} || '@' || {one_of('domain', MAIL_DOMAINS)}",
         "phone": f"concat_ws('-', {number('area', 3)}, {number('exchange', 3)}, {number('line', 4)})",
         "address": f"{street} || {one_of('unit', UNITS)} || ', ' || {word('town', 5)}",
         "zipcode": f"{number('zone', 5)} || '-' || {number('route', 4)}",

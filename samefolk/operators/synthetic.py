@@ -34,12 +34,6 @@ SCENARIO_CHANGES = {
 _CANONICAL = [f"canonical_{field}" for field in CONTACT_FIELDS]
 
 
-def invent_identities(labels: DataFrame, seed: int) -> DataFrame:
-    """A ground truth with one made-up person for each row's ``true_customer_id``, drawn from nothing but that id."""
-    details = invented_details(seed, "true_customer_id")
-    return labels.selectExpr("true_customer_id", *(f"{details[name]} AS canonical_{name}" for name in CONTACT_FIELDS))
-
-
 def field_variants(ground_truth: DataFrame, field: str) -> DataFrame:
     """One row per identity, canonical value of ``field`` and ``variant`` of that value."""
     column = f"canonical_{field}"

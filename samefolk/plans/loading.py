@@ -12,9 +12,9 @@ from samefolk.operators.platforms import CONTACT_FIELDS, standardize
 from samefolk.session import checkpoint
 from samefolk.settings import (
     NEEDS_REVIEW,
-    NO_FILLER_SETTINGS,
     STANDARD_SETTINGS,
     STANDARD_THRESHOLDS,
+    TILL_AWARE_SETTINGS,
     LinkSettings,
     Thresholds,
 )
@@ -76,7 +76,7 @@ def combined_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: LinkSettings = NO_FILLER_SETTINGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: LinkSettings = TILL_AWARE_SETTINGS
 ) -> DataFrame:
     """Publish both platforms with their contact details in one spelling each, as a data folder to link from.
 

@@ -15,16 +15,6 @@ from samefolk.sources.schemas import GROUND_TRUTH
 logger = logging.getLogger(__name__)
 
 
-def stand_in_identities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 42
-) -> DataFrame:
-    """Publish a ground truth with a made-up person for every known one, to build test data with no real details."""
-    labels = DataFolder(spark, data_dir).read(GROUND_TRUTH).select("true_customer_id").distinct()
-    with OutputFolder(spark, output_dir, "stand_in_identities").publish() as output:
-        output.table(GROUND_TRUTH.name, synthetic.invent_identities(labels, seed))
-    return output.stored(GROUND_TRUTH.name)
-
-
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each known name into the seven forms in which people type it."""
     return synthetic.field_variants(DataFolder(spark, data_dir).read(GROUND_TRUTH), "name")

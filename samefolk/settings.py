@@ -107,7 +107,7 @@ class LinkSettings:
 
 STANDARD_THRESHOLDS = Thresholds()
 STANDARD_SETTINGS = LinkSettings()
-NO_FILLER_SETTINGS = LinkSettings(filler_values=TILL_FILLERS)
+TILL_AWARE_SETTINGS = LinkSettings(filler_values=TILL_FILLERS)
 
 # Within the shop, the till's fillers would pair every walk-in buyer with every other.
 DEDUPE_SETTINGS = LinkSettings(link_mode=DEDUPE_ONLY, filler_values=TILL_FILLERS)

@@ -1,6 +1,5 @@
 """Variants, noisy platforms and hard cases. The identities here are made up for the tests."""
 
-import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -39,19 +38,6 @@ def test_variants_of_a_value(spark, field, value, expected):
     assert variants == (expected.split("|") if expected else [None] * len(forms))
 
 
-def test_stand_ins_are_complete_distinct_and_owe_nothing_to_the_real_details(spark, data_dir, tmp_path):
-    labels = sorted({row["true_customer_id"] for row in read_records(data_dir, "ground_truth")})
-    people = rows_of(synthetic.stand_in_identities(spark, data_dir))
-    assert [person[0] for person in people] == labels
-    assert all(len(set(column)) == len(labels) for column in zip(*people))
-    for _, name, email, *numbers in people:
-        assert email.startswith(name.lower().replace(" ", ".") + "@")
-        assert re.fullmatch(r"\d{3}-\d{3}-\d{4}\|\d{4} [A-Z][\w ,]+\|\d{5}-\d{4}", "|".join(numbers))
-
-    labels_only = write_tables(tmp_path, ground_truth=[{"true_customer_id": label} for label in labels])
-    assert rows_of(synthetic.stand_in_identities(spark, labels_only)) == people
-
-
 def test_noisy_records_are_placed_and_varied_as_asked(spark, data_dir):
     identities = defaultdict(list)
     for row in read_records(data_dir, "ground_truth"):
