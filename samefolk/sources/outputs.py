@@ -56,9 +56,15 @@ class RunOutput:
         write_json_object(self.spark, figures, f"{self.path}/{name}.json")
 
     def tiers(self, matches: DataFrame) -> None:
-        """Write the auto-merge and the review tier of ``matches`` as the two match files."""
+        """Write the auto-merge and the review tier of ``matches``: as CSV for people, and as Parquet for later jobs.
+
+        The ``row_id`` that reports break ties by is a hash of the pair. It is the same in every run, and neither
+        writing nor reading it takes a sort.
+        """
+        numbered = matches.selectExpr("shiftrightunsigned(xxhash64(unique_id_l, unique_id_r), 1) AS row_id", "*")
         for tier, name in TIER_TABLES.items():
-            self.csv(name, matches.where(f"tier = '{tier}'"))
+            self.csv(name, numbered.where(f"tier = '{tier}'"))
+            self.table(name, numbered.where(f"tier = '{tier}'"))
 
     def platforms(self, platforms: Platforms) -> None:
         """Write the two customer tables, each with its own columns."""

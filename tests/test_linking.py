@@ -112,6 +112,9 @@ def test_a_rerun_replaces_the_outputs_and_later_jobs_can_read_them(spark, tiny_d
         saved_links = saved.selectExpr("unique_id_l", "unique_id_r", "double(match_probability)", "tier")
         assert_same_rows(saved_links, links.where(f"tier = '{tier}'"))
 
+    read_directly = {path.split("/")[-2] for path in DataFolder(spark, results).match_files().inputFiles()}
+    assert read_directly == {"auto_matches.parquet", "review_matches.parquet"}
+
     metrics = json.loads((run / "validation_metrics.json").read_text())
     validated = validation.validate_matches(spark, tiny_data, matches_dir=results).first().asDict()
     assert validated.items() <= metrics.items()
