@@ -51,9 +51,16 @@ def standard_address(address: str) -> str:
 
 
 def standard_zipcode(zipcode: str) -> str:
-    """Without surrounding spaces, and with the leading zeros that were lost when it was stored as a number."""
-    trimmed = f"trim({zipcode})"
-    return rf"IF({trimmed} RLIKE r'\A[0-9]{{1,4}}\z', lpad({trimmed}, 5, '0'), nullif({trimmed}, ''))"
+    """Five digits, or five, a dash and four, with the leading zeros that were lost when it was stored as a number.
+
+    Anything else only loses its surrounding spaces.
+    """
+    trimmed, nine_digits = f"trim({zipcode})", f"lpad({digits(zipcode)}, 9, '0')"
+    return rf"""
+        CASE WHEN {trimmed} RLIKE r'\A[0-9]{{1,5}}\z' THEN lpad({trimmed}, 5, '0')
+             WHEN {trimmed} RLIKE r'\A[0-9]{{1,5}}[- ]?[0-9]{{4}}\z'
+             THEN left({nine_digits}, 5) || '-' || right({nine_digits}, 4)
+             ELSE nullif({trimmed}, '') END"""
 
 
 STANDARD_FORMS: Mapping[str, Callable[[str], str]] = {

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.sql import inline, ratio
 from samefolk.operators.frames import add_columns, keep_first, stack, summarize
-from samefolk.operators.linking import PAIR, with_records
+from samefolk.operators.joins import lookup
+from samefolk.operators.linking import PAIR, busy_records_split, with_records
 from samefolk.operators.platforms import Platforms
 from samefolk.settings import TIERS, Thresholds
 
@@ -35,6 +36,14 @@ def across_platforms(pairs: DataFrame, platforms: Platforms) -> DataFrame:
     return with_records(pairs.selectExpr("*", both_ways), *platforms)
 
 
+def without_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """The pairs that have none of the ``records`` (unique_id) on either side."""
+    splitting = busy_records_split(pairs)
+    for side in PAIR:
+        pairs = lookup(pairs, records.selectExpr(f"unique_id AS {side}"), side, how="left_anti", **splitting)
+    return pairs
+
+
 def tier_sizes(pairs: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Per tier, empty ones included: its pairs, the distinct records in them, and its share of all pairs."""
     ends = pairs.selectExpr(f"{thresholds.tier()} AS tier", "explode(array(unique_id_l, unique_id_r)) AS record")

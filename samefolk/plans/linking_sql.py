@@ -2,6 +2,7 @@
 
 from samefolk.plans.shared_sql import (
     CLEANED_RECORDS,
+    CONTACT_FIELDS,
     RECORDS,
     SAVED_MATCHES,
     fields_where,
@@ -64,11 +65,12 @@ SELECT one_id AS shop_uid, other_id AS billing_uid,
        {tier("old_probability")} AS old_tier, {tier("new_probability")} AS new_tier
 FROM rescored JOIN either_way ON one_id = unique_id_l AND other_id = unique_id_r"""
 
-_WITH_ITSELF = graded("SELECT unique_id AS unique_id_l, unique_id AS unique_id_r FROM cleaned", "cleaned", "cleaned")
+_WITH_ITSELF = graded("SELECT unique_id AS unique_id_l, unique_id AS unique_id_r FROM filled", "filled", "filled")
+_UNLESS_BLANK = ", ".join(f"if(regexp_matches({name}, '[^[:space:]]'), {name}, NULL) AS {name}" for name in CONTACT_FIELDS)
 
 UNLINKABLE_RECORDS = f"""
-WITH {CLEANED_RECORDS}
+WITH {CLEANED_RECORDS}, filled AS (SELECT * REPLACE ({_UNLESS_BLANK}) FROM cleaned)
 SELECT unique_id, platform, {fields_where("{gamma} = -1")} AS missing_fields,
        match_probability AS copy_probability, {tier()} AS copy_tier
-FROM ({scored(_WITH_ITSELF, "cleaned")}) JOIN records ON unique_id = unique_id_l
+FROM ({scored(_WITH_ITSELF, "filled")}) JOIN records ON unique_id = unique_id_l
 WHERE match_probability < 0.95"""

@@ -105,7 +105,10 @@ standard AS (
            ) AS email,
            right(digits, 10) AS phone,
            array_to_string([coalesce(short[word], word) FOR word IN address_words], ' ') AS address,
-           if(regexp_full_match(zipcode, '[0-9]{{1,4}}'), right('0000' || zipcode, 5), zipcode) AS zipcode
+           CASE WHEN regexp_full_match(zipcode, '[0-9]{{1,5}}') THEN right('0000' || zipcode, 5)
+                WHEN regexp_full_match(zipcode, '[0-9]{{1,5}}[- ]?[0-9]{{4}}')
+                THEN right('0000' || rtrim(zipcode[:-5], '- '), 5) || '-' || zipcode[-4:]
+                ELSE zipcode END AS zipcode
     FROM parts
 )
 SELECT unique_id, nullif(name, '') AS name, nullif(nullif(email, ''), 'walkin@till.example') AS email,

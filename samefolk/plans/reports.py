@@ -9,7 +9,7 @@ from samefolk.functions.sql import array, double
 from samefolk.operators import confidence, history, value
 from samefolk.operators.frames import money_as_double, summarize
 from samefolk.operators.linking import PAIR
-from samefolk.operators.matches import combine
+from samefolk.operators.matches import combine, without_records
 from samefolk.operators.platforms import Platforms
 from samefolk.operators.ranking import number_rows
 from samefolk.session import checkpoint
@@ -36,9 +36,16 @@ _SHOWN = list(value.DISPLAY_LABELS)
 def kpi_report(
     spark: SparkSession, data_dir: str, *, matches_dir: str | None = None, include_hard_cases: bool = True
 ) -> DataFrame:
-    """Report duplicates, unique customers and combined value of the auto-merged pairs; logs the most valuable."""
-    platforms = DataFolder(spark, data_dir).platforms(include_hard_cases, needs=MONEY_COLUMNS)
-    values = value.with_values(DataFolder(spark, matches_dir or data_dir).read(AUTO_MATCHES), platforms)
+    """Report duplicates, unique customers and combined value of the auto-merged pairs; logs the most valuable.
+
+    Leaving out the hard cases leaves out their records and every pair that one of them is in.
+    """
+    platforms = DataFolder(spark, data_dir).platforms(needs=MONEY_COLUMNS)
+    merged = DataFolder(spark, matches_dir or data_dir).read(AUTO_MATCHES)
+    if not include_hard_cases:
+        merged = without_records(merged, platforms.only_hard_cases().stacked())
+        platforms = platforms.without_hard_cases()
+    values = value.with_values(merged, platforms)
     best = value.most_valuable(value.matched_customers(values), REPORT_TOP)
     for row in best.select("value_rank", "name", "total_value", "shop_spent", "billing_value").collect():
         logger.info("Most valuable no. %d: %s with $%s (shop $%s, billing $%s)", *row)

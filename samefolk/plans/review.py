@@ -6,6 +6,7 @@ from samefolk.operators import review
 from samefolk.operators.calibration import calibrate
 from samefolk.operators.frames import money_as_double
 from samefolk.operators.matches import UNORDERED_PAIR
+from samefolk.session import checkpoint
 from samefolk.settings import STANDARD_SETTINGS, LinkSettings
 from samefolk.sources.inputs import MONEY_COLUMNS, DataFolder
 from samefolk.sources.outputs import OutputFolder
@@ -39,12 +40,17 @@ def apply_decisions(
 ) -> DataFrame:
     """Bring the stored status of each queued pair in line with the log of verdicts, and return the stored table.
 
-    Only pairs whose status row differs are written, so applying the same verdicts again changes nothing.
+    Only pairs whose status row differs are written, so applying the same verdicts again changes nothing. Pairs
+    that have left the queue leave the table.
     """
     queue = DataFolder(spark, matches_dir or data_dir).read(REVIEW_MATCHES)
     status = review.review_status(queue, DataFolder(spark, data_dir).read(REVIEW_DECISIONS))
     table = OutputFolder(spark, output_dir, "apply_decisions").keyed_table("review_status", *UNORDERED_PAIR)
-    table.merge(status.subtract(table.read()) if table.exists() else status)
+    if table.exists():
+        status, stored = checkpoint(status), table.read()
+        table.merge(status.subtract(stored), deletes=stored.join(status, list(UNORDERED_PAIR), "left_anti"))
+    else:
+        table.merge(status)
     return table.read()
 
 

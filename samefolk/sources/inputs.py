@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samefolk.functions.sql import text
 from samefolk.operators.comparison import Comparison
 from samefolk.operators.frames import require_columns, stack
 from samefolk.operators.model import LinkageModel
@@ -36,7 +37,8 @@ class DataFolder:
     def read(self, table: Table, needs: Sequence[str] = ()) -> DataFrame:
         """The table with its declared columns and types. ``needs`` makes optional columns required.
 
-        Raises ``FileNotFoundError`` if the table is absent, and ``ValueError`` if required columns are.
+        Raises ``FileNotFoundError`` if the table is absent, and ``ValueError`` if required columns are. Text
+        that is not of its column's type fails the job that uses the column, naming the file, column and value.
         """
         path = self._find(table)
         if path is None:
@@ -50,9 +52,12 @@ class DataFolder:
         if table.position_id and table.position_id not in sources:
             stored = with_file_position(stored, "_position")
             sources[table.position_id] = f"'{table.id_prefix}' || _position"
-        return stored.selectExpr(
-            *(f"CAST({sources.get(name, 'NULL')} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
-        )
+        texts, columns = {name for name, sql_type in stored.dtypes if sql_type == "string"}, []
+        for name, sql_type in table.columns.items():
+            is_parsed = name in texts and sql_type != "STRING"
+            value = _parsed(name, sql_type, path) if is_parsed else sources.get(name, "NULL")
+            columns.append(f"CAST({value} AS {sql_type}) AS {name}")
+        return stored.selectExpr(*columns)
 
     def read_each(self, *tables: Table, needs: Sequence[str] = ()) -> list[DataFrame]:
         """``read`` for several tables, whose files are then listed and checked at the same time."""
@@ -97,3 +102,9 @@ class DataFolder:
     def _find(self, table: Table) -> str | None:
         paths = (f"{self.path}/{table.name}.{suffix}" for suffix in ("parquet", "csv"))
         return next((path for path in paths if exists(self.spark, path)), None)
+
+
+def _parsed(column: str, sql_type: str, path: str) -> str:
+    complaint = text(f"Column {column} of {path} must be {sql_type}, but holds: ")
+    unless_blank = f"IF(trim({column}) != '', raise_error({complaint} || {column}), NULL)"
+    return f"coalesce(try_cast({column} AS {sql_type}), {unless_blank})"

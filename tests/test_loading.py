@@ -88,6 +88,7 @@ def test_the_full_run_needs_records_of_both_platforms(spark, tmp_path):
         ("phone", ["012-345-6789", "+1 (012) 345.6789", "0123456789 x12", "012 345 6789 ext. 3"], "0123456789"),
         ("address", ["1 Oak Street, Apartment 3", '1 oak st.\n"Apt" 3'], "1 oak st apt 3"),
         ("zipcode", ["01200", "1200", " 1200 "], "01200"),
+        ("zipcode", ["012003456", "12003456", "1200-3456", " 01200 3456"], "01200-3456"),
     ],
 )
 def test_the_spellings_of_a_detail_have_one_standard_form(spark, field, spellings, standard):

@@ -46,6 +46,15 @@ def test_a_customer_csv_gets_declared_types_and_ids_in_file_order(spark, tmp_pat
     ]
 
 
+def test_a_bad_number_in_a_csv_is_reported_with_its_file_and_column(spark, tmp_path):
+    header = "unique_id,zipcode,name,email,phone,address,true_customer_id,order_count,total_spent"
+    (tmp_path / "shop_customers.csv").write_text(f'{header}\nSHOP_0,,Zoe,,,,,"",$12.00\n')
+    shop = DataFolder(spark, str(tmp_path)).read(schemas.SHOP_CUSTOMERS)
+    assert rows_of(shop.select("name", "order_count")) == [("Zoe", None)]
+    with pytest.raises(Exception, match=r"Column total_spent of .*shop_customers.csv must be .*, but holds: \$12.00"):
+        shop.collect()
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="ground_truth"):
         DataFolder(spark, str(tmp_path)).read(schemas.GROUND_TRUTH)
