@@ -8,6 +8,7 @@ prefix that many words share is encoded once.
 
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from math import inf
@@ -169,6 +170,9 @@ def build_trie(words: Iterable[str]) -> TrieNode:
 class TrieCodec(Encoder):
     """Splits text into words as the vocabulary's file prescribes, and applies its merges by the trie walk."""
 
+    # The new words of a chunk share a trie, and the more they are, the more prefixes they have in common.
+    chunk_bytes = 3_000_000
+
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__(vocabulary)
         definition = json.loads(vocabulary.definition)
@@ -189,12 +193,12 @@ class TrieCodec(Encoder):
         # The entry past the last id is empty, and stands for every unknown id.
         self._bytes = pa.array([_to_bytes(spellings.get(no, "")) for no in range(max(spellings) + 2)], pa.large_binary())
 
-    def encode_segments(self, segments: list[str]) -> list[list[int]]:
+    def encode_segments(self, segments: list[str]) -> list[bytes]:
         """The ids of the segments, whose words share one trie."""
         split = [self._words_and_added_ids(segment) for segment in segments]
         encodings = self._merges.encode_words(part for parts in split for part in parts if isinstance(part, str))
         encodings |= {token: [token] for token in self._added_ids.values()}
-        return [[token for part in parts for token in encodings[part]] for parts in split]
+        return [array("I", [token for part in parts for token in encodings[part]]).tobytes() for parts in split]
 
     def decode(self, ids: TokenIds) -> pa.Array:
         """The text of each row of ids."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from samefolk.functions.draws import draw_below, draw_fraction
 from samefolk.functions.sql import double, text
 from samefolk.llm.workers import (
+    SCATTER,
     binary_array,
     distinct_values,
     flat_bytes,
@@ -39,9 +40,6 @@ _BYTE_KINDS = np.array(
 )
 _SAME_WORD_AGAIN = xxhash.xxh64_intdigest(b"same word again")
 
-# 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
-_SCATTER = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -136,10 +134,10 @@ def hashed_ngrams(texts: pa.Array, settings: QualitySettings) -> SparseRows:
     """For each text, the roots of its n-grams' shares, which make a vector of length 1, and a 1 for the bias."""
     tokens, owners = _hashed_tokens(texts)
     bias = 2**settings.hash_bits
-    cells, grams = [np.arange(len(texts)) * 2 * bias + bias], tokens * _SCATTER
+    cells, grams = [np.arange(len(texts)) * 2 * bias + bias], tokens * SCATTER
     for extra in range(settings.ngram_length):
         if extra:
-            grams = (grams[:-1] + tokens[extra:]) * _SCATTER
+            grams = (grams[:-1] + tokens[extra:]) * SCATTER
         features = (grams >> (64 - settings.hash_bits)).view(np.int64)
         cells.append((owners[extra:] * (2 * bias) + features)[owners[extra:] == owners[: len(grams)]])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)

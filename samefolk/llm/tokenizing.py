@@ -17,13 +17,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from samefolk.llm.workers import binary_array, distinct_values, flat_bytes, offsets_of, text_chunks
-
-# What a worker remembers. These bound its memory and never change the ids.
-MAX_REMEMBERED_SEGMENTS = 1_000_000
-MAX_REMEMBERED_BYTES = 64
-
-_CHUNK_BYTES = 4_000_000
+from samefolk.llm.memo import Memo
+from samefolk.llm.workers import binary_array, flat_bytes, offsets_of, text_chunks
 
 # Pieces whose triples put every kind of cut next to every kind of character.
 _PROBE_PIECES = ("a", "Zé", "ß", "7", " ", "\n", "\N{NO-BREAK SPACE}", ".", "!", "'s", "\N{COMBINING ACUTE ACCENT}", "中")
@@ -68,12 +63,15 @@ class Encoder:
     Cutting is tried on a probe text first. A tokenizer that would split it differently gets whole texts instead.
     """
 
+    # Text is worked through in chunks that fit the processor's cache.
+    chunk_bytes = 300_000
+
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = vocabulary.special_as_text
-        self._remembered: dict[bytes, bytes] = {}
+        self._ids_of = Memo(lambda segments: self.encode_segments([raw.decode(errors="replace") for raw in segments]))
         self._spellings = self._plain_spellings()
         self._is_plain = re.compile(f" ?[a{''.join(chr(code) for code in self._spellings if code > 0x20)}]+").fullmatch
         self.cuts_texts = True
@@ -88,10 +86,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> TokenIds:
         """The ids of every text; none for null."""
         values, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for run in text_chunks(texts, _CHUNK_BYTES):
+        for run in text_chunks(texts, self.chunk_bytes):
             segments, first_segments = self._cut(texts[run])
-            distinct, places = distinct_values(segments)
-            ids, bounds = flat_bytes(pa.array(self._recall(distinct.tolist()), pa.large_binary()).take(places))
+            ids, bounds = flat_bytes(self._ids_of(segments))
             values.append(ids.view(np.uint32))
             sizes.append(np.diff(bounds[first_segments]) // 4)
         return TokenIds(np.concatenate(values), offsets_of(np.concatenate(sizes)))
@@ -102,42 +99,32 @@ class Encoder:
             return [segment.translate(self._spellings)]
         return self._split(segment)
 
-    def encode_segments(self, segments: list[str]) -> list[list[int]]:
-        """The ids of segments that are not remembered."""
+    def encode_segments(self, segments: list[str]) -> list[bytes]:
+        """The ids, as 32-bit numbers, of segments that are not remembered. A plain word goes straight to the model."""
         encode, tokenize = self.tokenizer.encode, self.tokenizer.model.tokenize
-        return [
+        all_ids = (
             [token.id for token in tokenize(segment.translate(self._spellings))]
             if self.cuts_texts and self._is_plain(segment)
             else encode(segment, add_special_tokens=False).ids
             for segment in segments
-        ]
-
-    def _recall(self, segments: list[bytes]) -> list[bytes]:
-        """The ids of each segment as 32-bit numbers. What came last is forgotten first, being the rarest."""
-        remembered = self._remembered
-        found = list(map(remembered.get, segments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self.encode_segments([segments[at].decode(errors="replace") for at in missing])):
-            found[place] = array("I", ids).tobytes()
-            if len(segments[place]) <= MAX_REMEMBERED_BYTES:
-                remembered[segments[place]] = found[place]
-        if len(remembered) > MAX_REMEMBERED_SEGMENTS:
-            while len(remembered) > 0.75 * MAX_REMEMBERED_SEGMENTS:
-                remembered.popitem()
-        return found
+        )
+        return [array("I", ids).tobytes() for ids in all_ids]
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The segments of all texts, and the number of each text's first one.
 
-        A segment starts at a space or line break after something visible, and at punctuation after a to z.
+        A segment starts at a space or line break after something visible, at a to z after such a line break, and at
+        punctuation after a Latin-1 letter.
         """
         data, bounds = flat_bytes(texts)
         starts = np.zeros(len(data) + 1, bool)
         if self.cuts_texts:
             earlier, previous, current = data[:-2], data[1:-1], data[2:]
             after_visible = (previous > 0x20) & ((previous < 0x80) | ~_among(earlier, _WIDE_SPACE_BYTES))
-            after_letter = (previous | 0x20) - np.uint8(ord("a")) < 26
-            starts[2:-1] = (after_visible & _among(current, b" \n")) | (after_letter & _among(current, b"!#$%&*,.:;?"))
+            after_letter = _is_a_to_z(previous) | ((earlier == 0xC3) & ~_among(previous, "×÷".encode()))
+            spaced, punctuated = after_visible & _among(current, b" \n"), after_letter & _among(current, b"!#$%&*,.:;?")
+            starts[2:-1] = spaced | punctuated
+            starts[3:-1] |= spaced[:-1] & (current[:-1] == ord("\n")) & _is_a_to_z(current[1:])
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
         return binary_array(data, cuts), np.searchsorted(cuts, bounds)
@@ -168,6 +155,10 @@ class Encoder:
         return [word for segment in segments(probe) for word in self.words(segment)] == self._split(probe)
 
 
+def _is_a_to_z(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(ord("a")) < 26
+
+
 def _among(data: np.ndarray, wanted: bytes | tuple[int, ...]) -> np.ndarray:
     found = np.zeros(len(data), bool)
     for byte in wanted:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from samefolk.session import fresh_folder, shuffle_width
 from samefolk.sources.files import create_file, full_uri
 
+# 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
+SCATTER = np.uint64(0x9E3779B97F4A7C15)
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
