@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from samefolk.functions.sql import inline
 from samefolk.operators.frames import add_columns, stack, summarize
 from samefolk.operators.joins import lookup
-from samefolk.session import checkpoint, tasks_for
+from samefolk.session import checkpoint, counted_checkpoint, tasks_for
 
 EDGES_PER_TASK = 50_000
 
@@ -25,9 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     size = edges.count()
     links = edges.selectExpr("greatest(id_low, id_high) AS node", "least(id_low, id_high) AS other")
-    first = _stored(summarize(links.where("node != other"), "node", leader="min(other)"), size)
-    remaining = _stored(_edges_between_leaders(edges, first, size), size)
-    size = remaining.count()
+    first = checkpoint(sized_for(summarize(links.where("node != other"), "node", leader="min(other)"), size))
+    remaining, size = counted_checkpoint(sized_for(_edges_between_leaders(edges, first, size), size))
     if not size:
         return first
     later = _contract_fully(remaining, size)
@@ -46,14 +45,18 @@ def to_leaders(rows: DataFrame, leaders: DataFrame, *columns: str, leader_rows:
     return rows
 
 
+def sized_for(rows: DataFrame, edges: int) -> DataFrame:
+    """``rows`` in as few partitions as a graph of so many ``edges`` needs, so that steps get cheaper as it shrinks."""
+    return rows.coalesce(tasks_for(rows.sparkSession, edges, EDGES_PER_TASK))
+
+
 def _contract_fully(edges: DataFrame, size: int) -> DataFrame:
     steps = []
     while size:
         nodes = 2 * size
-        leaders = _stored(_random_leaders(edges, nodes, seed=len(steps)), size)
+        leaders = checkpoint(sized_for(_random_leaders(edges, nodes, seed=len(steps)), size))
         steps.append((leaders, nodes))
-        edges = _stored(_edges_between_leaders(edges, leaders, nodes), size)
-        size = edges.count()
+        edges, size = counted_checkpoint(sized_for(_edges_between_leaders(edges, leaders, nodes), size))
 
     groups, nodes = steps.pop()
     for leaders, more_nodes in reversed(steps):
@@ -80,8 +83,3 @@ def _edges_between_leaders(edges: DataFrame, leaders: DataFrame, nodes: int) ->
     ends = to_leaders(edges.select("id_low", "id_high"), leaders, "id_low", "id_high", leader_rows=nodes)
     crossing = ends.where("id_low != id_high")
     return crossing.selectExpr("least(id_low, id_high) AS id_low", "greatest(id_low, id_high) AS id_high").distinct()
-
-
-def _stored(rows: DataFrame, edges: int) -> DataFrame:
-    """A checkpoint whose partitions grow fewer as the graph shrinks."""
-    return checkpoint(rows.coalesce(tasks_for(rows.sparkSession, edges, EDGES_PER_TASK)))

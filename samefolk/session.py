@@ -60,6 +60,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A ``checkpoint`` and its number of rows, for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies those, until a loop spends all its time
+    on numbers with millions of digits. Counting the rows in the cache first puts their measured size in its place.
+    """
+    rows.persist()
+    try:
+        size = rows.count()
+        return checkpoint(rows), size
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield ``start(function, *arguments)``, which runs a call beside the caller's own work.
