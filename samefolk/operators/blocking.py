@@ -123,19 +123,37 @@ def block_join(
 
 
 def probe_join(
-    new: Sequence[DataFrame], known: Sequence[DataFrame], rules: Sequence[BlockingRule], row_id: str = "unique_id"
+    new: Sequence[DataFrame],
+    known: Sequence[DataFrame],
+    rules: Sequence[BlockingRule],
+    row_id: str = "unique_id",
+    narrowed: bool = False,
 ) -> DataFrame:
     """``block_join`` for a batch: the ``new`` records of each side with the ``known`` records of the other.
 
     Both are given as a left and a right table, and ``is_new_l`` says on which side a pair's new record is. The
-    known records are scanned, but only the blocks that the batch hits are shuffled.
+    known records are scanned, but only the blocks that the batch hits are shuffled. That step is skipped if they are
+    ``narrowed`` to those blocks already.
     """
     left, right = (
         stack(batch.selectExpr("*", "true AS is_new"), table.selectExpr("*", "false AS is_new"))
         for batch, table in zip(new, known, strict=True)
     )
     new_with_known = [rule.only_where("l.is_new = (NOT r.is_new)") for rule in rules]
-    return block_join(left, right, new_with_known, row_id=row_id, around="is_new")
+    return block_join(left, right, new_with_known, row_id=row_id, around=None if narrowed else "is_new")
+
+
+def block_entries(sides: Sequence[DataFrame], rules: Sequence[BlockingRule]) -> DataFrame:
+    """Each left and right record once for every ``block`` that it is in. The two sides' blocks are kept apart."""
+    _check_rules(*sides, rules)
+    left, right = _both_by_block(sides, _uncovered(rules))
+    entries = stack(left.selectExpr("*", "_block AS block"), right.selectExpr("*", "~_block AS block"))
+    return entries.drop("_rule", "_block")
+
+
+def partner_blocks(entries: DataFrame) -> DataFrame:
+    """The blocks of the other side in which the records of these ``block_entries`` may have partners."""
+    return entries.selectExpr("~block AS block")
 
 
 def side_by_side(left: DataFrame, right: DataFrame) -> list[str]:

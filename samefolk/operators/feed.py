@@ -4,16 +4,20 @@ A stored record remembers the event that last changed it, and a deleted one stay
 lets a late, older event be recognised and ignored.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.operators.frames import add_columns, keep_last, stack
+from samefolk.functions.sql import array
+from samefolk.operators.blocking import probe_join
+from samefolk.operators.comparison import Comparison, gamma_columns, grade
+from samefolk.operators.frames import keep_last, summarize
 from samefolk.operators.joins import lookup
-from samefolk.operators.linking import PAIR, link_batch
+from samefolk.operators.linking import PAIR, busy_records_split
 from samefolk.operators.model import LinkageModel
 from samefolk.operators.platforms import CONTACT_FIELDS, Platforms, clear_fillers
-from samefolk.operators.scoring import with_term_frequencies
-from samefolk.session import checkpoint
+from samefolk.operators.scoring import in_tiers, score
 from samefolk.settings import LinkSettings, Thresholds
 
 RECORD_DETAILS = (*CONTACT_FIELDS, "amount")
@@ -53,26 +57,49 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return changes.alias("change").join(stored.where("event_id IS NOT NULL").alias("stored"), superseded, "left_anti")
 
 
-def relink(
-    records: DataFrame, touched_ids: DataFrame, model: LinkageModel, settings: LinkSettings, thresholds: Thresholds
-) -> DataFrame:
-    """The matches that a full linkage of the stored records would give for pairs with a touched record.
+def linkable(records: DataFrame, settings: LinkSettings) -> DataFrame:
+    """The stored records that remain, with the details that are compared and whether an event has ``touched`` them."""
+    columns = ("unique_id", "source_platform", "event_id IS NOT NULL AS touched", *CONTACT_FIELDS)
+    return clear_fillers(records.where("NOT deleted").selectExpr(*columns), settings.filler_values)
+
+
+def term_counts(records: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
+    """The ``holders`` of each ``term`` that frequencies need: '<column>:<value>', and '<column>' for any value."""
+    columns = [comparison.column for comparison in comparisons if comparison.term_frequency]
+    terms = array(term for name in columns for term in (f"'{name}:' || {name}", f"nvl2({name}, '{name}', NULL)"))
+    listed = records.selectExpr(f"explode(CAST({terms} AS ARRAY<STRING>)) AS term")
+    return summarize(listed.where("term IS NOT NULL"), "term", holders="count(*)")
+
+
+def levels_schema(comparisons: Sequence[Comparison]) -> str:
+    """The columns of ``levels_around``."""
+    texts = [*PAIR, "touched", *(f"term_{c.column}" for c in comparisons if c.term_frequency)]
+    return ", ".join([*(f"{name} STRING" for name in texts), *(f"{name} INT" for name in gamma_columns(comparisons))])
 
-    Pairs of two untouched records are never formed. ``touched`` says which side changed.
+
+def levels_around(new: DataFrame, nearby: DataFrame, settings: LinkSettings) -> DataFrame:
+    """The candidate pairs of a ``new`` record and one of the ``linkable`` records ``nearby``, ready to be scored.
+
+    Each comes with the side that is ``touched``, the terms that both records share, and its agreement levels.
     """
-    remaining = records.where("NOT deleted").select("unique_id", "source_platform", *CONTACT_FIELDS)
-    marked = lookup(remaining, touched_ids.selectExpr("unique_id", "true AS touched"), "unique_id")
-    current = checkpoint(clear_fillers(marked, settings.filler_values))
-    touched = checkpoint(with_term_frequencies(current.where("touched"), current, settings.comparisons))
-
-    # A pair of two touched records is found from its shop record, and must not be found again from the other.
-    shop, billing = Platforms.split(current)
-    known = Platforms(shop.where("touched IS NULL"), billing)
-    matches = link_batch(Platforms.split(touched), known, model, settings, thresholds)
-    side = "CASE WHEN touched_l AND touched_r THEN 'both' WHEN touched_l THEN 'shop' ELSE 'billing' END"
-    return add_columns(matches, touched=side)
-
-
-def links_touching(links: DataFrame, touched_ids: DataFrame) -> DataFrame:
-    """The ids of the links with a touched record on either side; a link with two comes twice."""
-    return stack(*(lookup(links.select(*PAIR), touched_ids.toDF(side), side, how="left_semi") for side in PAIR))
+    pairs = probe_join(Platforms.split(new), Platforms.split(nearby), settings.blocking_rules, narrowed=True)
+    shared_terms = (
+        f"IF({c.gamma} = {c.top_level}, '{c.column}:' || {c.column}_l, NULL) AS term_{c.column}"
+        for c in settings.comparisons
+        if c.term_frequency
+    )
+    side = "CASE WHEN touched_l AND touched_r THEN 'both' WHEN touched_l THEN 'shop' ELSE 'billing' END AS touched"
+    columns = (*PAIR, side, *shared_terms, *gamma_columns(settings.comparisons))
+    return grade(pairs, settings.comparisons).selectExpr(*columns).distinct()
+
+
+def matches_among(
+    levels: DataFrame, terms: DataFrame, model: LinkageModel, comparisons: Sequence[Comparison], thresholds: Thresholds
+) -> DataFrame:
+    """The pairs from ``levels_around`` that reach a tier under the given ``term_counts``."""
+    splitting = busy_records_split(levels)
+    for column in (comparison.column for comparison in comparisons if comparison.term_frequency):
+        filled = summarize(terms.where(f"term = '{column}'"), holders="nullif(max(holders), 0)").scalar()
+        counted = lookup(levels, terms.withColumnRenamed("term", f"term_{column}"), f"term_{column}", **splitting)
+        levels = counted.withColumn(f"tf_{column}_r", F.col("holders") / filled).drop("holders")
+    return in_tiers(score(levels, model, comparisons), thresholds)

@@ -76,6 +76,12 @@ def narrow_to(batch: DataFrame, keys: Sequence[str], *tables: DataFrame) -> list
     return [table.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi") for table in tables]
 
 
+def having_keys(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``table`` whose keys occur in the ``batch``. A small batch is broadcast to them."""
+    wanted = batch.select(*keys).distinct()
+    return lookup(table, wanted, *keys, how="left_semi", spread_by=", ".join(table.columns), table_rows=batch.count())
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

@@ -54,9 +54,9 @@ def link_batch(
 ) -> DataFrame:
     """``link`` for the pairs of a ``new`` record with a ``known`` record of the other platform.
 
-    Either the new or the known records must come ``with_term_frequencies``.
+    The known records are those in the blocks of the new ones. Either kind must come ``with_term_frequencies``.
     """
-    candidates = probe_join(new, known, settings.blocking_rules, row_id)
+    candidates = probe_join(new, known, settings.blocking_rules, row_id, narrowed=True)
     candidates = _frequencies_of_either_side(candidates, settings.comparisons)
     return predict(candidates, model, settings.comparisons, thresholds)
 

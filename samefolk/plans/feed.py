@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samefolk.incremental.linkage import StoredLinkage
 from samefolk.operators import feed
 from samefolk.operators.frames import money_as_double
-from samefolk.operators.linking import PAIR, link
-from samefolk.session import background, checkpoint
 from samefolk.settings import STANDARD_SETTINGS, STANDARD_THRESHOLDS, LinkSettings, Thresholds
 from samefolk.sources.inputs import MONEY_COLUMNS, DataFolder
 from samefolk.sources.outputs import OutputFolder
 from samefolk.sources.schemas import CUSTOMER_FEED
 
-_LINK_COLUMNS = [*PAIR, "match_probability", "tier"]
+_STORED_COLUMNS = ("source_platform", *MONEY_COLUMNS)
 
 
 def merge_customer_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,9 +18,13 @@ def merge_customer_feed(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Events may come twice, late or in any order, also across runs: only a record's latest event counts.
     """
-    records = _merge_feed(DataFolder(spark, data_dir), OutputFolder(spark, output_dir, "merge_customer_feed"))
-    remaining = records.where("NOT deleted").select("unique_id", "source_platform", *feed.RECORD_DETAILS, "changed_at")
-    return money_as_double(remaining)
+    data = DataFolder(spark, data_dir)
+    table = OutputFolder(spark, output_dir, "merge_customer_feed").keyed_table("records", "unique_id")
+    if not table.exists():
+        table.merge(feed.initial_records(data.platforms(needs=_STORED_COLUMNS)))
+    table.merge(feed.newer_than_stored(feed.latest_changes(data.read(CUSTOMER_FEED)), table.read()))
+    remaining = table.read().where("NOT deleted")
+    return money_as_double(remaining.select("unique_id", "source_platform", *feed.RECORD_DETAILS, "changed_at"))
 
 
 def incremental_relink(
@@ -33,28 +36,14 @@ def incremental_relink(
     settings: LinkSettings = STANDARD_SETTINGS,
     thresholds: Thresholds = STANDARD_THRESHOLDS,
 ) -> DataFrame:
-    """Merge the feed, link only the records it touches, and replace their stored links. Returns the new links.
+    """Merge the feed's new events, link only the records they change, and replace the stored links of those.
 
-    What counts as touched follows from the feed, not from what the merge changed, so a run that stopped between
-    the two steps is completed by the next.
+    Returns the links of all records that the feed has touched so far. Events that an earlier run has taken in may be
+    removed from the feed. Keep the ``settings`` for the life of an output folder.
     """
     model = DataFolder(spark, model_dir or data_dir).model(settings.comparisons)
-    data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output_dir, "incremental_relink")
-    links = folder.keyed_table("links", *PAIR)
-    with background(spark) as start:
-        if not links.exists():
-            start(lambda: links.merge(link(data.platforms(), model, settings, thresholds).select(_LINK_COLUMNS)))
-        records = start(_merge_feed, data, folder)
-        touched_ids = checkpoint(data.read(CUSTOMER_FEED).select("unique_id").distinct())
-        fresh = feed.relink(records.result(), touched_ids, model, settings, thresholds)
-        fresh = checkpoint(fresh.select(*_LINK_COLUMNS, "touched"))
-    links.merge(fresh.select(_LINK_COLUMNS), deletes=feed.links_touching(links.read(), touched_ids))
-    return fresh
-
-
-def _merge_feed(data: DataFolder, folder: OutputFolder) -> DataFrame:
-    table = folder.keyed_table("records", "unique_id")
-    if not table.exists():
-        table.merge(feed.initial_records(data.platforms(needs=("source_platform", *MONEY_COLUMNS))))
-    table.merge(feed.newer_than_stored(feed.latest_changes(data.read(CUSTOMER_FEED)), table.read()))
-    return table.read()
+    data = DataFolder(spark, data_dir)
+    linkage = StoredLinkage(OutputFolder(spark, output_dir, "incremental_relink"), model, settings, thresholds)
+    linkage.start_from(data.platforms(needs=_STORED_COLUMNS))
+    linkage.take_in(data.read(CUSTOMER_FEED))
+    return linkage.touched_links()

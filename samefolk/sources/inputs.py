@@ -65,6 +65,12 @@ class DataFolder:
             reading = [start(self.read, table, needs) for table in tables]
         return [table.result() for table in reading]
 
+    def stamp(self, *tables: Table) -> int | None:
+        """A number that changes whenever a file of these tables is added, removed or rewritten. No file is read."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self._find(table) for table in tables])
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files as a stream, in order of arrival."""
         if not exists(self.spark, f"{self.path}/{table.name}.parquet"):

@@ -1,16 +1,25 @@
 """Upserts and deletes on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.operators.frames import ddl, keep_last, literal_rows, stack
-from samefolk.sources.files import list_names
+from samefolk.operators.joins import having_keys
+from samefolk.sources.files import create_text_file, list_names
 from samefolk.sources.versions import complete_versions, new_version
 
 # The snapshot is written anew once the changes to it have reached this share of its rows.
 REWRITE_SHARE = 0.1
 
+# A snapshot that is searched is parted into buckets of about this many rows, and into no more than this many.
+ROWS_PER_BUCKET = 500_000
+MAX_BUCKETS = 65_536
+
+_BUCKET = "key_bucket"
+_BUCKET_COUNT = "_BUCKETS-"
+
 
 class KeyedTable:
     """A table with one row per key, stored as a snapshot and the change sets written after it.
@@ -20,16 +29,26 @@ class KeyedTable:
     After ``max_change_sets`` merges, the change sets are folded into one or, once large, into a new snapshot.
 
     With a declared ``schema``, the table can be read, as empty, before anything has been stored.
+
+    With ``found_by``, snapshots are stored in folders by a hash of those columns, so that ``rows_for`` a small batch
+    reads a few folders only. The columns must be among the keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, max_change_sets: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        max_change_sets: int = 32,
+        found_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = schema
         self.max_change_sets = max_change_sets
+        self.found_by = list(found_by)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -43,12 +62,16 @@ class KeyedTable:
                 raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
             return literal_rows(self.spark, [], self.schema)
         *change_sets, snapshot_path = parts
-        snapshot = self._snapshot(snapshot_path)
-        if not change_sets:
-            return snapshot
-        changes = self._changes(change_sets)
-        unchanged = snapshot.join(changes, self.keys, "left_anti")
-        return stack(unchanged, self._latest(changes).where("_present")).select(snapshot.columns)
+        return self._with_changes(self._snapshot(snapshot_path), change_sets)
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows whose ``found_by`` columns occur in the ``batch``. Something must have been stored."""
+        *change_sets, snapshot_path = self._live_parts()
+        [marker] = list_names(self.spark, snapshot_path, f"{_BUCKET_COUNT}*")
+        buckets = batch.selectExpr(self._bucket(int(marker.removeprefix(_BUCKET_COUNT)))).distinct().collect()
+        names = {f"{_BUCKET}={bucket}" for (bucket,) in buckets}
+        hit = self._snapshot(snapshot_path, names.intersection(list_names(self.spark, snapshot_path, "*")))
+        return having_keys(self._with_changes(hit, change_sets), batch, *self.found_by)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """In one step, remove the keys in ``deletes``, then insert or replace ``upserts`` (one row per key)."""
@@ -72,9 +95,19 @@ class KeyedTable:
         else:
             self._write("snapshot", self.read())
 
-    def _snapshot(self, path: str) -> DataFrame:
-        self.schema = self.schema or ddl(self.spark.read.parquet(path))
-        return self.spark.read.schema(self.schema).parquet(path)
+    def _with_changes(self, snapshot: DataFrame, change_sets: Sequence[str]) -> DataFrame:
+        if not change_sets:
+            return snapshot
+        changes = self._changes(change_sets)
+        unchanged = snapshot.join(changes, self.keys, "left_anti")
+        return stack(unchanged, self._latest(changes).where("_present")).select(snapshot.columns)
+
+    def _snapshot(self, path: str, folders: Iterable[str] = ("",)) -> DataFrame:
+        self.schema = self.schema or ddl(self.spark.read.parquet(path).drop(_BUCKET))
+        return self.spark.read.schema(self.schema).parquet(*(f"{path}/{name}" for name in folders)).drop(_BUCKET)
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64('bucket', {', '.join(self.found_by)}), {buckets}) AS {_BUCKET}"
 
     def _changes(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, _present BOOLEAN").parquet(*paths)
@@ -85,7 +118,20 @@ class KeyedTable:
 
     def _write(self, kind: str, rows: DataFrame) -> None:
         with new_version(self.spark, self.path) as version:
-            rows.write.parquet(f"{version}/{kind}")
+            if kind == "snapshot" and self.found_by:
+                self._write_buckets(rows, f"{version}/{kind}")
+            else:
+                rows.write.parquet(f"{version}/{kind}")
+
+    def _write_buckets(self, rows: DataFrame, path: str) -> None:
+        buckets = min(ceil(rows.count() / ROWS_PER_BUCKET), MAX_BUCKETS)
+        if buckets:
+            placed = rows.selectExpr("*", self._bucket(buckets)).hint("rebalance", _BUCKET)
+            placed.write.parquet(path, partitionBy=_BUCKET)
+        else:
+            # A partitioned write of no rows would leave no file to tell the schema.
+            rows.write.parquet(path)
+        create_text_file(self.spark, f"{path}/{_BUCKET_COUNT}{max(buckets, 1)}", "")
 
     def _live_parts(self) -> list[str]:
         """The paths of the change sets that apply to the newest snapshot, followed by that snapshot's.

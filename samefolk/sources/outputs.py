@@ -1,7 +1,8 @@
 """Where jobs put their results."""
 
+import hashlib
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from samefolk.operators.frames import ddl
 from samefolk.operators.platforms import Platforms
 from samefolk.session import background, fresh_folder
 from samefolk.settings import AUTO_MERGE, NEEDS_REVIEW
@@ -90,6 +92,17 @@ class OutputFolder:
             yield RunOutput(self.spark, path, start)
         logger.info("Published %s", path)
 
-    def keyed_table(self, name: str, *keys: str, schema: str | None = None) -> KeyedTable:
+    def keyed_table(self, name: str, *keys: str, schema: str | None = None, found_by: Sequence[str] = ()) -> KeyedTable:
         """A table that is updated from run to run rather than replaced."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys, schema)
+        return KeyedTable(self.spark, f"{self.path}/{name}", keys, schema, found_by=found_by)
+
+    def index(self, name: str, rows: DataFrame, *found_by: str, stamp: object) -> Callable[[DataFrame], DataFrame]:
+        """A function from a batch to those of the ``rows`` that it has keys for, which reads few of the others.
+
+        The rows are stored once, and again only when the ``stamp`` of what they are made from has changed.
+        """
+        version = hashlib.sha256(repr(stamp).encode()).hexdigest()[:16]
+        table = self.keyed_table(f"{name}-{version}", *found_by, schema=ddl(rows), found_by=found_by)
+        if not table.exists():
+            table.merge(rows)
+        return table.rows_for

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.operators.frames import ddl
-from samefolk.operators.joins import narrow_to
+from samefolk.operators.linking import PAIR
 from samefolk.operators.matches import UNORDERED_PAIR, unordered
 from samefolk.operators.review import approved_links, daily_throughput, latest_verdicts
 from samefolk.session import checkpoint
@@ -22,14 +22,16 @@ def stream_accepted_links(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the set of approved links current as verdicts arrive, withdrawing those that are overturned."""
-    queue = unordered(DataFolder(spark, matches_dir or data_dir).read(REVIEW_MATCHES))
+    saved = DataFolder(spark, matches_dir or data_dir)
+    queue = unordered(saved.read(REVIEW_MATCHES).select(*PAIR, "match_probability"))
     verdicts = latest_verdicts(DataFolder(spark, data_dir).stream(REVIEW_DECISIONS, pace.files_per_batch))
     folder = OutputFolder(spark, output_dir, "stream_accepted_links")
     table = folder.keyed_table("accepted_links", *UNORDERED_PAIR, schema=ddl(verdicts.drop("decision")))
+    queued = folder.index("queue", queue, *UNORDERED_PAIR, stamp=saved.stamp(REVIEW_MATCHES))
 
     def apply_batch(changed: DataFrame, _: int) -> None:
         changed = checkpoint(changed)
-        approved = approved_links(changed, *narrow_to(changed, UNORDERED_PAIR, queue))
+        approved = approved_links(changed, queued(changed))
         table.merge(approved.drop("decision"), deletes=changed.where("decision IS DISTINCT FROM 'accept'"))
 
     run_stream(verdicts, "update", apply_batch, folder, pace)

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.operators.frames import money_as_double, stack, summarize
-from samefolk.operators.joins import narrow_to
 from samefolk.operators.platforms import Platforms
 from samefolk.operators.value import VALUE_TOTALS, with_values
 from samefolk.sources.inputs import MONEY_COLUMNS, DataFolder
 from samefolk.sources.outputs import OutputFolder
-from samefolk.sources.schemas import AUTO_MATCHES
+from samefolk.sources.schemas import AUTO_MATCHES, CUSTOMER_TABLES
 from samefolk.streaming.runner import CATCH_UP, Pace, run_stream
 
 _TOTAL_TYPES = {
@@ -34,14 +33,16 @@ def stream_hidden_value(
     The table ``running_totals`` gets one row per micro-batch: the row of the batch before plus this batch's
     matches. A replayed batch computes the same row again, so no match counts twice.
     """
-    platforms = DataFolder(spark, data_dir).platforms(needs=MONEY_COLUMNS)
-    folder = OutputFolder(spark, output_dir, "stream_hidden_value")
+    data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output_dir, "stream_hidden_value")
+    records = data.platforms(needs=MONEY_COLUMNS).stacked()
+    money = records.selectExpr("unique_id", "platform AS source_platform", *MONEY_COLUMNS)
+    money_of = folder.index("money", money, "unique_id", stamp=data.stamp(*CUSTOMER_TABLES))
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in {"batch_id": "BIGINT", **_TOTAL_TYPES}.items())
     table = folder.keyed_table("running_totals", "batch_id", schema=schema)
 
     def add_batch(matches: DataFrame, batch_id: int) -> None:
         ids = matches.selectExpr("explode(array(unique_id_l, unique_id_r)) AS unique_id")
-        involved = Platforms(*narrow_to(ids, ["unique_id"], *platforms))
+        involved = Platforms.split(money_of(ids))
         added = summarize(with_values(matches, involved), **VALUE_TOTALS)
         before = table.read().where(f"batch_id = {batch_id - 1}")
         table.merge(_add_up(stack(added, before)).selectExpr(f"bigint({batch_id}) AS batch_id", "*"))

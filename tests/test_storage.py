@@ -5,14 +5,14 @@ from decimal import Decimal
 import pytest
 
 from samefolk.operators.frames import literal_rows
-from samefolk.session import background, checkpoint, configured, shared_folder
+from samefolk.session import background, checkpoint, configured, counted_checkpoint, shared_folder
 from samefolk.sources import schemas
 from samefolk.sources.formats import read_csv, read_lines, write_csv
 from samefolk.sources.inputs import DataFolder
 from samefolk.sources.keyed_table import KeyedTable
 from samefolk.sources.outputs import OutputFolder
 from samefolk.sources.versions import current_version
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 
 # Made up for the tests: texts that CSV writers and readers tend to damage.
 AWKWARD_TEXTS = [None, "", " ", " padded ", "a,b", '"', 'say "hi"', "back\\", '\\"', "two\nlines", "two\r\nlines", "\r"]
@@ -133,6 +133,19 @@ def test_a_few_changes_never_rewrite_a_large_keyed_table(spark, tmp_path):
     assert len(list(tmp_path.glob("*/snapshot"))) == 1 and len(list(tmp_path.glob("*/since-*"))) == 2
 
 
+def test_an_index_is_stored_again_only_when_its_files_change(spark, tmp_path, output_dir):
+    def find(*labels: str) -> list[tuple]:
+        data, wanted = DataFolder(spark, str(tmp_path)), literal_rows(spark, zip(labels), "true_customer_id STRING")
+        rows, stamp = data.read(schemas.GROUND_TRUTH).select(wanted.columns), data.stamp(schemas.GROUND_TRUTH)
+        return rows_of(OutputFolder(spark, output_dir, "job").index("truth", rows, *rows.columns, stamp=stamp)(wanted))
+
+    write_tables(tmp_path, ground_truth=[])
+    assert find("a") == []
+    write_tables(tmp_path, ground_truth=[{"true_customer_id": label} for label in "aab"])
+    assert find("a", "a", "c") == [("a",), ("a",)] and find() == []
+    assert len(list(tmp_path.glob("output/job/truth-*/v*"))) == 2
+
+
 def test_a_merge_that_fails_midway_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.merge(spark.range(4).selectExpr("id", "'old' AS value"))
@@ -146,3 +159,11 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark) == named and OutputFolder(spark, None, "job").path.startswith(named)
     assert checkpoint(spark.range(3)).count() == 3 and named in spark.sparkContext.getCheckpointDir()
+
+
+def test_the_size_estimate_of_a_loop_does_not_grow(spark, capsys):
+    rows = spark.range(100)
+    for _ in range(3):
+        rows, size = counted_checkpoint(rows.join(rows.selectExpr("id AS id"), "id"))
+    rows.explain("cost")
+    assert size == 100 and " B, rowCount=100)" in capsys.readouterr().out
