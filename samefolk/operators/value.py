@@ -96,9 +96,14 @@ def headline_figures(values: DataFrame, platforms: Platforms) -> DataFrame:
     )
 
 
+def place_in_files(customers: DataFrame) -> list[str]:
+    """The columns that tell which row of the match files a customer comes from."""
+    return [name for name in ("source_file", "row_id") if name in customers.columns]
+
+
 def by_value(customers: DataFrame) -> list[Column | str]:
     """The sort order 'most valuable first'. Ties keep the order of the match files."""
-    return [F.desc("total_value"), *(name for name in ("source_file", "row_id") if name in customers.columns)]
+    return [F.desc("total_value"), *place_in_files(customers)]
 
 
 def most_valuable(customers: DataFrame, count: int) -> DataFrame:
@@ -108,11 +113,15 @@ def most_valuable(customers: DataFrame, count: int) -> DataFrame:
     return best.withColumn("value_rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def search(customers: DataFrame, pattern: str, literal: bool = False) -> DataFrame:
-    """The customers whose name or email contains the regular expression, or the ``literal`` text, in any case."""
+def search(customers: DataFrame, pattern: str, literal: bool = False, unicode_case: bool = False) -> DataFrame:
+    """The customers whose name or email contains the regular expression, or the ``literal`` text.
+
+    The case of A to Z does not matter, nor with ``unicode_case`` that of any other letter.
+    """
     if literal:
         pattern = r"\Q" + pattern.replace(r"\E", r"\E\\E\Q") + r"\E"
-    return customers.where(F.col("name").rlike(f"(?i){pattern}") | F.col("email").rlike(f"(?i){pattern}"))
+    pattern = ("(?iu)" if unicode_case else "(?i)") + pattern
+    return customers.where(F.col("name").rlike(pattern) | F.col("email").rlike(pattern))
 
 
 def revenue_split(customers: DataFrame) -> DataFrame:

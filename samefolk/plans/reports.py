@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.sql import array, double
 from samefolk.operators import confidence, history, value
-from samefolk.operators.frames import money_as_double, summarize
+from samefolk.operators.frames import money_as_double, stack, summarize
 from samefolk.operators.linking import PAIR
 from samefolk.operators.matches import combine, without_records
 from samefolk.operators.platforms import Platforms
@@ -127,22 +127,33 @@ def top_customers(
     output_dir: str | None = None,
     *,
     matches_dir: str | None = None,
+    threshold: float | None = None,
+    customer_type: str = "all",
     count: int = DASHBOARD_TOP,
 ) -> DataFrame:
-    """List and export the most valuable cross-platform customers."""
-    best = value.most_valuable(_merged_customers(spark, data_dir, matches_dir), count)
-    best = checkpoint(best.select("value_rank", "row_id", *_SHOWN))
+    """List and export the most valuable cross-platform customers.
+
+    They are the auto-merged pairs or, with a ``threshold``, the pairs of both match files that reach it.
+    """
+    customers = _listed_customers(spark, data_dir, matches_dir, threshold, customer_type)
+    best = checkpoint(value.most_valuable(customers, count).select("value_rank", *customers.columns))
     return _export(best, OutputFolder(spark, output_dir, "top_customers"))
 
 
 def all_customers_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, matches_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    matches_dir: str | None = None,
+    threshold: float | None = None,
+    customer_type: str = "all",
 ) -> DataFrame:
-    """Rank and export every cross-platform customer by combined value."""
-    customers = _merged_customers(spark, data_dir, matches_dir).select("row_id", *_SHOWN)
+    """Rank and export every cross-platform customer by combined value, filtered as in ``top_customers``."""
+    customers = _listed_customers(spark, data_dir, matches_dir, threshold, customer_type)
     ranked = number_rows(customers, value.by_value(customers), "value_rank", start=1).rows
     folder = OutputFolder(spark, output_dir, "all_customers_export")
-    return _export(ranked.select("row_id", "value_rank", *_SHOWN), folder)
+    return _export(ranked.select(*value.place_in_files(customers), "value_rank", *_SHOWN), folder)
 
 
 def search_customers(
@@ -151,11 +162,18 @@ def search_customers(
     output_dir: str | None = None,
     *,
     matches_dir: str | None = None,
+    threshold: float | None = None,
+    customer_type: str = "all",
     pattern: str = "n [dt]|[+]shop@",
     literal: bool = False,
+    unicode_case: bool = False,
 ) -> DataFrame:
-    """Find and export the customers whose name or email contains a regular expression, or ``literal`` text."""
-    hits = value.search(_merged_customers(spark, data_dir, matches_dir), pattern, literal).select("row_id", *_SHOWN)
+    """Find and export the customers whose name or email contains a regular expression, or ``literal`` text.
+
+    Case is ignored for A to Z, and with ``unicode_case`` for all letters. Filters are as in ``top_customers``.
+    """
+    customers = _listed_customers(spark, data_dir, matches_dir, threshold, customer_type)
+    hits = value.search(customers, pattern, literal, unicode_case)
     return _export(checkpoint(hits.orderBy(value.by_value(hits))), OutputFolder(spark, output_dir, "search_customers"))
 
 
@@ -165,15 +183,51 @@ def bin_drilldown(
     output_dir: str | None = None,
     *,
     matches_dir: str | None = None,
+    threshold: float | None = None,
+    customer_type: str = "all",
     value_range: str = "$2K-3K",
 ) -> DataFrame:
-    """Rank and export the customers behind one bar of the value distribution."""
-    customers = value.in_value_range(_merged_customers(spark, data_dir, matches_dir), value_range)
-    ranked, total = number_rows(customers.select("row_id", *_SHOWN), value.by_value(customers), "bin_rank", start=1)
-    listing = ranked.selectExpr("row_id", "bin_rank", f"bigint({total}) AS bin_customers", *_SHOWN)
+    """Rank and export the customers behind one bar of the value distribution, filtered as in ``top_customers``."""
+    customers = _listed_customers(spark, data_dir, matches_dir, threshold, customer_type)
+    ranked, total = number_rows(value.in_value_range(customers, value_range), value.by_value(customers), "bin_rank", 1)
+    listing = ranked.selectExpr(*value.place_in_files(customers), "bin_rank", f"{total}L AS bin_customers", *_SHOWN)
     return _export(listing, OutputFolder(spark, output_dir, "bin_drilldown"))
 
 
+def dashboard_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    matches_dir: str | None = None,
+    threshold: float = 0.85,
+    customer_type: str = "billing_primary",
+    pattern: str = "[ÄéÍØÜÑ]|[+]DEAL",
+    value_range: str = "$3K-5K",
+) -> DataFrame:
+    """Export the dashboard's four lists under its filters: all customers, the top ten, search hits, and one range.
+
+    The search ignores the case of all letters. Each list is its own CSV, and the four are published together.
+    """
+    _, values = _values_of_both_files(spark, data_dir, matches_dir, threshold)
+    customers = value.matched_customers(values, customer_type).select(*PAIR, *value.place_in_files(values), *_SHOWN)
+    everyone = number_rows(customers, value.by_value(customers), "list_rank", start=1)
+    by_rank = everyone.rows.withColumnRenamed("list_rank", "value_rank")
+    lists = {
+        "all": everyone,
+        "top": (everyone.rows.where(f"list_rank <= {DASHBOARD_TOP}"), min(everyone.total, DASHBOARD_TOP)),
+        "search": number_rows(value.search(by_rank, pattern, unicode_case=True), ["value_rank"], "list_rank", start=1),
+        "range": number_rows(value.in_value_range(by_rank, value_range), ["value_rank"], "list_rank", start=1),
+    }
+    listings = []
+    with OutputFolder(spark, output_dir, "dashboard_downloads").publish() as output:
+        for name, (rows, size) in lists.items():
+            output.csv(name, _with_headings(rows))
+            columns = (f"'{name}' AS list_name", *PAIR, "list_rank", f"{size}L AS list_size", *_SHOWN)
+            listings.append(rows.selectExpr(*columns))
+    return money_as_double(stack(*listings))
+
+
 def filtered_customer_view(
     spark: SparkSession,
     data_dir: str,
@@ -213,10 +267,23 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str, *, matches_dir: s
     )
 
 
-def _merged_customers(spark: SparkSession, data_dir: str, matches_dir: str | None) -> DataFrame:
+def _merged_customers(
+    spark: SparkSession, data_dir: str, matches_dir: str | None, customer_type: str = "all"
+) -> DataFrame:
     platforms = DataFolder(spark, data_dir).platforms(needs=MONEY_COLUMNS)
     merged = DataFolder(spark, matches_dir or data_dir).read(AUTO_MATCHES)
-    return value.matched_customers(value.with_values(merged, platforms))
+    return value.matched_customers(value.with_values(merged, platforms), customer_type)
+
+
+def _listed_customers(
+    spark: SparkSession, data_dir: str, matches_dir: str | None, threshold: float | None, customer_type: str
+) -> DataFrame:
+    if threshold is None:
+        customers = _merged_customers(spark, data_dir, matches_dir, customer_type)
+    else:
+        _, values = _values_of_both_files(spark, data_dir, matches_dir, threshold)
+        customers = value.matched_customers(values, customer_type)
+    return customers.select(*value.place_in_files(customers), *_SHOWN)
 
 
 def _values_of_both_files(
@@ -229,5 +296,9 @@ def _values_of_both_files(
 
 def _export(sorted_customers: DataFrame, folder: OutputFolder) -> DataFrame:
     with folder.publish() as output:
-        output.csv("customers", sorted_customers.select(_SHOWN).toDF(*value.DISPLAY_LABELS.values()))
+        output.csv("customers", _with_headings(sorted_customers))
     return money_as_double(sorted_customers)
+
+
+def _with_headings(customers: DataFrame) -> DataFrame:
+    return customers.select(_SHOWN).toDF(*value.DISPLAY_LABELS.values())

@@ -106,6 +106,17 @@ FILTERED_CUSTOMER_VIEW = f"""
 WITH {SAVED_MATCHES}, {_values_of("combined WHERE match_probability >= 0.85")}
 SELECT unique_id_l, unique_id_r, {_SHOWN} FROM valued WHERE billed > spent"""
 
+DASHBOARD_DOWNLOADS = f"""
+WITH {SAVED_MATCHES}, {_values_of("combined WHERE match_probability >= 0.85")},
+ranked AS (
+    SELECT *, row_number() OVER (ORDER BY total DESC, source_file, row_id) AS place FROM valued WHERE billed > spent
+),
+SELECT list_name, unique_id_l, unique_id_r, row_number() OVER (PARTITION BY list_name ORDER BY place) AS list_rank,
+       count(*) OVER (PARTITION BY list_name) AS list_size, {_SHOWN}
+FROM (SELECT *, unnest(['all', 'top', 'search', 'range']) AS list_name, '(?i)[ÄéÍØÜÑ]|[+]DEAL' AS wanted FROM ranked)
+WHERE CASE list_name WHEN 'all' THEN true WHEN 'top' THEN place <= 10 WHEN 'range' THEN total > 3000 AND total <= 5000
+                     ELSE regexp_matches(shown_name, wanted) OR regexp_matches(email_l, wanted) END"""
+
 PRIMARY_PLATFORM_SPLIT = f"""
 WITH {AUTO_VALUES}
 SELECT customer_type, count(total) AS customers, coalesce(sum(spent), 0)::DOUBLE AS shop_total,
