@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefolk.operators import confidence, matches
+from samefolk.operators.assignment import one_to_one
 from samefolk.operators.linking import PAIR
 from samefolk.session import checkpoint
 from samefolk.settings import STANDARD_THRESHOLDS, Thresholds
@@ -45,6 +46,15 @@ def mutual_best_matches(
     return links.withColumnsRenamed({"unique_id_l": "shop_uid", "unique_id_r": "billing_uid"})
 
 
+def one_to_one_links(
+    spark: SparkSession, data_dir: str, *, matches_dir: str | None = None, thresholds: Thresholds = STANDARD_THRESHOLDS
+) -> DataFrame:
+    """Assign records one to one, best score first, so that a record whose best partner is taken gets its next best."""
+    saved = matches.best_scores(DataFolder(spark, matches_dir or data_dir).match_files().where(thresholds.keeps()))
+    links = one_to_one(matches.across_platforms(saved, DataFolder(spark, data_dir).platforms()))
+    return links.toDF("shop_uid", "billing_uid", "match_probability", "shop_choice", "billing_choice")
+
+
 def confidence_histogram(
     spark: SparkSession, data_dir: str, *, threshold: float = STANDARD_THRESHOLDS.auto_merge
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.operators import hard_cases, validation
+from samefolk.operators.blocking import block_join
+from samefolk.operators.comparators import comparator_quality
 from samefolk.operators.matches import combine
 from samefolk.operators.platforms import Platforms
 from samefolk.session import checkpoint
@@ -39,6 +41,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str, *, matches_dir: str | No
     return validation.accuracy_by_threshold(validation.with_labels(combine(match_files), platforms), platforms)
 
 
+def comparator_tradeoff(spark: SparkSession, data_dir: str, *, settings: LinkSettings = STANDARD_SETTINGS) -> DataFrame:
+    """Measure per field whether edit distance or Jaro-Winkler tells true candidates from false better, and where."""
+    platforms = DataFolder(spark, data_dir).platforms().without_fillers(settings.filler_values)
+    labelled = platforms.each(lambda records: records.where("true_customer_id IS NOT NULL"))
+    return comparator_quality(block_join(*labelled, settings.blocking_rules))
+
+
 def false_positive_pairs(
     spark: SparkSession, data_dir: str, *, matches_dir: str | None = None, thresholds: Thresholds = STANDARD_THRESHOLDS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``samefolk.plans.validation`` in DuckDB SQL."""
 
-from samefolk.plans.shared_sql import ANY_RULE, RECORDS, SAVED_MATCHES, ratio
+from samefolk.plans.shared_sql import ANY_RULE, CANDIDATES, RECORDS, SAVED_MATCHES, by_code_point, ratio, with_records
 
 _LABELLED = f"""{RECORDS}, {SAVED_MATCHES},
 labelled AS (
@@ -77,3 +77,34 @@ SELECT scenario, count(score) AS true_pairs, count(*) FILTER (is_candidate) AS c
        count(*) FILTER (score >= 0.95) AS auto_merged, count(*) FILTER (score >= 0.75 AND score < 0.95) AS queued,
        count(*) FILTER (score < 0.75) AS missed
 FROM (VALUES ('A'), ('B'), ('C')) t(scenario) LEFT JOIN hard_pairs USING (scenario) GROUP BY ALL"""
+
+
+def _curve(field: str, comparator: str) -> str:
+    similarity = f"if('' IN (l.{field}, r.{field}), 0, round({by_code_point('jaro_winkler_similarity', field)}, 9))"
+    distance = by_code_point("levenshtein", field) if comparator == "levenshtein" else f"-{similarity}"
+    return f"""(
+    WITH points AS (
+        SELECT ({distance})::DOUBLE AS distance, count(*) FILTER (l.true_customer_id = r.true_customer_id) AS trues,
+               count(*) - trues AS falses
+        FROM {with_records("FROM candidates")}
+        WHERE l.{field} || r.{field} || l.true_customer_id || r.true_customer_id IS NOT NULL GROUP BY 1
+    ),
+    curve AS (
+        SELECT *, sum(trues) OVER () AS t, sum(falses) OVER () AS f,
+               sum(trues) OVER (ORDER BY distance) AS t_in, sum(falses) OVER (ORDER BY distance) AS f_in
+        FROM points
+    ),
+    best AS (FROM curve WHERE t * f > 0 ORDER BY t_in * f - f_in * t DESC, distance LIMIT 1)
+    SELECT '{field}' AS field_name, '{comparator}' AS comparator, coalesce(max(t), 0)::BIGINT AS true_pairs,
+           coalesce(max(f), 0)::BIGINT AS false_pairs,
+           sum(trues * (f - f_in + falses / 2)) / nullif(max(t * f), 0) AS auc,
+           (SELECT abs(distance) FROM best) AS best_bound, (SELECT t_in / t FROM best) AS true_share,
+           (SELECT f_in / f FROM best) AS false_share
+    FROM curve)"""
+
+
+COMPARATOR_TRADEOFF = f"WITH candidates AS MATERIALIZED ({CANDIDATES}) FROM " + " UNION ALL FROM ".join(
+    _curve(field, comparator)
+    for field in ("name", "email", "phone", "address")
+    for comparator in ("levenshtein", "jaro_winkler")
+)
