@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from samefolk.functions.sql import array, inline, ratio, text
+from samefolk.functions.text import digits, without_formatting
 from samefolk.operators.components import connected_components
 from samefolk.operators.frames import add_columns, literal_rows, summarize, with_empty_groups
 from samefolk.operators.joins import lookup
@@ -150,17 +151,19 @@ def customers_by_threshold(platforms: Platforms, links: DataFrame, percents: Seq
     return filled.withColumn("unique_customers", records - filled.duplicates_removed)
 
 
-def moved_records(customer_map: DataFrame, new_links: DataFrame) -> DataFrame:
-    """The records whose customer id changes when ``new_links`` are added, with the old and the new id.
+def households(members: DataFrame) -> DataFrame:
+    """The customers whom a chain of shared addresses and phones joins to others, with their household and its size.
 
-    Only the graph between the customers that the links touch is clustered. A customer's id is its smallest
-    record id, so the smallest of the merging ids is exactly what clustering everything again would give.
+    Both details are compared without their formatting, and a phone of only zeros is a filler. Each customer is tied
+    to the smallest one at a shared home, so a crowded home gives as many links as customers and no more.
     """
-    for end in UNORDERED_PAIR:
-        owners = customer_map.selectExpr(f"unique_id AS {end}", f"customer_id AS customer_{end}")
-        new_links = lookup(new_links, owners, end, how="inner")
-    bridges = new_links.selectExpr("customer_id_low AS id_low", "customer_id_high AS id_high")
-    merged = connected_components(checkpoint(bridges.where("id_low != id_high")))
-    retired = merged.selectExpr("node AS customer_id", "leader AS new_customer_id")
-    moved = lookup(customer_map, retired, "customer_id", how="inner")
-    return moved.selectExpr("unique_id", "customer_id AS old_customer_id", "new_customer_id")
+    home = ("place", "line")
+    details = add_columns(members, place=without_formatting("address"), line=digits("phone"))
+    residents = checkpoint(details.where("place != '' AND line RLIKE '[1-9]'").select("customer_id", *home).distinct())
+    homes = summarize(residents, *home, id_low="min(customer_id)", customers="count(*)").where("customers > 1")
+    ties = lookup(residents, homes, *home, how="inner", spread_by="customer_id")
+    joiners = connected_components(checkpoint(ties.selectExpr("id_low", "customer_id AS id_high")))
+    housed = joiners.selectExpr("explode(array(node, leader)) AS customer_id", "leader AS household_id").distinct()
+    housed = checkpoint(housed.join(summarize(members, "customer_id", records="count(*)"), "customer_id"))
+    sizes = summarize(housed, "household_id", household_customers="count(*)", household_records="sum(records)")
+    return lookup(housed, sizes, "household_id", spread_by="customer_id").select("customer_id", *sizes.columns)

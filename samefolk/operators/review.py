@@ -36,6 +36,17 @@ def approved_links(verdicts: DataFrame, review_matches: DataFrame) -> DataFrame:
     return lookup(verdicts.where("decision = 'accept'"), best_scores(review_matches), *UNORDERED_PAIR, how="left_semi")
 
 
+def ever_approved_links(decisions: DataFrame, review_matches: DataFrame) -> DataFrame:
+    """The queued pairs that any verdict has accepted, be it overruled or not."""
+    return approved_links(unordered(decisions).select(*UNORDERED_PAIR, "decision").distinct(), review_matches)
+
+
+def unrejected(links: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The distinct unordered ``links`` that none of the ``latest_verdicts`` rejects."""
+    keys = list(UNORDERED_PAIR)
+    return links.select(keys).distinct().join(verdicts.where("decision = 'reject'"), keys, "left_anti")
+
+
 def review_status(review_matches: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each queued pair with its ``status``, who decided it and when, and how many verdicts it has had."""
     counts = summarize(unordered(decisions), *UNORDERED_PAIR, verdicts="count(DISTINCT decision_id)")

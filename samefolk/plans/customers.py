@@ -4,16 +4,56 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samefolk.incremental.customers import CustomerMap
 from samefolk.operators import customers
+from samefolk.operators.bridges import bridges
+from samefolk.operators.feed import latest_changes
 from samefolk.operators.frames import money_as_double, stack, summarize
+from samefolk.operators.joins import lookup
+from samefolk.operators.linking import match_file_columns, train_and_link
 from samefolk.operators.matches import UNORDERED_PAIR, best_scores, unordered
 from samefolk.operators.platforms import Platforms
-from samefolk.operators.review import approved_links, latest_verdicts
+from samefolk.operators.review import STATUS, approved_links, ever_approved_links, latest_verdicts, unrejected
 from samefolk.session import checkpoint
-from samefolk.settings import TILL_FILLERS
+from samefolk.settings import STANDARD_SETTINGS, STANDARD_THRESHOLDS, TILL_FILLERS, LinkSettings, Thresholds
 from samefolk.sources.inputs import MONEY_COLUMNS, DataFolder
-from samefolk.sources.outputs import OutputFolder
-from samefolk.sources.schemas import AUTO_MATCHES, REVIEW_DECISIONS, REVIEW_MATCHES
+from samefolk.sources.outputs import OutputFolder, RunOutput
+from samefolk.sources.schemas import AUTO_MATCHES, CUSTOMER_FEED, MODEL_LEVELS, REVIEW_DECISIONS, REVIEW_MATCHES
+
+
+def resolve_customers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: LinkSettings = STANDARD_SETTINGS,
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
+) -> DataFrame:
+    """Go from the two platforms to unified customers: train, link, apply the analysts' verdicts, merge and report.
+
+    An auto-merged pair is a link unless it was rejected, and a queued pair once it is accepted. The model, both tiers,
+    the pairs that still await a verdict, the customers, their map and their figures are published together.
+    """
+    data = DataFolder(spark, data_dir)
+    platforms, verdicts = data.platforms(needs=MONEY_COLUMNS), latest_verdicts(data.read(REVIEW_DECISIONS))
+    model, _, matches = train_and_link(platforms, settings, thresholds)
+    matches = matches.select(match_file_columns(matches, settings.comparisons))
+    judged = lookup(unordered(matches), verdicts, *UNORDERED_PAIR)
+    links = judged.where(f"IF({thresholds.merges()}, {STATUS} != 'rejected', {STATUS} = 'accepted')")
+    pending = judged.where(f"NOT {thresholds.merges()} AND {STATUS} = 'pending'")
+    with OutputFolder(spark, output_dir, "resolve_customers").publish() as output:
+        output.table(MODEL_LEVELS.name, model.to_table(spark))
+        output.tiers(matches)
+        output.table("pending_review", pending.select(matches.columns))
+        members = _write_customers(platforms, links, output)
+        output.json("kpi_snapshot", money_as_double(customers.value_figures(members)).first().asDict())
+    totals = output.stored("unified_customers").selectExpr(
+        "customer_id",
+        "shop_records + billing_records AS cluster_size",
+        "total_spent + lifetime_value AS customer_value",
+    )
+    resolved = lookup(output.stored("customer_map"), totals, "customer_id", spread_by="unique_id")
+    return money_as_double(resolved.select("unique_id", *totals.columns))
 
 
 def unify_customers(
@@ -24,16 +64,15 @@ def unify_customers(
     Publishes the unified customers together with the map from each record to its customer.
     """
     platforms = DataFolder(spark, data_dir).platforms(needs=MONEY_COLUMNS)
-    members = _members(platforms, _all_links(spark, data_dir, matches_dir))
     with OutputFolder(spark, output_dir, "unify_customers").publish() as output:
-        output.table("customer_map", members.select("unique_id", "customer_id"))
-        output.table("unified_customers", customers.unified_records(members, TILL_FILLERS))
+        _write_customers(platforms, _all_links(spark, data_dir, matches_dir), output)
     return money_as_double(output.stored("unified_customers"))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, *, matches_dir: str | None = None) -> DataFrame:
     """Map every record to its customer through auto-merged and approved links, however long the chain."""
     members = _members(DataFolder(spark, data_dir).platforms(), _all_links(spark, data_dir, matches_dir))
+    members = checkpoint(members.select("unique_id", "customer_id"))
     return customers.with_cluster_sizes(members).select("unique_id", "customer_id", "cluster_size")
 
 
@@ -44,6 +83,19 @@ def overmerged_clusters(spark: SparkSession, data_dir: str, *, matches_dir: str
     return customers.overmerged(customers.assign_customers(platforms, links), links)
 
 
+def bridge_links(spark: SparkSession, data_dir: str, *, matches_dir: str | None = None) -> DataFrame:
+    """Find the auto-merged links that alone hold a cluster of three or more together: where to undo a wrong merge."""
+    platforms = DataFolder(spark, data_dir).platforms()
+    found = bridges(customers.usable_links(best_scores(_auto_links(spark, data_dir, matches_dir)), platforms))
+    return found.select(*UNORDERED_PAIR, "customer_id", "match_probability", "low_records", "high_records")
+
+
+def household_groups(spark: SparkSession, data_dir: str, *, matches_dir: str | None = None) -> DataFrame:
+    """Group different customers who share an address and a phone, and so are easily matched by mistake."""
+    members = _members(DataFolder(spark, data_dir).platforms(), _all_links(spark, data_dir, matches_dir))
+    return customers.households(checkpoint(members.select("customer_id", "address", "phone")))
+
+
 def cluster_accuracy(spark: SparkSession, data_dir: str, *, matches_dir: str | None = None) -> DataFrame:
     """Measure precision and recall after the auto-merged links have been followed to their ends."""
     platforms = DataFolder(spark, data_dir).platforms()
@@ -77,19 +129,63 @@ def incremental_clusters(
 ) -> DataFrame:
     """Fold approved review pairs into the stored customer map, and list the customer ids that this retires.
 
-    The first run stores the map that the auto-merged links give. Only records that move are written, so applying
-    the same approvals again changes nothing and retires nothing. Customers are only ever merged here; after an
-    approval is overturned, ``unify_customers`` rebuilds them.
+    ``old_customer_map`` follows the records and the auto-merged links, and ``customer_map`` the approvals as well.
+    A run redoes only the customers that something has changed for, so applying the same links again writes nothing.
     """
-    table = OutputFolder(spark, output_dir, "incremental_clusters").keyed_table("customer_map", "unique_id")
-    if not table.exists():
-        members = _members(DataFolder(spark, data_dir).platforms(), _auto_links(spark, data_dir, matches_dir))
-        table.merge(members.select("unique_id", "customer_id"))
-    moved = checkpoint(customers.moved_records(table.read(), _approved_links(spark, data_dir, matches_dir)))
-    table.merge(moved.selectExpr("unique_id", "new_customer_id AS customer_id"))
+    platforms, auto = DataFolder(spark, data_dir).platforms(), _auto_links(spark, data_dir, matches_dir)
+    before, after = (platforms, auto), (platforms, stack(auto, _approved_links(spark, data_dir, matches_dir)))
+    records = _old_and_new_customers(OutputFolder(spark, output_dir, "incremental_clusters"), before, after)
+    moved = records.where("old_customer_id != new_customer_id")
     return summarize(moved, "old_customer_id", "new_customer_id", moved_records="count(*)")
 
 
+def relink_after_rejections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, matches_dir: str | None = None
+) -> DataFrame:
+    """Split stored customers again where a link was rejected or a record deleted, and list all their records.
+
+    ``old_customer_map`` holds the customers under every link that was ever merged or approved, and ``customer_map``
+    those under the records and links that still stand. A deleted record has no new customer.
+    """
+    data, auto = DataFolder(spark, data_dir), _auto_links(spark, data_dir, matches_dir)
+    platforms, decisions = data.platforms(), data.read(REVIEW_DECISIONS)
+    queue, verdicts = DataFolder(spark, matches_dir or data_dir).read(REVIEW_MATCHES), latest_verdicts(decisions)
+    deleted = checkpoint(latest_changes(data.read(CUSTOMER_FEED)).where("deleted").select("unique_id"))
+    remaining = platforms.each(lambda records: records.join(deleted, "unique_id", "left_anti"))
+    records = _old_and_new_customers(
+        OutputFolder(spark, output_dir, "relink_after_rejections"),
+        before=(platforms, stack(auto, ever_approved_links(decisions, queue))),
+        after=(remaining, stack(unrejected(auto, verdicts), approved_links(verdicts, queue))),
+    )
+    split = records.where("old_customer_id IS DISTINCT FROM new_customer_id").select("old_customer_id").distinct()
+    affected = checkpoint(lookup(records, split, "old_customer_id", how="left_semi", spread_by="unique_id"))
+    sizes = summarize(affected, "new_customer_id", new_size="count(*)")
+    return lookup(affected, sizes, "new_customer_id", spread_by="unique_id").select(*records.columns, "new_size")
+
+
+def _old_and_new_customers(
+    folder: OutputFolder, before: tuple[Platforms, DataFrame], after: tuple[Platforms, DataFrame]
+) -> DataFrame:
+    """Bring both stored maps in line with their records and links, and give each record its id in either."""
+
+    def follow(stored: CustomerMap, platforms: Platforms, links: DataFrame) -> None:
+        stored.follow(platforms.stacked(), customers.usable_links(links.select(*UNORDERED_PAIR), platforms))
+
+    old, new = CustomerMap(folder, "old_customer_map"), CustomerMap(folder, "customer_map")
+    follow(old, *before)
+    new.start_from(old)
+    follow(new, *after)
+    return old.read("old_customer_id").join(new.read("new_customer_id"), "unique_id", "left")
+
+
+def _write_customers(platforms: Platforms, links: DataFrame, output: RunOutput) -> DataFrame:
+    """Write the unified customers and the map to them, and return the records with their ``customer_id``."""
+    members = checkpoint(_members(platforms, links))
+    output.table("customer_map", members.select("unique_id", "customer_id"))
+    output.table("unified_customers", customers.unified_records(members, TILL_FILLERS))
+    return members
+
+
 def _members(platforms: Platforms, links: DataFrame) -> DataFrame:
     return customers.assign_customers(platforms, customers.usable_links(links.select(*UNORDERED_PAIR), platforms))
 

@@ -1,5 +1,7 @@
 """The results of ``samefolk.plans.customers`` in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from samefolk.plans.shared_sql import RECORDS, SAVED_MATCHES, VERDICTS, ratio
 
 
@@ -37,6 +39,47 @@ CUSTOMER_CLUSTERS = f"""
 WITH RECURSIVE {_ALL_MEMBERS}
 SELECT unique_id, customer_id, count(*) OVER (PARTITION BY customer_id) AS cluster_size FROM members"""
 
+HOUSEHOLD_GROUPS = rf"""
+WITH RECURSIVE {_ALL_MEMBERS},
+homes AS (
+    SELECT DISTINCT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS line,
+           regexp_replace(translate(address, '{ascii_uppercase}', '{ascii_lowercase}'),
+                          '[\x00-\x2f\x3a-\x60\x7b-\x7f]', '', 'g') AS place
+    FROM members WHERE place <> '' AND trim(line, '0') <> ''
+),
+mates AS (
+    SELECT DISTINCT one.customer_id AS source, other.customer_id AS target
+    FROM homes one JOIN homes other USING (place, line) WHERE source <> target
+),
+reach(customer_id, origin) AS (
+    SELECT source, source FROM mates UNION SELECT target, origin FROM reach JOIN mates ON source = customer_id
+)
+SELECT customer_id, household_id, count(*) OVER household AS household_customers,
+       (sum(size) OVER household)::BIGINT AS household_records
+FROM (SELECT customer_id, min(origin) AS household_id FROM reach GROUP BY ALL)
+JOIN (SELECT customer_id, count(*) AS size FROM members GROUP BY ALL) USING (customer_id)
+WINDOW household AS (PARTITION BY household_id)"""
+
+RELINK_AFTER_REJECTIONS = f"""
+WITH RECURSIVE {_ALL_MEMBERS},
+deleted AS (
+    SELECT unique_id FROM customer_feed GROUP BY ALL HAVING last(change_type ORDER BY changed_at, event_id) = 'delete'
+),
+ever AS (
+    FROM auto_links UNION ALL FROM queue SEMI JOIN (FROM verdicts WHERE decision = 'accept') USING (id_low, id_high)
+),
+standing AS (
+    FROM (FROM approved UNION ALL
+          FROM auto_links ANTI JOIN (FROM latest_verdicts WHERE decision = 'reject') USING (id_low, id_high))
+    WHERE id_low NOT IN (FROM deleted) AND id_high NOT IN (FROM deleted)
+),
+{_members("earlier", "ever")}, {_members("later", "standing")}
+SELECT unique_id, earlier.customer_id AS old_customer_id, remaining.customer_id AS new_customer_id, new_size
+FROM earlier LEFT JOIN (
+    SELECT *, count(*) OVER (PARTITION BY customer_id) AS new_size FROM later ANTI JOIN deleted USING (unique_id)
+) remaining USING (unique_id)
+QUALIFY new_size IS DISTINCT FROM count(*) OVER (PARTITION BY earlier.customer_id)"""
+
 
 def _best(field: str, filler: str = "") -> str:
     merit = f"trim({field}, ' ') IN ('', '{filler}'), platform = 'shop', length({field}) DESC, {field} DESC"

@@ -66,7 +66,7 @@ SELECT one_id AS shop_uid, other_id AS billing_uid,
 FROM rescored JOIN either_way ON one_id = unique_id_l AND other_id = unique_id_r"""
 
 _WITH_ITSELF = graded("SELECT unique_id AS unique_id_l, unique_id AS unique_id_r FROM filled", "filled", "filled")
-_UNLESS_BLANK = ", ".join(f"if(regexp_matches({name}, '[^[:space:]]'), {name}, NULL) AS {name}" for name in CONTACT_FIELDS)
+_UNLESS_BLANK = ", ".join(f"if(regexp_matches({c}, '[^[:space:]]'), {c}, NULL) AS {c}" for c in CONTACT_FIELDS)
 
 UNLINKABLE_RECORDS = f"""
 WITH {CLEANED_RECORDS}, filled AS (SELECT * REPLACE ({_UNLESS_BLANK}) FROM cleaned)

@@ -40,7 +40,8 @@ def test_bands_of_any_width_keep_the_miss_rate(width):
 
 def test_unrelated_records_change_no_pair_of_similar_names(spark, tiny_data):
     few = DataFolder(spark, tiny_data).platforms()
-    strangers = spark.range(3_000_000).selectExpr("string(id) AS unique_id", "IF(id < 500, sha1(hex(id)), NULL) AS name")
+    name = "IF(id < 500, sha1(hex(id)), NULL) AS name"
+    strangers = spark.range(3_000_000).selectExpr("string(id) AS unique_id", name)
     many = Platforms(few.shop.unionByName(strangers, allowMissingColumns=True), few.billing)
     before, after = (rows_of(similar_name_pairs(both, 0.6, STANDARD_RULES, miss_rate=0.9)) for both in (few, many))
     assert before == after != []

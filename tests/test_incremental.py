@@ -11,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 from samefolk.cli import JOBS
 from samefolk.plans import customers, customers_sql, feed, feed_sql, linking_sql, review, review_sql
 from samefolk.session import background
+from samefolk.sources import keyed_table
 from samefolk.sources.keyed_table import KeyedTable
 from samefolk.streaming import feed_sql as feed_streams_sql
 from samefolk.streaming import review_sql as review_streams_sql
 from samefolk.streaming import value_sql
 from samefolk.streaming.runner import Pace
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import arrow_table, assert_same_rows, at, rows_of, run_sql, saved_matches, write_tables
 
 STREAMS = {
     "stream_current_records": ("customer_feed", feed_streams_sql.STREAM_CURRENT_RECORDS),
@@ -113,8 +114,98 @@ def test_the_review_table_follows_new_verdicts_and_ignores_known_ones(spark, odd
     assert pq.read_table(max(Path(output_dir).glob("apply_decisions/review_status/*/changes"))).num_rows == 0
 
 
-def test_the_updated_customer_map_equals_clustering_everything_again(spark, odd_data, output_dir):
-    assert not customers.incremental_clusters(spark, odd_data, output_dir).isEmpty()
-    assert customers.incremental_clusters(spark, odd_data, output_dir).isEmpty()
+def test_pairs_that_leave_the_queue_leave_the_review_table(spark, odd_data, tmp_path, output_dir):
+    tables = odd_tables(seed=1)
+    later = write_tables(tmp_path / "later", **tables | {"review_matches": tables["review_matches"][:5]})
+    review.apply_decisions(spark, odd_data, output_dir)
+    assert_same_rows(review.apply_decisions(spark, later, output_dir), run_sql(later, review_sql.APPLY_DECISIONS))
+
+
+def test_the_customer_map_follows_records_links_and_verdicts_through_a_stop(spark, odd_data, tmp_path, monkeypatch):
+    tables, output_dir = odd_tables(seed=1), str(tmp_path / "output")
+    passing_links = saved_matches(("A_GONE", "BILL_1", 1.0), ("BILL_2", "BILL_9", 1.0))
+    other_inputs = {
+        "shop_customers": [*tables["shop_customers"][10:], {"unique_id": "A_GONE"}],
+        "auto_matches": tables["auto_matches"][::2] + passing_links,
+        "review_decisions": tables["review_decisions"][:40],
+    }
+    earlier = write_tables(tmp_path / "earlier", **tables | other_inputs)
+    customers.incremental_clusters(spark, earlier, output_dir)
+
+    def stop_after_the_map(table, *arguments, merge=KeyedTable.merge, **keywords):
+        merge(table, *arguments, **keywords)
+        if table.path.endswith("/customer_map"):
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(KeyedTable, "merge", stop_after_the_map)
+        customers.incremental_clusters(spark, odd_data, output_dir)
+    files = sorted(Path(output_dir).rglob("*"))
+    retired = customers.incremental_clusters(spark, odd_data, output_dir)
+    assert_same_rows(retired, run_sql(odd_data, customers_sql.INCREMENTAL_CLUSTERS))
+    assert sorted(Path(output_dir).rglob("*")) == files
+
+    old, new = (dict(rows_of(run_sql(d, customers_sql.CUSTOMER_CLUSTERS).select([0, 1]))) for d in (earlier, odd_data))
     stored = KeyedTable(spark, f"{output_dir}/incremental_clusters/customer_map", ["unique_id"])
-    assert_same_rows(stored.read(), run_sql(odd_data, customers_sql.CUSTOMER_CLUSTERS).drop_columns("cluster_size"))
+    assert dict(rows_of(stored.read().select("unique_id", "customer_id"))) == new
+    moves = KeyedTable(spark, f"{stored.path}_moves", ["unique_id", "old_customer_id"])
+    assert set(rows_of(moves.read())) >= {(one, old[one], new.get(one)) for one in old if old[one] != new.get(one)}
+
+
+@pytest.fixture
+def buckets_read(monkeypatch) -> list[tuple[int, int]]:
+    """Makes buckets tiny, and notes for each search of a table how many of how many buckets it reads."""
+    searches, rows_for = [], KeyedTable.rows_for
+
+    def noting(table, batch):
+        rows = rows_for(table, batch)
+        folders = {Path(file).parent for file in rows.inputFiles() if f"{table.path}/" in file and "bucket=" in file}
+        searches.append((len(folders), len(list(Path(table.path).glob("*/snapshot/*bucket=*")))))
+        return rows
+
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", 8)
+    monkeypatch.setattr(KeyedTable, "rows_for", noting)
+    return searches
+
+
+def test_relinking_reads_only_what_a_batch_touches_and_survives_a_stop(spark, tmp_path, monkeypatch, buckets_read):
+    tables, output_dir = odd_tables(seed=1), str(tmp_path / "output")
+    events = tables["customer_feed"]
+    last = tables["billing_customers"][3] | {"event_id": 10**6, "changed_at": at(999), "change_type": "upsert"}
+    last |= {"unique_id": "SHOP_1", "source_platform": "shop"}
+
+    def deliver(name: str, batch: list[dict]) -> str:
+        return write_tables(tmp_path / name, **tables | {"customer_feed": batch})
+
+    def stop_at_the_links(table, *arguments, merge=KeyedTable.merge, **keywords):
+        if table.path.endswith("/links") and table.exists():
+            raise KeyboardInterrupt
+        merge(table, *arguments, **keywords)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(KeyedTable, "merge", stop_at_the_links)
+        feed.incremental_relink(spark, deliver("first", events[::2]), output_dir)
+    feed.incremental_relink(spark, deliver("second", events[1::2]), output_dir)
+
+    buckets_read.clear()
+    feed.incremental_relink(spark, deliver("third", [last]), output_dir)
+    assert 0 < sum(read for read, _ in buckets_read) < sum(stored for _, stored in buckets_read) / 3
+
+    files, everything = sorted(Path(output_dir).rglob("*")), deliver("all", [*events, last])
+    links = feed.incremental_relink(spark, everything, output_dir)
+    assert_same_rows(links, run_sql(everything, feed_sql.INCREMENTAL_RELINK))
+    assert sorted(Path(output_dir).rglob("*")) == files
+
+
+@pytest.mark.parametrize("name", ["stream_link_arrivals", "stream_accepted_links", "stream_hidden_value"])
+def test_a_small_batch_reads_part_of_the_index_and_an_idle_run_writes_nothing(spark, tmp_path, buckets_read, name):
+    tables, (source, statement) = odd_tables(seed=2), STREAMS[name]
+    arrivals = [row for row in tables[source] if row.get("change_type") != "delete"][:2]
+    data_dir, output = write_tables(tmp_path / "data", **tables | {source: arrivals}), tmp_path / "output"
+    assert_same_rows(JOBS[name](spark, data_dir, str(output)), run_sql(data_dir, statement))
+    [(read, stored)] = buckets_read
+    assert 0 < read < stored / 3
+
+    files = sorted(output.rglob("*.parquet"))
+    JOBS[name](spark, data_dir, str(output))
+    assert sorted(output.rglob("*.parquet")) == files
