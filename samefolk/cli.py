@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import Any, get_args, get_origin
 
@@ -58,9 +58,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run the job that the arguments name, and print the start of its result."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("samefolk").setLevel(logging.INFO)
     try:
@@ -71,13 +71,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="samefolk", description="Link, merge and value customers on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output-dir", help=f"results are written to OUTPUT_DIR/{name}")
         command.add_argument("--master", help="the Spark master, if spark-submit does not give one")
@@ -89,7 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Call the job. If it has no outputs of its own, an output folder receives its result as ``result.parquet``."""
-    job = JOBS[options.job]
+    job = options.function
     keywords = {parameter.name: _value_of(parameter, options) for parameter in _keyword_parameters(job)}
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, options.data_dir, options.output_dir, **keywords)
