@@ -26,8 +26,8 @@ _IDS_PER_STEP = 500_000
 
 # Byte-level vocabularies spell these bytes as the code point of the same number, and the rest from U+0100 onwards.
 _PRINTED_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_UNPRINTED_BYTES = sorted(set(range(0x100)).difference(_PRINTED_BYTES))
-_BYTE_OF = {chr(byte): byte for byte in _PRINTED_BYTES} | {chr(no): byte for no, byte in enumerate(_UNPRINTED_BYTES, 0x100)}
+_OTHER_BYTES = sorted(set(range(0x100)).difference(_PRINTED_BYTES))
+_BYTE_OF = {chr(code): byte for code, byte in (*zip(_PRINTED_BYTES, _PRINTED_BYTES), *enumerate(_OTHER_BYTES, 0x100))}
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, decode_again: bool = False) -> DataFrame:
@@ -176,10 +176,10 @@ class TrieCodec(Encoder):
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__(vocabulary)
         definition = json.loads(vocabulary.definition)
-        model = definition["model"]
+        model, ids = definition["model"], self.tokenizer.get_vocab()
         variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-        byte_level = (definition["decoder"] or {}).get("type") == "ByteLevel"
-        if model["type"] != "BPE" or not byte_level or any(map(model.get, variations)) or _BYTE_OF.keys() - model["vocab"]:
+        byte_level = (definition["decoder"] or {}).get("type") == "ByteLevel" and _BYTE_OF.keys() <= ids.keys()
+        if model["type"] != "BPE" or not byte_level or any(map(model.get, variations)):
             raise ValueError("Only plain byte-level BPE vocabularies are supported.")
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = Merges(model["vocab"], pairs)
@@ -189,9 +189,10 @@ class TrieCodec(Encoder):
         longest_first = "|".join(map(re.escape, sorted(self._added_ids, key=len, reverse=True)))
         self._around_added = re.compile(f"({longest_first or '(?!)'})").split
 
-        spellings = {token: spelling for spelling, token in self.tokenizer.get_vocab().items()}
+        spellings = {token: spelling for spelling, token in ids.items()}
         # The entry past the last id is empty, and stands for every unknown id.
-        self._bytes = pa.array([_to_bytes(spellings.get(no, "")) for no in range(max(spellings) + 2)], pa.large_binary())
+        token_bytes = [_to_bytes(spellings.get(token, "")) for token in range(max(spellings) + 2)]
+        self._bytes = pa.array(token_bytes, pa.large_binary())
 
     def encode_segments(self, segments: list[str]) -> list[bytes]:
         """The ids of the segments, whose words share one trie."""
@@ -207,7 +208,8 @@ class TrieCodec(Encoder):
             offsets = ids.offsets[run.start : run.stop + 1]
             known = np.minimum(ids.values[offsets[0] : offsets[-1]], len(self._bytes) - 1)
             data, bounds = flat_bytes(self._bytes.take(known))
-            texts += [raw.decode(errors="replace") for raw in binary_array(data, bounds[offsets - offsets[0]]).to_pylist()]
+            rows = binary_array(data, bounds[offsets - offsets[0]])
+            texts += [raw.decode(errors="replace") for raw in rows.to_pylist()]
         return pa.array(texts, pa.string())
 
     def _words_and_added_ids(self, segment: str) -> list[str | int]:

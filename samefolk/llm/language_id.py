@@ -63,7 +63,8 @@ class LanguageModel:
 
     def _verdict(self, documents: DataFrame) -> Column:
         def language(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._nearest(texts[run]) for run in text_chunks(texts, _CHUNK_BYTES, _CHUNK_ROWS)])
+            runs = text_chunks(texts, _CHUNK_BYTES, _CHUNK_ROWS)
+            return pa.concat_arrays([self._nearest(texts[run]) for run in runs])
 
         prepare_workers(documents.sparkSession)
         return F.arrow_udf(language, "lang_pred STRING, score DOUBLE")(F.col("text").cast("string"))
@@ -161,8 +162,8 @@ def _bundle(trigrams: _Trigrams, targets: np.ndarray, dimensions: int) -> np.nda
     rows, height = targets[trigrams.text], targets.max() + 1
     negatives = np.zeros((height, dimensions), np.float32)
     for first in range(0, len(trigrams.codes), _TRIGRAMS_PER_STEP):
-        last, middle, leading = (rotated[place][letters[place, first : first + _TRIGRAMS_PER_STEP]] for place in range(3))
-        bound = np.unpackbits(leading ^ middle ^ last, axis=1).astype(np.float32)
+        last, middle, leading = letters[:, first : first + _TRIGRAMS_PER_STEP]
+        bound = np.unpackbits(rotated[2][leading] ^ rotated[1][middle] ^ rotated[0][last], axis=1).astype(np.float32)
         step = slice(*np.searchsorted(trigrams.trigram, [first, first + len(bound)]))
         cells = rows[step] * len(bound) + trigrams.trigram[step] - first
         weights = np.bincount(cells, trigrams.weight[step], height * len(bound)).astype(np.float32)

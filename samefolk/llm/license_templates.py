@@ -10,11 +10,13 @@ STATEMENTS = (
     "This work is licensed under the {}.",
 )
 
-# The GNU licences and their versions.
+# The GNU licences, each with its name and version.
 _GNU = {
-    "GPL": ("GNU General Public License", ("2.0", "3.0")),
-    "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
-    "AGPL": ("GNU Affero General Public License", ("3.0",)),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
 
 # The Creative Commons licences and their versions.
@@ -41,9 +43,8 @@ NAMES = {
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "MPL 2.0"),
     "Unlicense": ("Unlicense",),
     **{
-        f"{short}-{version}": (f"{name}, version {version.removesuffix('.0')}", f"GNU {short} v{version.removesuffix('.0')}")
-        for short, (name, versions) in _GNU.items()
-        for version in versions
+        spdx_id: (f"{name}, version {version}", f"GNU {spdx_id.partition('-')[0]} v{version}")
+        for spdx_id, (name, version) in _GNU.items()
     },
     **{
         f"CC-{short}-{version}": (f"Creative Commons {name} {version} License", f"CC {short} {version}")
@@ -103,11 +104,7 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
-    **{
-        f"{short}-{version}": _GNU_NOTICE.format(name=name, version=version.removesuffix(".0"))
-        for short, (name, versions) in _GNU.items()
-        for version in versions
-    },
+    **{spdx_id: _GNU_NOTICE.format(name=name, version=version) for spdx_id, (name, version) in _GNU.items()},
     RIGHTS_RESERVED: "All rights reserved.",
 }
 
@@ -129,5 +126,5 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *NOTICES.items(),
     *TITLES.items(),
     *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
-    *((spdx_id, statement.format(name)) for spdx_id, names in NAMES.items() for name in names for statement in STATEMENTS),
+    *((spdx_id, form.format(name)) for spdx_id, names in NAMES.items() for name in names for form in STATEMENTS),
 )

@@ -24,7 +24,7 @@ MIN_SIMILARITY = 0.7
 MAX_TEMPLATE_CHARACTERS = 5_000_000
 
 # A passage can be a notice only if it has one of these, in any case.
-CUES = ("licen", "copyright", "rights reserved", "permission", "distributed", "redistribut", "released", "public domain")
+CUES = ("licen", "copyright", "rights reserved", "permission", "distribut", "released", "public domain")
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 _WORD_OR_VERSION = r"\p{L}+|\d++(?:\.\d++)*+"

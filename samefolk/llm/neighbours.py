@@ -141,7 +141,8 @@ def _search_shard(block: pa.Table, trees: pa.Table, k: int, confidence: float) -
         ids, queries = _as_matrix(block)
         for first in range(0, len(ids), _QUERIES_PER_WALK):
             walk = slice(first, first + _QUERIES_PER_WALK)
-            for query_id, (vec_ids, scores) in zip(ids[walk], _walk_outwards(shard, ids[walk], queries[walk], k, stretch)):
+            best = _walk_outwards(shard, ids[walk], queries[walk], k, stretch)
+            for query_id, (vec_ids, scores) in zip(ids[walk], best):
                 found.append((np.full(len(vec_ids), query_id), vec_ids, scores))
     return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
 

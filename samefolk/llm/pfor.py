@@ -18,6 +18,8 @@ The file's sections follow one another, with all numbers little-endian:
 """
 
 import struct
+from itertools import pairwise, starmap
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +33,8 @@ PERCENTILE = 90
 _MAGIC = b"PFORTOK1"
 _HEADER = struct.Struct("<8s3Q")
 _PLANE_BYTES = BLOCK_IDS // 8
-_IDS_PER_STEP = 256 * BLOCK_IDS
+_BLOCKS_PER_STEP = 256
+_IDS_PER_STEP = _BLOCKS_PER_STEP * BLOCK_IDS
 
 
 class Blocks(NamedTuple):
@@ -125,7 +128,8 @@ class TokenFile:
         if magic != _MAGIC:
             raise ValueError("This is not a token file.")
         self._source = source
-        self.doc_ids, self.offsets = (np.frombuffer(source.read(8 * size), "<i8") for size in (documents, documents + 1))
+        self.doc_ids = np.frombuffer(source.read(8 * documents), "<i8")
+        self.offsets = np.frombuffer(source.read(8 * (documents + 1)), "<i8")
         self._bases, self._plane_starts, self._exception_starts = (
             np.frombuffer(source.read(4 * size), "<u4", size) for size in (blocks, blocks + 1, blocks + 1)
         )
@@ -138,8 +142,8 @@ class TokenFile:
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` to before ``stop``, from only the blocks that hold them."""
-        firsts = range(start - start % BLOCK_IDS, stop, _IDS_PER_STEP)
-        steps = (self._blocks(first // BLOCK_IDS, -(-min(first + _IDS_PER_STEP, stop) // BLOCK_IDS)) for first in firsts)
+        cuts = [*range(start // BLOCK_IDS, ceil(stop / BLOCK_IDS), _BLOCKS_PER_STEP), ceil(stop / BLOCK_IDS)]
+        steps = starmap(self._blocks, pairwise(cuts))
         ids = np.concatenate([np.empty(0, np.uint32), *map(unpack_blocks, steps)])
         return ids[start % BLOCK_IDS :][: stop - start]
 

@@ -110,8 +110,8 @@ def _load(folder: str, id_range: tuple[int, int], batches: Iterator[pa.RecordBat
             for run in spans(np.diff(offsets), _IDS_PER_BATCH):
                 bounds = offsets[run.start : run.stop + 1]
                 ids = binary_array(file.read(bounds[0], bounds[-1]), bounds - bounds[0]).cast(pa.binary())
-                starts = entry["start"] + bounds[:-1]
-                yield pa.record_batch({"doc_id": doc_ids[run], "start": starts, "n_tokens": np.diff(bounds), "ids": ids})
+                starts, sizes = entry["start"] + bounds[:-1], np.diff(bounds)
+                yield pa.record_batch({"doc_id": doc_ids[run], "start": starts, "n_tokens": sizes, "ids": ids})
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:

@@ -21,6 +21,9 @@ PAGES_BEYOND_CHANCE = 4
 # A part of the page is the article if it holds this share of the varying prose, or the lesser one and the headline.
 ARTICLE_SHARE, SHARE_WITH_HEADLINE = 0.6, 0.25
 
+# Paragraphs beside such a part belong to the article as well, unless they hold no more than this share.
+STRAY_SHARE = 0.05
+
 # A slot is a list of links if this share of its text is linked.
 LINK_LIST_SHARE = 0.7
 
@@ -69,7 +72,8 @@ def outline(*nodes: Node) -> Outline:
     for node in nodes:
         few = len(node.children) <= _MAX_POSITIONAL_SIBLINGS
         for place, child in enumerate(node.children):
-            groups.setdefault((child.label, place if few and child.label in _POSITIONAL_LABELS else 0), []).append(child)
+            position = place if few and child.label in _POSITIONAL_LABELS else 0
+            groups.setdefault((child.label, position), []).append(child)
     return Outline(nodes[0].label, [outline(*group) for group in groups.values()], list(nodes))
 
 
@@ -179,15 +183,15 @@ class Wrapper:
         for child in containers:
             if child.tag == "main" or any(child.outermost("main")):
                 return child
-        own_prose = sum(slot.varying_prose for slot in {self._slots[child] for child in children if child.tag in ("p", TEXT)})
-        if own_prose > 0.05 * self._weight(region):
+        own_paragraphs = {self._slots[child] for child in children if child.tag in ("p", TEXT)}
+        if sum(slot.varying_prose for slot in own_paragraphs) > STRAY_SHARE * self._weight(region):
             return None
         repeats = Counter(self._slots[child] for child in containers)
         for child in sorted(containers, key=lambda child: not self._headlines(child)):
             is_paragraph = [inner.tag for inner in child.children] == [TEXT] and child.label in _POSITIONAL_LABELS
             has_body = self._weight(child) > 2 * sum(map(self._weight, self._headlines(child))) > 0
-            share = SHARE_WITH_HEADLINE if has_body else ARTICLE_SHARE
-            if repeats[self._slots[child]] == 1 and not is_paragraph and self._weight(child) > share * self._weight(region):
+            enough = (SHARE_WITH_HEADLINE if has_body else ARTICLE_SHARE) * self._weight(region)
+            if repeats[self._slots[child]] == 1 and not is_paragraph and self._weight(child) > enough:
                 return child
         return None
 
