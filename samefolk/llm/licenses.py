@@ -5,6 +5,7 @@ over words and word pairs. A file without a notice of its own inherits from the
 directory. Texts are read once, and only the terms of notices are shuffled.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from samefolk.functions.sql import double, let, text
 from samefolk.functions.text import ascii_lower
 from samefolk.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
-from samefolk.operators.frames import add_columns, literal_rows, summarize
+from samefolk.operators.frames import add_columns, summarize
 from samefolk.operators.joins import lookup
 from samefolk.session import checkpoint
 
@@ -113,8 +114,9 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     """
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates may have at most {MAX_TEMPLATE_CHARACTERS} characters.")
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    wordings = literal_rows(spark, numbered, "template INT, license STRING, passage STRING")
+    listed = F.from_json(F.lit(json.dumps(templates)), "ARRAY<ARRAY<STRING>>")
+    numbered = spark.range(1).select(F.posexplode(listed))
+    wordings = numbered.selectExpr("pos AS template", "col[0] AS license", "col[1] AS passage")
     terms = _term_frequencies(wordings, "template", "license").coalesce(1)
     licenses = len({license_id for license_id, _ in templates})
     holders = "size(collect_set(license) OVER (PARTITION BY term))"
