@@ -15,7 +15,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def identified_texts(documents: DataFrame) -> DataFrame:
     """``doc_id`` and a ``text`` that is never null. Rows without an id cannot be referred to, and are left out."""
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").where("doc_id IS NOT NULL")
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    return texts.where("doc_id IS NOT NULL")
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -49,7 +49,7 @@ def scan_licenses(
     closer match wins, then the first licence and path in sort order. A file without a path has no directory and
     inherits nothing. Repeated rows and rows without an id are scanned like any other.
     """
-    files = files.selectExpr("doc_id", "string(path) AS path", "coalesce(text, '') AS text")
+    files = files.selectExpr("doc_id", "string(path) AS path", "coalesce(string(text), '') AS text")
     files = add_columns(files, is_license_file=f"coalesce(path RLIKE {text(_LICENSE_FILE)}, false)")
     matches = _similarities(_passages(files), templates).where(f"similarity >= {double(min_similarity)}")
     notice = _notice(f"int(license = {text(RIGHTS_RESERVED)})", "similarity", "license")
