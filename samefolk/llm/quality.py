@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from samefolk.functions.draws import draw_below, draw_fraction
 from samefolk.functions.sql import double, text
+from samefolk.llm.documents import identified_texts
 from samefolk.llm.workers import (
     SCATTER,
     binary_array,
@@ -46,6 +47,7 @@ class QualitySettings:
     """How the classifier is trained.
 
     max_examples: the most labelled documents to learn from; of more, a repeatable random sample is taken.
+    examples_per_shard, bytes_per_shard: about the most examples, and the most text, that one task learns from.
     alpha, beta: a feature's learning rate is alpha / (beta + the root of its summed squared gradients).
     """
 
@@ -53,6 +55,7 @@ class QualitySettings:
     hash_bits: int = 20
     max_examples: int = 50_000
     examples_per_shard: int = 2_000
+    bytes_per_shard: int = 8_000_000
     epochs: int = 5
     alpha: float = 4.0
     beta: float = 1.0
@@ -110,8 +113,9 @@ def train_quality_model(
     thinned = targets.where(f"{draw} * {labelled} < {double(2 * settings.max_examples)}")
     sample = thinned.orderBy(F.expr(draw), "doc_id").limit(settings.max_examples)
 
-    shards = max(1, ceil(min(labelled, settings.max_examples) / settings.examples_per_shard))
-    examples = documents.selectExpr("doc_id", "string(text) AS text").join(F.broadcast(sample), "doc_id")
+    examples = checkpoint(identified_texts(documents).join(F.broadcast(sample), "doc_id"))
+    count, size = examples.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    shards = max(1, ceil(count / settings.examples_per_shard), ceil(size / settings.bytes_per_shard))
     dealt = examples.selectExpr("text", "target", f"{draw} AS turn", f"int({draw_below(shards, 'doc_id')}) AS shard")
 
     def fit(shard: pa.Table) -> pa.Table:
