@@ -12,6 +12,7 @@ from samefolk.llm.documents import in_fold, read_table
 from samefolk.llm.exact_dedup import exact_duplicates
 from samefolk.llm.html_extraction import extract_articles
 from samefolk.llm.language_id import LanguageModel, train_language_model
+from samefolk.llm.licenses import scan_licenses
 from samefolk.llm.neighbours import ProjectionIndex
 from samefolk.llm.packing import pack
 from samefolk.llm.quality import QualityModel, train_quality_model
@@ -76,6 +77,11 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_articles(read_table(spark, data_dir, "pages")).selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
+def find_licenses(spark: SparkSession, data_dir: str, *, table: str = "files") -> DataFrame:
+    """Tell the licence of every file in a table of ``doc_id``, ``path`` and ``text``, and where it comes from."""
+    return scan_licenses(read_table(spark, data_dir, table))
+
+
 def encode_and_decode(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with checksums of the ids and of the text that came back."""
     vocabulary = Vocabulary.load(BYTE_VOCABULARY, tokenizer_dir)
@@ -95,8 +101,9 @@ def pack_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | N
 def export_tokens(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as token files to the new folder ``output_dir``, and report what those files hold."""
-    path, vocabulary = output_dir or fresh_folder(spark), Vocabulary.load(WORD_VOCABULARY, tokenizer_dir)
+    """Write all documents as token files to the new folder ``<output_dir>/export_tokens``, and read them back."""
+    path = f"{output_dir or fresh_folder(spark)}/export_tokens"
+    vocabulary = Vocabulary.load(WORD_VOCABULARY, tokenizer_dir)
     write_token_files(read_table(spark, data_dir, "documents"), path, vocabulary, EXPORTED_END_ID)
     return read_token_files(spark, path).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 

@@ -7,11 +7,13 @@ from textwrap import indent
 
 import pytest
 
+from samefolk import cli
+from samefolk.llm.__main__ import JOBS
 from samefolk.llm.license_templates import NOTICES, RIGHTS_RESERVED, TITLES
 from samefolk.llm.licenses import scan_licenses
 from samefolk.operators.frames import literal_rows
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import published, read_records, rows_of
 
 COPYRIGHT = "Copyright (c) 2020 Mira Holt\nAll rights reserved.\n"
 
@@ -74,5 +76,8 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert rows_of(found.select("license", "similarity")) == [("One", pytest.approx(cosine, abs=1e-6))] * 2
 
 
-def test_an_empty_tree_has_no_licences(spark):
-    assert scan_licenses(files_of(spark, [])).isEmpty()
+def test_an_empty_tree_gives_an_empty_report_from_the_command_line(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    files_of(spark, []).write.parquet(str(tmp_path / "tree.parquet"))
+    cli.main(["find_licenses", str(tmp_path), "--table", "tree", "--output-dir", output_dir], JOBS)
+    assert read_records(published(spark, output_dir, "find_licenses"), "result") == []
