@@ -80,7 +80,9 @@ FROM (VALUES ('A'), ('B'), ('C')) t(scenario) LEFT JOIN hard_pairs USING (scenar
 
 
 def _curve(field: str, comparator: str) -> str:
-    similarity = f"if('' IN (l.{field}, r.{field}), 0, round({by_code_point('jaro_winkler_similarity', field)}, 9))"
+    jaro, winkler = (f"round({by_code_point(f'{name}_similarity', field)}, 9)" for name in ("jaro", "jaro_winkler"))
+    # DuckDB would also give the bonus to a Jaro value of 0.7 that came out one bit too high.
+    similarity = f"CASE WHEN '' IN (l.{field}, r.{field}) THEN 0 WHEN {jaro} > 0.7 THEN {winkler} ELSE {jaro} END"
     distance = by_code_point("levenshtein", field) if comparator == "levenshtein" else f"-{similarity}"
     return f"""(
     WITH points AS (
