@@ -21,7 +21,7 @@ from samefolk.llm.memo import Memo
 from samefolk.llm.workers import binary_array, flat_bytes, offsets_of, text_chunks
 
 # Pieces whose triples put every kind of cut next to every kind of character.
-_PROBE_PIECES = ("a", "Zé", "ß", "7", " ", "\n", "\N{NO-BREAK SPACE}", ".", "!", "'s", "\N{COMBINING ACUTE ACCENT}", "中")
+_PROBE_PIECES = (*"aß7中 \n.!", "Zé", "'s", "\N{NO-BREAK SPACE}", "\N{COMBINING ACUTE ACCENT}")
 
 # The Latin, Greek and Cyrillic letters lie below this code point.
 _END_OF_PLAIN_LETTERS = 0x530
