@@ -47,7 +47,8 @@ def lookup(
     then counted, the rows of each hot one (null included) are split into parts, and its entry in ``table`` is copied
     to every part. ``counted_in`` is a cheaper frame with the same keys to count instead.
 
-    ``table_rows`` is a known bound on the rows of a narrow ``table``, which is broadcast if they are few.
+    ``table_rows`` is a known bound on the rows of a narrow ``table``, which is broadcast if they are few. Nothing
+    is shuffled then, or if the table is within Spark's own broadcast threshold, so nothing needs splitting.
 
     The join is on a hash of the keys as well. Both inputs then come straight from a shuffle, even next to an
     aggregate over the same keys, and that is the shape in which adaptive execution can even out what skew is left.
@@ -56,7 +57,7 @@ def lookup(
         return rows.join(F.broadcast(table), list(keys), how)
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     left, right = rows.selectExpr("*", key_hash), table.selectExpr("*", key_hash)
-    if spread_by:
+    if spread_by and not _will_be_broadcast(right):
         hot = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, key_hash))
         left = _in_parts(left, hot, f"coalesce({draw_below('_parts', spread_by)}, 0)")
         right = _in_parts(right, hot, "explode(sequence(0, coalesce(_parts, 1) - 1))")
@@ -132,6 +133,11 @@ def tiled_self_join(
     return _join_tiles(*sides, f"{once} AND ({condition})")
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame:
     """The hashes of the most common keys, and the number of ``_parts`` to split each into."""
     sizes = summarize(rows, key_hash, size="count(*)").where(f"size > {ROWS_PER_PART}")

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from samefolk.session import build_session
+from samefolk.operators import joins
+from samefolk.session import build_session, configured
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -47,3 +48,13 @@ def odd_data(tmp_path_factory) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Makes small tables take the plans of large ones."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 2)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

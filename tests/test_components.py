@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from samefolk.operators import components, joins
+from samefolk.operators import components
 from samefolk.operators.frames import literal_rows
 from tests import brute_force
 from tests.support import rows_of
@@ -24,10 +24,10 @@ def awkward_graph() -> list[tuple[str, str]]:
     return [*sorted_chain, *ring, *star, *clique, *sparse, ("x", "y"), ("y", "x"), ("x", "y"), ("z", "z"), ("", " ")]
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
-def test_components_equal_those_of_a_graph_search(spark, awkward_graph, monkeypatch, max_broadcast_rows):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
-    monkeypatch.setattr(joins, "ROWS_PER_PART", 50)
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_components_equal_those_of_a_graph_search(spark, awkward_graph, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
     found = components.connected_components(literal_rows(spark, awkward_graph, EDGES))
     expected = [(node, min(group)) for group in brute_force.components(awkward_graph) for node in sorted(group)[1:]]
     assert rows_of(found.select("node", "leader")) == sorted(expected)

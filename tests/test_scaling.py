@@ -22,7 +22,8 @@ from samefolk.operators.validation import with_labels
 from samefolk.session import configured
 from samefolk.settings import DEDUPE_SETTINGS, STANDARD_COMPARISONS, STANDARD_RULES, STANDARD_THRESHOLDS
 from samefolk.sources.inputs import DataFolder
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
+from tests.test_jobs_against_sql import statement_for
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 STATIC_PLANS = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -161,6 +162,11 @@ def test_the_pairs_of_a_busy_record_get_their_labels_in_even_tasks_without_adapt
     assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 8
 
 
+@pytest.mark.parametrize("name", ["hard_case_report", "kpi_report", "link_with_saved_model", "customer_clusters"])
+def test_splitting_hot_keys_changes_no_result(spark, odd_data, no_broadcasts, name):
+    assert_same_rows(JOBS[name](spark, odd_data), run_sql(odd_data, statement_for(name)))
+
+
 def test_null_keys_are_spread_and_kept(spark):
     rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
     with configured(spark, STATIC_PLANS):
