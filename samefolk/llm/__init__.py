@@ -4,5 +4,5 @@
 Nothing else in samefolk depends on this package.
 
 All operators read only the columns that they name, so further columns may have any name. A null text counts as
-empty, and an empty table gives an empty result.
+empty, a long one is processed whole, in memory proportional to its length, and an empty table gives an empty result.
 """

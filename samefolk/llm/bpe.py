@@ -179,8 +179,9 @@ class TrieCodec(Encoder):
         model, ids = definition["model"], self.tokenizer.get_vocab()
         variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
         byte_level = (definition["decoder"] or {}).get("type") == "ByteLevel" and _BYTE_OF.keys() <= ids.keys()
-        if model["type"] != "BPE" or not byte_level or any(map(model.get, variations)):
-            raise ValueError("Only plain byte-level BPE vocabularies are supported.")
+        fussy = any(token[flag] for token in definition["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
+        if model["type"] != "BPE" or not byte_level or fussy or any(map(model.get, variations)):
+            raise ValueError("Only plain byte-level BPE vocabularies with plain added tokens are supported.")
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = Merges(model["vocab"], pairs)
 

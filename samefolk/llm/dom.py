@@ -1,7 +1,7 @@
 """A forgiving reading of HTML as a tree of block elements, whose leaves are runs of visible text."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -100,7 +100,7 @@ class _TreeBuilder:
         self._blocks = [Node("body", "body")]
         # Each open element's tag, and whether it is inline furniture, whose content is skipped.
         self._open: list[tuple[str, bool]] = []
-        self._open_counts = Counter()
+        self._open_counts = defaultdict(int)
         self._skipping = 0
         self._run: list[str] = []
         self._linked = 0
@@ -123,7 +123,8 @@ class _TreeBuilder:
             self.end("a")
         elif not is_block and attributes.endswith("/"):
             return
-        label, furniture, by_name_only = _describe(tag, attributes, self._open_counts["article"] > 0)
+        in_article = self._open_counts["article"] + self._open_counts["main"] > 0
+        label, furniture, by_name_only = _describe(tag, attributes, in_article)
         if is_block:
             self._blocks.append(Node(tag, label, furniture, by_name_only))
         skipped = not is_block and (furniture or self._skipping > 0)

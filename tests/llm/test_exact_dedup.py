@@ -8,7 +8,6 @@ import pytest
 from samefolk.llm import exact_dedup, jobs
 from samefolk.llm.exact_dedup import Snapshot, classify, exact_duplicates
 from samefolk.llm.fuse_filter import FuseFilter
-from samefolk.operators import joins
 from tests.llm.support import IDENTIFIED_ROWS, ODD_ROWS, documents_of
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -38,10 +37,8 @@ def test_odd_rows_are_grouped_across_several_snapshots(spark):
     assert rows_of(exact_duplicates(documents_of(spark, ODD_ROWS), batches=3)) == plain_duplicates(IDENTIFIED_ROWS)
 
 
-def test_texts_with_equal_digests_stay_apart_also_without_broadcasts(spark, monkeypatch):
+def test_texts_with_equal_digests_stay_apart_also_without_broadcasts(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(exact_dedup, "DIGEST", "binary(string(length(text) % 2))")
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", -1)
     found = exact_duplicates(documents_of(spark, ODD_ROWS)).drop("text_sha256")
     assert rows_of(found) == [row[:-1] for row in plain_duplicates(IDENTIFIED_ROWS)]
 

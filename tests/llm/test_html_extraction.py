@@ -1,15 +1,19 @@
 """Article extraction. All pages, reader comments included, are made up for the tests."""
 
+import re
+from html import unescape
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from samefolk.llm import jobs
 from samefolk.llm.dom import parse
 from samefolk.llm.html_extraction import extract_articles
 from samefolk.llm.wrappers import Wrapper
 from samefolk.operators.frames import literal_rows
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import read_records, rows_of
 
 # In each layout {title} and {body} are the article, and {other} is further text that differs from page to page.
 LAYOUTS = {
@@ -124,3 +128,12 @@ def test_a_large_host_is_split_and_odd_rows_are_returned(spark):
     found = extract_articles(with_clashing_columns(literal_rows(spark, [row[:3] for row in rows], schema)))
     assert rows_of(found) == rows_of((page_id, url, text) for page_id, url, _, text in rows)
     assert extract_articles(literal_rows(spark, [], schema)).isEmpty()
+
+
+def test_the_job_returns_the_article_element_of_every_supplied_page(spark, small_data):
+    expected = []
+    for page in read_records(small_data, "pages"):
+        blocks = re.split("</?(?:h1|p|br)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        text = "\n".join(filter(None, (" ".join(unescape(block.replace("<b>", "")).split()) for block in blocks)))
+        expected.append((page["page_id"], page["url"], text, len(text)))
+    assert rows_of(jobs.extract_page_texts(spark, small_data)) == sorted(expected)

@@ -39,7 +39,8 @@ def test_every_filter_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
     examples = [(no, prose(no, 40).replace(" ", " " if no % 2 else "!! ")) for no in range(100, 140)]
     labels = [*((no, no % 2) for no, _ in examples), (4, 0), (5, 1), (14, 1), (0, None), (None, 1)]
     literal_rows(spark, labels, "doc_id BIGINT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))
-    documents = documents_of(spark, ODD_ROWS + examples).withColumn("lang", F.expr("IF(doc_id = 3, NULL, 'xx')"))
+    language = F.expr("CASE WHEN doc_id = 3 THEN NULL WHEN doc_id < 100 THEN 'odd' ELSE 'made up' END")
+    documents = documents_of(spark, ODD_ROWS + examples).withColumn("lang", language)
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, documents, str(tmp_path))

@@ -6,7 +6,6 @@ from itertools import combinations
 import pytest
 
 from samefolk.llm import jobs, simhash
-from samefolk.operators import joins
 from samefolk.operators.frames import literal_rows
 from tests.llm.support import IDENTIFIED_ROWS, ODD_ROWS, documents_of, plain_groups, plain_simhash
 from tests.support import read_records, rows_of
@@ -38,10 +37,11 @@ def test_odd_rows_equal_a_look_at_every_pair(spark):
     assert rows_of(found) == sorted((doc_id, groups[doc_id]) for doc_id, _ in IDENTIFIED_ROWS)
 
 
-@pytest.mark.parametrize(("max_distance", "max_broadcast_rows"), [(4, -1), (1, joins.MAX_BROADCAST_ROWS)])
-def test_no_link_is_lost_wherever_the_bits_differ(spark, monkeypatch, max_distance, max_broadcast_rows):
+@pytest.mark.parametrize(("max_distance", "broadcasts"), [(4, False), (1, True)])
+def test_no_link_is_lost_wherever_the_bits_differ(spark, monkeypatch, request, max_distance, broadcasts):
     monkeypatch.setattr(simhash, "STRIP_LENGTH", 8)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
     draw = random.Random(5)
     values = [flipped(2**64 - 1, draw.sample(range(40, 64), draw.randint(0, 7))) for _ in range(150)]
     for _ in range(250):
