@@ -32,7 +32,8 @@ MAX_LANGUAGES = 1_000
 
 _END_OF_TEXT, _GAP = 0, ord(" ")
 _CODE_POINT_BITS = 21
-_CHUNK_BYTES, _CHUNK_ROWS = 400_000, 256
+_CHUNK_BYTES, _CHUNK_ROWS = 1_000_000, 512
+_ROUGH_DIMENSIONS = 256
 _TRIGRAMS_PER_STEP = 256
 
 
@@ -74,13 +75,23 @@ class LanguageModel:
         if self.languages:
             strings = texts.fill_null("").to_pylist()
             lettered = np.array([any(map(str.isalpha, string)) for string in strings])
-            profiles = _bundle(_count_trigrams(strings), np.arange(len(texts)), self.prototypes.shape[1])[lettered]
+            profiles = self._profiles(strings)[lettered]
             lengths = np.outer(np.linalg.norm(profiles, axis=1), np.linalg.norm(self.prototypes, axis=1))
             cosines = profiles @ self.prototypes.T / np.maximum(lengths, 1)
             names[lettered] = np.array(self.languages, object)[cosines.argmax(axis=1)]
             scores[lettered] = cosines.max(axis=1).clip(0, 1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
+    def _profiles(self, texts: list[str]) -> np.ndarray:
+        """Bundling costs texts times distinct trigrams, so texts that look alike in a few dimensions go together."""
+        trigrams, start = _count_trigrams(texts), self.prototypes[:, :_ROUGH_DIMENSIONS]
+        likeness = (_bundle(trigrams, np.arange(len(texts)), start.shape[1]) @ start.T) / np.hypot.reduce(start, axis=1)
+        guesses, profiles = likeness.argmax(axis=1), np.empty((len(texts), self.prototypes.shape[1]))
+        for guess in np.unique(guesses):
+            alike = guesses == guess
+            profiles[alike] = _bundle(trigrams.of_texts(alike), np.cumsum(alike) - 1, profiles.shape[1])
+        return profiles
+
 
 def train_language_model(examples: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
     """Learn from every row with a ``lang`` and a ``text`` that has letters. Each task sums up its own rows."""
@@ -111,11 +122,18 @@ class _Trigrams(NamedTuple):
     text: np.ndarray
     weight: np.ndarray
 
+    def of_texts(self, chosen: np.ndarray) -> "_Trigrams":
+        """The entries of the texts in this mask, and only their trigrams."""
+        own = np.flatnonzero(chosen[self.text])
+        is_next = np.diff(self.trigram[own], prepend=-1) > 0
+        codes = self.codes[self.trigram[own[is_next]]]
+        return _Trigrams(codes, np.cumsum(is_next) - 1, self.text[own], self.weight[own])
+
 
 def _sum_profiles(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(int)
     for batch in batches:
-        for run in text_chunks(batch["text"], 4 * _CHUNK_BYTES):
+        for run in text_chunks(batch["text"], _CHUNK_BYTES):
             languages, targets = distinct_values(batch["lang"][run])
             profiles = _bundle(_count_trigrams(batch["text"][run].to_pylist()), targets, dimensions)
             for language, profile in zip(languages, profiles.astype(np.int64)):
