@@ -24,6 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The smallest node of a component has no row, just like a node without edges. The edges are read several times.
     """
     size = edges.count()
+    edges = sized_for(edges, size)
     links = edges.selectExpr("greatest(id_low, id_high) AS node", "least(id_low, id_high) AS other")
     first = checkpoint(sized_for(summarize(links.where("node != other"), "node", leader="min(other)"), size))
     remaining, size = counted_checkpoint(sized_for(_edges_between_leaders(edges, first, size), size))
@@ -53,7 +54,7 @@ def sized_for(rows: DataFrame, edges: int) -> DataFrame:
 def _contract_fully(edges: DataFrame, size: int) -> DataFrame:
     steps = []
     while size:
-        nodes = 2 * size
+        edges, nodes = sized_for(edges, size), 2 * size
         leaders = checkpoint(sized_for(_random_leaders(edges, nodes, seed=len(steps)), size))
         steps.append((leaders, nodes))
         edges, size = counted_checkpoint(sized_for(_edges_between_leaders(edges, leaders, nodes), size))
@@ -70,7 +71,8 @@ def _random_leaders(edges: DataFrame, nodes: int, seed: int) -> DataFrame:
     """Give every node a ``leader``: its lowest-ranked neighbour, or that neighbour's choice if it ranks lower."""
 
     def ranked(node: str) -> str:
-        return f"named_struct('rank', xxhash64({seed}, {node}), 'id', {node})"
+        # As text, the seed stays out of the generated code, which is then compiled once for all steps.
+        return f"named_struct('rank', xxhash64('{seed}', {node}), 'id', {node})"
 
     arcs = edges.selectExpr(inline([{"node": "id_low", "other": "id_high"}, {"node": "id_high", "other": "id_low"}]))
     choices = summarize(arcs, "node", choice=f"min({ranked('other')}).id")
