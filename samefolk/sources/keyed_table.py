@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.operators.frames import ddl, keep_last, literal_rows, stack
 from samefolk.operators.joins import having_keys
-from samefolk.sources.files import create_text_file, list_names
+from samefolk.sources.files import create_text_file, exists, list_names
 from samefolk.sources.versions import complete_versions, new_version
 
 # The snapshot is written anew once the changes to it have reached this share of its rows.
@@ -70,7 +70,7 @@ class KeyedTable:
         [marker] = list_names(self.spark, snapshot_path, f"{_BUCKET_COUNT}*")
         buckets = batch.selectExpr(self._bucket(int(marker.removeprefix(_BUCKET_COUNT)))).distinct().collect()
         names = {f"{_BUCKET}={bucket}" for (bucket,) in buckets}
-        hit = self._snapshot(snapshot_path, names.intersection(list_names(self.spark, snapshot_path, "*")))
+        hit = self._snapshot(snapshot_path, [name for name in names if exists(self.spark, f"{snapshot_path}/{name}")])
         return having_keys(self._with_changes(hit, change_sets), batch, *self.found_by)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
