@@ -49,6 +49,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# A character reference with more digits than Python converts to a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
+
 # Classes such as 'has-sidebar' and 'tag-cookies' describe the page, not the element.
 _DESCRIBES_PAGE = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with|without)[-_]")
 
@@ -107,7 +110,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if not self._skipping:
-            self._run.append(unescape(text))
+            self._run.append(unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
             if self._open_counts["a"]:
                 self._linked += len(self._run[-1])
 

@@ -37,7 +37,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     hosted = pages.selectExpr(
         "bigint(page_id) AS page_id",
         "string(url) AS url",
-        "coalesce(string(html), '') AS html",
+        "coalesce(make_valid_utf8(html), '') AS html",
         f"xxhash64(coalesce({host}, '/' || page_id, '/' || xxhash64(html))) AS site",
     )
     weight = f"least(greatest(octet_length(html) / {COHORT_BYTES}, 1 / {MOST_COHORT_PAGES}), 1 / {FEWEST_COHORT_PAGES})"

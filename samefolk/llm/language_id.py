@@ -68,7 +68,7 @@ class LanguageModel:
             return pa.concat_arrays([self._nearest(texts[run]) for run in runs])
 
         prepare_workers(documents.sparkSession)
-        return F.arrow_udf(language, "lang_pred STRING, score DOUBLE")(F.col("text").cast("string"))
+        return F.arrow_udf(language, "lang_pred STRING, score DOUBLE")(F.make_valid_utf8("text"))
 
     def _nearest(self, texts: pa.Array) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -98,7 +98,7 @@ def train_language_model(examples: DataFrame, dimensions: int = DIMENSIONS) -> L
     if dimensions < 64 or dimensions % 8:
         raise ValueError("dimensions must be a multiple of 8, and at least 64.")
     prepare_workers(examples.sparkSession)
-    labelled = examples.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
+    labelled = examples.selectExpr("string(lang) AS lang", "make_valid_utf8(text) AS text").dropna()
     partial_sums = labelled.mapInArrow(partial(_sum_profiles, dimensions), "lang STRING, profile ARRAY<BIGINT>")
     cells = summarize(partial_sums.selectExpr("lang", "posexplode(profile)"), "lang", "pos", total="sum(col)")
     vectors = summarize(cells, "lang", prototype="sort_array(collect_list(struct(pos, total))).total")

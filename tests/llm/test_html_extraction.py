@@ -100,8 +100,9 @@ def test_a_paragraph_that_many_articles_share_stays_in_them():
         ("<nav>menu</nav><div class=ad>buy</div><article></article>", ""),
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 5_000 + "deep<p>er", "deep\ner"),
+        ("&#" + "9" * 5_000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_is_read_forgivingly(html, text):
     assert extracted(html) == [text]

@@ -73,3 +73,14 @@ def test_the_reported_checksums_are_those_of_the_librarys_ids(spark, tiny_data):
         start += len(ids)
     assert rows_of(jobs.encode_and_decode(spark, tiny_data)) == encoded
     assert rows_of(jobs.export_tokens(spark, tiny_data)) == exported
+
+
+def test_bytes_that_are_no_utf8_stop_no_job(spark, tmp_path):
+    # Made up for the test: 'ab cd' with a stray byte in it.
+    damaged = "string(X'6162FF206364')"
+    rows = spark.range(1, 4).selectExpr("id AS doc_id", f"{damaged} AS text", "'en' AS lang", "1 AS quality")
+    rows = rows.selectExpr("*", "doc_id AS page_id", "'//a.test' AS url", "text AS html")
+    for table in ("documents", "labels", "pages"):
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (jobs.extract_page_texts, jobs.identify_languages, jobs.score_quality, jobs.encode_and_decode):
+        assert len(job(spark, str(tmp_path)).collect()) == 3
