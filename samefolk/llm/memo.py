@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from samefolk.llm.workers import SCATTER, distinct_values, flat_bytes
 
 # Beyond this size, everything is forgotten. It bounds a worker's memory and never changes a result.
-MAX_REMEMBERED_BYTES = 96_000_000
+MAX_REMEMBERED_BYTES = 64_000_000
 
-_SLOT_BITS = 23
+_SLOT_BITS = 22
 
 
 class Memo:
