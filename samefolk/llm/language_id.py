@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefolk.llm.workers import distinct_values, prepare_workers, text_chunks
+from samefolk.llm.workers import distinct_values, passing_memory, prepare_workers, text_chunks
 from samefolk.operators.frames import summarize
 
 UNDETERMINED = "und"
@@ -65,7 +65,8 @@ class LanguageModel:
     def _verdict(self, documents: DataFrame) -> Column:
         def language(texts: pa.Array) -> pa.Array:
             runs = text_chunks(texts, _CHUNK_BYTES, _CHUNK_ROWS)
-            return pa.concat_arrays([self._nearest(texts[run]) for run in runs])
+            with passing_memory():
+                return pa.concat_arrays([self._nearest(texts[run]) for run in runs])
 
         prepare_workers(documents.sparkSession)
         return F.arrow_udf(language, "lang_pred STRING, score DOUBLE")(F.make_valid_utf8("text"))

@@ -23,13 +23,14 @@ from samefolk.llm.workers import (
     distinct_values,
     flat_bytes,
     numbered_groups,
+    passing_memory,
     prepare_workers,
     text_chunks,
 )
 from samefolk.operators.frames import summarize
 from samefolk.session import checkpoint
 
-_CHUNK_BYTES = 1_000_000
+_CHUNK_BYTES = 250_000
 
 # Weights are added up as whole multiples of this, so that their sum does not depend on the order of the shards.
 _WEIGHT_UNIT = 2.0**-24
@@ -85,17 +86,20 @@ class QualityModel:
 
     def _chance(self, documents: DataFrame) -> Column:
         def quality(texts: pa.Array) -> pa.Array:
-            weights = np.zeros(2**self.settings.hash_bits + 1)
-            weights[self.features] = self.weights
-            margins = np.empty(len(texts))
-            for run in text_chunks(texts, _CHUNK_BYTES):
-                vectors = hashed_ngrams(texts[run], self.settings)
-                margins[run] = np.bincount(vectors.rows, weights[vectors.features] * vectors.values)
-            return pa.array(_sigmoid(margins))
+            return pa.array(_sigmoid(self._margins(texts)))
 
         prepare_workers(documents.sparkSession)
         return F.arrow_udf(quality, "DOUBLE")(F.col("text").cast("string"))
 
+    @passing_memory()
+    def _margins(self, texts: pa.Array) -> np.ndarray:
+        weights, margins = np.zeros(2**self.settings.hash_bits + 1), np.empty(len(texts))
+        weights[self.features] = self.weights
+        for run in text_chunks(texts, _CHUNK_BYTES):
+            vectors = hashed_ngrams(texts[run], self.settings)
+            margins[run] = np.bincount(vectors.rows, weights[vectors.features] * vectors.values)
+        return margins
+
 
 def train_quality_model(
     documents: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
@@ -171,6 +175,7 @@ class Ftrl:
         self.adjusted[features] += gradient - weights * (np.sqrt(after) - np.sqrt(before)) / self.settings.alpha
 
 
+@passing_memory()
 def _fit(shard: pa.Table, settings: QualitySettings) -> pa.Table:
     shard = shard.sort_by("turn")
     texts, examples = shard["text"].combine_chunks(), []

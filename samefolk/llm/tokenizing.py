@@ -8,7 +8,6 @@ import os
 import re
 from array import array
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import product
 from pathlib import Path
 from typing import NamedTuple, Self
@@ -18,7 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from samefolk.llm.memo import Memo
-from samefolk.llm.workers import binary_array, flat_bytes, offsets_of, text_chunks
+from samefolk.llm.workers import binary_array, flat_bytes, kept_between_tasks, offsets_of, text_chunks
 
 # Pieces whose triples put every kind of cut next to every kind of character.
 _PROBE_PIECES = (*"aß7中 \n.!", "Zé", "'s", "\N{NO-BREAK SPACE}", "\N{COMBINING ACUTE ACCENT}")
@@ -78,10 +77,9 @@ class Encoder:
         self.cuts_texts = self._cutting_keeps_words()
 
     @classmethod
-    @lru_cache(maxsize=1)
     def shared(cls, vocabulary: Vocabulary) -> Self:
         """This worker's encoder, which keeps what it remembers from task to task."""
-        return cls(vocabulary)
+        return kept_between_tasks(cls, vocabulary)
 
     def encode(self, texts: pa.Array) -> TokenIds:
         """The ids of every text; none for null."""

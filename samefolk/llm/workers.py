@@ -1,8 +1,12 @@
 """Running this package's NumPy code inside Spark tasks, on bounded pieces of the data."""
 
+import ctypes
+import gc
 import io
+import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -19,6 +23,7 @@ SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
+_kept: dict[Hashable, object] = {}
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -39,6 +44,22 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def kept_between_tasks[T](make: Callable[..., T], *arguments: Hashable) -> T:
+    """``make(*arguments)``, which this worker keeps until it is given other work."""
+    if (make, arguments) not in _kept:
+        _drop_kept()
+        _kept[make, arguments] = make(*arguments)
+    return _kept[make, arguments]
+
+
+@contextmanager
+def passing_memory() -> Iterator[None]:
+    """Around work with large temporary arrays. Workers outlive jobs, and would otherwise add up the peaks of all."""
+    _drop_kept()
+    yield
+    _return_free_memory()
+
+
 def numbered_groups(rows: DataFrame, number: str, groups: int, *keys: str) -> GroupedData:
     """Group by the INT column ``number``, from 0 to below ``groups``, dealing the numbers evenly over the tasks."""
     prepare_workers(rows.sparkSession)
@@ -83,3 +104,16 @@ def distinct_values(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def text_chunks(texts: pa.Array, max_bytes: int, max_rows: int = 10_000) -> Iterator[slice]:
     """Runs of whole texts within both bounds. A longer text is a run by itself."""
     return spans(np.maximum(np.diff(flat_bytes(texts)[1]), max_bytes // max_rows), max_bytes)
+
+
+def _drop_kept() -> None:
+    if _kept:
+        _kept.clear()
+        gc.collect()
+        _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
