@@ -4,24 +4,29 @@ import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from samefolk.operators.frames import summarize
 from samefolk.operators.joins import lookup
 from samefolk.operators.ranking import number_rows
+from samefolk.sources.csv_records import ends_in_quotes, whole_records
 from samefolk.sources.files import create_text_file
 
 # RFC 4180: inner quotes are doubled, backslashes mean nothing, and white space belongs to the value.
 _CSV_DIALECT = {
-    "header": True,
+    "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 # A null is written as nothing and empty text as "". The reader tells the two apart only if its null marker is
 # something other than empty text; this is a Unicode non-character, which text never holds.
-_UNUSED_NULL_MARKER = chr(0xFFFF)
+_CSV_READING = _CSV_DIALECT | {"nullValue": chr(0xFFFF), "enforceSchema": "false"}
+
+# The columns that sort rows as they lie in storage.
+_PLACE = ("_file", "_split", "_order")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -29,10 +34,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with one shared header, every column as text. Quoted values may span lines."""
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_MARKER, enforceSchema=False)
-    return reader.csv(path)
+def read_csv(spark: SparkSession, path: str, with_place: bool = False) -> DataFrame:
+    """Read CSV files with one shared header, every column as text. Large files are read in splits.
+
+    Quoted values may span lines. Spark's reader would then take each file whole, so if a scan finds such a value, the
+    records are put together from the lines instead. ``with_place`` keeps the columns that ``with_file_position`` needs.
+    """
+    header = spark.read.options(**_CSV_READING).csv(path, multiLine=True).schema
+    if spark.read.text(path).where(ends_in_quotes("value")).isEmpty():
+        rows = _placed(spark.read.options(**_CSV_READING).csv(path, header))
+    else:
+        rows = _read_across_lines(spark, path, header.names)
+    return rows if with_place else rows.drop(*_PLACE)
 
 
 def write_json_object(spark: SparkSession, figures: Mapping[str, object], path: str) -> None:
@@ -42,13 +55,8 @@ def write_json_object(spark: SparkSession, figures: Mapping[str, object], path:
 
 def with_file_position(stored: DataFrame, name: str) -> DataFrame:
     """Number freshly read rows from 0 as they lie in storage: by file name, then place in the file."""
-    place = {
-        "_file": "_metadata.file_path",
-        "_split": "_metadata.file_block_start",
-        "_order_in_split": "monotonically_increasing_id()",
-    }
-    placed = stored.selectExpr("*", *(f"{expression} AS {column}" for column, expression in place.items()))
-    return number_rows(placed, list(place), name).rows.drop(*place)
+    placed = stored if set(_PLACE) <= set(stored.columns) else _placed(stored)
+    return number_rows(placed, list(_PLACE), name).rows.drop(*_PLACE)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +69,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     starts = summarize(lines, "file_name", start="min(position)")
     placed = lookup(lines, starts, "file_name", spread_by="position")
     return placed.selectExpr("file_name", "position - start AS line_no", "line_text")
+
+
+def _placed(stored: DataFrame) -> DataFrame:
+    sources = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()")
+    return stored.selectExpr("*", *(f"{source} AS {column}" for source, column in zip(sources, _PLACE)))
+
+
+def _read_across_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    # Line ends are kept as written, since those inside quotes belong to the value.
+    with_ends = r"explode(split(value || '\n', r'(?<=\r)(?!\n)')) AS value"
+    lines = spark.read.text(path, lineSep="\n").selectExpr(with_ends, "_metadata")
+    records = whole_records(_placed(lines).drop("_metadata"))
+    fields = F.from_csv("value", ", ".join(f"field_{no} STRING" for no in range(len(columns))), _CSV_READING)
+    parsed = records.select(fields.alias("fields"), "_file", F.lit(0).alias("_split"), "_order")
+    if parsed.where("_order = 0").select("fields").distinct().count() > 1:
+        raise ValueError(f"The files of {path} have different headers.")
+    return parsed.where("_order > 0").select("fields.*", *_PLACE).toDF(*columns, *_PLACE)

@@ -43,7 +43,7 @@ class DataFolder:
         path = self._find(table)
         if path is None:
             raise FileNotFoundError(f"There is no {table.name}.parquet or {table.name}.csv in {self.path}.")
-        stored = read_csv(self.spark, path) if path.endswith(".csv") else self.spark.read.parquet(path)
+        stored = read_csv(self.spark, path, with_place=True) if path.endswith(".csv") else self.spark.read.parquet(path)
         require_columns(stored, [*table.required, *(column for column in needs if column in table.columns)], path)
         if [(name, sql_type.upper()) for name, sql_type in stored.dtypes] == list(table.columns.items()):
             return stored

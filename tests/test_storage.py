@@ -1,5 +1,8 @@
 """Reading and writing: formats, versions and keyed tables."""
 
+import csv
+import io
+import random
 from decimal import Decimal
 
 import pytest
@@ -7,7 +10,7 @@ import pytest
 from samefolk.operators.frames import literal_rows
 from samefolk.session import background, checkpoint, configured, counted_checkpoint, shared_folder
 from samefolk.sources import schemas
-from samefolk.sources.formats import read_csv, read_lines, write_csv
+from samefolk.sources.formats import read_csv, read_lines, with_file_position, write_csv
 from samefolk.sources.inputs import DataFolder
 from samefolk.sources.keyed_table import KeyedTable
 from samefolk.sources.outputs import OutputFolder
@@ -18,6 +21,8 @@ from tests.support import rows_of, write_tables
 AWKWARD_TEXTS = [None, "", " ", " padded ", "a,b", '"', 'say "hi"', "back\\", '\\"', "two\nlines", "two\r\nlines", "\r"]
 AWKWARD_TEXTS += ["#note", "00417", "null", "Renée ミラ 🙂", "\t", "x" * 5_000]
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+
 
 def test_csv_reads_back_exactly_what_was_written(spark, tmp_path):
     first_and_last = [(text, str(no), text) for no, text in enumerate(AWKWARD_TEXTS)]
@@ -26,6 +31,42 @@ def test_csv_reads_back_exactly_what_was_written(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "rows.csv"))) == rows_of(rows)
 
 
+def test_a_csv_with_a_record_to_a_line_is_read_in_splits_without_a_shuffle(spark, tmp_path, capsys):
+    texts = [text for text in AWKWARD_TEXTS if not {"\r", "\n"} & set(text or "")]
+    rows = literal_rows(spark, [(text, "-", text) for text in texts], "a STRING, dash STRING, b STRING")
+    write_csv(rows.coalesce(1), str(tmp_path / "rows.csv"))
+    with configured(spark, SMALL_SPLITS):
+        stored = read_csv(spark, str(tmp_path / "rows.csv"))
+        stored.explain()
+        assert stored.rdd.getNumPartitions() > 5 and "Exchange" not in capsys.readouterr().out
+        assert rows_of(stored) == rows_of(rows)
+
+
+def test_csv_values_may_span_lines_and_splits(spark, tmp_path):
+    # Made up for the test: fields with stray quotes, and with lines inside that look like records.
+    fields = ["plain", '5" disk', '""', '"a,b"', '"\n"', '"\r"', '"x\r\n\r\ny"', '"1,2,3\n4,5,6\n"', '"""\n"",""\n,"']
+    draw, expected = random.Random(5), []
+    for name, end in {"a.csv": "\n", "b.csv": "\r\n", "c.csv": "\r"}.items():
+        records = [",".join(draw.choices(fields, k=3)) + end * draw.choice([1, 1, 2]) for _ in range(200)]
+        records.insert(100, 'long,"' + "no,quote,here\n" * 300 + f'",value{end}')
+        content = "".join(records).removesuffix(end)
+        (tmp_path / name).write_text(f"a,b,c{end}{content}", newline="")
+        expected += filter(None, csv.reader(io.StringIO(content, newline="")))
+    with configured(spark, SMALL_SPLITS):
+        numbered = with_file_position(read_csv(spark, str(tmp_path), with_place=True), "position")
+    assert rows_of(numbered.select("position", *"abc")) == [(no, *record) for no, record in enumerate(expected)]
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"), [('a,b\n1,"2\n3,4\n', "second.csv ends inside"), ("b,a\n1,2\n", "different headers")]
+)
+def test_csv_files_that_cannot_be_read_rightly_are_refused(spark, tmp_path, content, complaint):
+    (tmp_path / "first.csv").write_text('a,b\n"two\nlines",1\n')
+    (tmp_path / "second.csv").write_text(content)
+    with pytest.raises(ValueError, match=complaint):
+        read_csv(spark, str(tmp_path))
+
+
 def test_an_empty_csv_table_still_has_its_header(spark, tmp_path):
     write_csv(literal_rows(spark, [], "a STRING, b STRING"), str(tmp_path / "rows.csv"))
     assert read_csv(spark, str(tmp_path / "rows.csv")).columns == ["a", "b"]
@@ -64,7 +105,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     files = {"a.csv": [f"line {no}" if no % 7 else "" for no in range(900)], "b.csv": ["only"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+    with configured(spark, SMALL_SPLITS):
         lines = rows_of(read_lines(spark, str(tmp_path)))
     assert lines == [(name, no, line) for name, texts in files.items() for no, line in enumerate(texts)]
 
