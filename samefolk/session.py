@@ -15,6 +15,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Joins skip their sort where every partition of one side has been measured below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A job generates far more than the 100 classes that Spark keeps by default, and loops and streams use them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, each stream and each cached frame gets its own class loader and compiles all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
