@@ -1,7 +1,7 @@
 """Reading and writing single files and folders of files."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,12 @@ def write_json_object(spark: SparkSession, figures: Mapping[str, object], path:
     create_text_file(spark, path, json.dumps(figures, indent=2) + "\n")
 
 
+def files_stamp(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A number that changes whenever a file at or under these paths is added, removed or rewritten. No file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def with_file_position(stored: DataFrame, name: str) -> DataFrame:
     """Number freshly read rows from 0 as they lie in storage: by file name, then place in the file."""
     placed = stored if set(_PLACE) <= set(stored.columns) else _placed(stored)

@@ -12,7 +12,7 @@ from samefolk.operators.platforms import Platforms
 from samefolk.session import background
 from samefolk.sources import schemas
 from samefolk.sources.files import exists
-from samefolk.sources.formats import read_csv, read_lines, with_file_position
+from samefolk.sources.formats import files_stamp, read_csv, read_lines, with_file_position
 from samefolk.sources.schemas import Table
 from samefolk.sources.versions import current_version
 
@@ -66,10 +66,8 @@ class DataFolder:
         return [table.result() for table in reading]
 
     def stamp(self, *tables: Table) -> int | None:
-        """A number that changes whenever a file of these tables is added, removed or rewritten. No file is read."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([self._find(table) for table in tables])
-        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+        """The ``files_stamp`` of these tables."""
+        return files_stamp(self.spark, [self._find(table) for table in tables])
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files as a stream, in order of arrival."""
@@ -86,12 +84,12 @@ class DataFolder:
         both = Platforms(*self.read_each(*schemas.CUSTOMER_TABLES, needs=needs))
         return both if include_hard_cases else both.without_hard_cases()
 
-    def match_files(self) -> DataFrame:
+    def match_files(self, needs: Sequence[str] = ()) -> DataFrame:
         """Every row of the auto-merge file and, if there is one, the review file, told apart by ``source_file``."""
         tables = {"auto": schemas.AUTO_MATCHES}
         if self.has(schemas.REVIEW_MATCHES):
             tables["review"] = schemas.REVIEW_MATCHES
-        files = zip(tables, self.read_each(*tables.values()))
+        files = zip(tables, self.read_each(*tables.values(), needs=needs))
         return stack(*(rows.selectExpr("*", f"'{name}' AS source_file") for name, rows in files))
 
     def export_lines(self) -> DataFrame:
