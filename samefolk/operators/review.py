@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefolk.functions.similarity import jaro_winkler
+from samefolk.functions.sql import text
 from samefolk.operators.comparison import Comparison, grade
-from samefolk.operators.frames import add_columns, keep_last, summarize
+from samefolk.operators.frames import add_columns, keep_first, keep_last, summarize
 from samefolk.operators.joins import lookup
 from samefolk.operators.matches import UNORDERED_PAIR, across_platforms, best_scores, unordered
 from samefolk.operators.platforms import Platforms
 from samefolk.operators.ranking import number_rows
+from samefolk.settings import AUTO_MERGE, NEEDS_REVIEW, LinkSettings
 
 STATUS = "CASE decision WHEN 'accept' THEN 'accepted' WHEN 'reject' THEN 'rejected' ELSE 'pending' END"
 
+# The details that tell apart the people of one household, who share an address, a zipcode and often a phone.
+PERSONAL_FIELDS = ("name", "email")
+
 _MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
 _DISTANCE_FIELDS = ("email", "phone", "address")
 _AGREEMENT = {
@@ -104,6 +109,27 @@ def verdicts_by_pattern(
     return add_columns(counts, accept_rate="try_divide(accepted, accepted + rejected)")
 
 
+def hold_back_housemates(match_files: DataFrame, settings: LinkSettings) -> DataFrame:
+    """Each saved pair once, with its ``tier`` and whether it is ``held_back`` from merging.
+
+    A pair of the auto-merge file is held back if none of its personal fields is equal or close; nulls and fillers are
+    neither. The details are those in the files, so no record is looked up. Of a pair's rows, mirrored ones included,
+    the auto-merge file's counts before the review file's, and within a file the earliest.
+    """
+    personal = [comparison for comparison in settings.comparisons if comparison.column in PERSONAL_FIELDS]
+    if not personal:
+        raise ValueError(f"The settings must compare at least one of {PERSONAL_FIELDS}.")
+    pairs = keep_first(unordered(match_files), UNORDERED_PAIR, ["source_file", "row_id"])
+    details = pairs.selectExpr("struct(*) AS saved", *(f"{c.column}_{side}" for c in personal for side in "lr"))
+    for column in (comparison.column for comparison in personal):
+        for filler in settings.filler_values.get(column, ()):
+            details = add_columns(details, **{f"{column}_{s}": f"nullif({column}_{s}, {text(filler)})" for s in "lr"})
+    unlike = " AND ".join(f"{comparison.gamma} <= 0" for comparison in personal)
+    judged = grade(details, personal).selectExpr("saved.*", f"saved.source_file = 'auto' AND {unlike} AS held_back")
+    tier = f"IF(source_file = 'auto' AND NOT held_back, '{AUTO_MERGE}', '{NEEDS_REVIEW}')"
+    return add_columns(judged, tier=tier).drop("row_id", "source_file", *UNORDERED_PAIR)
+
+
 def daily_throughput(decisions: DataFrame) -> DataFrame:
     """Verdicts per UTC day and analyst, whatever the session's time zone. Also works on streams."""
     microseconds = "unix_micros(decided_at)"

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from samefolk.operators import review
 from samefolk.operators.calibration import calibrate
 from samefolk.operators.frames import money_as_double
+from samefolk.operators.linking import PAIR
 from samefolk.operators.matches import UNORDERED_PAIR
 from samefolk.session import checkpoint
-from samefolk.settings import STANDARD_SETTINGS, LinkSettings
+from samefolk.settings import STANDARD_SETTINGS, TILL_AWARE_SETTINGS, LinkSettings
 from samefolk.sources.inputs import MONEY_COLUMNS, DataFolder
 from samefolk.sources.outputs import OutputFolder
 from samefolk.sources.schemas import AUTO_MATCHES, REVIEW_DECISIONS, REVIEW_MATCHES
@@ -35,6 +36,25 @@ def review_queue_reasons(
     return review.verdicts_by_pattern(queue, data.read(REVIEW_DECISIONS), platforms, settings.comparisons)
 
 
+def household_aware_links(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: LinkSettings = TILL_AWARE_SETTINGS,
+) -> DataFrame:
+    """Send the auto-merge pairs that agree in neither name nor email to review instead, and publish both tiers anew.
+
+    Relatives share an address, a zipcode and a phone, which a model counts as three separate proofs. Give this job's
+    folder to later jobs as their ``matches_dir``.
+    """
+    saved = DataFolder(spark, data_dir).match_files(needs=[f"{field}_r" for field in review.PERSONAL_FIELDS])
+    tiered = checkpoint(review.hold_back_housemates(saved, settings))
+    with OutputFolder(spark, output_dir, "household_aware_links").publish() as output:
+        output.tiers(tiered)
+    return tiered.select(*PAIR, "match_probability", "tier", "held_back")
+
+
 def apply_decisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, matches_dir: str | None = None
 ) -> DataFrame:

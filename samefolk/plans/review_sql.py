@@ -1,6 +1,6 @@
 """The results of ``samefolk.plans.review`` in DuckDB SQL."""
 
-from samefolk.plans.shared_sql import VERDICTS, by_code_point, fields_where, graded, with_records
+from samefolk.plans.shared_sql import SAVED_MATCHES, VERDICTS, by_code_point, fields_where, graded, with_records
 
 APPLY_DECISIONS = f"""
 WITH {VERDICTS}
@@ -47,3 +47,21 @@ FROM ({graded(_BOTH_WAYS)}) p
 LEFT JOIN latest_verdicts
        ON id_low = least(p.unique_id_l, p.unique_id_r) AND id_high = greatest(p.unique_id_l, p.unique_id_r)
 GROUP BY 1, 2, 3, 4"""
+
+HOUSEHOLD_AWARE_LINKS = f"""
+WITH {SAVED_MATCHES},
+pairs AS (
+    SELECT *, struct_pack(name := name_l, email := nullif(email_l, 'walkin@till.example')) AS l,
+              struct_pack(name := name_r, email := nullif(email_r, 'walkin@till.example')) AS r
+    FROM saved
+    QUALIFY row_number() OVER (PARTITION BY id_low, id_high ORDER BY source_file = 'review', row_id) = 1
+),
+judged AS (
+    SELECT *, coalesce(round({by_code_point("jaro_winkler_similarity", "name")}, 9) >= 0.8
+                       OR {by_code_point("levenshtein", "email")} <= 2, false) AS alike
+    FROM pairs
+)
+SELECT unique_id_l, unique_id_r, match_probability,
+       if(source_file = 'auto' AND alike, 'auto_merge', 'needs_review') AS tier,
+       source_file = 'auto' AND NOT alike AS held_back
+FROM judged"""

@@ -100,6 +100,28 @@ def test_the_undecided_pairs_are_queued_by_value(spark, data_dir):
     assert [row[:5] for row in rows_of(queue)] == [(S2, B2, 2, 0.74, 3_700.0), (S5, B2, 1, 0.8, 12_000.01)]
 
 
+def test_housemates_wait_for_an_analyst_instead_of_being_merged(spark, data_dir, tmp_path, output_dir):
+    columns = "row_id unique_id_l unique_id_r match_probability name_l name_r email_l email_r"
+    merged = table(
+        columns,
+        (0, S1, B1, 1.0, "Ann Dunn", "", "ann@x.test", "anne@x.test"),
+        (1, S3, B2, 0.99, "Renée Fry", "Renee Fry"),
+        (2, S2, B4, 0.98, "A. Dunn", "Max Dunn-Holt", "ann2@x.test", "max@y.test"),
+        (3, B4, S2, 0.97, "Dunn", "Dunn"),
+        (4, S5, B3, 0.96, "Di", None, "walkin@till.example", "walkin@till.example"),
+    )
+    saved = write_tables(tmp_path, auto_matches=merged, review_matches=saved_matches((B1, S1, 0.8), (S4, B3, 0.8)))
+    assert rows_of(review.household_aware_links(spark, saved, output_dir)) == [
+        (S1, B1, 1.0, "auto_merge", False),
+        (S2, B4, 0.98, "needs_review", True),
+        (S3, B2, 0.99, "auto_merge", False),
+        (S4, B3, 0.8, "needs_review", False),
+        (S5, B3, 0.96, "needs_review", True),
+    ]
+    queue = review.pending_review_queue(spark, data_dir, matches_dir=f"{output_dir}/household_aware_links")
+    assert [row[:2] for row in rows_of(queue)] == [(S2, B4), (S4, B3), (S5, B3)]
+
+
 def test_leaving_out_hard_cases_leaves_out_their_pairs(spark, data_dir):
     base = reports.kpi_report(spark, data_dir, include_hard_cases=False)
     assert_same_rows(base, [(7, 4, 3, 400 / 7, 12_500.01, 3_125.0025)])
