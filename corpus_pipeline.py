@@ -11,6 +11,9 @@ from samefolk.llm.documents import read_table
 from samefolk.llm.exact_dedup import drop_exact_duplicates
 from samefolk.llm.simhash import drop_near_duplicates
 from samefolk.session import fresh_folder
+from samefolk.sources.files import create_text_file, exists
+from samefolk.sources.formats import files_stamp
+from samefolk.sources.versions import current_version, new_version
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,12 +51,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result to ``<output_dir>/<stage>.parquet``.
+    """Apply the stages to the folder's ``documents``, writing each result as a version of ``<output_dir>/<stage>``.
 
-    Without an ``output_dir``, a new folder in the cluster's shared one is used.
+    A stage whose newest version was made from the same input files is not run again, so a run that was stopped goes on
+    where it was. Without an ``output_dir``, a new folder in the cluster's shared one is used.
     """
     folder, docs = output_dir or fresh_folder(spark), read_table(spark, sf_dir, "documents")
+    stamp = files_stamp(spark, [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels")])
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
+        version = current_version(spark, f"{folder}/{name}")
+        if not (version and exists(spark, f"{version}/_INPUT_{stamp}")):
+            with new_version(spark, f"{folder}/{name}") as version:
+                stage(spark, docs, sf_dir).write.parquet(f"{version}/{name}.parquet")
+                create_text_file(spark, f"{version}/_INPUT_{stamp}", "")
+        docs = read_table(spark, version, name)
     return docs

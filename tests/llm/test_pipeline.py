@@ -5,19 +5,20 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from samefolk.llm import jobs
 from samefolk.operators.frames import literal_rows
 from tests.llm.support import ODD_ROWS, documents_of, library_ids, plain_groups, plain_simhash, prose
-from tests.support import read_records, rows_of
+from tests.support import published, read_records, rows_of
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_data, output_dir):
     pieces = corpus_pipeline.run(spark, tiny_data, output_dir).collect()
     documents = {row["doc_id"]: row for row in read_records(tiny_data, "documents")}
-    stages = [read_records(output_dir, name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [read_records(published(spark, output_dir, name), name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(row == documents[row["doc_id"]] for rows in stages for row in rows)
     good, identified, distinct, dissimilar = ({row["doc_id"]: row["text"] for row in rows} for rows in stages)
 
@@ -35,6 +36,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_data, output_di
     assert tokens == {no: len(library_ids(jobs.BYTE_VOCABULARY, text)) + 1 for no, text in dissimilar.items()}
 
 
+def test_a_stopped_run_goes_on_where_it_was_and_new_input_starts_over(spark, tmp_path, output_dir, monkeypatch):
+    calls = []
+
+    def doubled(spark, docs, sf_dir):
+        calls.append("doubled")
+        return docs.selectExpr("2 * id AS id")
+
+    def fails_once(spark, docs, sf_dir):
+        calls.append("fails_once")
+        return docs.selectExpr("IF(id > 0, raise_error('lost'), id) AS id") if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", doubled), ("second", fails_once)])
+    for table in ("documents", "labels"):
+        spark.range(2).write.parquet(f"{tmp_path}/{table}.parquet")
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, str(tmp_path), output_dir)
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path), output_dir)) == [(0,), (2,)]
+    assert calls == ["doubled", "fails_once", "fails_once"]
+
+    spark.range(5, 6).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path), output_dir)) == [(0,), (2,), (10,)]
+
+
 def test_every_filter_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
     examples = [(no, prose(no, 40).replace(" ", " " if no % 2 else "!! ")) for no in range(100, 140)]
     labels = [*((no, no % 2) for no, _ in examples), (4, 0), (5, 1), (14, 1), (0, None), (None, 1)]
