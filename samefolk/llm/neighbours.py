@@ -41,7 +41,8 @@ class ProjectionIndex:
         """Index every row (vec_id, embedding).
 
         Rows without an id, and vectors that are null, empty or zero or hold a null or non-finite number, take no
-        part, here or as queries. A repeated row counts once.
+        part, here or as queries. A repeated row counts once, and of equally long vectors with one id, the one that
+        sorts first.
         """
 
         def index_shard(rows: pa.Table) -> pa.Table:
@@ -117,8 +118,11 @@ def _in_groups(embeddings: DataFrame, name: str, group_size: int) -> tuple[DataF
 
 
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    return ids, rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)[first]
+    ids = rows["vec_id"].to_numpy()
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    order = np.lexsort((*vectors.T[::-1], ids))
+    ids, first = np.unique(ids[order], return_index=True)
+    return ids, vectors[order[first]]
 
 
 def _index_shard(rows: pa.Table, projections: int) -> pa.Table:

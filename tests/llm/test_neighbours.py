@@ -91,5 +91,11 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     ]
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_an_id_with_two_vectors_gets_the_same_one_in_any_row_order(spark, step):
+    embeddings = embeddings_of(spark, [(1, [2.0, 9.0]), (1, [2.0, 3.0]), (2, [1.0, 1.0])][::step])
+    assert rows_of(ProjectionIndex.build(embeddings).search(embeddings, 3)) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]
+
+
 def test_an_empty_index_finds_nothing(spark):
     assert ProjectionIndex.build(embeddings_of(spark, [])).search(embeddings_of(spark, [(1, [1.0])]), 3).isEmpty()
