@@ -1,8 +1,8 @@
 """Near-duplicate detection with SimHash fingerprints (Charikar 2002) and deletion variants (Zhang et al. 2013).
 
 Fingerprints that differ in at most k bits are cut into k // 2 + 1 segments, so one segment differs in at most one
-bit. Each segment is indexed as it is and with each of its bits as a wildcard. An equality join of these signatures
-then meets every close pair, and the full fingerprints verify it.
+bit. The ``segments`` are indexed as they are and with one bit at a time as a wildcard. An equality join of these
+signatures then meets every close pair, and the full fingerprints verify it.
 
 Copies are one fingerprint by then. Fingerprints with an equal segment travel together in strips of bounded length,
 and two strips that meet yield only the links that connect something new, so a large group of near copies is spread
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from samefolk.functions.draws import draw_below
 from samefolk.functions.sql import array
 from samefolk.llm.documents import identified_texts, kept_once
+from samefolk.llm.segments import segments_for
 from samefolk.llm.workers import offsets_of, prepare_workers, spans
 from samefolk.operators.components import connected_components
 from samefolk.operators.frames import stack, summarize
@@ -99,9 +100,9 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
 
 def _spanning_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Links between fingerprints that connect exactly what all pairs within ``max_distance`` would."""
-    segments = np.array_split(np.int64(1) << np.arange(64), max_distance // 2 + 1)
-    strips = checkpoint(_strips(distinct, [np.bitwise_or.reduce(bits) for bits in segments]))
-    wildcards = array(array(f"{bit}L" for bit in (0, *bits)) for bits in segments)
+    segments = segments_for(max_distance, distinct.count())
+    strips = checkpoint(_strips(distinct, [segment.mask for segment in segments]))
+    wildcards = array(array(f"{bit}L" for bit in (0, *segment.wildcards)) for segment in segments)
     variants = strips.selectExpr("*", f"explode({wildcards}[segment]) AS wildcard")
     columns = ("xxhash64(segment, wildcard, bits & ~wildcard) AS signature", "strip", "in_all", "in_any", "members")
     # A wildcard hides a 0 on the left and a 1 on the right, so that two strips meet under one signature only.

@@ -3,9 +3,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from samefolk.llm import jobs, simhash
+from samefolk.llm.segments import segments_for
 from samefolk.operators.frames import literal_rows
 from tests.llm.support import IDENTIFIED_ROWS, ODD_ROWS, documents_of, plain_groups, plain_simhash
 from tests.support import read_records, rows_of
@@ -37,9 +39,32 @@ def test_odd_rows_equal_a_look_at_every_pair(spark):
     assert rows_of(found) == sorted((doc_id, groups[doc_id]) for doc_id, _ in IDENTIFIED_ROWS)
 
 
-@pytest.mark.parametrize(("max_distance", "broadcasts"), [(4, False), (1, True)])
-def test_no_link_is_lost_wherever_the_bits_differ(spark, monkeypatch, request, max_distance, broadcasts):
+@pytest.mark.parametrize("corpus_size", [0, 10**11, 10**13])
+@pytest.mark.parametrize("max_distance", range(5))
+def test_every_possible_difference_leaves_a_segment_that_meets(max_distance, corpus_size):
+    bits = [1 << bit for bit in range(64)]
+    unmet = np.fromiter(map(sum, combinations(bits, max_distance)), np.uint64).view(np.int64)
+    for mask, wildcards in segments_for(max_distance, corpus_size):
+        unmet = unmet[~np.isin(unmet & mask, [0, *wildcards])]
+    assert not len(unmet)
+
+
+@pytest.mark.parametrize("max_distance", range(64))
+def test_more_bits_must_differ_than_allowed_to_spoil_all_segments(max_distance):
+    segments = segments_for(max_distance, 0)
+    assert all(first.mask & second.mask == 0 for first, second in combinations(segments, 2))
+    assert sum(2 if segment.wildcards else 1 for segment in segments) == max_distance + 1
+
+
+@pytest.mark.parametrize("corpus_size", [10**7, 10**9, 10**10, 10**11])
+def test_a_fingerprint_meets_few_unrelated_ones_however_many_there_are(corpus_size):
+    assert sum(segment.chance for segment in segments_for(4, corpus_size)) * corpus_size < 20_000
+
+
+@pytest.mark.parametrize(("max_distance", "sized_for", "broadcasts"), [(4, 0, False), (4, 10**11, True), (1, 0, True)])
+def test_no_link_is_lost_wherever_the_bits_differ(spark, monkeypatch, request, max_distance, sized_for, broadcasts):
     monkeypatch.setattr(simhash, "STRIP_LENGTH", 8)
+    monkeypatch.setattr(simhash, "segments_for", lambda distance, _: segments_for(distance, sized_for))
     if not broadcasts:
         request.getfixturevalue("no_broadcasts")
     draw = random.Random(5)
