@@ -7,10 +7,12 @@ JOBS = {
     job.__name__: job
     for job in (
         jobs.extract_page_texts,
+        jobs.learn_filters,
         jobs.score_quality,
         jobs.identify_languages,
         jobs.find_licenses,
         jobs.find_exact_duplicates,
+        jobs.add_to_corpus,
         jobs.find_near_duplicates,
         jobs.find_neighbours,
         jobs.encode_and_decode,

@@ -10,6 +10,7 @@ from samefolk.functions.text import ascii_lower
 from samefolk.llm import bpe
 from samefolk.llm.documents import in_fold, read_table
 from samefolk.llm.exact_dedup import exact_duplicates
+from samefolk.llm.growing_corpus import add_batch
 from samefolk.llm.html_extraction import extract_articles
 from samefolk.llm.language_id import LanguageModel, train_language_model
 from samefolk.llm.licenses import scan_licenses
@@ -19,7 +20,10 @@ from samefolk.llm.quality import QualityModel, train_quality_model
 from samefolk.llm.simhash import near_duplicates
 from samefolk.llm.token_files import read_token_files, write_token_files
 from samefolk.llm.tokenizing import Vocabulary
+from samefolk.operators.frames import literal_rows
 from samefolk.session import fresh_folder
+from samefolk.sources.outputs import OutputFolder
+from samefolk.sources.versions import current_version
 
 # The vocabulary files, and the ids that end a document in packed sequences and in token files.
 BYTE_VOCABULARY, PACKED_END_ID = "byte_bpe_50k.json", 1
@@ -43,6 +47,11 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def add_to_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the documents with a new text to the corpus in ``<output_dir>/add_to_corpus``, and return them."""
+    return add_batch(read_table(spark, data_dir, "documents"), f"{output_dir or fresh_folder(spark)}/add_to_corpus")
+
+
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint, in hex, and its group of near copies."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"))
@@ -50,17 +59,33 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", f"{digits} AS fingerprint", "component_id")
 
 
-def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the languages from four fifths of the documents, and name the language of all."""
+def learn_filters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn the language and the quality model, and store them where a job's ``model_dir`` can point.
+
+    Returns the number of ``entries`` of each ``model``: languages, and features with a weight.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    languages, quality = language_model(documents), quality_model(documents, data_dir)
+    with OutputFolder(spark, output_dir, "learn_filters").publish() as output:
+        output.table("language_model", languages.to_table(spark))
+        output.table("quality_model", quality.to_table(spark))
+    sizes = {"language_model": len(languages.languages), "quality_model": len(quality.features)}
+    return literal_rows(spark, sizes.items(), "model STRING, entries INT")
+
+
+def identify_languages(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Name the language of all documents, by a stored model or else one learned from four fifths of them."""
     documents = read_table(spark, data_dir, "documents")
-    identified = language_model(documents).identify(documents)
+    stored = model_dir and LanguageModel.from_table(_stored_model(spark, model_dir, "language_model"))
+    identified = (stored or language_model(documents)).identify(documents)
     return identified.select("doc_id", in_fold(*LANGUAGE_HOLDOUT).alias("held_out"), "lang_pred", "score")
 
 
-def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn quality from two thirds of the labels, and score all documents."""
+def score_quality(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Score all documents for quality, by a stored model or else one learned from two thirds of the labels."""
     documents = read_table(spark, data_dir, "documents")
-    scored = quality_model(documents, data_dir).score(documents)
+    stored = model_dir and QualityModel.from_table(_stored_model(spark, model_dir, "quality_model"))
+    scored = (stored or quality_model(documents, data_dir)).score(documents)
     predicted = F.expr("int(score >= 0.5) AS predicted")
     return scored.select("doc_id", in_fold(*QUALITY_HOLDOUT).alias("held_out"), "score", predicted)
 
@@ -125,3 +150,7 @@ def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
+
+
+def _stored_model(spark: SparkSession, model_dir: str, name: str) -> DataFrame:
+    return read_table(spark, current_version(spark, model_dir) or model_dir, name)

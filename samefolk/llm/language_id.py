@@ -14,15 +14,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from math import sqrt
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefolk.llm.workers import distinct_values, passing_memory, prepare_workers, text_chunks
-from samefolk.operators.frames import summarize
+from samefolk.operators.frames import literal_rows, summarize
 
 UNDETERMINED = "und"
 DIMENSIONS = 4096
@@ -44,6 +44,19 @@ class LanguageModel:
     languages: tuple[str, ...]
     prototypes: np.ndarray
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row of ``lang`` and ``prototype`` per language: the form in which a model is stored."""
+        rows = zip(self.languages, self.prototypes.astype(np.int64).tolist())
+        return literal_rows(spark, rows, "lang STRING, prototype ARRAY<BIGINT>").coalesce(1)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The model that such a table holds. Raises ``ValueError`` beyond ``MAX_LANGUAGES``."""
+        rows = table.select("lang", "prototype").orderBy("lang").take(MAX_LANGUAGES + 1)
+        if len(rows) > MAX_LANGUAGES:
+            raise ValueError(f"A model may have at most {MAX_LANGUAGES} languages.")
+        return cls(tuple(row.lang for row in rows), np.array([row.prototype for row in rows], np.float64))
+
     def identify(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``lang_pred``, and as ``score`` its cosine, or 0 if that is negative.
 
@@ -103,11 +116,7 @@ def train_language_model(examples: DataFrame, dimensions: int = DIMENSIONS) -> L
     partial_sums = labelled.mapInArrow(partial(_sum_profiles, dimensions), "lang STRING, profile ARRAY<BIGINT>")
     cells = summarize(partial_sums.selectExpr("lang", "posexplode(profile)"), "lang", "pos", total="sum(col)")
     vectors = summarize(cells, "lang", prototype="sort_array(collect_list(struct(pos, total))).total")
-    learned = sorted(vectors.where("exists(prototype, total -> total != 0)").orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(learned) > MAX_LANGUAGES:
-        raise ValueError(f"The examples have more than {MAX_LANGUAGES} languages.")
-    prototypes = np.array([row.prototype for row in learned], np.float64).reshape(-1, dimensions)
-    return LanguageModel(tuple(row.lang for row in learned), prototypes)
+    return LanguageModel.from_table(vectors.where("exists(prototype, total -> total != 0)"))
 
 
 def letter_vector(letter: str, dimensions: int) -> np.ndarray:

@@ -4,14 +4,15 @@ The examples are dealt into shards, each shard is learned in its own task, and t
 al. 2010). Scoring is one sparse dot product per document, where the document is read.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from math import ceil
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefolk.functions.draws import draw_below, draw_fraction
@@ -27,7 +28,7 @@ from samefolk.llm.workers import (
     prepare_workers,
     text_chunks,
 )
-from samefolk.operators.frames import summarize
+from samefolk.operators.frames import literal_rows, summarize
 from samefolk.session import checkpoint
 
 _CHUNK_BYTES = 250_000
@@ -72,6 +73,20 @@ class QualityModel:
     features: np.ndarray
     weights: np.ndarray
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row with the settings, as JSON, the features and the weights: the form in which a model is stored."""
+        row = (json.dumps(asdict(self.settings)), self.features.tolist(), self.weights.tolist())
+        return literal_rows(spark, [row], "settings STRING, features ARRAY<INT>, weights ARRAY<DOUBLE>")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The model that such a table holds."""
+        rows = table.select("settings", "features", "weights").take(2)
+        if len(rows) != 1:
+            raise ValueError("A stored quality model must have exactly one row.")
+        settings, features, weights = rows[0]
+        return cls(QualitySettings(**json.loads(settings)), np.array(features, np.int32), np.array(weights))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, and as ``score`` the chance of label 1.
 
