@@ -40,7 +40,9 @@ def kept_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = ids.select("doc_id").alias("listed")
+    """Ids are packed as the bits of 64-bit words. The texts are shuffled only if these are too many to broadcast."""
+    word, bit = "shiftright(bigint(doc_id), 6)", "shiftleft(1L, int(bigint(doc_id) & 63))"
+    listed = summarize(ids, f"{word} AS word", bits=f"bit_or({bit})").alias("listed")
     if listed.count() <= joins.MAX_BROADCAST_KEYS:
         listed = F.broadcast(listed)
-    return documents.alias("document").join(listed, F.expr("document.doc_id = listed.doc_id"), how)
+    return documents.join(listed, F.expr(f"{word} = listed.word AND listed.bits & {bit} != 0"), how)
