@@ -68,7 +68,10 @@ def _contract_fully(edges: DataFrame, size: int) -> DataFrame:
 
 
 def _random_leaders(edges: DataFrame, nodes: int, seed: int) -> DataFrame:
-    """Give every node a ``leader``: its lowest-ranked neighbour, or that neighbour's choice if it ranks lower."""
+    """Give every node a ``leader``, by going four times to the lowest-ranked neighbour.
+
+    Such a walk soon swings between two nodes that choose each other, so the leader is the lower of its last two.
+    """
 
     def ranked(node: str) -> str:
         # As text, the seed stays out of the generated code, which is then compiled once for all steps.
@@ -78,7 +81,9 @@ def _random_leaders(edges: DataFrame, nodes: int, seed: int) -> DataFrame:
     choices = summarize(arcs, "node", choice=f"min({ranked('other')}).id")
     onward = choices.selectExpr("node AS choice", "choice AS next_choice")
     followed = lookup(choices, onward, "choice", spread_by="node", table_rows=nodes)
-    return followed.selectExpr("node", f"least({ranked('choice')}, {ranked('next_choice')}).id AS leader")
+    halfway = followed.selectExpr("node", "next_choice AS halfway")
+    ends = lookup(halfway, followed.withColumnRenamed("node", "halfway"), "halfway", spread_by="node", table_rows=nodes)
+    return ends.selectExpr("node", f"least({ranked('choice')}, {ranked('next_choice')}).id AS leader")
 
 
 def _edges_between_leaders(edges: DataFrame, leaders: DataFrame, nodes: int) -> DataFrame:
