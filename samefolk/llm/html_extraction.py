@@ -1,20 +1,24 @@
 """Extracting the articles of web pages, with a wrapper that is induced from the pages of the same host.
 
-A host's pages are dealt by hash into cohorts of a few megabytes. Each cohort learns its wrapper and applies it in one
-task, so every page is shuffled and parsed once, every page is learned from, and a huge host is spread like many small
-ones.
+A host's pages are dealt by hash into cohorts of a few megabytes, so a huge host is spread like many small ones. A
+cohort only aligns its pages. What is template and where the article lies is decided by sums over the whole host, for
+which the shuffled pages are read three times: to count texts, to weigh slots by the texts that vary, and to extract.
 """
 
+from collections.abc import Callable, Iterable, Sequence
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from samefolk.functions.draws import draw_below
 from samefolk.functions.sql import text
 from samefolk.functions.text import ascii_lower
-from samefolk.llm.dom import parse
+from samefolk.llm.dom import Node, parse
 from samefolk.llm.workers import prepare_workers
-from samefolk.llm.wrappers import Wrapper
-from samefolk.operators.frames import summarize
+from samefolk.llm.wrappers import Weights, Wrapper
+from samefolk.operators.frames import add_columns, stack, summarize
 from samefolk.operators.joins import lookup
 from samefolk.session import checkpoint
 
@@ -44,13 +48,76 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     sizes = summarize(hosted, "site", cohorts=f"bigint(ceil(sum(CAST({weight} AS DECIMAL(8, 7)))))")
     large = checkpoint(sizes.where("cohorts > 1"))
     sized = lookup(hosted, large, "site", spread_by="page_id, url", table_rows=large.count())
-    dealt = sized.selectExpr(*hosted.columns, f"{draw_below('coalesce(cohorts, 1)', 'page_id', 'url')} AS cohort")
+    cohort = f"xxhash64(site, {draw_below('coalesce(cohorts, 1)', 'page_id', 'url')})"
+    dealt = sized.selectExpr(*hosted.columns, "cohorts IS NOT NULL AS is_split", f"{cohort} AS cohort")
     prepare_workers(pages.sparkSession)
-    return dealt.groupBy("site", "cohort").applyInArrow(_extract_cohort, "page_id BIGINT, url STRING, text STRING")
 
+    # All three readings are in one plan and take the same rows and columns, so they share one shuffle of the pages.
+    def cohorts() -> GroupedData:
+        return dealt.toDF(*dealt.columns).groupBy("cohort")
+
+    counts = _host_totals(cohorts().applyInArrow(_count_cohort, _tally_schema(["pages"]))).where("pages > 1")
+    weighed = cohorts().cogroup(counts.groupBy("cohort")).applyInArrow(_weigh_cohort, _tally_schema(Weights._fields))
+    totals = stack(counts, _host_totals(weighed)).groupBy("cohort")
+    return cohorts().cogroup(totals).applyInArrow(_extract_cohort, "page_id BIGINT, url STRING, text STRING")
+
+
+def _host_totals(tallies: DataFrame) -> DataFrame:
+    """For each ``key`` that a ``cohort`` has, the sums over all cohorts. A page with copies in several counts once."""
+    measures = tallies.schema["amounts"].dataType.elementType.names[1:]
+    marked = add_columns(tallies, counted="cohort = min(cohort) OVER (PARTITION BY page)")
+    amounts = marked.selectExpr("cohort", "counted", "inline(amounts)")
+    sums = summarize(amounts, "cohort", "key", **{name: f"sum(IF(counted, {name}, 0))" for name in measures})
+    return add_columns(sums, **{name: f"sum({name}) OVER (PARTITION BY key)" for name in measures})
+
+
+def _tally_schema(measures: Sequence[str]) -> StructType:
+    return from_arrow_schema(_arrow_schema(measures))
+
+
+def _arrow_schema(measures: Sequence[str]) -> pa.Schema:
+    amount = pa.struct([(name, pa.int64()) for name in ("key", *measures)])
+    return pa.schema({"cohort": pa.int64(), "page": pa.int64(), "amounts": pa.list_(amount)})
+
+
+def _count_cohort(cohort: pa.Table) -> pa.Table:
+    return _tally(cohort, {}, ["pages"], lambda wrapper, page: [(key, 1) for key in wrapper.count(page)])
 
-def _extract_cohort(cohort: pa.Table) -> pa.Table:
+
+def _weigh_cohort(cohort: pa.Table, totals: pa.Table) -> pa.Table:
+    def amounts(wrapper: Wrapper, page: Node) -> list[tuple]:
+        return [(key, *weights) for key, weights in wrapper.weigh(page).items()]
+
+    return _tally(cohort, dict(_rows(totals, "pages")), Weights._fields, amounts)
+
+
+def _tally(
+    cohort: pa.Table, counts: dict[int, int], measures: Sequence[str], amounts: Callable[[Wrapper, Node], list[tuple]]
+) -> pa.Table:
+    """A row for each different page. A host that fits one cohort gets none, since it is summed up as it is read."""
+    rows = []
+    if cohort["is_split"][0].as_py():
+        wrapper = Wrapper(_parsed(cohort)[1], cohort["site"][0].as_py(), counts)
+        own = {"cohort": cohort["cohort"][0].as_py()}
+        rows = [own | {"page": key, "amounts": amounts(wrapper, page)} for key, page in wrapper.different.items()]
+    return pa.Table.from_pylist(rows, _arrow_schema(measures))
+
+
+def _extract_cohort(cohort: pa.Table, totals: pa.Table) -> pa.Table:
+    counts = weights = None
+    if cohort["is_split"][0].as_py():
+        counts = dict(_rows(totals, "pages"))
+        weights = {key: Weights(*sums) for key, *sums in _rows(totals, *Weights._fields)}
+    ids, pages = _parsed(cohort)
+    wrapper = Wrapper(pages, cohort["site"][0].as_py(), counts, weights)
+    return ids.append_column("text", pa.array(map(wrapper.article, pages), pa.string()))
+
+
+def _parsed(cohort: pa.Table) -> tuple[pa.Table, list[Node]]:
+    """The ids and trees of the pages in a fixed order, so that every reading aligns them alike."""
     cohort = cohort.sort_by([("page_id", "ascending"), ("html", "ascending")])
-    pages = [parse(html) for html in cohort["html"].to_pylist()]
-    wrapper = Wrapper(pages)
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(map(wrapper.article, pages), pa.string()))
+    return cohort.select(["page_id", "url"]), [parse(html) for html in cohort["html"].to_pylist()]
+
+
+def _rows(totals: pa.Table, *measures: str) -> Iterable[tuple]:
+    return zip(*totals.select(["key", *measures]).drop_null().to_pydict().values())

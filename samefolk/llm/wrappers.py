@@ -5,11 +5,15 @@ that is the same in a slot from page to page is template. The slots that vary ar
 of the page in which they hold prose rather than links, adverts or comments.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+from math import inf
 from typing import NamedTuple
 
+from xxhash import xxh64_intdigest
+
 from samefolk.llm.dom import RUNNING_TAGS, TEXT, Node
 
 # A text is constant if this share of the pages has it in the same slot.
@@ -34,18 +38,30 @@ _MAX_POSITIONAL_SIBLINGS = 12
 
 @dataclass(slots=True, eq=False)
 class Slot:
-    """A place in the site's layout, with the number of different ``pages`` that fill it and that have each text.
-
-    The other numbers are characters beneath it, over all those pages.
-    """
+    """A place in the site's layout, the ``texts`` seen in it, and the ``key`` by which other wrappers know it."""
 
     label: str
     children: list["Slot"] = field(default_factory=list)
-    texts: Counter[str] = field(default_factory=Counter)
-    pages: int = 0
+    texts: set[str] = field(default_factory=set)
+    key: int = 0
+
+
+class Weights(NamedTuple):
+    """The characters beneath a slot, over all different pages that fill it.
+
+    ``in_parent`` and ``in_page`` are the varying prose around it on just those pages, so that its share does not
+    depend on how common its layout is.
+    """
+
     varying_prose: int = 0
     prose: int = 0
     linked: int = 0
+    in_parent: int = 0
+    in_page: int = 0
+
+    @property
+    def share(self) -> float:
+        return self.varying_prose / max(self.in_parent, 1)
 
 
 class Outline(NamedTuple):
@@ -64,6 +80,7 @@ class Matching(NamedTuple):
 
 
 _NO_MATCH = Matching(0, ())
+_WEIGHTLESS = Weights()
 
 
 def outline(*nodes: Node) -> Outline:
@@ -94,31 +111,79 @@ def match_trees(slot: Slot, entry: Outline) -> Matching:
 
 
 class Wrapper:
-    """The layout that some pages of one site share. Pages with the same text count as one."""
+    """The layout that some pages of one site share. Pages with the same text count as one.
 
-    def __init__(self, pages: Sequence[Node]) -> None:
+    If the ``site`` has more pages than these, ``counts`` and ``weights`` are the sums of ``count`` and ``weigh`` over
+    all its different pages. Counts below two may be left out.
+    """
+
+    def __init__(
+        self,
+        pages: Sequence[Node],
+        site: int = 0,
+        counts: Mapping[int, int] | None = None,
+        weights: Mapping[int, Weights] | None = None,
+    ) -> None:
         self.root = Slot("body")
+        self.different: dict[int, Node] = {}
         self._slots: dict[Node, Slot] = {}
-        different: dict[tuple[str, ...], Node] = {}
+        self._site_counts, self._site_weights = counts, weights
         for page in pages:
-            is_new = different.setdefault(tuple(node.text for node in page.outermost(TEXT)), page) is page
+            texts = "\n".join(node.text for node in page.outermost(TEXT))
+            is_new = self.different.setdefault(_key(site, texts), page) is page
             entry = outline(page)
             partners = {id(matched): slot for slot, matched in match_trees(self.root, entry).pairs}
             self._absorb(self.root, entry, partners, is_new)
-        for page in different.values():
-            self._weigh(page)
+        self._name_slots(site)
 
     def article(self, page: Node) -> str:
         """The article of one of the pages, a block to a line."""
         return "\n".join(text for part in self._article_parts(page) for text in self._content(part, part))
 
+    def count(self, page: Node) -> set[int]:
+        """The keys for which the page counts: the root's, and those of each of its texts and of that text's slot."""
+        texts = [(self._slots[node].key, node.text) for node in page.outermost(TEXT)]
+        return {self.root.key, *(slot for slot, _ in texts), *(_key(slot, text) for slot, text in texts)}
+
+    def weigh(self, page: Node) -> dict[int, Weights]:
+        """What the page adds to each slot, by the slot's key."""
+        sums, parents = defaultdict(lambda: [0, 0, 0]), {}
+
+        def visit(node: Node, parent: int) -> int:
+            key = self._slots[node].key
+            if node.tag == TEXT:
+                varying = 0 if self._is_constant(node) else node.prose
+            else:
+                varying = sum([visit(child, key) for child in node.children if not child.furniture])
+            parents[key], own = parent, sums[key]
+            own[:] = own[0] + varying, own[1] + node.prose, own[2] + node.linked
+            return varying
+
+        in_page = visit(page, self.root.key)
+        return {key: Weights(*own, sums[parents[key]][0], in_page) for key, own in sums.items()}
+
+    @cached_property
+    def _counts(self) -> Mapping[int, int]:
+        if self._site_counts is not None:
+            return self._site_counts
+        return Counter(key for page in self.different.values() for key in self.count(page))
+
+    @cached_property
+    def _totals(self) -> Mapping[int, Weights]:
+        if self._site_weights is not None:
+            return self._site_weights
+        parts = defaultdict(list)
+        for page in self.different.values():
+            for key, weights in self.weigh(page).items():
+                parts[key].append(weights)
+        return {key: Weights(*map(sum, zip(*weights))) for key, weights in parts.items()}
+
     def _absorb(self, slot: Slot, entry: Outline, partners: dict[int, Slot], is_new: bool) -> None:
         """Put the entry's nodes into the slot. Children without a partner get a new slot after their left sibling's."""
         for node in entry.nodes:
             self._slots[node] = slot
-        slot.pages += is_new
         if is_new and entry.label == TEXT:
-            slot.texts.update({node.text for node in entry.nodes})
+            slot.texts.update(node.text for node in entry.nodes)
         place = 0
         for child in entry.children:
             if partner := partners.get(id(child)):
@@ -128,34 +193,41 @@ class Wrapper:
             self._absorb(slot.children[place], child, partners, is_new)
             place += 1
 
-    def _weigh(self, node: Node) -> int:
-        if node.tag == TEXT:
-            varying = 0 if self._is_constant(node) else node.prose
-        else:
-            varying = sum(self._weigh(child) for child in node.children if not child.furniture)
-        slot = self._slots[node]
-        slot.varying_prose += varying
-        slot.prose += node.prose
-        slot.linked += node.linked
-        return varying
+    def _name_slots(self, site: int) -> None:
+        """A slot is known by the labels on its path. Namesakes are told apart as the first of three, and so on."""
+        namesakes, pending = defaultdict(list), [(self.root, site)]
+        while pending:
+            slot, above = pending.pop()
+            path = _key(above, slot.label)
+            namesakes[path].append(slot)
+            pending += [(child, path) for child in reversed(slot.children)]
+        for path, slots in namesakes.items():
+            for place, slot in enumerate(slots):
+                slot.key = _key(path, f"{place} of {len(slots)}")
+
+    def _pages_with(self, text: Node) -> int:
+        return self._counts.get(_key(self._slots[text].key, text.text), 0)
 
     def _is_constant(self, text: Node) -> bool:
-        slot = self._slots[text]
-        pages = slot.texts[text.text]
+        pages = self._pages_with(text)
         # A slot that only some pages have is judged on those, once they are enough.
-        return pages > 1 and pages >= CONSTANT_SHARE * (slot if pages >= PAGES_BEYOND_CHANCE else self.root).pages
+        among = self._slots[text] if pages >= PAGES_BEYOND_CHANCE else self.root
+        return pages > 1 and pages >= CONSTANT_SHARE * self._counts[among.key]
 
     def _is_template(self, text: Node, container: Node) -> bool:
         if not self._is_constant(text):
             return False
-        around = self._slots[container]
+        around = self._weights(container)
         if not around.varying_prose and container.tag not in ("article", "h1"):
             return True
         # Amid an article, constant text may be chance. If most of it is constant, the pages are near copies.
-        return self._slots[text].texts[text.text] >= PAGES_BEYOND_CHANCE and 2 * around.varying_prose > around.prose
+        return self._pages_with(text) >= PAGES_BEYOND_CHANCE and 2 * around.varying_prose > around.prose
+
+    def _weights(self, node: Node) -> Weights:
+        return self._totals.get(self._slots[node].key, _WEIGHTLESS)
 
     def _weight(self, node: Node) -> int:
-        return self._slots[node].varying_prose
+        return self._weights(node).varying_prose
 
     def _headlines(self, node: Node) -> list[Node]:
         return [heading for heading in ([node] if node.tag == "h1" else node.outermost("h1")) if self._weight(heading)]
@@ -167,7 +239,7 @@ class Wrapper:
             best = max(marked, key=lambda node: (bool(self._headlines(node)), self._weight(node)))
             if self._headlines(best):
                 return [node for node in marked if self._slots[node] is self._slots[best] and self._headlines(node)]
-            if self._weight(best) >= SHARE_WITH_HEADLINE * self._weight(page) or not self._headlines(page):
+            if self._weight(best) >= SHARE_WITH_HEADLINE * self._weights(best).in_page or not self._headlines(page):
                 return self._headlines(page)[:1] + [node for node in marked if self._slots[node] is self._slots[best]]
         region, headlines = page, []
         while inner := self._narrower(region):
@@ -183,15 +255,15 @@ class Wrapper:
         for child in containers:
             if child.tag == "main" or any(child.outermost("main")):
                 return child
-        own_paragraphs = {self._slots[child] for child in children if child.tag in ("p", TEXT)}
-        if sum(slot.varying_prose for slot in own_paragraphs) > STRAY_SHARE * self._weight(region):
+        own_paragraphs = {self._slots[child]: self._weights(child) for child in children if child.tag in ("p", TEXT)}
+        if sum(weights.share for weights in own_paragraphs.values()) > STRAY_SHARE:
             return None
         repeats = Counter(self._slots[child] for child in containers)
-        for child in sorted(containers, key=lambda child: not self._headlines(child)):
+        for child in sorted(containers, key=lambda child: -inf if self._headlines(child) else -self._weight(child)):
             is_paragraph = [inner.tag for inner in child.children] == [TEXT] and child.label in _POSITIONAL_LABELS
             has_body = self._weight(child) > 2 * sum(map(self._weight, self._headlines(child))) > 0
-            enough = (SHARE_WITH_HEADLINE if has_body else ARTICLE_SHARE) * self._weight(region)
-            if repeats[self._slots[child]] == 1 and not is_paragraph and self._weight(child) > enough:
+            enough = SHARE_WITH_HEADLINE if has_body else ARTICLE_SHARE
+            if repeats[self._slots[child]] == 1 and not is_paragraph and self._weights(child).share > enough:
                 return child
         return None
 
@@ -209,8 +281,13 @@ class Wrapper:
         """Within an article it takes a box that holds links on all pages; at the top of a page, any linked block."""
         if node.tag == "h1" or not _mostly_links(node):
             return False
-        return container.tag == "body" or (node.tag in ("div", "section") and _mostly_links(self._slots[node]))
+        return container.tag == "body" or (node.tag in ("div", "section") and _mostly_links(self._weights(node)))
+
+
+def _key(within: int, name: str) -> int:
+    """A hash that fits a BIGINT and is the same in every process."""
+    return xxh64_intdigest(name.encode(errors="surrogatepass"), within % 2**64) - 2**63
 
 
-def _mostly_links(part: Node | Slot) -> bool:
+def _mostly_links(part: Node | Weights) -> bool:
     return part.linked > LINK_LIST_SHARE * (part.linked + part.prose)

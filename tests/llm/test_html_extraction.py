@@ -131,6 +131,23 @@ def test_a_large_host_is_split_and_odd_rows_are_returned(spark):
     assert extract_articles(literal_rows(spark, [], schema)).isEmpty()
 
 
+def wrong_on_one_host(spark, *sites: tuple[list[str], list[str]]) -> int:
+    """The number of pages that do not come out as their article."""
+    pages, articles = (sum(part, []) for part in zip(*sites))
+    rows = [(no, f"https://big.test/{no}", page) for no, page in enumerate(pages)]
+    found = extract_articles(literal_rows(spark, rows, "page_id BIGINT, url STRING, html STRING"))
+    return sum(row.text != article for row, article in zip(sorted(found.collect()), articles, strict=True))
+
+
+def test_rare_layouts_on_a_large_host_lose_their_template(spark):
+    rare = site("meaningless classes", range(30)), site("table", range(30, 40)), site("bare divs", range(40, 44))
+    assert wrong_on_one_host(spark, *rare, site("semantic", range(44, 3_000))) == 0
+
+
+def test_copies_in_different_cohorts_count_as_one_page(spark):
+    assert wrong_on_one_host(spark, site("bare divs", [0] * 200 + [1, 2, 3]), site("semantic", range(4, 2_800))) == 0
+
+
 def test_the_job_returns_the_article_element_of_every_supplied_page(spark, small_data):
     expected = []
     for page in read_records(small_data, "pages"):
