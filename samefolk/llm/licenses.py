@@ -2,7 +2,7 @@
 
 The passages of a file that may be a notice are compared with licence templates by the cosine of sparse TF-IDF vectors
 over words and word pairs. A file without a notice of its own inherits from the licence file of its nearest ancestor
-directory. Texts are read once, and only the terms of notices are shuffled.
+directory. Only the files that may hold a notice are shuffled.
 """
 
 import json
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from samefolk.functions.sql import double, let, text
 from samefolk.functions.text import ascii_lower
 from samefolk.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
-from samefolk.operators.frames import add_columns, summarize
+from samefolk.operators.frames import add_columns, stack, summarize
 from samefolk.operators.joins import lookup
 from samefolk.session import checkpoint
 
@@ -51,7 +51,10 @@ def scan_licenses(
     """
     files = files.selectExpr("doc_id", "string(path) AS path", "coalesce(string(text), '') AS text")
     files = add_columns(files, is_license_file=f"coalesce(path RLIKE {text(_LICENSE_FILE)}, false)")
-    matches = _similarities(_passages(files), templates).where(f"similarity >= {double(min_similarity)}")
+    wordings = _wordings(files.sparkSession, templates)
+    longest = summarize(wordings, words=f"coalesce(max(size({_words('passage')})), 0)").first().words
+    index, rarest = _template_index(wordings, len({license_id for license_id, _ in templates}))
+    matches = _matches(_passages(files, longest), index, rarest, min_similarity)
     notice = _notice(f"int(license = {text(RIGHTS_RESERVED)})", "similarity", "license")
     own = summarize(matches, "struct(doc_id, path) AS file", own=f"min({notice})")
 
@@ -84,20 +87,50 @@ def _has_cue(column: str) -> str:
     return f"{column} RLIKE '(?i)(?=[{initials}])(?:{'|'.join(CUES)})'"
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Every sentence, line and comment block with a cue; of a licence file also the paragraphs and the whole."""
+def _passages(files: DataFrame, longest: int) -> DataFrame:
+    """The parts of each file that have a cue, as arrays of ``pieces`` whose every beginning is to be scored.
+
+    A sentence, line, comment block or paragraph is one piece, and so is the whole of a licence file.
+    """
     lines = f"filter(split(text, '\\n'), line -> {_has_cue('line')})"
     sentences = f"flatten(transform({lines}, line -> array(line) || split(line, {text(_SENTENCE_BREAK)})))"
-    notices = f"filter({sentences} || regexp_extract_all(text, {text(_COMMENT)}, 0), part -> {_has_cue('part')})"
-    whole = f"IF(is_license_file, array(text) || split(text, {text(_PARAGRAPH_BREAK)}), array())"
-    suspects = files.where(f"is_license_file OR {_has_cue('text')}")
-    return suspects.selectExpr(*_FILE, f"explode(array_distinct({notices} || {whole})) AS passage")
+    blocks = f"regexp_extract_all(text, {text(_COMMENT)}, 0) || split(text, {text(_PARAGRAPH_BREAK)})"
+    parts = f"array_distinct({sentences} || {blocks} || IF(is_license_file, array(text), array()))"
+    suspects = checkpoint(files.where(f"is_license_file OR {_has_cue('text')}"))
+    single = suspects.selectExpr(*_FILE, "is_license_file", f"explode({parts}) AS part")
+    single = single.where(f"is_license_file OR {_has_cue('part')}")
+    return stack(single.selectExpr(*_FILE, "array(part) AS pieces"), _runs_of_lines(suspects, longest))
+
+
+def _runs_of_lines(files: DataFrame, longest: int) -> DataFrame:
+    """Each line with those that begin within ``longest`` words of it, across paragraphs, if any of them has a cue.
+
+    Nothing need set a notice in plain text apart from what surrounds it, so it may begin and end at any line.
+    """
+    version = (*_FILE, "content")
+    lines = add_columns(files, content="xxhash64(text)")
+    lines = lines.selectExpr(*version, "posexplode(split(text, '\\n')) AS (place, line)")
+    lines = lines.where(f"line RLIKE {text(_WORD_OR_VERSION)}").repartition(*version).distinct()
+    in_file = f"PARTITION BY {', '.join(version)} ORDER BY"
+    sized = add_columns(lines, words=f"greatest(size({_words('line')}), 1)")
+    placed = add_columns(sized, start=f"sum(words) OVER ({in_file} place) - words").where(f"words <= {longest}")
+    ahead = f"collect_list(line) OVER ({in_file} start RANGE BETWEEN CURRENT ROW AND {longest} FOLLOWING)"
+    runs = add_columns(placed, pieces=ahead).where(f"size(pieces) > 1 AND {_has_cue(_joined('pieces'))}")
+    return runs.select(*version, "pieces").distinct().drop("content")
+
+
+def _joined(pieces: str) -> str:
+    return f"array_join({pieces}, '\\n')"
+
+
+def _words(passage: str) -> str:
+    spelled = f"replace({ascii_lower(passage)}, 'licenc', 'licens')"
+    return f"array_remove(regexp_extract_all({spelled}, {text(_WORD_OR_VERSION)}, 0), 'the')"
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """One row for each word and pair of words of each ``passage``, with the damped count ``tf``."""
-    spelled = f"replace({ascii_lower('passage')}, 'licenc', 'licens')"
-    words = f"array_remove(regexp_extract_all({spelled}, {text(_WORD_OR_VERSION)}, 0), 'the')"
+    words = _words("passage")
     pairs = "array_compact(transform(words, (word, place) -> word || ' ' || get(words, place + 1)))"
     terms = passages.selectExpr(*keys, f"{let('words', words, f'sort_array(words || {pairs})')} AS terms")
     # In the sorted terms, a count is the distance between the places at which two runs end.
@@ -107,18 +140,20 @@ def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     return terms.selectExpr(*keys, f"inline({let('ends', ends, runs)})")
 
 
-def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, str]:
-    """Each ``term`` with its ``idf`` and its ``postings`` in the unit vectors, and the idf of any other term.
-
-    Frequencies are counted over licences, so that a licence with many wordings does not cheapen its own name.
-    """
+def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates may have at most {MAX_TEMPLATE_CHARACTERS} characters.")
     listed = F.from_json(F.lit(json.dumps(templates)), "ARRAY<ARRAY<STRING>>")
     numbered = spark.range(1).select(F.posexplode(listed))
-    wordings = numbered.selectExpr("pos AS template", "col[0] AS license", "col[1] AS passage")
+    return numbered.selectExpr("pos AS template", "col[0] AS license", "col[1] AS passage")
+
+
+def _template_index(wordings: DataFrame, licenses: int) -> tuple[DataFrame, str]:
+    """Each ``term`` with its ``idf`` and its ``postings`` in the unit vectors, and the idf of any other term.
+
+    Frequencies are counted over licences, so that a licence with many wordings does not cheapen its own name.
+    """
     terms = _term_frequencies(wordings, "template", "license").coalesce(1)
-    licenses = len({license_id for license_id, _ in templates})
     holders = "size(collect_set(license) OVER (PARTITION BY term))"
     weighted = add_columns(terms, idf=f"ln(1 + {licenses} / {holders})")
     unit = add_columns(weighted, weight="tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template))")
@@ -126,27 +161,33 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     return index, f"ln(1 + {licenses})"
 
 
-def _similarities(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each passage of each file, the nearest template's ``license`` and ``similarity``.
+def _matches(passages: DataFrame, index: DataFrame, rarest: str, min_similarity: float) -> DataFrame:
+    """For each passage of each file, the nearest template's ``license`` and ``similarity``, if it is near enough.
 
-    Notices are copied from file to file, so each distinct passage is scored only once.
+    Notices are copied from file to file, so the same pieces are scored only once.
     """
-    index, rarest = _template_index(passages.sparkSession, templates)
-    passages = checkpoint(add_columns(passages, wording="unhex(sha2(passage, 256))"))
-    terms = _term_frequencies(passages.select("wording", "passage").distinct(), "wording")
+    wording = f"unhex(sha2(size(pieces) || ' ' || {_joined('pieces')}, 256))"
+    passages = checkpoint(add_columns(passages, wording=wording))
+    beginnings = f"transform(pieces, (piece, place) -> {_joined('slice(pieces, 1, place + 1)')})"
+    distinct = summarize(passages, "wording", pieces="first(pieces)")
+    scored = distinct.selectExpr("wording", f"posexplode({beginnings}) AS (ending, passage)")
+    terms = _term_frequencies(scored, "wording", "ending")
     weighted = add_columns(terms.join(F.broadcast(index), "term", "left"), own_weight=f"tf * coalesce(idf, {rarest})")
     # The passage itself joins the postings as a template without a licence, whose product is its squared length.
     itself = "struct(-1 AS template, string(NULL) AS license, own_weight AS weight)"
     partners = f"inline(array_append(coalesce(postings, array()), {itself}))"
-    products = weighted.selectExpr("wording", "own_weight", partners)
-    dots = summarize(products, "wording", "template", "license", dot="round(sum(own_weight * weight), 9)")
+    products = weighted.selectExpr("wording", "ending", "own_weight", partners)
+    dots = summarize(products, "wording", "ending", "template", "license", dot="round(sum(own_weight * weight), 9)")
     nearest = summarize(
         dots,
         "wording",
+        "ending",
         license="min_by(license, struct(-dot, license)) FILTER (WHERE template >= 0)",
         similarity="round(max(dot) FILTER (WHERE template >= 0) / sqrt(max(dot) FILTER (WHERE template < 0)), 6)",
     )
-    return lookup(passages.drop("passage"), nearest, "wording", how="inner", spread_by="doc_id, path")
+    near = nearest.where(f"similarity >= {double(min_similarity)}")
+    best = summarize(near, "wording", "license", similarity="max(similarity)")
+    return lookup(passages.drop("pieces"), best, "wording", how="inner", spread_by="doc_id, path")
 
 
 def _inherited(listing: DataFrame) -> DataFrame:

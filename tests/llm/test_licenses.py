@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from math import log, sqrt
-from textwrap import indent
+from textwrap import fill, indent
 
 import pytest
 
@@ -58,6 +58,19 @@ def test_every_file_gets_its_own_or_the_nearest_licence(spark):
     )
 
 
+def test_a_wrapped_notice_in_plain_text_is_compared_whole(spark):
+    before, after = fill(prose(1, 60), 78), fill(prose(2, 60), 78)
+    cases = []
+    for license_id in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"):
+        wrapped = fill(NOTICES[license_id], 78)
+        in_paragraphs = "\r\n\r\n".join(fill(part, 78) for part in re.split(r"(?<=[a-z][.:])\s", NOTICES[license_id]))
+        texts = (f"{COPYRIGHT}\n{wrapped}\n\n{after}", f"{in_paragraphs}\n\n{after}", f"{before}\n{wrapped}\n{after}")
+        cases += [(license_id, text) for text in texts]
+    rows = [(no, f"{no}.txt", text) for no, (_, text) in enumerate(cases)]
+    found = scan_licenses(files_of(spark, rows * 2)).select("doc_id", "license", "similarity")
+    assert rows_of(found) == rows_of([(no, license_id, 1.0) for no, (license_id, _) in enumerate(cases)] * 2)
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [("One", "permission to use use it"), ("Two", "permission to sell")]
     notice = "Permission to use it, and to use more"
