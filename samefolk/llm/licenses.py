@@ -6,7 +6,9 @@ directory. Only the files that may hold a notice are shuffled.
 """
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +23,12 @@ from samefolk.session import checkpoint
 UNRECOGNISED = "NOASSERTION"
 MIN_SIMILARITY = 0.7
 
-# Bounds the templates' terms, which are broadcast.
+# Bounds the templates' terms, which are collected and broadcast.
 MAX_TEMPLATE_CHARACTERS = 5_000_000
 
-# A passage can be a notice only if it has one of these, in any case.
-CUES = ("licen", "copyright", "rights reserved", "permission", "distribut", "released", "public domain")
-
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 _WORD_OR_VERSION = r"\p{L}+|\d++(?:\.\d++)*+"
+_BETWEEN_WORDS = r"[^\p{L}\d]*+(?:the(?!\p{L})[^\p{L}\d]*+)*+"
 _SENTENCE_BREAK = r"(?<=[.!?])[ \t]+(?=\p{Lu})"
 _PARAGRAPH_BREAK = r"\n\s*\n"
 _COMMENT = r'(?sm)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|""".*?(?:"""|\z)|(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++'
@@ -54,7 +54,9 @@ def scan_licenses(
     wordings = _wordings(files.sparkSession, templates)
     longest = summarize(wordings, words=f"coalesce(max(size({_words('passage')})), 0)").first().words
     index, rarest = _template_index(wordings, len({license_id for license_id, _ in templates}))
-    matches = _matches(_passages(files, longest), index, rarest, min_similarity)
+    index = checkpoint(index)
+    screen = _screen(_cues(index, min_similarity))
+    matches = _matches(_passages(files, longest, screen), index, rarest, min_similarity, screen)
     notice = _notice(f"int(license = {text(RIGHTS_RESERVED)})", "similarity", "license")
     own = summarize(matches, "struct(doc_id, path) AS file", own=f"min({notice})")
 
@@ -81,29 +83,65 @@ def _notice(rank: str, similarity: str, license_id: str) -> str:
     return f"struct({rank} AS rank, -{similarity} AS negated_similarity, {license_id} AS license, path)"
 
 
-def _has_cue(column: str) -> str:
-    # Most places in a text are ruled out by their letter, without trying each cue.
-    initials = "".join(cue[0] for cue in CUES)
-    return f"{column} RLIKE '(?i)(?=[{initials}])(?:{'|'.join(CUES)})'"
+def _cues(index: DataFrame, min_similarity: float) -> set[str]:
+    """Terms of which a passage must have one to come as near as ``min_similarity`` to any template.
+
+    The cosine is at most the length of that part of a template's unit vector which the passage shares. Terms are taken
+    from each template until the rest is too short. Any order gives the same matches; heavy and long terms go first,
+    which keeps out short words that any prose has.
+    """
+    # Similarities are rounded to six places before they are compared.
+    needed = max(min_similarity - 1e-6, 0) ** 2 - 1e-9
+    weights = index.selectExpr("term", "inline(postings)").select("template", "term", "weight").collect()
+    cues, rest = set(), defaultdict(lambda: 1.0)
+    for template, term, weight in sorted(weights, key=lambda row: (-row.weight * len(row.term) ** 2, row.term)):
+        if rest[template] >= needed:
+            cues.add(term)
+        rest[template] -= weight**2
+    return {cue for cue in cues if " " not in cue or cues.isdisjoint(cue.split(" "))}
+
+
+def _screen(cues: set[str]) -> str:
+    """A pattern that is found in every text with one of these terms."""
+    numbers = {cue for cue in cues if cue[0].isdecimal()}
+    return rf"(?i)(?<![a-z]){_any_of(cues - numbers)}|(?=\d){_any_of(numbers)}"
+
+
+def _any_of(terms: Iterable[str], known: int = 0) -> str:
+    # Most places in a text are ruled out by their first letters, without trying each term.
+    if known < 3:
+        groups = groupby(sorted(terms), lambda term: term.partition(" ")[0][known : known + 1])
+        choices = [letter + (_any_of(group, known + 1) if letter else _ends(group, known)) for letter, group in groups]
+        return f"(?:{'|'.join(choices) or '(?!)'})"
+    return _ends(terms, known)
+
+
+def _ends(terms: Iterable[str], known: int) -> str:
+    """A pattern for what follows the first ``known`` letters of any of the terms."""
+    spelled = (term.replace("licens", "licen[cs]") + ("" if term[-1].isdecimal() else "(?![a-z])") for term in terms)
+    return f"(?:{'|'.join(term[known:] for term in spelled)})".replace(" ", _BETWEEN_WORDS)
+
+
+def _has_cue(column: str, screen: str) -> str:
+    return f"{column} RLIKE {text(screen)}"
 
 
-def _passages(files: DataFrame, longest: int) -> DataFrame:
+def _passages(files: DataFrame, longest: int, screen: str) -> DataFrame:
     """The parts of each file that have a cue, as arrays of ``pieces`` whose every beginning is to be scored.
 
     A sentence, line, comment block or paragraph is one piece, and so is the whole of a licence file.
     """
-    lines = f"filter(split(text, '\\n'), line -> {_has_cue('line')})"
+    lines = f"filter(split(text, '\\n'), line -> {_has_cue('line', screen)})"
     sentences = f"flatten(transform({lines}, line -> array(line) || split(line, {text(_SENTENCE_BREAK)})))"
     blocks = f"regexp_extract_all(text, {text(_COMMENT)}, 0) || split(text, {text(_PARAGRAPH_BREAK)})"
     parts = f"array_distinct({sentences} || {blocks} || IF(is_license_file, array(text), array()))"
-    suspects = checkpoint(files.where(f"is_license_file OR {_has_cue('text')}"))
-    single = suspects.selectExpr(*_FILE, "is_license_file", f"explode({parts}) AS part")
-    single = single.where(f"is_license_file OR {_has_cue('part')}")
-    return stack(single.selectExpr(*_FILE, "array(part) AS pieces"), _runs_of_lines(suspects, longest))
+    suspects = checkpoint(files.where(_has_cue("text", screen)))
+    single = suspects.selectExpr(*_FILE, f"explode({parts}) AS part").where(_has_cue("part", screen))
+    return stack(single.selectExpr(*_FILE, "array(part) AS pieces"), _runs_of_lines(suspects, longest, screen))
 
 
-def _runs_of_lines(files: DataFrame, longest: int) -> DataFrame:
-    """Each line with those that begin within ``longest`` words of it, across paragraphs, if any of them has a cue.
+def _runs_of_lines(files: DataFrame, longest: int, screen: str) -> DataFrame:
+    """Each line with those that begin within ``longest`` words of it, across paragraphs, if they hold a cue.
 
     Nothing need set a notice in plain text apart from what surrounds it, so it may begin and end at any line.
     """
@@ -115,7 +153,7 @@ def _runs_of_lines(files: DataFrame, longest: int) -> DataFrame:
     sized = add_columns(lines, words=f"greatest(size({_words('line')}), 1)")
     placed = add_columns(sized, start=f"sum(words) OVER ({in_file} place) - words").where(f"words <= {longest}")
     ahead = f"collect_list(line) OVER ({in_file} start RANGE BETWEEN CURRENT ROW AND {longest} FOLLOWING)"
-    runs = add_columns(placed, pieces=ahead).where(f"size(pieces) > 1 AND {_has_cue(_joined('pieces'))}")
+    runs = add_columns(placed, pieces=ahead).where(f"size(pieces) > 1 AND {_has_cue(_joined('pieces'), screen)}")
     return runs.select(*version, "pieces").distinct().drop("content")
 
 
@@ -161,7 +199,7 @@ def _template_index(wordings: DataFrame, licenses: int) -> tuple[DataFrame, str]
     return index, f"ln(1 + {licenses})"
 
 
-def _matches(passages: DataFrame, index: DataFrame, rarest: str, min_similarity: float) -> DataFrame:
+def _matches(passages: DataFrame, index: DataFrame, rarest: str, min_similarity: float, screen: str) -> DataFrame:
     """For each passage of each file, the nearest template's ``license`` and ``similarity``, if it is near enough.
 
     Notices are copied from file to file, so the same pieces are scored only once.
@@ -171,7 +209,7 @@ def _matches(passages: DataFrame, index: DataFrame, rarest: str, min_similarity:
     beginnings = f"transform(pieces, (piece, place) -> {_joined('slice(pieces, 1, place + 1)')})"
     distinct = summarize(passages, "wording", pieces="first(pieces)")
     scored = distinct.selectExpr("wording", f"posexplode({beginnings}) AS (ending, passage)")
-    terms = _term_frequencies(scored, "wording", "ending")
+    terms = _term_frequencies(scored.where(_has_cue("passage", screen)), "wording", "ending")
     weighted = add_columns(terms.join(F.broadcast(index), "term", "left"), own_weight=f"tf * coalesce(idf, {rarest})")
     # The passage itself joins the postings as a template without a licence, whose product is its squared length.
     itself = "struct(-1 AS template, string(NULL) AS license, own_weight AS weight)"

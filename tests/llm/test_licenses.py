@@ -3,13 +3,15 @@
 import re
 from collections import Counter
 from math import log, sqrt
+from random import Random
 from textwrap import fill, indent
 
 import pytest
 
 from samefolk import cli
+from samefolk.llm import licenses
 from samefolk.llm.__main__ import JOBS
-from samefolk.llm.license_templates import NOTICES, RIGHTS_RESERVED, TITLES
+from samefolk.llm.license_templates import NOTICES, RIGHTS_RESERVED, TEMPLATES, TITLES
 from samefolk.llm.licenses import scan_licenses
 from samefolk.operators.frames import literal_rows
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
@@ -71,6 +73,28 @@ def test_a_wrapped_notice_in_plain_text_is_compared_whole(spark):
     assert rows_of(found) == rows_of([(no, license_id, 1.0) for no, (license_id, _) in enumerate(cases)] * 2)
 
 
+def test_a_notice_needs_no_words_but_those_of_its_template(spark):
+    texts = {"CC0-1.0": "CC0 1.0 Universal", "CC-BY-NC-4.0": "CC BY-NC 4.0", "GPL-3.0": "# GNU GPL v3"}
+    rows = [(1, "LICENSE", NOTICES["MIT"]), *((2, name, f"{text}\n{prose(1, 30)}") for name, text in texts.items())]
+    found = scan_licenses(files_of(spark, rows)).where("doc_id = 2")
+    assert rows_of(found.select("path", "license")) == rows_of(zip(texts, texts))
+    own = scan_licenses(files_of(spark, [(1, "a.txt", "Nur für Freunde!")]), [("Own", "nur für Freunde")])
+    assert rows_of(own.select("license", "origin")) == [("Own", "header")]
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.7])
+def test_the_screen_changes_no_result(spark, monkeypatch, min_similarity):
+    # Wordings that are deliberately garbled, made up for the test.
+    random, rows = Random(1), []
+    for no, (_, wording) in enumerate(TEMPLATES * 2):
+        words = [word for word in wording.replace("icense", "icence").split() if random.random() < 0.7]
+        gaps = random.choices([" ", " -- ", " THE ", "_", "\n"], [8, 2, 2, 2, 1], k=len(words))
+        rows.append((no, f"{no}.txt", "".join(word.swapcase() + gap for word, gap in zip(words, gaps))))
+    screened = rows_of(scan_licenses(files_of(spark, rows), min_similarity=min_similarity))
+    monkeypatch.setattr(licenses, "_has_cue", lambda *_: "true")
+    assert screened == rows_of(scan_licenses(files_of(spark, rows), min_similarity=min_similarity))
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [("One", "permission to use use it"), ("Two", "permission to sell")]
     notice = "Permission to use it, and to use more"
