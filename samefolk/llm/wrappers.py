@@ -35,6 +35,8 @@ LINK_LIST_SHARE = 0.7
 _POSITIONAL_LABELS = frozenset(("center", "div", "table", "td", "tr"))
 _MAX_POSITIONAL_SIBLINGS = 12
 
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+
 
 @dataclass(slots=True, eq=False)
 class Slot:
@@ -233,7 +235,7 @@ class Wrapper:
         return [heading for heading in ([node] if node.tag == "h1" else node.outermost("h1")) if self._weight(heading)]
 
     def _article_parts(self, page: Node) -> list[Node]:
-        """The article's element, or its like siblings, after a headline that stands outside."""
+        """The article's element, with its like or adjoining siblings, after a headline that stands outside."""
         marked = list(page.outermost("article"))
         if marked:
             best = max(marked, key=lambda node: (bool(self._headlines(node)), self._weight(node)))
@@ -241,12 +243,45 @@ class Wrapper:
                 return [node for node in marked if self._slots[node] is self._slots[best] and self._headlines(node)]
             if self._weight(best) >= SHARE_WITH_HEADLINE * self._weights(best).in_page or not self._headlines(page):
                 return self._headlines(page)[:1] + [node for node in marked if self._slots[node] is self._slots[best]]
-        region, headlines = page, []
+        region, before, after = page, [], []
         while inner := self._narrower(region):
-            for sibling in region.children[: region.children.index(inner)]:
-                headlines += [] if sibling.furniture else self._headlines(sibling)
-            region = inner
-        return [*headlines, region]
+            siblings = [child for child in region.children if not child.furniture]
+            place, repeats = siblings.index(inner), Counter(self._slots[child] for child in siblings)
+            is_open = inner.tag != "main" and not any(inner.outermost("main"))
+            single = {child for child in siblings if is_open and repeats[self._slots[child]] == 1}
+            # An article begins at its headline.
+            leading = [] if self._headlines(inner) else self._adjoining(siblings[:place][::-1], single)
+            for sibling in siblings[:place]:
+                before += [sibling] if sibling in leading else self._headlines(sibling)
+            region, after = inner, self._adjoining(siblings[place + 1 :], single) + after
+        return [*before, region, *after]
+
+    def _adjoining(self, siblings: list[Node], single: set[Node]) -> list[Node]:
+        """Of the siblings on one side of the article, nearest first, those in which it goes on."""
+        parts = []
+        for sibling in siblings:
+            if not self._weight(sibling) or _mostly_links(sibling) or sibling.tag in RUNNING_TAGS:
+                continue
+            if sibling not in single or not self._holds_article_text(sibling):
+                break
+            parts.append(sibling)
+            if self._headlines(sibling):
+                break
+        return parts
+
+    def _holds_article_text(self, box: Node) -> bool:
+        """Whether its own paragraphs vary. A box that opens with a constant heading is about something else."""
+        has_headline, share = bool(self._headlines(box)), self._weights(box).share
+        while True:
+            children = [child for child in box.children if not child.furniture]
+            if children and children[0].tag in _HEADINGS and not self._weight(children[0]) and not has_headline:
+                return False
+            varying = [child for child in children if self._weight(child)]
+            if len(varying) != 1 or varying[0].tag in RUNNING_TAGS:
+                break
+            box = varying[0]
+        # A little text outside paragraphs is a date or a credit.
+        return any(child.tag == "p" or (child.tag == TEXT and share > SHARE_WITH_HEADLINE) for child in varying)
 
     def _narrower(self, region: Node) -> Node | None:
         """The one child that holds the article, unless the region's own paragraphs or sections make it up."""

@@ -64,6 +64,16 @@ def test_the_wrapper_leaves_just_the_article(layout):
     assert extracted(*pages) == articles
 
 
+@pytest.mark.parametrize("lead_words", [10, 60, 400])
+@pytest.mark.parametrize("body_box", ["<p>{}</p>", "<div class=inner><p>{}</p></div>"])
+def test_a_lead_beside_the_headline_and_the_body_both_stay(lead_words, body_box):
+    layout = f"""<div class=top><h1>{{}}</h1><p>{{}}</p></div><div class=ad>Buy.</div><div class=text>{body_box}</div>
+        <div class=s><h3>Most read</h3><p>{{}}</p></div>"""
+    articles = [(prose(no, 5), prose(10 + no, lead_words), prose(20 + no, 100)) for no in range(8)]
+    pages = [layout.format(*article, prose(30 + no, 6)) for no, article in enumerate(articles)]
+    assert extracted(*pages) == ["\n".join(article) for article in articles]
+
+
 def test_it_takes_other_pages_to_know_a_constant_text():
     pages, _ = site("meaningless classes", [3, 2])
     assert "Tell your friends" in extracted(pages[0])[0] and "Tell your friends" not in extracted(*pages)[0]
