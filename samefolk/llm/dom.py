@@ -26,7 +26,7 @@ FURNITURE_NAMES = frozenset(
     "popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe".split()
 )
 
-# Elements nested deeper than this still part blocks, but get no node of their own.
+# Elements nested deeper than this still part blocks and set furniture apart, but only their text stays in the tree.
 MAX_DEPTH = 128
 
 _BLOCK_TAGS = RUNNING_TAGS | LAYOUT_TAGS
@@ -120,7 +120,7 @@ class _TreeBuilder:
             self._end_run()
         while is_block and (self._blocks[-1].tag == "p" or self._blocks[-1].tag in _ENDS.get(tag, ())):
             self._close()
-        if tag in _WITHOUT_CONTENT or tag in ("br", "hr") or len(self._blocks) > MAX_DEPTH:
+        if tag in _WITHOUT_CONTENT or tag in ("br", "hr"):
             return
         if tag == "a":
             self.end("a")
@@ -159,6 +159,8 @@ class _TreeBuilder:
             node = self._blocks.pop()
             if node.by_name_only and _frames_an_article(node):
                 node.furniture = False
+            if len(self._blocks) == MAX_DEPTH:
+                node.children = list(node.outermost(TEXT))
             self._attach(node)
         return tag
 

@@ -118,6 +118,12 @@ def test_markup_is_read_forgivingly(html, text):
     assert extracted(html) == [text]
 
 
+@pytest.mark.parametrize("depth", [3, 127, 128, 5_000])
+def test_furniture_is_left_out_at_any_depth(depth):
+    furniture = "<nav><div>menu</div>more</nav><aside>tip</aside><div class=comment>hi</div><b hidden>x</b>"
+    assert extracted(f"{'<div>' * depth}<p>one{furniture}<p class=ad>buy<p>two") == ["one\ntwo"]
+
+
 TAGS = ["p", "div", "a", "b", "li", "td", "tr", "h1", "article", "main", "nav", "button", "div class=ad", "script"]
 SOUP = st.lists(st.sampled_from([*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "one", "two ", "<", "&"]))
 
