@@ -22,7 +22,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the languages that ``lang`` has examples of."""
+    """Drop texts that are null, have no letter, or are no nearer than chance to any language that ``lang`` names.
+
+    That rejects other scripts. Unlearned languages and gibberish in a learned script mostly stay.
+    """
     return jobs.language_model(docs).keep_identified(docs)
 
 

@@ -66,10 +66,11 @@ class LanguageModel:
         return documents.select("doc_id", self._verdict(documents).alias("verdict")).select("doc_id", "verdict.*")
 
     def keep_identified(self, documents: DataFrame, min_deviations: float = 2.0) -> DataFrame:
-        """The documents, with all their columns, that are in one of the languages; all, if none was learned.
+        """The documents, with all their columns, that resemble one of the languages; all, if none was learned.
 
         The cosine of unrelated vectors has a standard deviation of one over the root of their length. A text whose
-        score is not ``min_deviations`` of these above zero resembles no language more than by chance.
+        score is not ``min_deviations`` of these above zero resembles no language more than by chance. Texts in a learned
+        script share trigrams with its languages, so they mostly pass even in another language or in none.
         """
         if not self.languages:
             return documents
