@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from samefolk.operators import feed
-from samefolk.operators.blocking import block_entries, partner_blocks, probe_join
+from samefolk.operators.blocking import HIT_BLOCKS, block_entries, hit_blocks, partner_blocks, probe_join
 from samefolk.operators.frames import stack, summarize
 from samefolk.operators.linking import PAIR, link
 from samefolk.operators.model import LinkageModel
@@ -21,7 +21,7 @@ _BATCH_TABLES = ("before", "after", "terms")
 class StoredLinkage:
     """The tables of a job's folder that together let a batch of changes be linked without a look at the rest.
 
-    records: the current records. blocks: the same under each of their blocks. terms: how many hold each email.
+    records: the current records. blocks: their ids under each of their blocks. terms: how many hold each email.
     levels: the agreement levels of the candidate pairs that the feed has touched. links: the matches.
 
     A batch is first published, as a whole, under ``pending``. Carrying it into the tables can then be repeated at
@@ -79,18 +79,15 @@ class StoredLinkage:
         if batch is None or not exists(self._spark, f"{batch}/after.parquet"):
             return
         before, after, terms = (self._spark.read.parquet(f"{batch}/{name}.parquet") for name in _BATCH_TABLES)
+        rules, old, new = self._settings.blocking_rules, self._linkable(before), self._linkable(after)
+        nearby = self._others_near(stack(before, after))
         with background(self._spark) as start:
             start(self._records.merge, after)
             start(self._terms.merge, terms)
-            self._blocks.merge(self._entries(after), deletes=self._entries(before))
-
-        rules, old, new = self._settings.blocking_rules, self._linkable(before), self._linkable(after)
-        wanted = partner_blocks(self._entries(stack(before, after)))
-        nearby = checkpoint(self._blocks.rows_for(wanted).drop("block").distinct())
-        with background(self._spark) as start:
+            start(self._blocks.merge, self._entries(after), self._entries(before))
             former = probe_join(Platforms.split(old), Platforms.split(stack(nearby, old)), rules, narrowed=True)
             stale = start(checkpoint, former.select(*PAIR))
-            levels = checkpoint(feed.levels_around(new, nearby, self._settings))
+            levels = checkpoint(feed.levels_around(new, stack(nearby, new), self._settings))
         with background(self._spark) as start:
             start(self._levels.merge, levels, stale.result())
             matches = self._matches(levels, self._terms.rows_for(self._term_counts(after)))
@@ -98,11 +95,18 @@ class StoredLinkage:
         with self._pending.publish():
             pass
 
+    def _others_near(self, changed: DataFrame) -> DataFrame:
+        """The other records in the blocks of the ``changed`` ones: the same before and after those are stored."""
+        entries = self._blocks.rows_for(partner_blocks(self._entries(changed)))
+        others = checkpoint(hit_blocks(entries).join(changed, "unique_id", "left_anti"))
+        return checkpoint(feed.linkable(self._records.joined_to(others), self._settings, HIT_BLOCKS))
+
     def _linkable(self, records: DataFrame) -> DataFrame:
         return feed.linkable(records, self._settings)
 
     def _entries(self, records: DataFrame) -> DataFrame:
-        return block_entries(Platforms.split(self._linkable(records)), self._settings.blocking_rules)
+        entries = block_entries(Platforms.split(self._linkable(records)), self._settings.blocking_rules)
+        return entries.select("block", "unique_id")
 
     def _term_counts(self, records: DataFrame) -> DataFrame:
         return feed.term_counts(self._linkable(records), self._settings.comparisons)

@@ -57,9 +57,9 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return changes.alias("change").join(stored.where("event_id IS NOT NULL").alias("stored"), superseded, "left_anti")
 
 
-def linkable(records: DataFrame, settings: LinkSettings) -> DataFrame:
+def linkable(records: DataFrame, settings: LinkSettings, *also_kept: str) -> DataFrame:
     """The stored records that remain, with the details that are compared and whether an event has ``touched`` them."""
-    columns = ("unique_id", "source_platform", "event_id IS NOT NULL AS touched", *CONTACT_FIELDS)
+    columns = ("unique_id", "source_platform", "event_id IS NOT NULL AS touched", *CONTACT_FIELDS, *also_kept)
     return clear_fillers(records.where("NOT deleted").selectExpr(*columns), settings.filler_values)
 
 

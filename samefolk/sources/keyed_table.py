@@ -5,8 +5,8 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefolk.operators.frames import ddl, keep_last, literal_rows, stack
-from samefolk.operators.joins import having_keys
+from samefolk.operators.frames import ddl, keep_last, literal_rows, stack, summarize
+from samefolk.operators.joins import having_keys, screened
 from samefolk.sources.files import create_text_file, exists, list_names
 from samefolk.sources.versions import complete_versions, new_version
 
@@ -19,6 +19,7 @@ MAX_BUCKETS = 65_536
 
 _BUCKET = "key_bucket"
 _BUCKET_COUNT = "_BUCKETS-"
+_COMPRESSION = "zstd"
 
 
 class KeyedTable:
@@ -66,12 +67,11 @@ class KeyedTable:
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The current rows whose ``found_by`` columns occur in the ``batch``. Something must have been stored."""
-        *change_sets, snapshot_path = self._live_parts()
-        [marker] = list_names(self.spark, snapshot_path, f"{_BUCKET_COUNT}*")
-        buckets = batch.selectExpr(self._bucket(int(marker.removeprefix(_BUCKET_COUNT)))).distinct().collect()
-        names = {f"{_BUCKET}={bucket}" for (bucket,) in buckets}
-        hit = self._snapshot(snapshot_path, [name for name in names if exists(self.spark, f"{snapshot_path}/{name}")])
-        return having_keys(self._with_changes(hit, change_sets), batch, *self.found_by)
+        return having_keys(self._candidates_for(batch), batch, *self.found_by)
+
+    def joined_to(self, batch: DataFrame) -> DataFrame:
+        """``rows_for`` a ``batch`` that has one row per key, each with the other columns of that row."""
+        return self._candidates_for(batch).join(batch, self.found_by)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """In one step, remove the keys in ``deletes``, then insert or replace ``upserts`` (one row per key)."""
@@ -87,6 +87,15 @@ class KeyedTable:
         if len(parts) >= self.max_change_sets:
             self._fold()
 
+    def _candidates_for(self, batch: DataFrame) -> DataFrame:
+        """Current rows, among them all that the batch has keys for. Most others are dropped ahead of any shuffle."""
+        *change_sets, snapshot_path = self._live_parts()
+        [marker] = list_names(self.spark, snapshot_path, f"{_BUCKET_COUNT}*")
+        sizes = dict(summarize(batch, self._bucket(int(marker.removeprefix(_BUCKET_COUNT))), size="count(*)").collect())
+        names = [f"{_BUCKET}={bucket}" for bucket in sizes]
+        hit = self._snapshot(snapshot_path, [name for name in names if exists(self.spark, f"{snapshot_path}/{name}")])
+        return self._with_changes(screened(hit, batch, *self.found_by, batch_rows=sum(sizes.values())), change_sets)
+
     def _fold(self) -> None:
         *change_sets, snapshot_path = self._live_parts()
         snapshot, changes = self._snapshot(snapshot_path), self._changes(change_sets)
@@ -121,13 +130,13 @@ class KeyedTable:
             if kind == "snapshot" and self.found_by:
                 self._write_buckets(rows, f"{version}/{kind}")
             else:
-                rows.write.parquet(f"{version}/{kind}")
+                rows.write.parquet(f"{version}/{kind}", compression=_COMPRESSION)
 
     def _write_buckets(self, rows: DataFrame, path: str) -> None:
         buckets = min(ceil(rows.count() / ROWS_PER_BUCKET), MAX_BUCKETS)
         if buckets:
             placed = rows.selectExpr("*", self._bucket(buckets)).hint("rebalance", _BUCKET)
-            placed.write.parquet(path, partitionBy=_BUCKET)
+            placed.write.parquet(path, partitionBy=_BUCKET, compression=_COMPRESSION)
         else:
             # A partitioned write of no rows would leave no file to tell the schema.
             rows.write.parquet(path)

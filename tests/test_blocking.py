@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from samefolk.operators import joins
+from samefolk.operators import blocking, joins
 from samefolk.operators.block_statistics import count_candidates, rule_costs
 from samefolk.operators.blocking import BlockingRule, block_join, block_on, each_pair_once, probe_join
 from samefolk.operators.comparison import Comparison
@@ -81,6 +81,18 @@ def test_a_batch_meets_the_known_records_of_the_other_side_only(spark, monkeypat
     assert rows_of(pairs.select(*PAIR, "match_key")) == sorted(expected)
 
 
+def test_a_known_record_is_sent_only_to_the_blocks_that_it_was_found_in(spark):
+    left, right = ([(f"{side}1", "x", "p", 0), (f"{side}2", "y", "q", 0)] for side in "LR")
+    new = [literal_rows(spark, side, SCHEMA) for side in (left, right)]
+    known = [literal_rows(spark, [(side, "x", "q", 0)], SCHEMA) for side in "LR"]
+    rules = [block_on("a"), block_on("b")]
+    wanted = blocking.partner_blocks(blocking.block_entries([side.where("a = 'y'") for side in new], rules))
+    found = blocking.hit_blocks(blocking.block_entries(known, rules).join(wanted, "block", "left_semi")).collect()
+    hits = literal_rows(spark, found, "unique_id STRING, hit_blocks ARRAY<BIGINT>")
+    pairs = probe_join(new, [side.join(hits, "unique_id") for side in known], rules, narrowed=True)
+    assert rows_of(pairs.select(*PAIR)) == [("L", "R2"), ("L2", "R")]
+
+
 def test_a_folded_grid_gives_the_same_pairs_even_under_a_one_way_rule(spark, any_tiling):
     rows = random_records("R", 150)
     records = literal_rows(spark, rows, SCHEMA)

@@ -102,6 +102,8 @@ def test_relinking_replaces_the_links_of_touched_records_and_no_others(spark, od
         feed.incremental_relink(spark, odd_data, output_dir)
         stored = KeyedTable(spark, f"{output_dir}/incremental_relink/links", ["unique_id_l", "unique_id_r"])
         assert_same_rows(stored.read(), expected)
+    blocks = KeyedTable(spark, f"{output_dir}/incremental_relink/blocks", ["block", "unique_id"])
+    assert blocks.read().columns == blocks.keys
 
 
 def test_the_review_table_follows_new_verdicts_and_ignores_known_ones(spark, odd_data, tmp_path, output_dir):

@@ -181,6 +181,13 @@ def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch):
     assert joins.narrow_to(spark.range(11), ["id"], table)[0] is table
 
 
+@pytest.mark.parametrize(("max_words", "most_others"), [(1_000, 1_000), (100, 10_000)])
+def test_a_screen_keeps_every_wanted_row_however_many_keys_share_it(spark, monkeypatch, max_words, most_others):
+    monkeypatch.setattr(joins, "MAX_SCREEN_WORDS", max_words)
+    kept = rows_of(joins.screened(spark.range(20_000), spark.range(2_000), "id", batch_rows=2_000))
+    assert kept[:2_000] == [(no,) for no in range(2_000)] and len(kept) < 2_000 + most_others
+
+
 def test_rows_are_numbered_across_partitions_even_through_a_run_of_ties(spark):
     rows = spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, 0, id * 7 % 100) AS worth")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
