@@ -9,12 +9,12 @@ is one stretch of the walk around its tree, and sums along that walk come from p
 from pyspark.sql import DataFrame
 
 from samefolk.functions.sql import inline
-from samefolk.operators.components import connected_components, sized_for, to_leaders
+from samefolk.operators.components import connected_components, sized_for, stored_step, to_leaders
 from samefolk.operators.frames import keep_first, stack, summarize
 from samefolk.operators.joins import lookup
 from samefolk.operators.matches import UNORDERED_PAIR
 from samefolk.operators.ranking import number_rows
-from samefolk.session import checkpoint, counted_checkpoint
+from samefolk.session import checkpoint
 
 
 def bridges(links: DataFrame) -> DataFrame:
@@ -41,11 +41,11 @@ def _spanning_forest(links: DataFrame, size: int) -> DataFrame:
     edges = links.select(*UNORDERED_PAIR, "link")
     chosen = [edges.limit(0)]
     while size:
-        chosen.append(checkpoint(sized_for(keep_first(edges, ["id_high"], ["id_low"]), size)))
+        chosen.append(sized_for(checkpoint(keep_first(edges, ["id_high"], ["id_low"])), size))
         ends = to_leaders(edges, connected_components(chosen[-1]), *UNORDERED_PAIR, leader_rows=size)
         in_order = "least(id_low, id_high) AS id_low", "greatest(id_low, id_high) AS id_high"
         between_trees = summarize(ends.where("id_low != id_high"), *in_order, link="min(link)")
-        edges, size = counted_checkpoint(sized_for(between_trees, size))
+        edges, size = stored_step(between_trees)
     return stack(*chosen).select("link")
 
 
@@ -75,7 +75,7 @@ def _walk_around(links: DataFrame, forest: DataFrame) -> DataFrame:
 
 def _summed_to_the_end(walk: DataFrame, arcs: int) -> DataFrame:
     """The ``steps`` and ``marks`` from each arc to the end of its walk. Trees drop out as they are finished."""
-    walk, finished, reach = checkpoint(sized_for(walk, arcs)), [], 1
+    walk, finished, reach = sized_for(checkpoint(walk), arcs), [], 1
     longest = walk.selectExpr("coalesce(max(2 * size - 2), 0)").first()[0]
     while reach < longest:
         finished.append(walk.where(f"2 * size - 2 <= {reach}"))
@@ -88,6 +88,6 @@ def _summed_to_the_end(walk: DataFrame, arcs: int) -> DataFrame:
             "steps + coalesce(more_steps, 0) AS steps",
             "marks ^ coalesce(more_marks, 0) AS marks",
         )
-        walk, arcs = counted_checkpoint(sized_for(doubled, arcs))
+        walk, arcs = stored_step(doubled)
         reach *= 2
     return stack(*finished, walk)

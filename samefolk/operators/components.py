@@ -26,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     size = edges.count()
     edges = sized_for(edges, size)
     links = edges.selectExpr("greatest(id_low, id_high) AS node", "least(id_low, id_high) AS other")
-    first = checkpoint(sized_for(summarize(links.where("node != other"), "node", leader="min(other)"), size))
-    remaining, size = counted_checkpoint(sized_for(_edges_between_leaders(edges, first, size), size))
+    first = sized_for(checkpoint(summarize(links.where("node != other"), "node", leader="min(other)")), size)
+    remaining, size = stored_step(_edges_between_leaders(edges, first, size))
     if not size:
         return first
     later = _contract_fully(remaining, size)
@@ -47,17 +47,26 @@ def to_leaders(rows: DataFrame, leaders: DataFrame, *columns: str, leader_rows:
 
 
 def sized_for(rows: DataFrame, edges: int) -> DataFrame:
-    """``rows`` in as few partitions as a graph of so many ``edges`` needs, so that steps get cheaper as it shrinks."""
+    """``rows`` in as few partitions as a graph of so many ``edges`` needs, so that steps get cheaper as it shrinks.
+
+    Store the rows first. Straight after a join, a task would take sort buffers for every partition that it merges.
+    """
     return rows.coalesce(tasks_for(rows.sparkSession, edges, EDGES_PER_TASK))
 
 
+def stored_step(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A ``counted_checkpoint`` that is read in as few partitions as its rows need."""
+    stored, size = counted_checkpoint(rows)
+    return sized_for(stored, size), size
+
+
 def _contract_fully(edges: DataFrame, size: int) -> DataFrame:
     steps = []
     while size:
-        edges, nodes = sized_for(edges, size), 2 * size
-        leaders = checkpoint(sized_for(_random_leaders(edges, nodes, seed=len(steps)), size))
+        nodes = 2 * size
+        leaders = sized_for(checkpoint(_random_leaders(edges, nodes, seed=len(steps))), size)
         steps.append((leaders, nodes))
-        edges, size = counted_checkpoint(sized_for(_edges_between_leaders(edges, leaders, nodes), size))
+        edges, size = stored_step(_edges_between_leaders(edges, leaders, nodes))
 
     groups, nodes = steps.pop()
     for leaders, more_nodes in reversed(steps):

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -46,6 +47,20 @@ def test_bridges_are_the_links_whose_removal_parts_their_cluster(spark, tmp_path
     assert rows_of(customers.bridge_links(spark, write_graph(tmp_path, edges))) == sorted(expected)
 
 
+def test_no_task_that_finds_bridges_joins_or_groups_several_partitions(spark, tmp_path, monkeypatch, capsys):
+    frame = type(spark.range(0))
+
+    def explain_and_coalesce(rows, partitions, coalesce=frame.coalesce):
+        rows.explain()
+        return coalesce(rows, partitions)
+
+    monkeypatch.setattr(frame, "coalesce", explain_and_coalesce)
+    found = customers.bridge_links(spark, write_graph(tmp_path, [("a", "c"), ("b", "c")]))
+    assert rows_of(found) == [("a", "c", "a", 0.99, 1, 2), ("b", "c", "a", 0.99, 1, 2)]
+    merged_plans = capsys.readouterr().out
+    assert "Scan" in merged_plans and not re.search("Join|Aggregate", merged_plans)
+
+
 @pytest.mark.parametrize("job", [customers.bridge_links, matches.one_to_one_links])
 def test_no_links_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_graph(tmp_path, [])).isEmpty()
