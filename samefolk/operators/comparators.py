@@ -4,17 +4,20 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from samefolk.functions.similarity import TESTED_DECIMALS, jaro_winkler
+from samefolk.functions.batch_jaro import batch_jaro
+from samefolk.functions.similarity import TESTED_DECIMALS, with_winkler_bonus
 from samefolk.functions.sql import inline, text
 from samefolk.operators.frames import add_columns, literal_rows, summarize
 from samefolk.operators.validation import SAME_CUSTOMER
 
 FIELDS = ("name", "email", "phone", "address")
 
+_JARO_WINKLER = with_winkler_bonus("jaro", "one", "other")
+
 # Each comparator as a distance: lower is closer.
 _DISTANCES = {
     "levenshtein": "double(IF(one = other, 0, levenshtein(one, other)))",
-    "jaro_winkler": f"-IF(one = other AND one != '', 1D, round({jaro_winkler('one', 'other')}, {TESTED_DECIMALS}))",
+    "jaro_winkler": f"-IF(one = other AND one != '', 1D, round({_JARO_WINKLER}, {TESTED_DECIMALS}))",
 }
 _CURVE = ["field_name", "comparator"]
 
@@ -29,7 +32,8 @@ def comparator_quality(labelled_pairs: DataFrame) -> DataFrame:
     values = labelled_pairs.selectExpr(f"{SAME_CUSTOMER} AS is_true", by_field).dropna()
     kinds = {"trues": "count_if(is_true)", "falses": "count_if(NOT is_true)"}
     by_comparator = inline({"comparator": text(name), "distance": sql} for name, sql in _DISTANCES.items())
-    measured = summarize(values, "field_name", "one", "other", **kinds).selectExpr("*", by_comparator)
+    distinct = summarize(values, "field_name", "one", "other", **kinds)
+    measured = distinct.withColumn("jaro", batch_jaro("one", "other")).selectExpr("*", by_comparator)
     counts = {kind: f"CAST(sum({kind}) AS DECIMAL(16, 0))" for kind in kinds}
 
     curve = "PARTITION BY field_name, comparator"

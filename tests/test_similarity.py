@@ -6,8 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from samefolk.functions.similarity import jaro_winkler, jaro_winkler_bounds_met, levenshtein_bounds_met
+from samefolk.functions.batch_jaro import batch_jaro
+from samefolk.functions.similarity import jaro, jaro_winkler, jaro_winkler_bounds_met, levenshtein_bounds_met
 from samefolk.operators.comparison import Comparison
+from samefolk.operators.frames import literal_rows
+from samefolk.plans.validation import comparator_tradeoff
 from tests import brute_force
 from tests.support import evaluate
 
@@ -46,6 +49,19 @@ def test_jaro_winkler_equals_its_definition(spark, near_and_far_pairs):
     assert evaluate(spark, jaro_winkler("a", "b"), near_and_far_pairs, TEXTS) == pytest.approx(expected, abs=1e-12)
 
 
+def test_jaro_in_batches_equals_the_expression_to_the_last_bit(spark, near_and_far_pairs):
+    uneven = [("ab🙂" * 400, "ba"), ("ba", "ab🙂" * 400), ("abc" * 100, "cab" * 90)]
+    for pairs in (near_and_far_pairs + uneven, [("", "")]):
+        both = literal_rows(spark, pairs, TEXTS).withColumn("batched", batch_jaro("a", "b"))
+        batched, one_by_one = zip(*both.selectExpr("batched", jaro("a", "b")).collect())
+        assert batched == one_by_one
+
+
+def test_comparators_are_weighed_without_an_interpreted_step_per_letter(spark, odd_data, capsys):
+    comparator_tradeoff(spark, odd_data).explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(pairs=st.lists(st.tuples(st.text(max_size=8), st.text(max_size=8)), min_size=20, max_size=40))
 def test_jaro_winkler_is_symmetric_for_any_text(spark, pairs):
