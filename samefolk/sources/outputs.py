@@ -97,7 +97,11 @@ class OutputFolder:
         return KeyedTable(self.spark, f"{self.path}/{name}", keys, schema, found_by=found_by)
 
     def index(self, name: str, rows: DataFrame, *found_by: str, stamp: object) -> Callable[[DataFrame], DataFrame]:
-        """A function from a batch to those of the ``rows`` that it has keys for, which reads few of the others.
+        """A function from a batch to those of the ``rows`` that it has keys for, which reads few of the others."""
+        return self.indexed_table(name, rows, *found_by, stamp=stamp).rows_for
+
+    def indexed_table(self, name: str, rows: DataFrame, *found_by: str, stamp: object) -> KeyedTable:
+        """The ``rows`` as a table to be searched.
 
         The rows are stored once, and again only when the ``stamp`` of what they are made from has changed.
         """
@@ -105,4 +109,4 @@ class OutputFolder:
         table = self.keyed_table(f"{name}-{version}", *found_by, schema=ddl(rows), found_by=found_by)
         if not table.exists():
             table.merge(rows)
-        return table.rows_for
+        return table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samefolk.operators import arrivals
-from samefolk.operators.blocking import block_entries, partner_blocks
+from samefolk.operators.blocking import block_entries, hit_blocks, partner_blocks
 from samefolk.operators.feed import latest_changes
 from samefolk.operators.frames import ddl, money_as_double, stack
 from samefolk.operators.linking import link_batch
@@ -42,17 +42,19 @@ def stream_link_arrivals(
 ) -> DataFrame:
     """Match each arriving record against the other platform's customers, and route it to auto-merge or review.
 
-    The customers are stored by block once, for as long as their files stay the same, and a micro-batch reads only the
-    buckets of the blocks it hits. The stream needs no state: an event that comes again gives the same matches, which
-    replace themselves.
+    The customers are stored once, and their ids by block, for as long as their files stay the same. A micro-batch reads
+    only the buckets of the blocks it hits and of the customers in those. The stream needs no state: an event that comes
+    again gives the same matches, which replace themselves.
     """
     model = DataFolder(spark, model_dir or data_dir).model(settings.comparisons)
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output_dir, "stream_link_arrivals")
     customers = data.platforms().without_fillers(settings.filler_values).stacked()
     customers = customers.selectExpr("unique_id", "platform AS source_platform", *CONTACT_FIELDS)
-    customers = Platforms.split(with_term_frequencies(customers, customers, settings.comparisons))
+    entries = block_entries(Platforms.split(customers), settings.blocking_rules).select("block", "unique_id")
+    customers = with_term_frequencies(customers, customers, settings.comparisons)
     stamp = (data.stamp(*CUSTOMER_TABLES), settings)
-    customers_in = folder.index("customers", block_entries(customers, settings.blocking_rules), "block", stamp=stamp)
+    entries_in = folder.index("blocks", entries, "block", stamp=stamp)
+    records = folder.indexed_table("records", customers, "unique_id", stamp=stamp)
     tables = {
         tier: folder.keyed_table(name, "event_id", "matched_id", schema=_MATCH_SCHEMA)
         for tier, name in TIER_TABLES.items()
@@ -60,8 +62,8 @@ def stream_link_arrivals(
 
     def route(events: DataFrame, _: int) -> None:
         new = Platforms.split(checkpoint(clear_fillers(events.distinct(), settings.filler_values)))
-        nearby = customers_in(partner_blocks(block_entries(new, settings.blocking_rules)))
-        known = Platforms.split(checkpoint(nearby.drop("block").distinct()))
+        nearby = checkpoint(hit_blocks(entries_in(partner_blocks(block_entries(new, settings.blocking_rules)))))
+        known = Platforms.split(checkpoint(records.joined_to(nearby).distinct()))
         matches = link_batch(new, known, model, settings, thresholds, row_id="unique_id, event_id").selectExpr(
             "coalesce(event_id_l, event_id_r) AS event_id",
             "IF(is_new_l, unique_id_r, unique_id_l) AS matched_id",

@@ -211,3 +211,11 @@ def test_a_small_batch_reads_part_of_the_index_and_an_idle_run_writes_nothing(sp
     files = sorted(output.rglob("*.parquet"))
     JOBS[name](spark, data_dir, str(output))
     assert sorted(output.rglob("*.parquet")) == files
+
+
+def test_arrivals_are_linked_from_one_stored_copy_of_each_customer(spark, odd_data, output_dir, no_broadcasts):
+    matches = JOBS["stream_link_arrivals"](spark, odd_data, output_dir)
+    assert_same_rows(matches, run_sql(odd_data, feed_streams_sql.STREAM_LINK_ARRIVALS))
+    tables, files = odd_tables(seed=1), map(pq.read_metadata, Path(output_dir).rglob("*.parquet"))
+    with_details = sum(file.num_rows for file in files if "address" in file.schema.names)
+    assert with_details == len(tables["shop_customers"]) + len(tables["billing_customers"])
