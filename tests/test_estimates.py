@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from samefolk.operators import joins
 from samefolk.operators.platforms import Platforms
 from samefolk.operators.profiling import hot_keys, key_overlap
 from samefolk.operators.similar_names import MISS_RATE, bands_needed, similar_name_pairs
@@ -47,6 +48,30 @@ def test_unrelated_records_change_no_pair_of_similar_names(spark, tiny_data):
     assert before == after != []
 
 
+def test_names_in_crowded_bands_are_shuffled_once_a_band_and_measured_whole(spark, tmp_path, monkeypatch):
+    # Made up for the test: one large family, and long names that agree only after their beginnings.
+    draw, ending = random.Random(4), "thequickbrownfoxjumpsoveralazydog" + "0123456789" + "zyxwvutsrqponmlkjihgfedcba"
+    tables = {
+        table: [
+            {"unique_id": f"{table}{no}", "name": name}
+            for no, name in enumerate([start * 20 + ending, *(f"{draw.getrandbits(40):x} Dunnet" for _ in range(600))])
+        ]
+        for table, start in (("shop_customers", "a"), ("billing_customers", "b"))
+    }
+    copies = []
+
+    def counting(rows, *arguments, copy=joins._copy_to_tiles, **keywords):
+        copied = copy(rows, *arguments, **keywords)
+        copies.append(copied.count() - rows.count())
+        return copied
+
+    monkeypatch.setattr(joins, "_copy_to_tiles", counting)
+    data_dir = write_tables(tmp_path, **tables)
+    found = rows_of(candidates.fuzzy_name_candidates(spark, data_dir))
+    assert found == rows_of(run_sql(data_dir, ALL_SIMILAR_NAME_PAIRS)) != []
+    assert copies and not any(copies)
+
+
 def test_hot_keys_are_those_above_the_share(spark, data_dir):
     records = sum(len(read_records(data_dir, table)) for table in ("shop_customers", "billing_customers"))
     counts = [(*key, shop + billing) for *key, shop, billing in rows_of(run_sql(data_dir, RECORDS_PER_BLOCKING_KEY))]
