@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from samefolk.functions.sql import array, inline, ratio, text
 from samefolk.functions.text import digits, without_formatting
-from samefolk.operators.components import connected_components
-from samefolk.operators.frames import add_columns, literal_rows, summarize, with_empty_groups
+from samefolk.operators.components import connected_components, stored_step, to_leaders
+from samefolk.operators.frames import add_columns, literal_rows, stack, summarize, with_empty_groups
 from samefolk.operators.joins import lookup
 from samefolk.operators.matches import UNORDERED_PAIR
 from samefolk.operators.platforms import CONTACT_FIELDS, RECORDS_PER_PLATFORM, Platforms
@@ -133,13 +133,11 @@ def value_figures(members: DataFrame) -> DataFrame:
 def customers_by_threshold(platforms: Platforms, links: DataFrame, percents: Sequence[int]) -> DataFrame:
     """What following the ``usable_links`` at or above each ``threshold_pct`` would merge.
 
-    Each threshold gets its own copy of the graph, so that one clustering serves them all.
+    Lowering the threshold only ever joins clusters, so each link is followed once, at the highest that it reaches.
     """
-    reached = links.selectExpr("*", f"explode({array(percents)}) AS pct").where("match_probability >= pct / 100")
-    copies = reached.selectExpr(*(f"pct || ' ' || {end} AS {end}" for end in UNORDERED_PAIR))
     figures = summarize(
-        summarize(connected_components(copies), "leader", size="count(*) + 1"),
-        "int(substring_index(leader, ' ', 1)) AS threshold_pct",
+        _sizes_by_threshold(links, percents),
+        "threshold_pct",
         duplicates_removed="sum(size - 1)",
         merged_customers="count(*)",
         larger_than_pairs="count_if(size > 2)",
@@ -167,3 +165,21 @@ def households(members: DataFrame) -> DataFrame:
     housed = checkpoint(housed.join(summarize(members, "customer_id", records="count(*)"), "customer_id"))
     sizes = summarize(housed, "household_id", household_customers="count(*)", household_records="sum(records)")
     return lookup(housed, sizes, "household_id", spread_by="customer_id").select("customer_id", *sizes.columns)
+
+
+def _sizes_by_threshold(links: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """The ``size`` of every merged customer at each ``threshold_pct``. Those of one are the nodes of the next lower."""
+    waiting = links.select(*UNORDERED_PAIR, "match_probability")
+    clusters = links.selectExpr("id_low AS leader", "0L AS joiners").limit(0)
+    sizes = [literal_rows(links.sparkSession, [], "threshold_pct INT, size BIGINT")]
+    for percent in sorted(set(percents), reverse=True):
+        reached = f"match_probability >= {percent} / 100"
+        leaders, moves = stored_step(connected_components(waiting.where(reached)))
+        carried = to_leaders(clusters, leaders, "leader", leader_rows=moves)
+        gains = stack(carried, leaders.selectExpr("leader", "1L AS joiners"))
+        clusters, _ = stored_step(summarize(gains, "leader", joiners="sum(joiners)"))
+        sizes.append(clusters.selectExpr(f"{percent} AS threshold_pct", "joiners + 1 AS size"))
+        if percent > min(percents):
+            weaker = to_leaders(waiting.where(f"NOT {reached}"), leaders, *UNORDERED_PAIR, leader_rows=moves)
+            waiting, _ = stored_step(weaker.where("id_low != id_high"))
+    return stack(*sizes)

@@ -5,8 +5,9 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from samefolk.operators import components
+from samefolk.operators import components, customers
 from samefolk.operators.frames import literal_rows
+from samefolk.operators.platforms import Platforms
 from tests import brute_force
 from tests.support import rows_of
 
@@ -35,3 +36,19 @@ def test_components_equal_those_of_a_graph_search(spark, awkward_graph, request,
 
 def test_no_edges_give_no_components(spark):
     assert components.connected_components(literal_rows(spark, [], EDGES)).isEmpty()
+
+
+def test_a_link_is_followed_once_however_many_thresholds_it_reaches(spark, monkeypatch):
+    scored = [("a", "b", 1.0), ("c", "d", 0.99), ("b", "d", 0.9), ("a", "c", 0.8), ("e", "f", 0.8), ("f", "g", 0.5)]
+    links = literal_rows(spark, scored, f"{EDGES}, match_probability DOUBLE")
+    platforms = Platforms(*(literal_rows(spark, ids, "unique_id STRING") for ids in ("abcd", "efg")))
+    followed = []
+
+    def counting(edges):
+        followed.append(edges.count())
+        return components.connected_components(edges)
+
+    monkeypatch.setattr(customers, "connected_components", counting)
+    figures = customers.customers_by_threshold(platforms, links, [90, 99, 80])
+    assert rows_of(figures) == [(80, 4, 2, 1, 4, 3), (90, 3, 1, 1, 4, 4), (99, 2, 2, 0, 2, 5)]
+    assert sum(followed) <= len(scored)
