@@ -16,6 +16,8 @@ from samefolk.sources.versions import current_version
 
 _LINK_COLUMNS = [*PAIR, "match_probability", "tier"]
 _BATCH_TABLES = ("before", "after", "terms")
+_BLOCKS_SCHEMA = "block BIGINT, unique_id STRING"
+_TERMS_SCHEMA = "term STRING, holders BIGINT"
 
 
 class StoredLinkage:
@@ -33,11 +35,12 @@ class StoredLinkage:
     ) -> None:
         self._spark, self._model, self._settings, self._thresholds = folder.spark, model, settings, thresholds
         self._records = folder.keyed_table("records", "unique_id", found_by=["unique_id"])
-        self._blocks = folder.keyed_table("blocks", "block", "unique_id", found_by=["block"])
-        self._terms = folder.keyed_table("terms", "term", found_by=["term"])
+        self._blocks = folder.keyed_table("blocks", "block", "unique_id", schema=_BLOCKS_SCHEMA, found_by=["block"])
+        self._terms = folder.keyed_table("terms", "term", schema=_TERMS_SCHEMA, found_by=["term"])
         self._levels = folder.keyed_table("levels", *PAIR, schema=feed.levels_schema(settings.comparisons))
         self._links = folder.keyed_table("links", *PAIR)
         self._pending = OutputFolder(folder.spark, folder.path, "pending")
+        self._touched_links: DataFrame | None = None
 
     def start_from(self, platforms: Platforms) -> None:
         """Store and link the customer tables, where an earlier run has not."""
@@ -48,10 +51,18 @@ class StoredLinkage:
             self._blocks: self._entries(records),
             self._terms: self._term_counts(records),
         }
+        missing = [table for table in beginnings if not table.exists()]
+        if not missing:
+            return
+        size = records.count()
+        expected_rows = {
+            self._records: size,
+            self._blocks: size * len(self._settings.blocking_rules),
+            self._terms: size * sum(comparison.term_frequency for comparison in self._settings.comparisons),
+        }
         with background(self._spark) as start:
-            for table, rows in beginnings.items():
-                if not table.exists():
-                    start(table.merge, rows)
+            for table in missing:
+                start(table.merge, beginnings[table], None, expected_rows.get(table))
 
     def take_in(self, events: DataFrame) -> None:
         """Apply the events that are newer than the stored records. If none is, nothing is linked or written."""
@@ -61,7 +72,7 @@ class StoredLinkage:
         after = checkpoint(feed.newer_than_stored(latest, stored))
         if after.isEmpty():
             return
-        before = stored.join(after.select("unique_id"), "unique_id", "left_semi")
+        before = checkpoint(stored.join(after.select("unique_id"), "unique_id", "left_semi"))
         lost = self._term_counts(before).selectExpr("term", "-holders AS holders")
         differences = checkpoint(stack(self._term_counts(after), lost))
         terms = summarize(stack(differences, self._terms.rows_for(differences)), "term", holders="sum(holders)")
@@ -72,7 +83,9 @@ class StoredLinkage:
 
     def touched_links(self) -> DataFrame:
         """The matches with a record that the feed has ever ``touched``, scored from their stored levels as of now."""
-        return self._matches(self._levels.read(), self._terms.read()).select(*_LINK_COLUMNS, "touched")
+        if self._touched_links is not None:
+            return self._touched_links
+        return self._matches(self._levels.read(), self._terms.read())
 
     def _finish_pending(self) -> None:
         batch = current_version(self._spark, self._pending.path)
@@ -80,25 +93,32 @@ class StoredLinkage:
             return
         before, after, terms = (self._spark.read.parquet(f"{batch}/{name}.parquet") for name in _BATCH_TABLES)
         rules, old, new = self._settings.blocking_rules, self._linkable(before), self._linkable(after)
-        nearby = self._others_near(stack(before, after))
+        added, removed = checkpoint(self._entries(after)), checkpoint(self._entries(before))
+        nearby = self._others_near(after, stack(added, removed))
+        former = probe_join(Platforms.split(old), Platforms.split(stack(nearby, old)), rules, narrowed=True)
+        stale = checkpoint(former.select(*PAIR))
+        levels = checkpoint(feed.levels_around(new, stack(nearby, new), self._settings))
+        # Every pair has a changed record, so the batch's own counts cover all terms that its pairs share.
+        matches = checkpoint(self._matches(levels, terms))
+        is_first_batch = not self._levels.exists()
         with background(self._spark) as start:
             start(self._records.merge, after)
             start(self._terms.merge, terms)
-            start(self._blocks.merge, self._entries(after), self._entries(before))
-            former = probe_join(Platforms.split(old), Platforms.split(stack(nearby, old)), rules, narrowed=True)
-            stale = start(checkpoint, former.select(*PAIR))
-            levels = checkpoint(feed.levels_around(new, stack(nearby, new), self._settings))
-        with background(self._spark) as start:
-            start(self._levels.merge, levels, stale.result())
-            matches = self._matches(levels, self._terms.rows_for(self._term_counts(after)))
-            self._links.merge(matches.select(_LINK_COLUMNS), deletes=stale.result())
+            start(self._blocks.merge, added, removed)
+            start(self._levels.merge, levels, stale)
+            self._links.merge(matches.select(_LINK_COLUMNS), deletes=stale)
         with self._pending.publish():
             pass
+        # Only the pairs of earlier batches would need scoring again under the new counts.
+        self._touched_links = matches if is_first_batch else None
+
+    def _others_near(self, changed: DataFrame, entries: DataFrame) -> DataFrame:
+        """The other records in the blocks of the ``changed`` ones: the same before and after those are stored.
 
-    def _others_near(self, changed: DataFrame) -> DataFrame:
-        """The other records in the blocks of the ``changed`` ones: the same before and after those are stored."""
-        entries = self._blocks.rows_for(partner_blocks(self._entries(changed)))
-        others = checkpoint(hit_blocks(entries).join(changed, "unique_id", "left_anti"))
+        ``entries`` are the blocks that the changed records leave and those that they enter.
+        """
+        found = self._blocks.rows_for(partner_blocks(entries))
+        others = checkpoint(hit_blocks(found).join(changed, "unique_id", "left_anti"))
         return checkpoint(feed.linkable(self._records.joined_to(others), self._settings, HIT_BLOCKS))
 
     def _linkable(self, records: DataFrame) -> DataFrame:
@@ -112,4 +132,5 @@ class StoredLinkage:
         return feed.term_counts(self._linkable(records), self._settings.comparisons)
 
     def _matches(self, levels: DataFrame, terms: DataFrame) -> DataFrame:
-        return feed.matches_among(levels, terms, self._model, self._settings.comparisons, self._thresholds)
+        matches = feed.matches_among(levels, terms, self._model, self._settings.comparisons, self._thresholds)
+        return matches.select(*_LINK_COLUMNS, "touched")

@@ -67,18 +67,24 @@ class KeyedTable:
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The current rows whose ``found_by`` columns occur in the ``batch``. Something must have been stored."""
-        return having_keys(self._candidates_for(batch), batch, *self.found_by)
+        candidates, batch_rows = self._candidates_for(batch)
+        return having_keys(candidates, batch, *self.found_by, batch_rows=batch_rows)
 
     def joined_to(self, batch: DataFrame) -> DataFrame:
         """``rows_for`` a ``batch`` that has one row per key, each with the other columns of that row."""
-        return self._candidates_for(batch).join(batch, self.found_by)
+        candidates, _ = self._candidates_for(batch)
+        return candidates.join(batch, self.found_by)
 
-    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """In one step, remove the keys in ``deletes``, then insert or replace ``upserts`` (one row per key)."""
+    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, expected_rows: int | None = None) -> None:
+        """In one step, remove the keys in ``deletes``, then insert or replace ``upserts`` (one row per key).
+
+        ``expected_rows`` sizes the buckets of a first snapshot, which saves computing it once just to count it. All
+        rows are stored whatever the estimate. If there may be none against expectation, declare the ``schema``.
+        """
         parts = self._live_parts()
         if not parts:
             self.schema = self.schema or ddl(upserts)
-            self._write("snapshot", upserts)
+            self._write("snapshot", upserts, expected_rows)
             return
         changes = upserts.selectExpr("*", "true AS _present")
         if deletes is not None:
@@ -87,14 +93,18 @@ class KeyedTable:
         if len(parts) >= self.max_change_sets:
             self._fold()
 
-    def _candidates_for(self, batch: DataFrame) -> DataFrame:
-        """Current rows, among them all that the batch has keys for. Most others are dropped ahead of any shuffle."""
+    def _candidates_for(self, batch: DataFrame) -> tuple[DataFrame, int]:
+        """Current rows, among them all that the batch has keys for, and the size of the batch.
+
+        Most other rows are dropped ahead of any shuffle.
+        """
         *change_sets, snapshot_path = self._live_parts()
         [marker] = list_names(self.spark, snapshot_path, f"{_BUCKET_COUNT}*")
         sizes = dict(summarize(batch, self._bucket(int(marker.removeprefix(_BUCKET_COUNT))), size="count(*)").collect())
         names = [f"{_BUCKET}={bucket}" for bucket in sizes]
         hit = self._snapshot(snapshot_path, [name for name in names if exists(self.spark, f"{snapshot_path}/{name}")])
-        return self._with_changes(screened(hit, batch, *self.found_by, batch_rows=sum(sizes.values())), change_sets)
+        batch_rows = sum(sizes.values())
+        return self._with_changes(screened(hit, batch, *self.found_by, batch_rows=batch_rows), change_sets), batch_rows
 
     def _fold(self) -> None:
         *change_sets, snapshot_path = self._live_parts()
@@ -125,15 +135,15 @@ class KeyedTable:
         version = "element_at(split(_metadata.file_path, '/'), -3) AS _version"
         return keep_last(changes.selectExpr("*", version), self.keys, ["_version", "_present"]).drop("_version")
 
-    def _write(self, kind: str, rows: DataFrame) -> None:
+    def _write(self, kind: str, rows: DataFrame, expected_rows: int | None = None) -> None:
         with new_version(self.spark, self.path) as version:
             if kind == "snapshot" and self.found_by:
-                self._write_buckets(rows, f"{version}/{kind}")
+                self._write_buckets(rows, f"{version}/{kind}", expected_rows or rows.count())
             else:
                 rows.write.parquet(f"{version}/{kind}", compression=_COMPRESSION)
 
-    def _write_buckets(self, rows: DataFrame, path: str) -> None:
-        buckets = min(ceil(rows.count() / ROWS_PER_BUCKET), MAX_BUCKETS)
+    def _write_buckets(self, rows: DataFrame, path: str, size: int) -> None:
+        buckets = min(ceil(size / ROWS_PER_BUCKET), MAX_BUCKETS)
         if buckets:
             placed = rows.selectExpr("*", self._bucket(buckets)).hint("rebalance", _BUCKET)
             placed.write.parquet(path, partitionBy=_BUCKET, compression=_COMPRESSION)

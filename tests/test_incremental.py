@@ -106,6 +106,32 @@ def test_relinking_replaces_the_links_of_touched_records_and_no_others(spark, od
     assert blocks.read().columns == blocks.keys
 
 
+def test_relinking_reads_nothing_back_that_it_has_just_worked_out(spark, odd_data, monkeypatch):
+    looked_at = []
+
+    def noting(method):
+        def noted(table, *arguments):
+            looked_at.append(Path(table.path).name)
+            return method(table, *arguments)
+
+        return noted
+
+    for name in ("read", "rows_for"):
+        monkeypatch.setattr(KeyedTable, name, noting(getattr(KeyedTable, name)))
+    assert_same_rows(feed.incremental_relink(spark, odd_data), run_sql(odd_data, feed_sql.INCREMENTAL_RELINK))
+    assert sorted(looked_at) == ["blocks", "records", "terms"]
+
+
+def test_relinking_goes_on_from_repeated_records_without_any_details(spark, tmp_path, output_dir):
+    tables = odd_tables(seed=1)
+    for platform, unique_id in (("shop", "SHOP_1"), ("billing", "BILL_1")):
+        tables[f"{platform}_customers"] = [{"unique_id": unique_id, "source_platform": platform}] * 2
+    before_any_event = write_tables(tmp_path / "first", **tables | {"customer_feed": []})
+    assert feed.incremental_relink(spark, before_any_event, output_dir).isEmpty()
+    later = write_tables(tmp_path / "later", **tables)
+    assert_same_rows(feed.incremental_relink(spark, later, output_dir), run_sql(later, feed_sql.INCREMENTAL_RELINK))
+
+
 def test_the_review_table_follows_new_verdicts_and_ignores_known_ones(spark, odd_data, tmp_path, output_dir):
     tables = odd_tables(seed=1)
     earlier = write_tables(tmp_path / "earlier", **tables | {"review_decisions": tables["review_decisions"][:40]})

@@ -6,6 +6,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from samefolk.operators.frames import literal_rows
 from samefolk.session import background, checkpoint, configured, counted_checkpoint, shared_folder
@@ -174,6 +175,21 @@ def test_a_few_changes_never_rewrite_a_large_keyed_table(spark, tmp_path):
     assert len(list(tmp_path.glob("*/snapshot"))) == 1 and len(list(tmp_path.glob("*/since-*"))) == 2
 
 
+@pytest.mark.parametrize("expected_rows", [1, 2_000_000])
+def test_a_snapshot_of_expected_size_is_computed_once_and_stored_whole(spark, tmp_path, expected_rows):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("BOOLEAN")
+    def noted(_):
+        computed.add(1)
+        return True
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], found_by=["id"])
+    table.merge(spark.range(50).where(noted("id")), expected_rows=expected_rows)
+    assert computed.value == 50
+    assert rows_of(table.rows_for(spark.range(60))) == rows_of(spark.range(50))
+
+
 def test_an_index_is_stored_again_only_when_its_files_change(spark, tmp_path, output_dir):
     def find(*labels: str) -> list[tuple]:
         data, wanted = DataFolder(spark, str(tmp_path)), literal_rows(spark, zip(labels), "true_customer_id STRING")
