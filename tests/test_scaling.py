@@ -46,6 +46,13 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
+def shuffled_columns(rows, capsys) -> list[set[str]]:
+    with configured(rows.sparkSession, NO_BROADCASTS):
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @pytest.mark.parametrize(("hot_lefts", "hot_rights"), [(100_000, 3), (3, 100_000), (800, 800)])
 def test_a_hot_block_is_shared_among_all_tasks(spark, small_partitions, hot_lefts, hot_rights):
     left, right = (
@@ -78,6 +85,13 @@ def test_deduplication_shuffles_the_records_to_their_blocks_once(spark, tiny_dat
         assert re.search(r"ReusedExchange .* hashpartitioning\(_tile", plan_of(matches, capsys))
 
 
+def test_records_go_to_their_tiles_without_the_hash_of_their_block(spark, capsys):
+    left, right = (spark.range(size).selectExpr("id AS unique_id", "id % 3 AS zipcode") for size in (9, 6))
+    for other in (left, right):
+        shuffles = shuffled_columns(block_join(left, other, [block_on("zipcode")]), capsys)
+        assert ["_block" in columns for columns in shuffles if "_tile" in columns] == [False, False]
+
+
 def test_groups_of_copies_are_graded_once_and_counted_in_full(spark):
     size = 300_000
     details = ["string(NULL) AS email", "'Ann Dunn' AS name", "'000' AS phone", "'' AS address", "'00417' AS zipcode"]
