@@ -3,6 +3,8 @@
 import json
 import logging
 import random
+from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import pyarrow.parquet as pq
@@ -12,11 +14,13 @@ from samefolk.cli import JOBS
 from samefolk.operators.blocking import block_join
 from samefolk.operators.comparison import Comparison, grade
 from samefolk.operators.frames import literal_rows
+from samefolk.operators.linking import link
 from samefolk.operators.model import LinkageModel
 from samefolk.operators.scoring import in_tiers, predict, score, with_term_frequencies
+from samefolk.operators.validation import PAIR_KINDS, error_breakdown
 from samefolk.plans import linking, reports, validation
 from samefolk.plans.shared_sql import TRUE_PAIRS
-from samefolk.settings import STANDARD_COMPARISONS, STANDARD_SETTINGS, Thresholds
+from samefolk.settings import LINK_MODES, STANDARD_COMPARISONS, STANDARD_SETTINGS, LinkSettings, Thresholds
 from samefolk.sources.formats import read_csv
 from samefolk.sources.inputs import DataFolder
 from tests import brute_force
@@ -92,6 +96,21 @@ def test_dropping_hopeless_pairs_early_loses_no_match_whatever_the_model(spark,
     assert rows_of(found.select(everything.columns)) == rows_of(everything) != []
 
 
+@pytest.mark.parametrize("link_mode", LINK_MODES)
+@pytest.mark.parametrize("weighed", [(), ("email",), ("email", "name")])
+def test_counted_matches_equal_the_listed_ones_with_nulls_and_repeated_ids(spark, odd_data, link_mode, weighed):
+    comparisons = tuple(replace(c, term_frequency=c.column in weighed) for c in STANDARD_COMPARISONS)
+    data, thresholds = DataFolder(spark, odd_data), Thresholds()
+    platforms = data.platforms().each(lambda records: records.union(records.where("unique_id LIKE '%1'")))
+    arguments = platforms, data.model(comparisons), LinkSettings(comparisons=comparisons, link_mode=link_mode)
+    listed, counted = link(*arguments, thresholds), link(*arguments, thresholds, counted_by=PAIR_KINDS)
+
+    one_by_one = counted.selectExpr(*PAIR_KINDS, "explode(array_repeat(match_probability, int(pairs)))")
+    expected = listed.selectExpr(*PAIR_KINDS.values(), "match_probability")
+    assert Counter(rows_of(one_by_one)) == Counter(rows_of(expected)) != Counter()
+    assert rows_of(error_breakdown(counted, thresholds)) == rows_of(error_breakdown(listed, thresholds))
+
+
 def test_labels_and_row_order_change_no_link(spark, tiny_data, tmp_path):
     blanked = {
         table: [record | {"true_customer_id": None} for record in reversed(read_records(tiny_data, table))]

@@ -92,6 +92,12 @@ def test_records_go_to_their_tiles_without_the_hash_of_their_block(spark, capsys
         assert ["_block" in columns for columns in shuffles if "_tile" in columns] == [False, False]
 
 
+def test_comparing_link_modes_shuffles_records_only_to_their_tiles(spark, tiny_data, capsys):
+    shuffles = shuffled_columns(JOBS["link_mode_comparison"](spark, tiny_data), capsys)
+    assert {"_tile" in columns for columns in shuffles if "address" in columns} == {True}
+    assert {bool({"count", "pairs"} & columns) for columns in shuffles if "gamma_email" in columns} == {True}
+
+
 def test_groups_of_copies_are_graded_once_and_counted_in_full(spark):
     size = 300_000
     details = ["string(NULL) AS email", "'Ann Dunn' AS name", "'000' AS phone", "'' AS address", "'00417' AS zipcode"]
