comparator_tradeoff: measure pairs in the task that forms them

Symptom: 0.04 GB of customers caused 304 MB of shuffle, written and read.
Evidence: Grouping by distinct pair of values shuffled 2,726,388 pairs of texts, 125 MB. That shuffle grows with the pairs, and so with the square of a block.
Fix: Distances are measured right after the blocking join, and only counts per distance are shuffled. Equal values skip the letter matching.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 879 -> 768 s, shuffle 3.47 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 386 -> 185 MB; at 6 GB of input CPU 7244 -> 5520 s, shuffle 26.84 -> 10.37 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.35 GB, longest task 54 -> 37 s, peak JVM execution memory of a task 453 -> 235 MB; with hot keys, at 1 GB of input CPU 2092 -> 1407 s, shuffle 5.21 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 42 -> 64 s, peak JVM execution memory of a task 755 -> 186 MB.

@@ -25,16 +25,17 @@ _CURVE = ["field_name", "comparator"]
 def comparator_quality(labelled_pairs: DataFrame) -> DataFrame:
     """Per field and comparator: the exact area under the ROC curve, and the bound with the best Youden index.
 
-    Each distinct pair of values is measured once. The pairs are then counted per distance, and the curves are drawn
-    from those counts, whose number the lengths of the values bound, not the number of pairs.
+    Pairs are measured in the task that holds them, and only their counts per distance are shuffled. The curves are
+    drawn from those counts, whose number the lengths of the values bound, not the number of pairs.
     """
     by_field = inline({"field_name": text(field), "one": f"{field}_l", "other": f"{field}_r"} for field in FIELDS)
     values = labelled_pairs.selectExpr(f"{SAME_CUSTOMER} AS is_true", by_field).dropna()
-    kinds = {"trues": "count_if(is_true)", "falses": "count_if(NOT is_true)"}
+    kinds = {"trues": "is_true", "falses": "NOT is_true"}
     by_comparator = inline({"comparator": text(name), "distance": sql} for name, sql in _DISTANCES.items())
-    distinct = summarize(values, "field_name", "one", "other", **kinds)
-    measured = distinct.withColumn("jaro", batch_jaro("one", "other")).selectExpr("*", by_comparator)
-    counts = {kind: f"CAST(sum({kind}) AS DECIMAL(16, 0))" for kind in kinds}
+    # Two equal values are as close as their first letters, so the rest need not be matched.
+    shortened = add_columns(values, **{side: f"IF(one = other, left({side}, 1), {side})" for side in ("one", "other")})
+    measured = shortened.withColumn("jaro", batch_jaro("one", "other")).selectExpr("*", by_comparator)
+    counts = {kind: f"CAST(count_if({condition}) AS DECIMAL(16, 0))" for kind, condition in kinds.items()}
 
     curve = "PARTITION BY field_name, comparator"
     points = add_columns(

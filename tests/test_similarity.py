@@ -11,8 +11,10 @@ from samefolk.functions.similarity import jaro, jaro_winkler, jaro_winkler_bound
 from samefolk.operators.comparison import Comparison
 from samefolk.operators.frames import literal_rows
 from samefolk.plans.validation import comparator_tradeoff
+from samefolk.plans.validation_sql import COMPARATOR_TRADEOFF
 from tests import brute_force
-from tests.support import evaluate
+from tests.support import assert_same_rows, evaluate, run_sql, write_tables
+from tests.test_scaling import shuffled_columns
 
 TEXTS = "a STRING, b STRING"
 
@@ -62,6 +64,31 @@ def test_comparators_are_weighed_without_an_interpreted_step_per_letter(spark, o
     assert "lambdafunction" not in capsys.readouterr().out
 
 
+def test_comparators_are_weighed_without_shuffling_the_values_of_pairs(spark, odd_data, capsys):
+    shuffles = shuffled_columns(comparator_tradeoff(spark, odd_data), capsys)
+    assert {"comparator" in columns for columns in shuffles if "field_name" in columns} == {True}
+    assert not any({"one", "other"} & columns for columns in shuffles)
+
+
+def test_comparators_count_equal_empty_and_repeated_values_and_skip_null_ones(spark, tmp_path):
+    # Made up for the test: records of one zipcode that hold the same text in every field.
+    texts = [None, "", " ", "a", "ab", "ab", "🙂b", "🙂c", "abcdefgh", "abcdxfgh"]
+    tables = {
+        f"{platform}_customers": [
+            dict.fromkeys(("name", "email", "phone", "address"), text)
+            | {"unique_id": f"{platform}{no}", "true_customer_id": str(no % 3) if no != 3 else None, "zipcode": "1"}
+            for no, text in enumerate(texts)
+        ]
+        for platform in ("shop", "billing")
+    }
+    once = write_tables(tmp_path / "once", **tables)
+    twice = write_tables(tmp_path / "twice", **{name: records * 2 for name, records in tables.items()})
+    fourfold = "* REPLACE (4 * true_pairs AS true_pairs, 4 * false_pairs AS false_pairs)"
+    for data_dir, columns in ((once, "*"), (twice, fourfold)):
+        expected = run_sql(once, f"SELECT {columns} FROM ({COMPARATOR_TRADEOFF})")
+        assert_same_rows(comparator_tradeoff(spark, data_dir), expected)
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(pairs=st.lists(st.tuples(st.text(max_size=8), st.text(max_size=8)), min_size=20, max_size=40))
 def test_jaro_winkler_is_symmetric_for_any_text(spark, pairs):
