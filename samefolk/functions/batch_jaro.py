comparator_tradeoff: spend less on each Jaro-Winkler value

Symptom: Measuring the pairs took 46 task seconds, most of the job.
Evidence: Arrow's to_pylist builds a scalar object for every text, and every similarity was rounded as a decimal just to test it for the prefix bonus.
Fix: Texts are converted in bulk, and a similarity at or below the bonus line skips that rounding.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 879 -> 768 s, shuffle 3.47 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 386 -> 185 MB; at 6 GB of input CPU 7244 -> 5520 s, shuffle 26.84 -> 10.37 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.35 GB, longest task 54 -> 37 s, peak JVM execution memory of a task 453 -> 235 MB; with hot keys, at 1 GB of input CPU 2092 -> 1407 s, shuffle 5.21 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 42 -> 64 s, peak JVM execution memory of a task 755 -> 186 MB.

@@ -18,7 +18,7 @@ def batch_jaro(left: str, right: str) -> Column:
 
 def _similarities(left: pa.Array, right: pa.Array) -> pa.Array:
     """Pairs of equal reach are matched together, so a long text never widens the rows of short ones."""
-    texts = left.to_pylist() + right.to_pylist()
+    texts = [*left.to_numpy(zero_copy_only=False), *right.to_numpy(zero_copy_only=False)]
     letters = np.frombuffer("".join(texts).encode("utf-32-le"), "<i4")
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     starts = np.cumsum(lengths) - lengths

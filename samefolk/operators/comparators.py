@@ -5,14 +5,15 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from samefolk.functions.batch_jaro import batch_jaro
-from samefolk.functions.similarity import TESTED_DECIMALS, with_winkler_bonus
-from samefolk.functions.sql import inline, text
+from samefolk.functions.similarity import BONUS_ABOVE, TESTED_DECIMALS, with_winkler_bonus
+from samefolk.functions.sql import double, inline, text
 from samefolk.operators.frames import add_columns, literal_rows, summarize
 from samefolk.operators.validation import SAME_CUSTOMER
 
 FIELDS = ("name", "email", "phone", "address")
 
-_JARO_WINKLER = with_winkler_bonus("jaro", "one", "other")
+# Rounding is slow, and most strangers are known to earn no bonus without it.
+_JARO_WINKLER = f"IF(jaro <= {double(BONUS_ABOVE)}, jaro, {with_winkler_bonus('jaro', 'one', 'other')})"
 
 # Each comparator as a distance: lower is closer.
 _DISTANCES = {
